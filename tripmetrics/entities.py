@@ -27,20 +27,19 @@ def topics_of(layer: str, entity_types: tuple[str, ...] = ENTITY_TYPES) -> list[
 
 def entity_type_of_topic(layer: str) -> Column:
     """The entity type that a message's topic stands for; null for topics outside the layer."""
-    topic = F.col("topic")
-    return F.when(topic.isin(topics_of(layer)), F.substring_index(topic, ".", -1))
+    cases = " ".join(f"WHEN '{layer}.{kind}' THEN '{kind}'" for kind in ENTITY_TYPES)
+    return F.expr(f"CASE topic {cases} END")
 
 
-def for_id_field(build: Callable[[str], Column]) -> Column:
-    """``build(id_field)`` for the id field of each row's ``entity_type``."""
-    return F.coalesce(
-        *[F.when(F.col("entity_type") == kind, build(id_field)) for kind, id_field in ID_FIELDS.items()]
-    )
+def for_id_field(sql_for: Callable[[str], str]) -> Column:
+    """The SQL expression ``sql_for(id_field)`` for the id field of each row's ``entity_type``."""
+    cases = " ".join(f"WHEN '{kind}' THEN {sql_for(id_field)}" for kind, id_field in ID_FIELDS.items())
+    return F.expr(f"CASE entity_type {cases} END")
 
 
 def or_unknown(name: str) -> Column:
     """An id column as text, with missing ids pooled under ``unknown``."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(UNKNOWN)).alias(name)
+    return F.expr(f"coalesce(string({name}), '{UNKNOWN}') AS {name}")
 
 
 def start_region() -> Column:
@@ -50,7 +49,7 @@ def start_region() -> Column:
 
 def cache_key(entity_type: str = "entity_type", entity_id: str = "entity_id") -> Column:
     """The key ``<entity type>:<entity id>`` from two columns; null if either is."""
-    return F.concat(F.col(entity_type), F.lit(":"), F.col(entity_id)).alias("cache_key")
+    return F.concat(entity_type, F.lit(":"), entity_id).alias("cache_key")
 
 
 def split_cache_key() -> list[Column]:

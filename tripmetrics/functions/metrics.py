@@ -4,8 +4,6 @@ Aggregates carry ``total_duration`` rather than an average, so that partial resu
 any order; ``metric_columns`` derives the average at the end.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,60 +16,68 @@ SUMS = ("trip_count", "total_duration", "total_distance", "total_revenue")
 _SKETCH_BITS = 14
 
 
+def _finite(name: str) -> str:
+    # Spark orders NaN above infinity.
+    return f"abs({name}) < double('inf')"
+
+
+def _metered(name: str, finite_only: bool) -> str:
+    return f"if({_finite(name) if finite_only else f'{name} IS NOT NULL'}, double(float({name})), 0D)"
+
+
 def is_finite(name: str) -> Column:
-    """True unless the column is NaN or infinite; null for null. Spark orders NaN above infinity."""
-    return F.abs(F.col(name)) < float("inf")
+    """True unless the column is NaN or infinite; null for null."""
+    return F.expr(_finite(name))
 
 
 def is_positive(name: str) -> Column:
     """True for finite values above zero."""
-    return (F.col(name) > 0) & (F.col(name) < float("inf"))
-
+    return F.expr(f"{name} > 0 AND {_finite(name)}")
 
-def metered(name: str) -> Column:
-    """A measure at the meters' 32-bit precision, widened for adding. Null counts 0 and NaN stays."""
-    return F.coalesce(F.col(name).cast("float").cast("double"), F.lit(0.0))
 
+def metered(name: str, finite_only: bool = False) -> Column:
+    """A measure at the meters' 32-bit precision, widened for adding. Null counts 0.
 
-def metered_if_finite(name: str) -> Column:
-    """Like ``metered``, but NaN and infinities count 0, so one faulty meter cannot spoil a total."""
-    return F.when(is_finite(name), metered(name)).otherwise(0.0)
+    With ``finite_only`` so do NaN and infinities, and one faulty meter cannot spoil a total.
+    """
+    return F.expr(_metered(name, finite_only))
 
 
 def trip_count() -> Column:
     """The number of rows in a group."""
-    return F.count("*").alias("trip_count")
+    return F.expr("count(*) AS trip_count")
 
 
 def finite_revenue() -> Column:
     """The sum of a group's finite prices."""
-    return F.sum(metered_if_finite("price")).alias("total_revenue")
+    return F.sum(metered("price", finite_only=True)).alias("total_revenue")
 
 
-def sum_trips(measure: Callable[[str], Column] = metered) -> list[Column]:
-    """The ``SUMS`` of a group of trips."""
-    return [trip_count(), *[F.sum(measure(name)).alias(total) for name, total in zip(MEASURES, SUMS[1:])]]
+def sum_trips(finite_only: bool = False) -> list[Column]:
+    """The ``SUMS`` over the ``metered`` measures of a group of trips."""
+    totals = [F.expr(f"sum({_metered(name, finite_only)}) AS {total}") for name, total in zip(MEASURES, SUMS[1:])]
+    return [trip_count(), *totals]
 
 
 def add_up(*names: str) -> list[Column]:
     """Sum each column under its own name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
-def metric_columns() -> list[Column]:
+def metric_columns() -> list[Column | str]:
     """The four ``METRICS`` of a row that holds the ``SUMS``."""
-    average = F.try_divide("total_duration", "trip_count").alias("avg_duration")
-    return [F.col("trip_count"), average, F.col("total_distance"), F.col("total_revenue")]
+    average = F.expr("try_divide(total_duration, trip_count) AS avg_duration")
+    return ["trip_count", average, "total_distance", "total_revenue"]
 
 
 def or_zero(name: str) -> Column:
     """A numeric column with null read as 0."""
-    return F.coalesce(F.col(name), F.lit(0)).alias(name)
+    return F.expr(f"coalesce({name}, 0) AS {name}")
 
 
 def implied_duration() -> Column:
     """The ``total_duration`` behind a row that only states an average and a count."""
-    return (or_zero("avg_duration") * or_zero("trip_count")).alias("total_duration")
+    return F.expr("coalesce(avg_duration, 0) * coalesce(trip_count, 0) AS total_duration")
 
 
 def merge_results() -> list[Column]:
@@ -80,9 +86,8 @@ def merge_results() -> list[Column]:
     A lone row keeps its stated average. Otherwise the average is weighted by trip count, and null if
     there are no trips.
     """
-    weighted = F.try_divide(F.sum("total_duration"), F.sum("trip_count"))
-    average = F.when(F.count("*") == 1, F.max("avg_duration")).otherwise(weighted)
-    return [*add_up(*SUMS), average.alias("avg_duration")]
+    weighted = "try_divide(sum(total_duration), sum(trip_count))"
+    return [*add_up(*SUMS), F.expr(f"if(count(*) = 1, max(avg_duration), {weighted}) AS avg_duration")]
 
 
 def distinct_sketch(name: str) -> Column:

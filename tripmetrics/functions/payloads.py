@@ -9,7 +9,8 @@ then comes back as a *token*, text whose first character tells the JSON type:
     '[1]'     an array                   '"NaN"'              the bare number NaN (or Infinity)
     '{...}'   an object                  'true', 'false'      booleans
 
-An absent field and a JSON null both give a null token. The ``as_*`` functions turn tokens into values.
+An absent field and a JSON null both give a null token. The ``as_*`` functions turn a token column, given
+by its name, into a value: ``as_number(field("price"))``.
 """
 
 import re
@@ -18,31 +19,27 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_OBJECT = "_object"
-
-_JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
-_MARKED_STRING = r'" ([^"\\]*+(?:\\.[^"\\]*+)*+")'
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NUMBER_TEXT = r"(?i)\A\s*+([+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|inf|infinity)|nan)\s*+\z"
 
+# Without escaped quotes a plain replace will do, as a space after a closing quote means nothing.
+_MARKED_PAYLOAD = rf"""
+    CASE WHEN contains(payload, r'\"') THEN regexp_replace(payload, r'"({_STRING_BODY}"?)', '" $1')
+    ELSE replace(payload, '"', '" ') END"""
+
 
 def _parse(messages: DataFrame, object_type: str) -> DataFrame:
-    payload = F.col("payload")
-    # Without escaped quotes a plain replace will do: a space after a closing quote means nothing.
-    marked = F.when(payload.contains('\\"'), F.regexp_replace(payload, _JSON_STRING, '" $1')).otherwise(
-        F.replace(payload, F.lit('"'), F.lit('" '))
-    )
-    parsed = F.from_json(
-        F.concat(F.lit('{"items":['), marked, F.lit(',{"end":"end"}]}')),
-        f"items array<{object_type}>, malformed string",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "malformed"},
-    )
-    items = F.col("_parsed.items")
-    is_one_object = (
-        F.col("_parsed.malformed").isNull() & (F.size(items) == 2) & F.get(items, 1)["end"].isNotNull()
-    )
+    parsed = f"""from_json(
+        concat('{{"items":[', {_MARKED_PAYLOAD}, ',{{"end":"end"}}]}}'),
+        'items array<{object_type}>, malformed string',
+        map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'malformed'))"""
+    one_object = """CASE WHEN _parsed.malformed IS NULL AND size(_parsed.items) = 2
+        AND get(_parsed.items, 1)['end'] IS NOT NULL THEN get(_parsed.items, 0) END"""
     # Filters cannot be pushed below the one-element explode, so each payload is parsed exactly once.
-    once = F.explode(F.array(F.when(is_one_object, F.get(items, 0))))
-    return messages.withColumn("_parsed", parsed).withColumn(_OBJECT, once).drop("_parsed")
+    return (
+        messages.selectExpr("*", f"{parsed} AS _parsed")
+        .selectExpr("* EXCEPT (_parsed)", f"explode(array({one_object})) AS _object")
+    )
 
 
 def parse_fields(messages: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -56,8 +53,7 @@ def explode_fields(messages: DataFrame) -> DataFrame:
 
     Of a field that an object names twice, the last counts.
     """
-    fields = F.col(_OBJECT)
-    names, entries = F.map_keys(fields), F.map_entries(fields)
+    names, entries = F.map_keys("_object"), F.map_entries("_object")
     last_of_each_name = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(
         F.filter(F.reverse(entries), lambda entry, i: F.array_position(F.reverse(names), entry.key) == i + 1)
     )
@@ -70,66 +66,66 @@ def explode_fields(messages: DataFrame) -> DataFrame:
 
 def is_object() -> Column:
     """Whether the parsed payload is exactly one well-formed JSON object."""
-    return F.col(_OBJECT).isNotNull()
+    return F.isnotnull("_object")
 
 
-def field(name: str) -> Column:
-    """The token of a top-level field of the parsed payload."""
-    return F.col(f"{_OBJECT}.` {name}`")
+def field(name: str) -> str:
+    """The name of the token column for a top-level field of the parsed payload."""
+    return f"_object.` {name}`"
 
 
-def json_type(token: Column) -> Column:
+def json_type(token: str) -> Column:
     """``string``, ``number``, ``boolean``, ``array``, ``object`` or ``null``."""
-    return (
-        F.when(token.isNull(), "null")
-        .when(token.startswith(" "), "string")
-        .when(token.startswith("["), "array")
-        .when(token.startswith("{"), "object")
-        .when(token.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
+    return F.expr(f"""CASE
+        WHEN {token} IS NULL THEN 'null'
+        WHEN startswith({token}, ' ') THEN 'string'
+        WHEN startswith({token}, '[') THEN 'array'
+        WHEN startswith({token}, '{{') THEN 'object'
+        WHEN {token} IN ('true', 'false') THEN 'boolean'
+        ELSE 'number' END""")
 
 
-def is_nested(token: Column) -> Column:
+def is_nested(token: str) -> Column:
     """Whether the value is an array or an object."""
-    return token.startswith("[") | token.startswith("{")
+    return F.expr(f"startswith({token}, '[') OR startswith({token}, '{{')")
 
 
-def as_text(token: Column) -> Column:
-    """Any value as text. A number keeps its kind: ``6`` gives '6' and ``6.0`` gives '6.0'."""
-    # The JVM prints 12345678.0 as 1.2345678E7, which would no longer match the id "12345678.0".
-    positional = F.regexp_replace(token.try_cast("decimal(38,17)").cast("string"), r"(\.\d+?)0*\z", "$1")
-    return (
-        F.when(token.startswith(" "), F.substr(token, F.lit(2)))
-        .when(is_nested(token), F.regexp_replace(token, _MARKED_STRING, '"$1'))
-        .when(token.rlike(r"E(\d|1[0-5])\z"), positional)
-        .otherwise(F.replace(token, F.lit('"')))
-    )
+def as_text(token: str) -> Column:
+    """Any value as text. A number keeps its kind: ``6`` gives '6' and ``6.0`` gives '6.0'.
+
+    The parser turns 12345678.0 into 1.2345678E7, which is written out again so that it matches as an id.
+    """
+    return F.expr(rf"""CASE
+        WHEN startswith({token}, ' ') THEN substr({token}, 2)
+        WHEN startswith({token}, '[') OR startswith({token}, '{{')
+            THEN regexp_replace({token}, r'" ({_STRING_BODY}")', '"$1')
+        WHEN contains({token}, 'E') AND {token} RLIKE r'E(\d|1[0-5])\z'
+            THEN regexp_replace(string(try_cast({token} AS DECIMAL(38, 17))), r'(\.\d+?)0*\z', '$1')
+        ELSE replace({token}, '"') END""")
 
 
-def as_integer(token: Column) -> Column:
+def as_integer(token: str) -> Column:
     """An unquoted 64-bit integer without point or exponent; otherwise null."""
-    return F.when(~token.startswith(" "), token.try_cast("bigint"))
+    return F.expr(f"CASE WHEN NOT startswith({token}, ' ') THEN try_cast({token} AS BIGINT) END")
 
 
-def as_number(token: Column) -> Column:
+def as_number(token: str) -> Column:
     """An unquoted number, NaN included; otherwise null."""
-    return F.when(~token.startswith(" "), F.replace(token, F.lit('"')).try_cast("double"))
+    return F.expr(f"""CASE WHEN NOT startswith({token}, ' ') THEN try_cast(replace({token}, '"') AS DOUBLE) END""")
 
 
-def as_reading(token: Column) -> Column:
+def as_reading(token: str) -> Column:
     """A meter reading: a number that may be quoted and padded, true (1) or false (0); otherwise null."""
-    return (
-        F.when(token.startswith(" "), F.when(token.rlike(_NUMBER_TEXT), token.try_cast("double")))
-        .when(token == "true", 1.0)
-        .when(token == "false", 0.0)
-        .otherwise(as_number(token))
-    )
+    return F.expr(f"""CASE
+        WHEN startswith({token}, ' ') AND NOT {token} RLIKE r'{_NUMBER_TEXT}' THEN NULL
+        WHEN {token} = 'true' THEN 1D
+        WHEN {token} = 'false' THEN 0D
+        ELSE try_cast(replace({token}, '"') AS DOUBLE) END""")
 
 
-def as_measure(token: Column) -> Column:
+def as_measure(token: str) -> Column:
     """Like ``as_reading``, but absent, null and "" are 0, so that null means an unreadable value."""
-    return F.when(token.isNull() | (token == " "), 0.0).otherwise(as_reading(token))
+    return F.when(F.expr(f"{token} IS NULL OR {token} = ' '"), 0.0).otherwise(as_reading(token))
 
 
 def digest() -> Column:
@@ -137,12 +133,12 @@ def digest() -> Column:
     return F.unhex(F.sha2("payload", 256)).alias("digest")
 
 
-def to_payload(columns: Iterable[Column | str], floats: Iterable[str]) -> Column:
-    """The columns as one JSON object with explicit nulls.
+def to_json_object(*columns: Column | str) -> Column:
+    """The columns as one JSON object with explicit nulls."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
-    Spark quotes NaN and infinities. In the fields named by ``floats`` they are written bare instead,
-    since readers tell numbers from text by the quotes.
-    """
-    text = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+def with_bare_nan(json: Column, floats: Iterable[str]) -> Column:
+    """Unquote NaN and infinities in the named fields, since readers tell numbers from text by the quotes."""
     names = "|".join(re.escape(name) for name in floats)
-    return F.regexp_replace(text, rf'":"(?=[NI-])(?<=[{{,]"(?:{names})":")([^"]+)"', '":$1')
+    return F.regexp_replace(json, rf'":"(?=[NI-])(?<=[{{,]"(?:{names})":")([^"]+)"', '":$1')

@@ -28,7 +28,7 @@ _EVENT_TIME_SHIFT = timedelta(days=730_485)
 
 def at(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def interval(length: timedelta) -> Column:

@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +32,19 @@ def _habits(cutoff: datetime) -> Column:
     )
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     plans = [F.col("rider_plan").eqNullSafe(plan).cast("double") for plan in RIDER_PLANS]
-    return array_to_vector(F.array(F.log("trips"), F.log1p("recent_trips"), F.log1p("idle_days"), *plans))
+    return [F.log("trips"), F.log1p("recent_trips"), F.log1p("idle_days"), *plans]
+
+
+def _learned_risk(examples: DataFrame) -> Column:
+    """Fit a logistic regression, and return it as an expression that scores without a UDF."""
+    training = examples.select(
+        array_to_vector(F.array(*_features())).alias("features"), F.col("churned").cast("double").alias("label")
+    )
+    model = LogisticRegression(regParam=0.05, tol=1e-4).fit(training)
+    terms = (float(weight) * feature for weight, feature in zip(model.coefficients.toArray(), _features()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def passenger_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +62,10 @@ def passenger_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(last_rows(datasets.read(spark, data_dir, "passengers"), "passenger_id", "rider_plan"), "passenger_id", "left")
     )
     examples = passengers.select("week_earlier.*", "rider_plan").where("trips > 0")
-    current = passengers.select("passenger_id", "now.*", "rider_plan")
-
     if min(examples.agg(F.count_if("churned"), F.count_if(~F.col("churned"))).first()) < MIN_EXAMPLES:
-        scored = current.withColumn("churn_risk", 1 / (1 + F.col("recent_trips")))
+        risk = 1 / (1 + F.col("recent_trips"))
     else:
-        training = examples.select(_features().alias("features"), F.col("churned").cast("double").alias("label"))
-        model = LogisticRegression(regParam=0.05, tol=1e-4).fit(training)
-        scored = model.transform(current.withColumn("features", _features()))
-        scored = scored.withColumn("churn_risk", vector_to_array("probability")[1])
-    return scored.select("passenger_id", F.col("trips").alias("past_trips"), "churned", "churn_risk")
+        risk = _learned_risk(examples)
+    return passengers.select("passenger_id", "now.*", "rider_plan").select(
+        "passenger_id", F.col("trips").alias("past_trips"), "churned", risk.alias("churn_risk")
+    )

@@ -18,7 +18,8 @@ from tripmetrics.functions.payloads import (
     is_nested,
     is_object,
     parse_fields,
-    to_payload,
+    to_json_object,
+    with_bare_nan,
 )
 from tripmetrics.functions.times import iso_text, parse_iso
 from tripmetrics.sources.logs import MESSAGE_COLUMNS
@@ -28,7 +29,7 @@ _RAW_IDS = ("driver_id", "passenger_id", "start_location_id")
 
 def is_accepted() -> Column:
     """Whether a decoded message can be used."""
-    return F.col("reason").isNull()
+    return F.isnull("reason")
 
 
 def _first_reason(checks: dict[str, Column]) -> Column:
@@ -40,7 +41,7 @@ def _measures() -> dict[str, Column]:
 
 
 def _unreadable_measures() -> dict[str, Column]:
-    return {f"bad_{name}": F.col(name).isNull() for name in MEASURES}
+    return {f"bad_{name}": F.isnull(name) for name in MEASURES}
 
 
 def metric_fields() -> dict[str, Column]:
@@ -75,13 +76,13 @@ def decode_entity(messages: DataFrame, layer: str, more_fields: tuple[str, ...]
         parse_fields(messages, [*ID_FIELDS.values(), *more_fields])
         .withColumn("entity_type", entity_type_of_topic(layer))
         .withColumn("entity_id", for_id_field(field))
-        .withColumn("entity_id", as_text(F.col("entity_id")))
+        .withColumn("entity_id", as_text("entity_id"))
     )
 
 
 def decode_enriched(messages: DataFrame) -> DataFrame:
     """Enriched messages with their entity, start time and measures."""
-    checks = {"unknown_topic": F.col("entity_type").isNull(), "not_object": ~is_object(), **_unreadable_measures()}
+    checks = {"unknown_topic": F.isnull("entity_type"), "not_object": ~is_object(), **_unreadable_measures()}
     return (
         decode_entity(messages, "enriched", ("start_time", *MEASURES))
         .withColumns({"start_text": as_text(field("start_time")), **_measures()})
@@ -95,15 +96,13 @@ def decode_aggregated(messages: DataFrame) -> DataFrame:
 
     An absent or null metric reads as 0 and makes ``complete`` false.
     """
-    unreadable, complete = F.col("trip_count") < 0, F.lit(True)
-    for name in METRICS:
-        unreadable |= field(name).isNotNull() & F.col(name).isNull()
-        complete &= field(name).isNotNull()
+    unreadable = " OR ".join(f"{field(name)} IS NOT NULL AND {name} IS NULL" for name in METRICS)
+    complete = " AND ".join(f"{field(name)} IS NOT NULL" for name in METRICS)
     checks = {
-        "unknown_topic": F.col("entity_type").isNull(),
+        "unknown_topic": F.isnull("entity_type"),
         "not_object": ~is_object(),
-        "no_id": F.col("entity_id").isNull(),
-        "bad_metric": unreadable,
+        "no_id": F.isnull("entity_id"),
+        "bad_metric": F.expr(f"{unreadable} OR trip_count < 0"),
     }
     return (
         decode_entity(messages, "aggregated", ("start_time", *METRICS))
@@ -115,26 +114,32 @@ def decode_aggregated(messages: DataFrame) -> DataFrame:
             *[or_zero(name) for name in METRICS],
             implied_duration(),
             as_text(field("start_time")).alias("start_text"),
-            complete.alias("complete"),
+            F.expr(complete).alias("complete"),
             _first_reason(checks).alias("reason"),
         )
     )
 
 
-def entity_payload(columns: list[Column | str], floats: tuple[str, ...]) -> Column:
-    """A JSON object of ``entity_id``, named by its type's id field, and further columns."""
-    return for_id_field(lambda id_field: to_payload([F.col("entity_id").alias(id_field), *columns], floats))
+def with_id_field(json: Column) -> Column:
+    """Put ``entity_id``, named by its type's id field, at the front of a JSON object."""
+    id_member = for_id_field(lambda name: f"trim(TRAILING '}}' FROM to_json(struct(entity_id AS {name})))")
+    return F.concat(id_member, F.lit(","), F.substr(json, F.lit(2)))
 
 
-def enriched_payload() -> Column:
-    """The payload of an ``enriched.*`` message."""
-    return entity_payload([F.col("start_text").alias("start_time"), *MEASURES], MEASURES)
+def trip_body() -> Column:
+    """What the four ``enriched.*`` payloads of a trip share, which is all but their id field."""
+    return with_bare_nan(to_json_object(F.col("start_text").alias("start_time"), *MEASURES), MEASURES)
+
+
+def metrics_payload(*more: Column | str) -> Column:
+    """A JSON object of an entity's id field, its four metrics and further columns."""
+    return with_id_field(with_bare_nan(to_json_object(*METRICS, *more), FLOAT_METRICS))
 
 
 def aggregated_payload() -> Column:
     """The payload of an ``aggregated.*`` message. It names its window, so that readers can spot repeats."""
     times = [iso_text(F.col(name)).alias(name) for name in ("start_time", "window_start", "window_end")]
-    return entity_payload([*METRICS, *times], FLOAT_METRICS)
+    return metrics_payload(*times)
 
 
 def dead_letters(decoded: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmetrics.entities import ENTITY_TYPES
-from tripmetrics.functions.metrics import add_up, metered_if_finite, or_zero
+from tripmetrics.functions.metrics import add_up, metered, or_zero
 from tripmetrics.functions.payloads import as_text, digest, explode_fields, field, json_type, parse_fields
 from tripmetrics.functions.times import HOUR, MINUTE, SECOND, WINDOW, elapsed, floor_time, parse_iso, period_start
 from tripmetrics.operators.messages import decode_enriched, is_accepted
@@ -22,7 +22,7 @@ def conservation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     counts = [f"{kind}_trips" for kind in ENTITY_TYPES]
     on_topic = [F.col("entity_type") == kind for kind in ENTITY_TYPES]
-    revenues = [F.sum(F.when(own, metered_if_finite("price")).otherwise(0.0)) for own in on_topic]
+    revenues = [F.sum(F.when(own, metered("price", finite_only=True)).otherwise(0.0)) for own in on_topic]
     return (
         decode_enriched(open_log(spark, data_dir, "enriched").read())
         .where(is_accepted())
@@ -40,7 +40,7 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which top-level fields occur with which JSON types on each topic, how often and since when."""
     return (
         explode_fields(read_all_layers(spark, data_dir))
-        .groupBy("topic", "field_name", json_type(F.col("token")).alias("json_type"))
+        .groupBy("topic", "field_name", json_type("token").alias("json_type"))
         .agg(
             F.count("*").alias("message_count"),
             F.min("arrived_at").alias("first_seen"),

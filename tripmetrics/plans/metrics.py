@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmetrics.entities import ENTITY, or_unknown, start_region
-from tripmetrics.functions.metrics import SUMS, add_up, metered_if_finite, metric_columns, sum_trips
+from tripmetrics.functions.metrics import SUMS, add_up, metric_columns, sum_trips
 from tripmetrics.functions.times import DAY, HOUR, WINDOW, at, interval, period_start
 from tripmetrics.operators.enrichment import entities_of_trip, join_vehicle_type, last_rows
 from tripmetrics.operators.messages import decode_aggregated, is_accepted
@@ -132,7 +132,7 @@ def region_vehicle_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_trips_with_vehicle_type(spark, data_dir)
         .groupBy(start_region(), "vehicle_type")
-        .agg(*sum_trips(metered_if_finite))
+        .agg(*sum_trips(finite_only=True))
         .cube("h3_region", "vehicle_type")
         .agg(F.grouping_id().cast("int").alias("level"), *add_up(*SUMS))
         .select(F.get(grains, "level").alias("grain"), "h3_region", "vehicle_type", *metric_columns())

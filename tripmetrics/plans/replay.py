@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmetrics.entities import RAW_TOPIC
 from tripmetrics.functions.metrics import or_zero
-from tripmetrics.functions.payloads import to_payload
+from tripmetrics.functions.payloads import to_json_object, with_bare_nan
 from tripmetrics.functions.times import EPOCH, WINDOW, as_utc, at, interval, iso_text, whole_steps
 from tripmetrics.operators.lookup import lookup
 from tripmetrics.operators.running import numbered
@@ -51,10 +51,9 @@ def trip_payload(trips: DataFrame) -> Column:
     """All columns of a trip as one JSON object, with every timestamp as ISO text."""
     encoders = {"timestamp_ntz": iso_text, "timestamp": lambda instant: iso_text(as_utc(instant))}
     columns = [(F.col(f"`{name}`"), name, kind) for name, kind in trips.dtypes]
-    return to_payload(
-        [encoders[kind](column).alias(name) if kind in encoders else column for column, name, kind in columns],
-        floats=[name for _, name, kind in columns if kind in ("float", "double")],
-    )
+    fields = [encoders[kind](column).alias(name) if kind in encoders else column for column, name, kind in columns]
+    floats = [name for name, kind in trips.dtypes if kind in ("float", "double")]
+    return with_bare_nan(to_json_object(*fields), floats)
 
 
 def publish_trip_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

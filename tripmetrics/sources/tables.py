@@ -6,15 +6,16 @@ A table has one writer at a time and needs a file system with atomic renames.
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmetrics.session import output_folder
+from tripmetrics.session import output_folder, persisted
 from tripmetrics.sources.files import Draft, Location
 
 # How many folders a keyed table may be spread over before the newest are folded together.
@@ -75,7 +76,7 @@ class Table:
     """A table kept as numbered version folders, of which the highest is current.
 
     A version written by ``replace`` holds the whole table. Other writes store only what changed and name
-    the earlier folders that hold the rest. ``initial`` is what the table contains before its first write.
+    the earlier folders that hold the rest. ``initial`` is what the first ``merge`` starts from.
     """
 
     def __init__(self, folder: Location, key: list[str] | None = None, initial: DataFrame | None = None):
@@ -85,10 +86,6 @@ class Table:
     def exists(self) -> bool:
         return bool(self._version_names())
 
-    def is_blank(self) -> bool:
-        """Whether there is nothing to read yet."""
-        return self.initial is None and not self.exists()
-
     def has(self, step: Step) -> bool:
         """Whether the step has already been applied."""
         current = self._current()
@@ -97,9 +94,7 @@ class Table:
     def read(self) -> DataFrame:
         current = self._current()
         if current is None:
-            if self.initial is None:
-                raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-            return self.initial
+            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
         if not current.key:
             return self._load(current, current.parts)
         rows = _newest([self._load(current, [part]) for part in current.parts], current.key)
@@ -129,26 +124,36 @@ class Table:
         if self.has(step):
             return
         current = self._current()
-        if current is None:
-            kept, steps, earlier = [], {}, [] if self.initial is None else [self.initial]
-        else:
-            kept, steps = self._parts_to_keep(current.parts), current.steps
-            earlier = [self._load(current, [part]) for part in current.parts[len(kept) :]]
-        rows = _newest([*earlier, rows], self.key)
+        parts, steps = (current.parts, current.steps) if current else ([], {})
+        kept = self._parts_to_keep(parts)
+        rows = _newest([*[self._load(current, [part]) for part in parts[len(kept) :]], rows], self.key)
         if retain and not kept:
             rows = rows.where(retain)
         self._commit(rows, _Version(kept, steps | {step.writer: step.number}, retain), current)
 
-    def with_stored(self, rows: DataFrame, on: list[str]) -> DataFrame:
-        """``rows``, which should be cached, together with the stored rows that share their ``on`` values."""
-        if self.is_blank():
-            return rows
-        return rows.unionByName(self.read().join(rows, on, "left_semi").select(rows.columns))
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        step: Step,
+        on: list[str] | None = None,
+        retain: str | None = None,
+    ) -> None:
+        """Stack ``rows`` on the stored rows with the same key, or ``on`` values, and upsert their ``combine``.
 
-    def merge(self, rows: DataFrame, combine: list[Column], step: Step) -> None:
-        """Upsert the ``combine`` aggregates over each key's new and stored row."""
-        merged = self.with_stored(rows, self.key).groupBy(self.key).agg(*combine)
-        self.upsert(merged.select(rows.columns), step)
+        The first merge gets all initial rows, so ``combine`` must leave a lone stored row as it is.
+        """
+        if not self.exists():
+            stacked = rows if self.initial is None else rows.unionByName(self.initial, allowMissingColumns=True)
+            return self.upsert(combine(stacked), step, retain)
+        with persisted(rows):
+            touched = self.read().join(rows, on or self.key, "left_semi")
+            self.upsert(combine(rows.unionByName(touched, allowMissingColumns=True)), step, retain)
+
+    def add(self, increments: DataFrame, step: Step) -> None:
+        """Add every column of ``increments`` outside the key to its stored value."""
+        sums = [F.sum(name).alias(name) for name in increments.columns if name not in self.key]
+        self.merge(increments, lambda stacked: stacked.groupBy(self.key).agg(*sums), step)
 
     def superseded(self) -> list[str]:
         """The version folders that are no longer part of the table, for a retention job to remove."""

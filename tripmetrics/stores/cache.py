@@ -5,15 +5,14 @@ An entry that has expired is forgotten, and the next message for its key starts
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmetrics.entities import cache_key, split_cache_key
-from tripmetrics.functions.metrics import FLOAT_METRICS, METRICS, implied_duration, merge_results, or_zero
+from tripmetrics.functions.metrics import METRICS, add_up, implied_duration, merge_results, or_zero
 from tripmetrics.functions.payloads import as_text, field, parse_fields
 from tripmetrics.functions.times import interval, period_start
-from tripmetrics.operators.messages import entity_payload, is_accepted, metric_fields
-from tripmetrics.session import persisted
+from tripmetrics.operators.messages import is_accepted, metric_fields, metrics_payload
 from tripmetrics.sources import datasets
 from tripmetrics.sources.files import Location
 from tripmetrics.sources.tables import Step, Table
@@ -59,38 +58,37 @@ def with_generation(bursts: DataFrame) -> DataFrame:
     return bursts.withColumn("generation", F.count_if(~survived).over(by_time))
 
 
-def _payload() -> Column:
-    """An entry written once is its message. Merged ones have no single start time and leave it out."""
-    metrics = [or_zero(name) for name in METRICS]
-    return F.when(F.col("message_count") == 1, entity_payload([*metrics, "start_time"], FLOAT_METRICS)).otherwise(
-        entity_payload(metrics, FLOAT_METRICS)
-    )
-
-
-def merge_entries(entries: DataFrame | None, bursts: DataFrame) -> DataFrame:
-    """The new entry of each key in ``bursts``, given the cache's ``entries`` before them."""
-    if entries is not None:
-        earlier = decode_entries(entries.join(bursts, "cache_key", "left_semi")).select(
-            "cache_key",
-            "expires_at",
-            F.lit(1).alias("message_count"),
-            *[or_zero(name) for name in METRICS],
-            implied_duration(),
+def merge_entries(rows: DataFrame) -> DataFrame:
+    """Each key's new entry, from its ``bursts_of_writes`` stacked on the entry that it had before."""
+    was_stored = F.isnotnull("payload")
+    stored_metrics = {name: F.coalesce(name, value, F.lit(0)) for name, value in metric_fields().items()}
+    writes = (
+        parse_fields(rows, METRICS)
+        .withColumns(stored_metrics)
+        .withColumns(
+            {
+                "total_duration": F.coalesce("total_duration", implied_duration()),
+                "message_count": F.when(was_stored, 1).otherwise(F.col("message_count")),
+            }
         )
-        bursts = bursts.unionByName(earlier, allowMissingColumns=True)
+    )
+    # An entry written once is its message. A merged one has no single start time and leaves it out.
+    payload = F.when(F.col("message_count") > 1, metrics_payload()).otherwise(
+        F.coalesce("payload", metrics_payload("start_time"))
+    )
     return (
-        with_generation(bursts)
+        with_generation(writes)
         .withColumn("last_generation", F.max("generation").over(Window.partitionBy("cache_key")))
         .where("generation = last_generation")
         .groupBy("cache_key")
         .agg(
-            F.max("expires_at").alias("expires_at"),
-            F.sum("message_count").alias("message_count"),
+            *add_up("message_count"),
             *merge_results(),
-            F.max("start_time").alias("start_time"),
+            *[F.max(name).alias(name) for name in ("expires_at", "start_time", "payload")],
         )
         .select("*", *split_cache_key())
-        .select("cache_key", _payload().alias("payload"), "expires_at")
+        .withColumn("avg_duration", or_zero("avg_duration"))
+        .select("cache_key", payload.alias("payload"), "expires_at")
     )
 
 
@@ -113,11 +111,8 @@ class MetricCache:
 
     def add(self, results: DataFrame, now: datetime, step: Step) -> None:
         """Apply decoded window results in order of arrival and remove what has expired by ``now``."""
-        if self.table.has(step):
-            return
-        with persisted(bursts_of_writes(results)) as bursts:
-            changed = merge_entries(None if self.table.is_blank() else self.read(), bursts)
-            self.table.upsert(changed, step, retain=f"expires_at > TIMESTAMP_NTZ '{now.isoformat()}'")
+        is_alive = f"expires_at > TIMESTAMP_NTZ '{now.isoformat()}'"
+        self.table.merge(bursts_of_writes(results), merge_entries, step, retain=is_alive)
 
 
 def read_cache(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,8 +23,12 @@ def table_name(entity_type: str) -> str:
 
 
 def _rows_of(stacked: DataFrame, entity_type: str) -> DataFrame:
-    own = stacked.where(F.col("entity_type") == entity_type)
-    return own.select(F.col("entity_id").alias(ID_FIELDS[entity_type]), *_VALUES)
+    own = stacked.where(f"entity_type = '{entity_type}'")
+    return own.selectExpr(f"entity_id AS {ID_FIELDS[entity_type]}", *_VALUES)
+
+
+def _merge_into(table: Table, totals: DataFrame, step: Step) -> None:
+    table.merge(totals, lambda rows: rows.groupBy(table.key).agg(*merge_results()).select(*totals.columns), step)
 
 
 class LifetimeTables:
@@ -53,7 +57,7 @@ class LifetimeTables:
     def read(self) -> DataFrame:
         """All rows. Opening totals of a type without a table can never change and are passed through."""
         stacked = [
-            table.read().select(F.lit(kind).alias("entity_type"), F.col(ID_FIELDS[kind]).alias("entity_id"), *METRICS)
+            table.read().selectExpr(f"'{kind}' AS entity_type", f"{ID_FIELDS[kind]} AS entity_id", *METRICS)
             for kind, table in self.tables.items()
         ]
         if self.opening is not None:
@@ -70,9 +74,7 @@ class LifetimeTables:
         if not pending:
             return
         with persisted(results.groupBy(ENTITY).agg(*merge_results())) as totals:
-            merges = [
-                partial(table.merge, _rows_of(totals, kind), merge_results(), step) for kind, table in pending.items()
-            ]
+            merges = [partial(_merge_into, table, _rows_of(totals, kind), step) for kind, table in pending.items()]
             concurrently(self.spark, *merges)
 
 

@@ -9,13 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmetrics.entities import ENTITY, RAW_TOPIC, topics_of
 from tripmetrics.functions.metrics import MEASURES
 from tripmetrics.operators.enrichment import entities_of_trip, vehicle_types, with_vehicle_type
-from tripmetrics.operators.messages import (
-    decode_enriched,
-    decode_raw,
-    enriched_payload,
-    is_accepted,
-    without_accepted_payloads,
-)
+from tripmetrics.operators.messages import decode_enriched, decode_raw, is_accepted, trip_body, with_id_field
 from tripmetrics.sources import datasets
 from tripmetrics.sources.tables import Step, Table
 from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings, wait_for
@@ -23,12 +17,13 @@ from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings,
 
 def enrich_and_split(messages: DataFrame, types: DataFrame) -> DataFrame:
     """Four ``enriched.*`` messages for each accepted raw message, and one dead letter for each other."""
-    trips = with_vehicle_type(without_accepted_payloads(decode_raw(messages)), types)
+    shared_part = F.when(is_accepted(), trip_body()).otherwise(F.col("payload"))
+    trips = with_vehicle_type(decode_raw(messages).withColumn("payload", shared_part), types)
     return trips.select("*", F.inline_outer(F.when(is_accepted(), entities_of_trip()))).select(
         "message_id",
         F.coalesce(F.concat(F.lit("enriched."), "entity_type"), F.lit(f"rejected.{RAW_TOPIC}")).alias("topic"),
         "arrived_at",
-        F.coalesce(enriched_payload(), "payload").alias("payload"),
+        F.coalesce(with_id_field(F.col("payload")), "payload").alias("payload"),
         "reason",
     )
 

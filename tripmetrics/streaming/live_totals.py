@@ -9,8 +9,6 @@ from tripmetrics.functions.payloads import as_integer, field
 from tripmetrics.functions.times import HOUR, WINDOW, period_start
 from tripmetrics.operators.enrichment import with_vehicle_type
 from tripmetrics.operators.messages import decode_enriched, decode_entity, decode_raw, is_accepted
-from tripmetrics.session import persisted
-from tripmetrics.sources.tables import Step
 from tripmetrics.streaming.enrich import vehicle_type_snapshot
 from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings
 
@@ -87,15 +85,13 @@ def stream_region_leaderboard(
     boards = job.table("region_leaderboard", ["hour_start", "place"])
     busiest_first = Window.partitionBy("hour_start").orderBy(F.desc("trip_count"), "h3_region")
 
-    def replace_boards(changed: DataFrame, step: Step) -> None:
-        with persisted(changed):
-            ranked = (
-                boards.with_stored(changed, ["hour_start"])
-                .groupBy("hour_start", "h3_region")
-                .agg(F.max("trip_count").alias("trip_count"))
-                .select("hour_start", F.row_number().over(busiest_first).alias("place"), "h3_region", "trip_count")
-            )
-            boards.upsert(ranked.where(F.col("place") <= LEADERBOARD_PLACES), step)
+    def rank(candidates: DataFrame) -> DataFrame:
+        return (
+            candidates.groupBy("hour_start", "h3_region")
+            .agg(F.max("trip_count").alias("trip_count"))
+            .select("hour_start", F.row_number().over(busiest_first).alias("place"), "h3_region", "trip_count")
+            .where(F.col("place") <= LEADERBOARD_PLACES)
+        )
 
-    job.run(counts, replace_boards, mode="update")
+    job.run(counts, lambda changed, step: boards.merge(changed, rank, step, on=["hour_start"]), mode="update")
     return boards.create_if_missing("hour_start timestamp_ntz, place int, h3_region string, trip_count bigint").read()

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmetrics.entities import ENTITY
-from tripmetrics.functions.metrics import add_up
 from tripmetrics.functions.payloads import as_integer, digest, field, is_object, parse_fields
 from tripmetrics.operators.messages import dead_letters, decode_aggregated, is_accepted
 from tripmetrics.session import concurrently, persisted
@@ -91,8 +90,7 @@ def sink_without_redeliveries(
                 F.sum(repeats * F.col("trip_count")).alias("dropped_trips"),
             )
         )
-        with persisted(increments):
-            table.merge(increments, add_up(*increments.columns[2:]), step)
+        table.add(increments, step)
 
     job.run(with_new_key_markers(results, message), add, mode="update")
     totals = "trip_count bigint, total_revenue double, dropped_messages bigint, dropped_trips bigint"

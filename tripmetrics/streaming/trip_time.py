@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmetrics.entities import start_region
-from tripmetrics.functions.metrics import add_up, finite_revenue, metered, metric_columns, sum_trips, trip_count
+from tripmetrics.functions.metrics import finite_revenue, metered, metric_columns, sum_trips, trip_count
 from tripmetrics.functions.times import (
     WINDOW,
     duration_text,
@@ -110,10 +110,10 @@ def stream_late_split(
             F.count_if(late).alias("late_count"),
             F.sum(F.when(late, metered("price")).otherwise(0.0)).alias("late_revenue"),
         )
-        with persisted(batch), persisted(increments):
+        with persisted(batch):
             concurrently(
                 spark,
-                lambda: table.merge(increments, add_up(*increments.columns[2:]), step),
+                lambda: table.add(increments, step),
                 lambda: append(accepted.where(late).select(MESSAGE_COLUMNS), job.output / "late_messages", step),
                 lambda: job.quarantine(dead_letters(batch), step),
             )

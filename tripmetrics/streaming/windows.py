@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmetrics.entities import ENTITY, ENTITY_TYPES, ID_FIELDS, or_unknown, topics_of
-from tripmetrics.functions.metrics import METRICS, metric_columns, sum_trips
+from tripmetrics.functions.metrics import METRICS, sum_trips
 from tripmetrics.functions.payloads import as_text, field
 from tripmetrics.functions.times import EPOCH, WINDOW, as_utc, at, floor_time, interval
 from tripmetrics.operators.messages import (
@@ -55,7 +55,7 @@ def aggregate_windows(messages: DataFrame, clock: WindowClock) -> DataFrame:
         clock.with_ticks(trips, window_end)
         .groupBy("closes_at", "window_start", "entity_type", or_unknown("entity_id"), "rejected")
         .agg(*sum_trips(), F.min("start_time").alias("start_time"))
-        .withColumn("window_end", window_end)
+        .withColumns({"window_end": window_end, "avg_duration": F.try_divide("total_duration", "trip_count")})
     )
 
 
@@ -70,7 +70,6 @@ def result_messages(closed: DataFrame) -> DataFrame:
     )
     return (
         closed.where(F.col("entity_type").isNotNull())
-        .withColumns(dict(zip(METRICS, metric_columns())))
         .select(
             F.concat(F.when(is_result, "aggregated.").otherwise("rejected.enriched."), "entity_type").alias("topic"),
             F.coalesce("rejected", result).alias("message"),
