@@ -1,7 +1,5 @@
 """The four kinds of entity that a trip is counted under, and the names that derive from them."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,9 +29,9 @@ def entity_type_of_topic(layer: str) -> Column:
     return F.expr(f"CASE topic {cases} END")
 
 
-def for_id_field(sql_for: Callable[[str], str]) -> Column:
-    """The SQL expression ``sql_for(id_field)`` for the id field of each row's ``entity_type``."""
-    cases = " ".join(f"WHEN '{kind}' THEN {sql_for(id_field)}" for kind, id_field in ID_FIELDS.items())
+def for_id_field(template: str) -> Column:
+    """A SQL expression in which ``{}`` stands for the name of the id field of each row's ``entity_type``."""
+    cases = " ".join(f"WHEN '{kind}' THEN {template.format(id_field)}" for kind, id_field in ID_FIELDS.items())
     return F.expr(f"CASE entity_type {cases} END")
 
 

@@ -1,131 +1,134 @@
 """Strict reading and writing of JSON message payloads with built-in functions only.
 
-``from_json`` alone is too forgiving to validate messages: it reads ``6`` and ``"6"``, or ``[1]`` and
-``"[1]"``, as the same text, and it ignores whatever follows the first value. So before parsing, a space
-is put at the start of every JSON string, and a closing element is put after the payload. Each field
-then comes back as a *token*, text whose first character tells the JSON type:
-
-    ' abc'    the string "abc"           '6', '6.0', '-1.5'   numbers
-    '[1]'     an array                   '"NaN"'              the bare number NaN (or Infinity)
-    '{...}'   an object                  'true', 'false'      booleans
-
-An absent field and a JSON null both give a null token. The ``as_*`` functions turn a token column, given
-by its name, into a value: ``as_number(field("price"))``.
+``from_json`` alone cannot validate a message. It ignores whatever follows the first value, reads ``[1]``
+and ``"[1]"`` as the same text, and doesn't say which field it failed on. So a payload is first parsed
+straight into the wanted types, which settles nearly all of them. The few where that fails or may mislead
+are parsed again into variants, which keep every field's JSON type.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
-_NUMBER_TEXT = r"(?i)\A\s*+([+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|inf|infinity)|nan)\s*+\z"
-
-# Without escaped quotes a plain replace will do, as a space after a closing quote means nothing.
-_MARKED_PAYLOAD = rf"""
-    CASE WHEN contains(payload, r'\"') THEN regexp_replace(payload, r'"({_STRING_BODY}"?)', '" $1')
-    ELSE replace(payload, '"', '" ') END"""
-
 
-def _parse(messages: DataFrame, object_type: str) -> DataFrame:
-    parsed = f"""from_json(
-        concat('{{"items":[', {_MARKED_PAYLOAD}, ',{{"end":"end"}}]}}'),
-        'items array<{object_type}>, malformed string',
-        map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'malformed'))"""
-    one_object = """CASE WHEN _parsed.malformed IS NULL AND size(_parsed.items) = 2
-        AND get(_parsed.items, 1)['end'] IS NOT NULL THEN get(_parsed.items, 0) END"""
-    # Filters cannot be pushed below the one-element explode, so each payload is parsed exactly once.
-    return (
-        messages.selectExpr("*", f"{parsed} AS _parsed")
-        .selectExpr("* EXCEPT (_parsed)", f"explode(array({one_object})) AS _object")
-    )
+class FieldType(NamedTuple):
+    """How to read a field. In both SQL snippets ``{0}`` stands for the field's value.
 
-
-def parse_fields(messages: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Parse ``payload``, so that ``field`` and ``is_object`` can be used on the result."""
-    members = ", ".join(f"` {name}`: string" for name in names)
-    return _parse(messages, f"struct<{members}, end: string>")
-
-
-def explode_fields(messages: DataFrame) -> DataFrame:
-    """One row per top-level field of each payload, as ``field_name`` and ``token``.
-
-    Of a field that an object names twice, the last counts.
+    sql_type: the type that it is first parsed into.
+    may_mislead: when a value parsed that way needs a second look.
+    from_variant: the value of the field's variant, or null if it is unreadable.
     """
-    names, entries = F.map_keys("_object"), F.map_entries("_object")
-    last_of_each_name = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(
-        F.filter(F.reverse(entries), lambda entry, i: F.array_position(F.reverse(names), entry.key) == i + 1)
-    )
-    return (
-        _parse(messages, "map<string, string>")
-        .select(*messages.columns, F.inline(last_of_each_name).alias("field_name", "token"))
-        .withColumn("field_name", F.substr("field_name", F.lit(2)))
-    )
 
+    sql_type: str
+    may_mislead: str
+    from_variant: str
 
-def is_object() -> Column:
-    """Whether the parsed payload is exactly one well-formed JSON object."""
-    return F.isnotnull("_object")
+
+# Nested values, a bare NaN and very large or small numbers come out as JSON or in Java's notation.
+_MAYBE_NO_STRING = r"""left({0}, 1) IN ('[', '{{', '"') OR contains({0}, 'E') AND {0} RLIKE r'^-?\d\.\d+E'"""
+# A variant prints the number 6.0 as 6.
+_AS_TEXT = r"string({0}) || if(schema_of_variant({0}) RLIKE r'^DECIMAL\((\d|1[0-8]),0', '.0', '')"
+# The parser also takes NaN and infinities that are quoted.
+_NOT_FINITE = "abs({0}) >= double('inf')"
+# A cast alone would also take Java's "1.5d" and "0x1p3".
+_NUMBER_TEXT = r"(?i)\A\s*+([+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|inf|infinity)|nan)\s*+\z"
+_AS_READING = f"""CASE WHEN schema_of_variant({{0}}) != 'STRING' OR string({{0}}) RLIKE r'{_NUMBER_TEXT}'
+    THEN try_cast({{0}} AS DOUBLE) END"""
+
+# Any value as text. A number keeps its kind: 6 gives '6' and 6.0 gives '6.0'.
+TEXT = FieldType("string", _MAYBE_NO_STRING, _AS_TEXT)
+# Like TEXT, but arrays and objects are unreadable.
+SCALAR_TEXT = TEXT._replace(from_variant=f"if(contains(schema_of_variant({{0}}), '<'), NULL, {_AS_TEXT})")
+# An unquoted 64-bit integer without point or exponent.
+INTEGER = FieldType("bigint", "false", "if(schema_of_variant({0}) = 'BIGINT', bigint({0}), NULL)")
+# An unquoted number, NaN included.
+NUMBER = FieldType(
+    "double", _NOT_FINITE, "if(schema_of_variant({0}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)', double({0}), NULL)"
+)
+# A meter reading: a number that may be quoted and padded, true (1) or false (0).
+READING = NUMBER._replace(from_variant=_AS_READING)
+# Like READING, but the empty text is 0.
+MEASURE = NUMBER._replace(from_variant=f"if(string({{0}}) = '', 0, {_AS_READING})")
+
+
+def _parsed(object_type: str) -> str:
+    """SQL that parses ``payload`` inside a list, before an end mark that any trailing text would break."""
+    return f"""from_json(
+        '{{"items":[' || payload || ',{{"end_mark":0}}]}}',
+        'items array<{object_type}>, malformed string',
+        map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'malformed'))"""
 
 
-def field(name: str) -> str:
-    """The name of the token column for a top-level field of the parsed payload."""
-    return f"_object.` {name}`"
+def _lone_object(parsed: str) -> str:
+    """SQL for the object that ``_parsed`` found; null unless the payload is exactly one object."""
+    return f"""CASE WHEN {parsed}.malformed IS NULL AND size({parsed}.items) = 2
+        AND get({parsed}.items, 1)['end_mark'] IS NOT NULL THEN get({parsed}.items, 0) END"""
 
 
-def json_type(token: str) -> Column:
-    """``string``, ``number``, ``boolean``, ``array``, ``object`` or ``null``."""
-    return F.expr(f"""CASE
-        WHEN {token} IS NULL THEN 'null'
-        WHEN startswith({token}, ' ') THEN 'string'
-        WHEN startswith({token}, '[') THEN 'array'
-        WHEN startswith({token}, '{{') THEN 'object'
-        WHEN {token} IN ('true', 'false') THEN 'boolean'
-        ELSE 'number' END""")
+def _struct_type(types: dict[str, str]) -> str:
+    return "struct<" + "".join(f"{name}: {sql_type}, " for name, sql_type in types.items()) + "end_mark: int>"
 
 
-def is_nested(token: str) -> Column:
-    """Whether the value is an array or an object."""
-    return F.expr(f"startswith({token}, '[') OR startswith({token}, '{{')")
+def _second_look(fields: dict[str, FieldType]) -> str:
+    """SQL that reads the fields through variants. Each ``transform`` only names a value for reuse."""
+    values = {name: kind.from_variant.format(f"doc.{name}") for name, kind in fields.items()}
+    members = ", ".join(f"{value} AS {name}" for name, value in values.items())
+    unreadable = ", ".join(
+        f"if(string(doc.{name}) IS NOT NULL AND ({value}) IS NULL, '{name}', NULL)" for name, value in values.items()
+    )
+    variants = _parsed(_struct_type(dict.fromkeys(fields, "variant")))
+    return f"""transform(
+        transform(array({variants}), parsed -> {_lone_object("parsed")}),
+        doc -> CASE WHEN doc IS NOT NULL THEN struct({members}, array({unreadable}) AS unreadable) END)[0]"""
 
 
-def as_text(token: str) -> Column:
-    """Any value as text. A number keeps its kind: ``6`` gives '6' and ``6.0`` gives '6.0'.
+def parse_fields(messages: DataFrame, fields: dict[str, FieldType]) -> DataFrame:
+    """Add the struct ``fields`` with the named top-level fields of ``payload``.
 
-    The parser turns 12345678.0 into 1.2345678E7, which is written out again so that it matches as an id.
+    A field is null if it is absent, null or unreadable; ``is_unreadable`` tells the last from the others.
     """
-    return F.expr(rf"""CASE
-        WHEN startswith({token}, ' ') THEN substr({token}, 2)
-        WHEN startswith({token}, '[') OR startswith({token}, '{{')
-            THEN regexp_replace({token}, r'" ({_STRING_BODY}")', '"$1')
-        WHEN contains({token}, 'E') AND {token} RLIKE r'E(\d|1[0-5])\z'
-            THEN regexp_replace(string(try_cast({token} AS DECIMAL(38, 17))), r'(\.\d+?)0*\z', '$1')
-        ELSE replace({token}, '"') END""")
-
+    typed = _parsed(_struct_type({name: kind.sql_type for name, kind in fields.items()}))
+    doubts = " OR ".join(kind.may_mislead.format(f"_typed.{name}") for name, kind in fields.items())
+    members = ", ".join(f"_typed.{name} AS {name}" for name in fields)
+    settled = f"struct({members}, CAST(NULL AS array<string>) AS unreadable)"
+    return (
+        messages.selectExpr("*", f"{typed} AS _parsed")
+        .selectExpr("* EXCEPT (_parsed)", f"{_lone_object('_parsed')} AS _typed")
+        .selectExpr("* EXCEPT (_typed)", f"if(_typed IS NULL OR {doubts}, {_second_look(fields)}, {settled}) AS _read")
+        # Filters cannot be pushed below this one-element explode, where they would repeat the parsing.
+        .selectExpr("* EXCEPT (_read)", "explode(array(_read)) AS fields")
+    )
 
-def as_integer(token: str) -> Column:
-    """An unquoted 64-bit integer without point or exponent; otherwise null."""
-    return F.expr(f"CASE WHEN NOT startswith({token}, ' ') THEN try_cast({token} AS BIGINT) END")
 
+def is_object() -> Column:
+    """Whether a payload that has been through ``parse_fields`` is exactly one well-formed JSON object."""
+    return F.isnotnull("fields")
 
-def as_number(token: str) -> Column:
-    """An unquoted number, NaN included; otherwise null."""
-    return F.expr(f"""CASE WHEN NOT startswith({token}, ' ') THEN try_cast(replace({token}, '"') AS DOUBLE) END""")
 
+def is_unreadable(*names: str) -> Column:
+    """True if one of the fields holds a value that isn't of its type; otherwise false or null."""
+    return F.expr(" OR ".join(f"array_contains(fields.unreadable, '{name}')" for name in names))
 
-def as_reading(token: str) -> Column:
-    """A meter reading: a number that may be quoted and padded, true (1) or false (0); otherwise null."""
-    return F.expr(f"""CASE
-        WHEN startswith({token}, ' ') AND NOT {token} RLIKE r'{_NUMBER_TEXT}' THEN NULL
-        WHEN {token} = 'true' THEN 1D
-        WHEN {token} = 'false' THEN 0D
-        ELSE try_cast(replace({token}, '"') AS DOUBLE) END""")
 
+def field_types(messages: DataFrame) -> DataFrame:
+    """One row per top-level field of each payload, with its ``field_name`` and ``json_type``.
 
-def as_measure(token: str) -> Column:
-    """Like ``as_reading``, but absent, null and "" are 0, so that null means an unreadable value."""
-    return F.when(F.expr(f"{token} IS NULL OR {token} = ' '"), 0.0).otherwise(as_reading(token))
+    Of a field that an object names twice, the last counts.
+    """
+    last_of_each_name = """CASE WHEN size(array_distinct(map_keys(doc))) = size(doc) THEN map_entries(doc)
+        ELSE filter(reverse(map_entries(doc)), (entry, i) -> array_position(reverse(map_keys(doc)), entry.key) = i + 1)
+        END"""
+    json_type = """map('STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number', 'VOI', 'null',
+        'BOO', 'boolean', 'ARR', 'array', 'OBJ', 'object')[left(schema_of_variant(_value), 3)]"""
+    return (
+        messages.selectExpr("*", f"{_parsed('map<string, variant>')} AS _parsed")
+        .selectExpr("* EXCEPT (_parsed)", f"{_lone_object('_parsed')} AS doc")
+        .selectExpr("* EXCEPT (doc)", f"inline({last_of_each_name}) AS (field_name, _value)")
+        .selectExpr("* EXCEPT (_value)", f"{json_type} AS json_type")
+    )
 
 
 def digest() -> Column:
@@ -133,12 +136,14 @@ def digest() -> Column:
     return F.unhex(F.sha2("payload", 256)).alias("digest")
 
 
-def to_json_object(*columns: Column | str) -> Column:
-    """The columns as one JSON object with explicit nulls."""
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+def to_json_object(columns: Sequence[Column | str], floats: Sequence[str]) -> Column:
+    """The columns as one JSON object with explicit nulls.
 
-
-def with_bare_nan(json: Column, floats: Iterable[str]) -> Column:
-    """Unquote NaN and infinities in the named fields, since readers tell numbers from text by the quotes."""
+    Spark quotes NaN and infinities. In the columns named by ``floats`` they are left bare instead, since
+    readers tell numbers from text by the quotes.
+    """
+    json = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    has_odd_float = F.expr(" OR ".join(_NOT_FINITE.format(f"`{name}`") for name in floats) or "false")
     names = "|".join(re.escape(name) for name in floats)
-    return F.regexp_replace(json, rf'":"(?=[NI-])(?<=[{{,]"(?:{names})":")([^"]+)"', '":$1')
+    unquoted = F.regexp_replace(json, f'([{{,]"(?:{names})":)"(NaN|-?Infinity)"', "$1$2")
+    return F.when(has_odd_float, unquoted).otherwise(json)

@@ -6,7 +6,7 @@ thus each scale the time that the distance needs. Categories are hashed, so unse
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +37,7 @@ def fit_duration_model(trips: DataFrame) -> PipelineModel:
     stages = [
         FeatureHasher(inputCols=_CATEGORIES, categoricalCols=_CATEGORIES, outputCol="hashed", numFeatures=_HASH_SLOTS),
         VectorAssembler(inputCols=["log_km", "log1p_km", "hashed"], outputCol="features"),
-        LinearRegression(labelCol="log_minutes", regParam=0.005, solver="normal"),
+        GeneralizedLinearRegression(labelCol="log_minutes", regParam=0.005),
     ]
     return Pipeline(stages=stages).fit(_with_features(trips).withColumn("log_minutes", F.log("duration_min")))
 

@@ -7,24 +7,26 @@ null for the others.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmetrics.entities import ID_FIELDS, entity_type_of_topic, for_id_field
-from tripmetrics.functions.metrics import FLOAT_METRICS, MEASURES, METRICS, implied_duration, or_zero
+from tripmetrics.entities import ENTITY, ID_FIELDS, entity_type_of_topic, for_id_field
+from tripmetrics.functions.metrics import FLOAT_METRICS, MEASURES, METRICS, implied_duration
 from tripmetrics.functions.payloads import (
-    as_integer,
-    as_measure,
-    as_number,
-    as_text,
-    field,
-    is_nested,
+    INTEGER,
+    MEASURE,
+    NUMBER,
+    SCALAR_TEXT,
+    TEXT,
+    FieldType,
     is_object,
+    is_unreadable,
     parse_fields,
     to_json_object,
-    with_bare_nan,
 )
 from tripmetrics.functions.times import iso_text, parse_iso
 from tripmetrics.sources.logs import MESSAGE_COLUMNS
 
-_RAW_IDS = ("driver_id", "passenger_id", "start_location_id")
+_RAW_ID_FIELDS = {"trip_id": INTEGER, "driver_id": SCALAR_TEXT, "passenger_id": TEXT, "start_location_id": TEXT}
+_TRIP_FIELDS = {"start_time": TEXT} | dict.fromkeys(MEASURES, MEASURE)
+RESULT_FIELDS = {"trip_count": INTEGER} | dict.fromkeys(FLOAT_METRICS, NUMBER) | {"start_time": TEXT}
 
 
 def is_accepted() -> Column:
@@ -32,21 +34,22 @@ def is_accepted() -> Column:
     return F.isnull("reason")
 
 
-def _first_reason(checks: dict[str, Column]) -> Column:
-    return F.coalesce(*[F.when(failed, reason) for reason, failed in checks.items()])
+def first_reason(checks: dict[str, Column]) -> Column:
+    """The ``reason`` column: the name of the first check whose condition holds."""
+    return F.coalesce(*[F.when(failed, reason) for reason, failed in checks.items()]).alias("reason")
 
 
-def _measures() -> dict[str, Column]:
-    return {name: as_measure(field(name)) for name in MEASURES}
+def _bad_fields(*names: str) -> dict[str, Column]:
+    return {f"bad_{name}": is_unreadable(name) for name in names}
 
 
-def _unreadable_measures() -> dict[str, Column]:
-    return {f"bad_{name}": F.isnull(name) for name in MEASURES}
+def _zero_if_missing(names: tuple[str, ...]) -> list[Column]:
+    return [F.expr(f"coalesce(fields.{name}, 0) AS {name}") for name in names]
 
 
-def metric_fields() -> dict[str, Column]:
-    """The four metrics of a parsed payload; null unless unquoted numbers, the count an integer."""
-    return {"trip_count": as_integer(field("trip_count")), **{name: as_number(field(name)) for name in FLOAT_METRICS}}
+def _trip_columns() -> list[Column]:
+    start = F.col("fields.start_time")
+    return [start.alias("start_text"), parse_iso(start).alias("start_time"), *_zero_if_missing(MEASURES)]
 
 
 def decode_raw(messages: DataFrame) -> DataFrame:
@@ -55,39 +58,26 @@ def decode_raw(messages: DataFrame) -> DataFrame:
     ``start_text`` is the start time as sent and ``start_time`` its parsed form. A bad time is no reason
     to reject a trip, nor is a missing id.
     """
-    checks = {"not_object": ~is_object(), "bad_driver_id": is_nested(field("driver_id")), **_unreadable_measures()}
-    fields = {
-        "trip_id": as_integer(field("trip_id")),
-        **{name: as_text(field(name)) for name in _RAW_IDS},
-        "start_text": as_text(field("start_time")),
-        **_measures(),
-    }
-    return (
-        parse_fields(messages, ["trip_id", *_RAW_IDS, "start_time", *MEASURES])
-        .withColumns(fields)
-        .withColumns({"start_time": parse_iso(F.col("start_text")), "reason": _first_reason(checks)})
-        .select(*messages.columns, *fields, "start_time", "reason")
+    checks = {"not_object": ~is_object(), **_bad_fields("driver_id", *MEASURES)}
+    return parse_fields(messages, _RAW_ID_FIELDS | _TRIP_FIELDS).select(
+        *messages.columns, *[f"fields.{name}" for name in _RAW_ID_FIELDS], *_trip_columns(), first_reason(checks)
     )
 
 
-def decode_entity(messages: DataFrame, layer: str, more_fields: tuple[str, ...] = ()) -> DataFrame:
-    """Parse messages and add the topic's ``entity_type`` and the ``entity_id`` in that type's id field."""
+def decode_entity(messages: DataFrame, layer: str, more_fields: dict[str, FieldType] | None = None) -> DataFrame:
+    """Add the topic's ``entity_type``, the ``entity_id`` in that type's id field, and the parsed ``fields``."""
     return (
-        parse_fields(messages, [*ID_FIELDS.values(), *more_fields])
+        parse_fields(messages, dict.fromkeys(ID_FIELDS.values(), TEXT) | (more_fields or {}))
         .withColumn("entity_type", entity_type_of_topic(layer))
-        .withColumn("entity_id", for_id_field(field))
-        .withColumn("entity_id", as_text("entity_id"))
+        .withColumn("entity_id", for_id_field("fields.{}"))
     )
 
 
 def decode_enriched(messages: DataFrame) -> DataFrame:
     """Enriched messages with their entity, start time and measures."""
-    checks = {"unknown_topic": F.isnull("entity_type"), "not_object": ~is_object(), **_unreadable_measures()}
-    return (
-        decode_entity(messages, "enriched", ("start_time", *MEASURES))
-        .withColumns({"start_text": as_text(field("start_time")), **_measures()})
-        .withColumns({"start_time": parse_iso(F.col("start_text")), "reason": _first_reason(checks)})
-        .select(*messages.columns, "entity_type", "entity_id", "start_text", "start_time", *MEASURES, "reason")
+    checks = {"unknown_topic": F.isnull("entity_type"), "not_object": ~is_object(), **_bad_fields(*MEASURES)}
+    return decode_entity(messages, "enriched", _TRIP_FIELDS).select(
+        *messages.columns, *ENTITY, *_trip_columns(), first_reason(checks)
     )
 
 
@@ -96,44 +86,40 @@ def decode_aggregated(messages: DataFrame) -> DataFrame:
 
     An absent or null metric reads as 0 and makes ``complete`` false.
     """
-    unreadable = " OR ".join(f"{field(name)} IS NOT NULL AND {name} IS NULL" for name in METRICS)
-    complete = " AND ".join(f"{field(name)} IS NOT NULL" for name in METRICS)
     checks = {
         "unknown_topic": F.isnull("entity_type"),
         "not_object": ~is_object(),
         "no_id": F.isnull("entity_id"),
-        "bad_metric": F.expr(f"{unreadable} OR trip_count < 0"),
+        "bad_metric": is_unreadable(*METRICS) | (F.col("fields.trip_count") < 0),
     }
     return (
-        decode_entity(messages, "aggregated", ("start_time", *METRICS))
-        .withColumns(metric_fields())
+        decode_entity(messages, "aggregated", RESULT_FIELDS)
         .select(
             *messages.columns,
-            "entity_type",
-            "entity_id",
-            *[or_zero(name) for name in METRICS],
-            implied_duration(),
-            as_text(field("start_time")).alias("start_text"),
-            F.expr(complete).alias("complete"),
-            _first_reason(checks).alias("reason"),
+            *ENTITY,
+            *_zero_if_missing(METRICS),
+            F.col("fields.start_time").alias("start_text"),
+            F.expr(" AND ".join(f"fields.{name} IS NOT NULL" for name in METRICS)).alias("complete"),
+            first_reason(checks),
         )
+        .select("*", implied_duration())
     )
 
 
 def with_id_field(json: Column) -> Column:
     """Put ``entity_id``, named by its type's id field, at the front of a JSON object."""
-    id_member = for_id_field(lambda name: f"trim(TRAILING '}}' FROM to_json(struct(entity_id AS {name})))")
-    return F.concat(id_member, F.lit(","), F.substr(json, F.lit(2)))
+    id_json = F.btrim(F.to_json(F.array("entity_id")), F.lit("[]"))
+    return F.concat(F.lit('{"'), for_id_field("'{}'"), F.lit('":'), id_json, F.lit(","), F.substr(json, F.lit(2)))
 
 
 def trip_body() -> Column:
     """What the four ``enriched.*`` payloads of a trip share, which is all but their id field."""
-    return with_bare_nan(to_json_object(F.col("start_text").alias("start_time"), *MEASURES), MEASURES)
+    return to_json_object([F.col("start_text").alias("start_time"), *MEASURES], floats=MEASURES)
 
 
 def metrics_payload(*more: Column | str) -> Column:
     """A JSON object of an entity's id field, its four metrics and further columns."""
-    return with_id_field(with_bare_nan(to_json_object(*METRICS, *more), FLOAT_METRICS))
+    return with_id_field(to_json_object([*METRICS, *more], floats=FLOAT_METRICS))
 
 
 def aggregated_payload() -> Column:

@@ -79,7 +79,9 @@ def running(
     in_range = Window.partitionBy("_range", *keys).orderBy(*order)
     so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    scanned = ranged.select(
+    # Hashing could put several ranges of one large key into the same task.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scanned = ranged.repartitionById(partitions, "_range").select(
         "*",
         *[fold(name).over(so_far).alias(f"_so_far_{name}") for name, fold, _ in folds],
         *[F.sum(name).over(whole).alias(f"_whole_{name}") for name in sums],

@@ -17,7 +17,7 @@ WITH writes AS (
 SELECT cache_key, sum(n)::BIGINT AS trip_count,
     CASE WHEN count(*) = 1 THEN max(minutes) WHEN sum(n) = 0 THEN 0 ELSE sum(n * minutes) / sum(n) END AS avg_duration,
     sum(km) AS total_distance, sum(revenue) AS total_revenue,
-    if(count(*) = 1, max(start_text), NULL) AS start_time, max(expires_at) AS expires_at
+    if(count(*) = 1, max(start_text), NULL) AS start_time, arg_max(expires_at, step) AS expires_at
 FROM last_life
 GROUP BY cache_key
-HAVING max(expires_at) > (SELECT coalesce(max(arrived_at), '-infinity') FROM aggregated_messages)
+HAVING arg_max(expires_at, step) > (SELECT coalesce(max(arrived_at), '-infinity') FROM aggregated_messages)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmetrics.entities import ENTITY_TYPES
 from tripmetrics.functions.metrics import add_up, metered, or_zero
-from tripmetrics.functions.payloads import as_text, digest, explode_fields, field, json_type, parse_fields
+from tripmetrics.functions.payloads import TEXT, digest, field_types, parse_fields
 from tripmetrics.functions.times import HOUR, MINUTE, SECOND, WINDOW, elapsed, floor_time, parse_iso, period_start
 from tripmetrics.operators.messages import decode_enriched, is_accepted
 from tripmetrics.sources.logs import open_log, read_all_layers
@@ -39,8 +39,8 @@ def conservation_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which top-level fields occur with which JSON types on each topic, how often and since when."""
     return (
-        explode_fields(read_all_layers(spark, data_dir))
-        .groupBy("topic", "field_name", json_type("token").alias("json_type"))
+        field_types(read_all_layers(spark, data_dir))
+        .groupBy("topic", "field_name", "json_type")
         .agg(
             F.count("*").alias("message_count"),
             F.min("arrived_at").alias("first_seen"),
@@ -53,8 +53,8 @@ def arrival_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, how many seconds after their trip's start raw messages arrive, and how many change window."""
     start, arrival, lag = F.col("start_time"), F.col("arrived_at"), F.col("lag")
     return (
-        parse_fields(open_log(spark, data_dir, "raw").read(), ["start_time"])
-        .withColumn("start_time", parse_iso(as_text(field("start_time"))))
+        parse_fields(open_log(spark, data_dir, "raw").read(), {"start_time": TEXT})
+        .withColumn("start_time", parse_iso(F.col("fields.start_time")))
         .withColumn("lag", elapsed(start, arrival, SECOND))
         .groupBy(period_start("arrived_at", HOUR).alias("arrival_hour"))
         .agg(

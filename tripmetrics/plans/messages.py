@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmetrics.entities import cache_key, or_unknown, start_region
 from tripmetrics.functions.metrics import MEASURES, or_zero
-from tripmetrics.functions.payloads import as_reading, field, is_object, parse_fields
+from tripmetrics.functions.payloads import READING, is_object, parse_fields
 from tripmetrics.operators.messages import dead_letters, decode_aggregated, decode_raw, is_accepted
 from tripmetrics.sources.logs import MESSAGE_COLUMNS, open_log
 from tripmetrics.sources.tables import save
@@ -45,9 +45,9 @@ def rejected_trip_messages(spark: SparkSession, data_dir: str, output_dir: str |
 def lenient_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of every raw JSON object, with 0 for unreadable ones and a count of those."""
     return (
-        parse_fields(open_log(spark, data_dir, "raw").read(), MEASURES)
+        parse_fields(open_log(spark, data_dir, "raw").read(), dict.fromkeys(MEASURES, READING))
         .where(is_object())
-        .select("message_id", *[as_reading(field(name)).alias(name) for name in MEASURES])
+        .select("message_id", "fields.*")
         .select(
             "message_id",
             *[or_zero(name) for name in MEASURES],

@@ -5,7 +5,6 @@ chunks that start before the latest start time exist, so trips that would open o
 """
 
 import logging
-import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tripmetrics.entities import RAW_TOPIC
 from tripmetrics.functions.metrics import or_zero
-from tripmetrics.functions.payloads import to_json_object, with_bare_nan
-from tripmetrics.functions.times import EPOCH, WINDOW, as_utc, at, interval, iso_text, whole_steps
+from tripmetrics.functions.payloads import to_json_object
+from tripmetrics.functions.times import EPOCH, MICROSECOND, WINDOW, as_utc, at, interval, iso_text, whole_steps
 from tripmetrics.operators.lookup import lookup
 from tripmetrics.operators.running import numbered
 from tripmetrics.session import output_folder
@@ -31,7 +30,7 @@ MAX_ROWS_IN_UNSPLIT_CHUNK = 500_000
 def _chunks(trips: DataFrame) -> tuple[datetime, int]:
     """The start of the first chunk and the number of chunks."""
     first, last = datasets.time_bounds(trips) or (EPOCH, EPOCH)
-    return first, math.ceil((last - first) / WINDOW)
+    return first, (last - first + WINDOW - MICROSECOND) // WINDOW
 
 
 def _chunk_of(time: str, first: datetime) -> Column:
@@ -52,8 +51,7 @@ def trip_payload(trips: DataFrame) -> Column:
     encoders = {"timestamp_ntz": iso_text, "timestamp": lambda instant: iso_text(as_utc(instant))}
     columns = [(F.col(f"`{name}`"), name, kind) for name, kind in trips.dtypes]
     fields = [encoders[kind](column).alias(name) if kind in encoders else column for column, name, kind in columns]
-    floats = [name for name, kind in trips.dtypes if kind in ("float", "double")]
-    return with_bare_nan(to_json_object(*fields), floats)
+    return to_json_object(fields, floats=[name for name, kind in trips.dtypes if kind in ("float", "double")])
 
 
 def publish_trip_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

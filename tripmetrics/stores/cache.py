@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tripmetrics.entities import cache_key, split_cache_key
 from tripmetrics.functions.metrics import METRICS, add_up, implied_duration, merge_results, or_zero
-from tripmetrics.functions.payloads import as_text, field, parse_fields
+from tripmetrics.functions.payloads import parse_fields
 from tripmetrics.functions.times import interval, period_start
-from tripmetrics.operators.messages import is_accepted, metric_fields, metrics_payload
+from tripmetrics.operators.messages import RESULT_FIELDS, is_accepted, metrics_payload
 from tripmetrics.sources import datasets
 from tripmetrics.sources.files import Location
 from tripmetrics.sources.tables import Step, Table
@@ -27,8 +27,8 @@ _COLUMNS = datasets.SCHEMAS["cache_entries"]
 
 def decode_entries(entries: DataFrame) -> DataFrame:
     """Add the payload's metrics and ``start_time`` text to cache entries; null where unreadable."""
-    fields = {**metric_fields(), "start_time": as_text(field("start_time"))}
-    return parse_fields(entries, fields).withColumns(fields).select(*entries.columns, *fields)
+    fields = [f"fields.{name}" for name in RESULT_FIELDS]
+    return parse_fields(entries, RESULT_FIELDS).select(*entries.columns, *fields)
 
 
 def bursts_of_writes(results: DataFrame) -> DataFrame:
@@ -61,9 +61,9 @@ def with_generation(bursts: DataFrame) -> DataFrame:
 def merge_entries(rows: DataFrame) -> DataFrame:
     """Each key's new entry, from its ``bursts_of_writes`` stacked on the entry that it had before."""
     was_stored = F.isnotnull("payload")
-    stored_metrics = {name: F.coalesce(name, value, F.lit(0)) for name, value in metric_fields().items()}
+    stored_metrics = {name: F.coalesce(name, f"fields.{name}", F.lit(0)) for name in METRICS}
     writes = (
-        parse_fields(rows, METRICS)
+        parse_fields(rows, RESULT_FIELDS)
         .withColumns(stored_metrics)
         .withColumns(
             {
@@ -84,7 +84,8 @@ def merge_entries(rows: DataFrame) -> DataFrame:
         .agg(
             *add_up("message_count"),
             *merge_results(),
-            *[F.max(name).alias(name) for name in ("expires_at", "start_time", "payload")],
+            *[F.max(name).alias(name) for name in ("start_time", "payload")],
+            F.coalesce(F.max_by("expires_at", "first_write"), F.max("expires_at")).alias("expires_at"),
         )
         .select("*", *split_cache_key())
         .withColumn("avg_duration", or_zero("avg_duration"))
@@ -112,7 +113,8 @@ class MetricCache:
     def add(self, results: DataFrame, now: datetime, step: Step) -> None:
         """Apply decoded window results in order of arrival and remove what has expired by ``now``."""
         is_alive = f"expires_at > TIMESTAMP_NTZ '{now.isoformat()}'"
-        self.table.merge(bursts_of_writes(results), merge_entries, step, retain=is_alive)
+        bursts = bursts_of_writes(results).withColumn("payload", F.lit(None).cast("string"))
+        self.table.merge(bursts, merge_entries, step, retain=is_alive)
 
 
 def read_cache(spark: SparkSession, folder: str) -> DataFrame:

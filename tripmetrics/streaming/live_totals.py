@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmetrics.entities import ENTITY, or_unknown, topics_of
 from tripmetrics.functions.metrics import MEASURES, add_up, distinct_sketch, metric_columns, sum_trips
-from tripmetrics.functions.payloads import as_integer, field
+from tripmetrics.functions.payloads import INTEGER
 from tripmetrics.functions.times import HOUR, WINDOW, period_start
 from tripmetrics.operators.enrichment import with_vehicle_type
 from tripmetrics.operators.messages import decode_enriched, decode_entity, decode_raw, is_accepted
@@ -75,9 +75,10 @@ def stream_region_leaderboard(
     Counts only grow, so an hour's new board is found among its old one and the regions that just changed.
     """
     job = StreamJob(spark, "region_leaderboard", data_dir, output_dir, settings)
+    results = job.messages("aggregated", topics_of("aggregated", ("h3",)))
     counts = (
-        decode_entity(job.messages("aggregated", topics_of("aggregated", ("h3",))), "aggregated", ("trip_count",))
-        .withColumn("trip_count", as_integer(field("trip_count")))
+        decode_entity(results, "aggregated", {"trip_count": INTEGER})
+        .withColumn("trip_count", F.col("fields.trip_count"))
         .where(F.col("entity_id").isNotNull() & (F.col("trip_count") >= 0))
         .groupBy(period_start("arrived_at", HOUR).alias("hour_start"), F.col("entity_id").alias("h3_region"))
         .agg(*add_up("trip_count"))

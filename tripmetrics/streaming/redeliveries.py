@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmetrics.entities import ENTITY
-from tripmetrics.functions.payloads import as_integer, digest, field, is_object, parse_fields
-from tripmetrics.operators.messages import dead_letters, decode_aggregated, is_accepted
+from tripmetrics.functions.payloads import INTEGER, digest, is_object, parse_fields
+from tripmetrics.operators.messages import dead_letters, decode_aggregated, first_reason, is_accepted
 from tripmetrics.session import concurrently, persisted
 from tripmetrics.sources.logs import MESSAGE_COLUMNS
 from tripmetrics.sources.tables import Step, append, read_appended
@@ -34,11 +34,9 @@ def stream_dedupe_trips(
 ) -> DataFrame:
     """Let each trip through once: its first message by arrival, ties going to the lowest ``message_id``."""
     job = StreamJob(spark, "trip_dedupe", data_dir, output_dir, settings)
-    trip_id = as_integer(field("trip_id"))
-    reason = F.when(~is_object(), "not_object").when(trip_id.isNull(), "no_trip_id")
-    messages = parse_fields(job.messages("raw"), ["trip_id"]).select(
-        *MESSAGE_COLUMNS, trip_id.alias("trip_id"), reason.alias("reason")
-    )
+    reason = first_reason({"not_object": ~is_object(), "no_trip_id": F.isnull("fields.trip_id")})
+    parsed = parse_fields(job.messages("raw"), {"trip_id": INTEGER})
+    messages = parsed.select(*MESSAGE_COLUMNS, "fields.trip_id", reason)
     target = job.output / "unique_trip_messages"
 
     def keep_first(batch: DataFrame, step: Step) -> None:
@@ -64,7 +62,6 @@ def sink_without_redeliveries(
 ) -> DataFrame:
     """Total the window results with each exact payload counted once, and show what the repeats would add."""
     job = StreamJob(spark, "distinct_sink", data_dir, output_dir, settings)
-    message = ["entity_type", "digest"]
     results = (
         decode_aggregated(job.messages("aggregated"))
         .where(is_accepted())
@@ -73,25 +70,16 @@ def sink_without_redeliveries(
     table = job.table("distinct_totals", ENTITY)
 
     def add(batch: DataFrame, step: Step) -> None:
-        kept = F.col("kept")
-        repeats = F.col("copies") - kept
-        increments = (
-            batch.groupBy(message)
-            .agg(
-                F.count("is_new").alias("kept"),
-                F.count("entity_id").alias("copies"),
-                *[F.max(name).alias(name) for name in ("entity_id", "trip_count", "total_revenue")],
-            )
-            .groupBy(ENTITY)
-            .agg(
-                F.sum(kept * F.col("trip_count")).alias("trip_count"),
-                F.sum(F.when(kept == 1, F.col("total_revenue")).otherwise(0.0)).alias("total_revenue"),
-                F.sum(repeats).alias("dropped_messages"),
-                F.sum(repeats * F.col("trip_count")).alias("dropped_trips"),
-            )
+        # Every delivery counts as dropped, and the marker of a first one takes that back.
+        is_new = F.col("is_new")
+        dropped = F.when(is_new, -1).otherwise(1)
+        increments = batch.groupBy(ENTITY).agg(
+            *[F.sum(F.when(is_new, F.col(name)).otherwise(0)).alias(name) for name in ("trip_count", "total_revenue")],
+            F.sum(dropped).alias("dropped_messages"),
+            F.sum(dropped * F.col("trip_count")).alias("dropped_trips"),
         )
         table.add(increments, step)
 
-    job.run(with_new_key_markers(results, message), add, mode="update")
+    job.run(with_new_key_markers(results, results.columns), add, mode="update")
     totals = "trip_count bigint, total_revenue double, dropped_messages bigint, dropped_trips bigint"
     return table.create_if_missing(f"entity_type string, entity_id string, {totals}").read()

@@ -13,14 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmetrics.entities import ENTITY, ENTITY_TYPES, ID_FIELDS, or_unknown, topics_of
 from tripmetrics.functions.metrics import METRICS, sum_trips
-from tripmetrics.functions.payloads import as_text, field
+from tripmetrics.functions.payloads import TEXT
 from tripmetrics.functions.times import EPOCH, WINDOW, as_utc, at, floor_time, interval
 from tripmetrics.operators.messages import (
+    RESULT_FIELDS,
     aggregated_payload,
     decode_enriched,
     decode_entity,
     is_accepted,
-    metric_fields,
 )
 from tripmetrics.sources import datasets
 from tripmetrics.sources.logs import MessageLog, utc_now
@@ -110,12 +110,13 @@ def start_windows(job: StreamJob, windowing: Windowing, close_until: datetime |
 
 def read_windows(log: MessageLog, entity_types: tuple[str, ...] = ENTITY_TYPES) -> DataFrame:
     """The window results that these jobs have published to a log, decoded."""
-    bounds = ("window_start", "window_end")
-    times = {name: as_text(field(name)).try_cast("timestamp_ntz") for name in (*bounds, "start_time")}
+    times = ("window_start", "window_end", "start_time")
+    messages = log.read(topics_of("aggregated", entity_types))
     return (
-        decode_entity(log.read(topics_of("aggregated", entity_types)), "aggregated", (*METRICS, *times))
-        .withColumns(metric_fields() | times)
-        .select(*ENTITY, *bounds, *METRICS, "start_time")
+        decode_entity(messages, "aggregated", RESULT_FIELDS | dict.fromkeys(times, TEXT))
+        .select(*ENTITY, "fields.*")
+        .withColumns({name: F.col(name).try_cast("timestamp_ntz") for name in times})
+        .select(*ENTITY, "window_start", "window_end", *METRICS, "start_time")
     )
 
 
