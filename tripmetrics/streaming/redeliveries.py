@@ -20,7 +20,7 @@ def with_new_key_markers(rows: DataFrame, keys: list[str]) -> DataFrame:
     batch's copies to the caller. Run it in update mode.
     """
     first_sightings = (
-        rows.dropna(subset=keys)
+        rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
         .withColumn("batch_time", F.current_timestamp())
         .groupBy(keys)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
