@@ -1,8 +1,11 @@
-"""One Spark session for all tests."""
+"""One Spark session for all tests, and the datasets that several of them share."""
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import awkward_datasets
+from tests.helpers import write_datasets
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -11,7 +14,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -19,3 +22,33 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Make every join take the path that it takes when its side table is large."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_datasets(tmp_path_factory.mktemp("awkward"), **awkward_datasets())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_datasets(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def inbox(tmp_path) -> str:
+    """A folder for a test's own input."""
+    return str(tmp_path / "in")
+
+
+@pytest.fixture
+def out(tmp_path) -> str:
+    """A folder for a job's output."""
+    return str(tmp_path / "out")

@@ -6,8 +6,17 @@ from tests.helpers import assert_matches_spec, shared_data
 from tripmetrics.jobs import JOBS
 from tripmetrics.specs import all_specs
 
+pytestmark = pytest.mark.parametrize("name", all_specs())
 
-@pytest.mark.parametrize("name", all_specs())
-def test_job_matches_its_statement(spark, name):
+
+def test_on_the_shared_data(spark, name):
     folder = shared_data("sf0.01")
     assert_matches_spec(JOBS[name](spark, folder), name, folder)
+
+
+def test_on_odd_rows_without_broadcasts(spark, name, awkward, no_broadcasts):
+    assert_matches_spec(JOBS[name](spark, awkward), name, awkward)
+
+
+def test_on_empty_datasets(spark, name, empty):
+    assert_matches_spec(JOBS[name](spark, empty), name, empty)

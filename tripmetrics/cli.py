@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmetrics.jobs import JOBS
 from tripmetrics.session import create_session
 from tripmetrics.sources.tables import save
-from tripmetrics.streaming.runner import StreamSettings
 
 
 def minutes(text: str) -> timedelta:
@@ -31,6 +30,9 @@ OPTIONS = {
     "save_every": (str, "how often a following job takes in new input and saves its progress"),
     "batch_limit": (int, "the most files, or Kafka messages, per batch"),
     "brokers": (str, "Kafka bootstrap servers, if the topics are there instead of in folders"),
+    "redis_url": (str, "a Redis server to keep a copy of the cache in"),
+    "postgres_url": (str, "a PostgreSQL database to keep a copy of the lifetime tables in"),
+    "window_length": (minutes, "the length of a window in minutes"),
     "refresh_drivers": (bool, "pick up a changed driver file without a restart"),
     "load_id": (str, "the name under which a load is applied only once; by default derived from its rows"),
     "entity": (str, "an entity type; a listing also takes wildcards"),
@@ -48,12 +50,16 @@ OPTIONS = {
 }
 
 
+def _parameters(job: Callable) -> dict[str, object]:
+    """The default of each parameter that a job has besides the session."""
+    return {name: found.default for name, found in inspect.signature(job).parameters.items() if name != "spark"}
+
+
 def _defaults(job: Callable) -> dict[str, object]:
-    """A job's options with their defaults. Its stream settings are offered one by one."""
-    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
-    del defaults["spark"]
-    if "settings" in defaults:
-        defaults |= dataclasses.asdict(defaults.pop("settings"))
+    """A job's options with their defaults. A group of settings is offered field by field."""
+    defaults = {}
+    for name, default in _parameters(job).items():
+        defaults |= dataclasses.asdict(default) if dataclasses.is_dataclass(default) else {name: default}
     # A job that keeps tables or progress must be told where. A report may just be shown.
     defaults["output_dir"] = inspect.Parameter.empty if "output_dir" in defaults else None
     return defaults
@@ -86,13 +92,14 @@ def build_parser() -> argparse.ArgumentParser:
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the chosen job. A report is saved as a table of its own name if an output folder is given."""
     job, given = JOBS[arguments.job], vars(arguments)
-    parameters = inspect.signature(job).parameters
-    options = {name: given[name] for name in parameters if name in given}
-    if "settings" in parameters:
-        names = [field.name for field in dataclasses.fields(StreamSettings)]
-        options["settings"] = StreamSettings(**{name: given[name] for name in names})
+    options = {}
+    for name, default in _parameters(job).items():
+        if dataclasses.is_dataclass(default):
+            options[name] = type(default)(**{field: given[field] for field in dataclasses.asdict(default)})
+        else:
+            options[name] = given[name]
     result = job(spark, **options)
-    if arguments.output_dir and "output_dir" not in parameters:
+    if arguments.output_dir and "output_dir" not in options:
         return save(result, arguments.output_dir, arguments.job)
     return result
 

@@ -4,7 +4,7 @@ Spark's ``date_trunc``, ``date_format`` and ``unix_micros`` pass a ``timestamp_n
 time zone, which moves the times that a daylight-saving change skips. Nothing here depends on that zone.
 """
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ _ISO_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 _EVENT_TIME_SHIFT = timedelta(days=730_485)
 
 
+def utc_now() -> datetime:
+    """The real clock, on the zone-less scale of ``arrived_at``."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def at(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal."""
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
@@ -93,5 +98,6 @@ def parse_iso(text: Column) -> Column:
 
 def iso_text(time: Column) -> Column:
     """ISO text with six fraction digits, or none for whole seconds."""
-    padded = F.overlay(F.lit("0000-00-00 00:00:00.000000"), time.cast("string"), 1)
-    return F.replace(F.overlay(padded, F.lit("T"), 11), F.lit(".000000"))
+    text = F.replace(time.cast("string"), F.lit(" "), F.lit("T"))
+    has_fraction = epoch_micros(time) % (SECOND // MICROSECOND) != 0
+    return F.when(has_fraction, F.rpad(text, len("YYYY-MM-DDTHH:MM:SS.ffffff"), "0")).otherwise(text)

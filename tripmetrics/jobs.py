@@ -25,6 +25,7 @@ from tripmetrics.streaming import (
     archive,
     end_to_end,
     enrich,
+    forward,
     live_totals,
     redeliveries,
     sessions,
@@ -37,6 +38,7 @@ from tripmetrics.streaming import (
 JOBS_BY_AREA = {
     "From trips to stored metrics": [
         replay.publish_trip_messages,
+        forward.forward_trips_to_kafka,
         enrich.enrich_and_split_job,
         windows.driver_window_job,
         windows.passenger_window_job,
@@ -54,6 +56,8 @@ JOBS_BY_AREA = {
         serving.serve_key_listings,
         serving.list_live_keys,
         serving.lookups_as_of,
+        serving.lookup_outcomes,
+        stores.store_health,
     ],
     "Backfills and upkeep": [
         lifetime.backfill_metric_tables,
@@ -74,6 +78,7 @@ JOBS_BY_AREA = {
         vehicles.trips_with_vehicle_type,
         messages.typed_trip_table,
         messages.rejected_trip_messages,
+        messages.replay_repaired_trips,
         messages.lenient_measures,
         messages.route_aggregated_messages,
     ],
@@ -81,6 +86,7 @@ JOBS_BY_AREA = {
         trip_quality.trip_file_profile,
         trip_quality.overlapping_driver_trips,
         trip_quality.fare_outliers,
+        trip_quality.spoiled_totals,
         vehicles.unmatched_drivers,
         vehicles.vehicle_type_as_of,
         log_health.conservation_check,

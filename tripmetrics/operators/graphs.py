@@ -4,16 +4,20 @@ Each is a loop of joins and aggregations that runs until its answer is final, wi
 """
 
 import itertools
+import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tripmetrics.functions.metrics import add_up
 from tripmetrics.operators.lookup import fits_broadcast, hot_keys, lookup, salted_join
 from tripmetrics.session import materialize
 
-# How many steps along the edges are planned together between two checkpoints.
-_RANK_STEPS = 6
+# How far labels travel along the edges between two checkpoints.
 _LABEL_STEPS = 3
 
 
@@ -29,53 +33,60 @@ def _source_joiner(edges: DataFrame):
     return lambda per_node: salted_join(edges, per_node, ["source"], hubs, "inner")
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, edges_per_block: int = 1_000_000
+) -> DataFrame:
     """``node`` and ``score`` of a random walk over edges with a ``weight``; dead ends jump anywhere.
 
-    The scores are proportional to the solution of ``x = 1 + A x``, where ``A`` moves the damped share of
-    each node along its edges. Plain iteration needs over a hundred steps for that. Instead each pass takes
-    a few steps and mixes them so that the least ``residual`` is left (reduced rank extrapolation). Every
-    score is within ``2 * tolerance`` of its limit, relatively, once no residual exceeds ``tolerance``.
+    Scores are proportional to a node's *visits*: one jump, plus the damped visits that its edges bring in.
+    Nodes are hashed into blocks of a size that one task can hold. Each pass settles the walk within every
+    block and then hands on what crosses between them (block Jacobi), until that no longer changes.
     """
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    moves = _edge("source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share"))
-    # An edge without a share leads from each node to itself and hands on the node's own columns.
-    stays = [_edge(end, end, F.lit(None).cast("double").alias("share")) for end in ("source", "target")]
-    links = materialize(lookup(edges, outflow, ["source"]).select(F.inline(F.array(moves, *stays))).distinct())
-    join_links = _source_joiner(links)
+    edges = materialize(edges)
+    blocks = max(1, math.ceil(edges.count() / edges_per_block))
+    steps = math.ceil(math.log(tolerance * (1 - damping), damping))
 
-    state = links.where("share is null").select("source", F.lit(0.0).alias("x"), F.lit(1.0).alias("r0"))
-    while True:
-        for step in range(_RANK_STEPS):
-            own = [F.sum(F.when(F.col("share").isNull(), F.col(name))).alias(name) for name in state.columns[1:]]
-            arriving = F.coalesce(F.sum(F.col("share") * F.col(f"r{step}")), F.lit(0.0))
-            state = join_links(state).groupBy(F.col("target").alias("source")).agg(*own, arriving.alias(f"r{step + 1}"))
-        state, total, worst = _best_mix(materialize(state))
-        if worst <= tolerance:
-            return state.select(F.col("source").alias("node"), (F.col("x") / total).alias("score"))
-
-
-def _best_mix(steps: DataFrame) -> tuple[DataFrame, float, float]:
-    """The next state of ``page_rank``, the sum of its ``x`` and its largest residual."""
-    count = _RANK_STEPS
-    gains = [f"(r{i} - r{i + 1})" for i in range(count)]
-    products = ", ".join(f"sum({a} * {b})" for a in gains for b in [*gains, "r0"])
-    sums = np.nan_to_num(np.array(steps.selectExpr(f"array({products})").first()[0], dtype=float))
-    gram, target = np.hsplit(sums.reshape(count, count + 1), [count])
-    scale = np.sqrt(np.diag(gram)).clip(min=1e-150)
-    fitted = np.linalg.lstsq(gram / np.outer(scale, scale), target.ravel() / scale, rcond=1e-14)[0] / scale
-
-    # Equal weights are plain iteration. Choosing the smaller absolute residual is never slower than that.
-    mixes = [
-        (
-            sum((float(weight) * F.col(f"r{i}") for i, weight in enumerate(weights)), F.col("x")),
-            F.col("r0") - sum(float(weight) * F.expr(gain) for weight, gain in zip(weights, gains)),
+    def block(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(blocks))
+
+    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    share = damping * F.col("weight") / F.col("outflow")
+    moves = materialize(lookup(edges, outflow, ["source"]).select("source", "target", share.alias("share")))
+    within = moves.where(block("source") == block("target")).groupBy(block("source"))
+    join_crossing = _source_joiner(moves.where(block("source") != block("target")))
+
+    jumps = edges.select(F.explode(F.array("source", "target")).alias("node"), F.lit(1.0).alias("inflow")).distinct()
+    state = jumps
+    for _ in range(steps):
+        settled = _settle_blocks(state.select(jumps.columns).groupBy(block("node")), within, jumps.schema, steps)
+        crossing = join_crossing(settled.select(F.col("node").alias("source"), "visits")).select(
+            F.col("target").alias("node"), (F.col("share") * F.col("visits")).alias("inflow")
+        )
+        state = materialize(
+            settled.select("node", "visits", F.col("inflow").alias("before"), F.lit(1.0).alias("inflow"))
+            .unionByName(crossing, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(*add_up("inflow", "before", "visits"))
         )
-        for weights in (fitted, np.ones(count))
-    ]
-    outcomes = steps.select([F.array(F.sum(F.abs(r)), F.sum(x), F.max(F.abs(r))) for x, r in mixes]).first()
-    (_, total, worst), (x, residual) = min(zip(outcomes, mixes), key=lambda pair: pair[0][0] or 0.0)
-    return steps.select("source", x.alias("x"), residual.alias("r0")), total or 1.0, worst or 0.0
+        total, change = state.agg(F.sum("visits"), F.max(F.abs(F.col("inflow") / F.col("before") - 1))).first()
+        if (change or 0.0) <= tolerance:
+            break
+    return state.select("node", (F.col("visits") / (total or 1.0)).alias("score"))
+
+
+def _settle_blocks(nodes: GroupedData, moves: GroupedData, node_schema: StructType, steps: int) -> DataFrame:
+    """Add to each node the ``visits`` that its block's ``inflow`` leads to over the moves within the block."""
+
+    def settle(block_nodes: pa.Table, block_moves: pa.Table) -> pa.Table:
+        source, target = (pc.index_in(block_moves[end], block_nodes["node"]).to_numpy() for end in ("source", "target"))
+        inflow, share = block_nodes["inflow"].to_numpy(), block_moves["share"].to_numpy()
+        visits = inflow
+        for _ in range(steps):
+            visits = inflow + np.bincount(target, share * visits[source], minlength=len(inflow))
+        return pa.table({"node": block_nodes["node"], "inflow": inflow, "visits": visits})
+
+    schema = StructType([*node_schema.toNullable(), StructField("visits", DoubleType())])
+    return materialize(nodes.cogroup(moves).applyInArrow(settle, schema))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from tripmetrics.functions.payloads import (
     to_json_object,
 )
 from tripmetrics.functions.times import iso_text, parse_iso
+from tripmetrics.sources.datasets import ddl
 from tripmetrics.sources.logs import MESSAGE_COLUMNS
 
 _RAW_ID_FIELDS = {"trip_id": INTEGER, "driver_id": SCALAR_TEXT, "passenger_id": TEXT, "start_location_id": TEXT}
@@ -64,13 +65,21 @@ def decode_raw(messages: DataFrame) -> DataFrame:
     )
 
 
+def _with_entity(parsed: DataFrame, layer: str) -> DataFrame:
+    typed = parsed.withColumn("entity_type", entity_type_of_topic(layer))
+    return typed.withColumn("entity_id", for_id_field("fields.{}"))
+
+
 def decode_entity(messages: DataFrame, layer: str, more_fields: dict[str, FieldType] | None = None) -> DataFrame:
     """Add the topic's ``entity_type``, the ``entity_id`` in that type's id field, and the parsed ``fields``."""
-    return (
-        parse_fields(messages, dict.fromkeys(ID_FIELDS.values(), TEXT) | (more_fields or {}))
-        .withColumn("entity_type", entity_type_of_topic(layer))
-        .withColumn("entity_id", for_id_field("fields.{}"))
-    )
+    return _with_entity(parse_fields(messages, dict.fromkeys(ID_FIELDS.values(), TEXT) | (more_fields or {})), layer)
+
+
+def decode_trusted(messages: DataFrame, layer: str, fields: dict[str, str]) -> DataFrame:
+    """The id, entity and given fields of messages that these jobs published, which need no validation."""
+    schema = ddl(dict.fromkeys(ID_FIELDS.values(), "string") | fields)
+    parsed = _with_entity(messages.withColumn("fields", F.from_json("payload", schema)), layer)
+    return parsed.select("message_id", *ENTITY, *[f"fields.{name}" for name in fields])
 
 
 def decode_enriched(messages: DataFrame) -> DataFrame:

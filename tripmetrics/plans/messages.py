@@ -1,19 +1,24 @@
-"""Batch views of single messages: decoded, rejected, salvaged or routed."""
+"""Batch views of single messages: decoded, rejected, repaired, salvaged or routed."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmetrics.entities import cache_key, or_unknown, start_region
+from tripmetrics.entities import RAW_TOPIC, cache_key, or_unknown, start_region
 from tripmetrics.functions.metrics import MEASURES, or_zero
 from tripmetrics.functions.payloads import READING, is_object, parse_fields
 from tripmetrics.operators.messages import dead_letters, decode_aggregated, decode_raw, is_accepted
+from tripmetrics.session import materialize, output_folder
+from tripmetrics.sources import datasets
 from tripmetrics.sources.logs import MESSAGE_COLUMNS, open_log
-from tripmetrics.sources.tables import save
+from tripmetrics.sources.tables import Step, save
 
 log = logging.getLogger(__name__)
 
+# A measure such as "12,50". With three digits after it, the comma might as well separate thousands.
+_DECIMAL_COMMA = rf'("(?:{"|".join(MEASURES)})"\s*:\s*)" *(-?\d+),(\d\d?) *"'
+
 
 def typed_trip_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the accepted raw messages as a table with default ids, 32-bit measures and parsed times."""
@@ -42,6 +47,26 @@ def rejected_trip_messages(spark: SparkSession, data_dir: str, output_dir: str |
     return written.select("message_id", "arrived_at", "reason", "payload")
 
 
+def replay_repaired_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish again the raw messages that were rejected only for decimal commas, and return them as repaired.
+
+    A message keeps its id, by which later runs see that it has been replayed already.
+    """
+    rejected = dead_letters(decode_raw(open_log(spark, data_dir, "raw").read()))
+    mended = F.regexp_replace("payload", _DECIMAL_COMMA, '$1"$2.$3"').alias("payload")
+    candidates = rejected.select("message_id", "arrived_at", F.col("reason").alias("fault"), mended)
+    repaired = materialize(decode_raw(candidates).where(is_accepted()).select(candidates.columns))
+
+    target = open_log(spark, output_folder(spark, output_dir), "raw")
+    target.create_if_missing()
+    unsent = materialize(repaired.join(target.read(), ["message_id", "payload"], "left_anti"))
+    count, name = datasets.fingerprint(unsent, ["message_id", "payload"])
+    if count:
+        target.publish(unsent.withColumn("topic", F.lit(RAW_TOPIC)).select(MESSAGE_COLUMNS), Step(f"repairs-{name}"))
+    log.info("replayed %d repaired messages", count)
+    return repaired.withColumnRenamed("fault", "reason")
+
+
 def lenient_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of every raw JSON object, with 0 for unreadable ones and a count of those."""
     return (

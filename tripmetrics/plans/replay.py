@@ -16,7 +16,7 @@ from tripmetrics.functions.payloads import to_json_object
 from tripmetrics.functions.times import EPOCH, MICROSECOND, WINDOW, as_utc, at, interval, iso_text, whole_steps
 from tripmetrics.operators.lookup import lookup
 from tripmetrics.operators.running import numbered
-from tripmetrics.session import output_folder
+from tripmetrics.session import materialize, output_folder
 from tripmetrics.sources import datasets
 from tripmetrics.sources.logs import open_log
 from tripmetrics.sources.tables import Step, save
@@ -68,7 +68,8 @@ def publish_trip_messages(spark: SparkSession, data_dir: str, output_dir: str |
     placement = [F.col("_chunk")]
     if sent > MAX_ROWS_IN_UNSPLIT_CHUNK:
         sizes = chunked.groupBy("_chunk").agg((F.count("*") > MAX_ROWS_IN_UNSPLIT_CHUNK).alias("_split"))
-        chunked = lookup(chunked, sizes.where("_split"), ["_chunk"]).withColumn("_source", F.spark_partition_id())
+        large_chunks = materialize(sizes.where("_split"))
+        chunked = lookup(chunked, large_chunks, ["_chunk"]).withColumn("_source", F.spark_partition_id())
         placement += [F.when(F.col("_split"), F.col(column)) for column in ("start_time", "_source")]
     messages = (
         chunked.repartitionByRange(*placement)

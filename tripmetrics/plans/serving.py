@@ -9,24 +9,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmetrics.entities import ENTITY, cache_key
+from tripmetrics.entities import ENTITY, ENTITY_TYPES, cache_key
 from tripmetrics.functions.metrics import METRICS, add_up, or_zero
-from tripmetrics.functions.times import at
+from tripmetrics.functions.times import HOUR, at, period_start, utc_now
 from tripmetrics.operators.key_patterns import listing_pattern, matching_namespaces, namespace
 from tripmetrics.operators.lookup import lookup
 from tripmetrics.operators.messages import decode_aggregated, is_accepted
 from tripmetrics.operators.running import running
 from tripmetrics.session import materialize
 from tripmetrics.sources import datasets
-from tripmetrics.sources.logs import open_log, utc_now
+from tripmetrics.sources.logs import open_log
 from tripmetrics.stores.cache import SNAPSHOT_TIME, decode_entries, read_cache
+from tripmetrics.stores.lifetime import read_lifetime_totals
 
 FOUND, NOT_FOUND = 200, 404
 
 
 def _requests(spark: SparkSession, data_dir: str, listings: bool) -> DataFrame:
-    entity_id = F.col("entity_id")
-    return datasets.read(spark, data_dir, "api_requests").where(entity_id.isNull() if listings else entity_id.isNotNull())
+    is_listing = F.col("entity_id").isNull()
+    return datasets.read(spark, data_dir, "api_requests").where(is_listing if listings else ~is_listing)
 
 
 def answer_lookups(requests: DataFrame, entries: DataFrame) -> DataFrame:
@@ -137,3 +138,27 @@ def lookups_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("running_update").alias("last_update"),
         )
     )
+
+
+def lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour and entity type, how many lookups the cache served and why it missed the others.
+
+    A longer expiry would recover ``expired_count``, and falling back on the lifetime tables
+    ``stored_only_count``. Misspelt entity types are pooled as ``other``.
+    """
+    stored = read_lifetime_totals(spark, data_dir).select(cache_key(), F.lit(True).alias("is_stored")).distinct()
+    known = read_cache(spark, data_dir).select("cache_key", "expires_at").join(stored, "cache_key", "full")
+    requests = _requests(spark, data_dir, listings=False).select("entity", "requested_at", cache_key("entity"))
+    entity_type = F.when(F.col("entity").isin(*ENTITY_TYPES), F.col("entity")).otherwise("other")
+    alive, is_stored = F.col("expires_at") > F.col("requested_at"), F.col("is_stored").isNotNull()
+    return (
+        lookup(requests, materialize(known), ["cache_key"])
+        .groupBy(period_start("requested_at", HOUR).alias("hour_start"), entity_type.alias("entity_type"))
+        .agg(
+            F.count("*").alias("lookup_count"),
+            F.count_if(alive).alias("served_count"),
+            F.count_if(~alive).alias("expired_count"),
+            F.count_if(alive.isNull() & is_stored).alias("stored_only_count"),
+            F.count_if(alive.isNull() & ~is_stored).alias("unknown_count"),
+        )
+    )

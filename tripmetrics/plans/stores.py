@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmetrics.entities import ENTITY, ENTITY_TYPES, ID_FIELDS, split_cache_key
-from tripmetrics.functions.metrics import METRICS, add_up, or_zero
+from tripmetrics.functions.metrics import METRICS, add_up, is_finite, or_zero
 from tripmetrics.functions.times import at
 from tripmetrics.operators.messages import decode_aggregated
 from tripmetrics.sources.logs import open_log
@@ -53,6 +53,29 @@ def export_store_snapshots(
     )
 
 
+def store_health(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Check that both stores can be read in full, and count their entries and trips per entity type.
+
+    A live entry is spoiled if one of its metrics is missing, NaN or infinite.
+    """
+    persistent = read_lifetime_totals(spark, data_dir).withColumns({"store": F.lit("persistent"), "alive": F.lit(True)})
+    latest = _cached_entities(spark, data_dir).withColumns(
+        {"store": F.lit("latest"), "alive": F.col("expires_at") > at(as_of)}
+    )
+    alive = F.col("alive")
+    is_sound = F.least(*[is_finite(name).eqNullSafe(True) for name in METRICS])
+    return (
+        persistent.unionByName(latest, allowMissingColumns=True)
+        .groupBy("store", "entity_type")
+        .agg(
+            F.count_if(alive).alias("live_entries"),
+            F.count_if(~alive).alias("expired_entries"),
+            F.count_if(alive & ~is_sound).alias("spoiled_entries"),
+            F.sum(F.when(alive, or_zero("trip_count")).otherwise(0)).alias("trip_count"),
+        )
+    )
+
+
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each entity's trip count in the two stores, to find writes that reached only one.
 

@@ -1,9 +1,11 @@
-"""Checks on the trip file: its column profile, repeated trips, overlapping trips and overcharges."""
+"""Checks on the trip file: its column profile, repeated trips, overlaps, overcharges and faulty meters."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmetrics.functions.metrics import is_positive, or_zero
+from tripmetrics.entities import ENTITY
+from tripmetrics.functions.metrics import MEASURES, is_finite, is_positive, metric_columns, or_zero, sum_trips
+from tripmetrics.operators.enrichment import entities_of_trip
 from tripmetrics.operators.lookup import lookup
 from tripmetrics.operators.running import running, value_at
 from tripmetrics.plans.vehicles import read_trips_with_vehicle_type
@@ -79,12 +81,13 @@ def dedupe_trip_file(spark: SparkSession, data_dir: str, output_dir: str | None
     Repeated ids are found from the id column alone, so only their rows are compared column by column.
     """
     output_dir = output_folder(spark, output_dir)
-    columns = list(datasets.SCHEMAS["trips"])
-    trips = datasets.read(spark, data_dir, "trips").select(columns)
+    trips = datasets.read(spark, data_dir, "trips")
+    columns = trips.columns
     repeated_ids = materialize(trips.groupBy("trip_id").agg(F.count("*").alias("copies")).where("copies > 1"))
     trips = lookup(trips, repeated_ids, ["trip_id"])
 
-    version = F.struct(*VERSION_ORDER)
+    compared = dict.fromkeys(name for name in [*VERSION_ORDER, *columns] if name in columns and name != "trip_id")
+    version = F.struct(*compared)
     versions = materialize(trips.where(F.col("copies").isNotNull()).distinct())
     kept = materialize(
         versions.groupBy("trip_id", "copies")
@@ -146,3 +149,23 @@ def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("price") > F.col("fence") + HALF_A_CENT)
         .select("trip_id", "vehicle_type", "distance_km", "price", "fence")
     )
+
+
+def spoiled_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entities whose lifetime metrics a faulty meter has spoiled, since when, and what to restore them to.
+
+    One NaN or infinite reading stays in a stored total for ever. The metrics here count such readings as 0.
+    """
+    faulty = ~F.least(*[is_finite(name) for name in MEASURES])
+    return (
+        read_trips_with_vehicle_type(spark, data_dir)
+        .select("*", F.inline(entities_of_trip()))
+        .groupBy(ENTITY)
+        .agg(
+            F.count_if(faulty).alias("faulty_trips"),
+            F.min(F.when(faulty, F.col("start_time"))).alias("first_fault"),
+            *sum_trips(finite_only=True),
+        )
+        .where("faulty_trips > 0")
+        .select(*ENTITY, "faulty_trips", "first_fault", *metric_columns())
+    )

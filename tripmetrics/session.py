@@ -50,9 +50,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached while several outputs are written from them."""
+    """Compute ``rows`` once and keep them cached while several outputs are written from them."""
     rows.persist()
     try:
+        rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -50,8 +50,8 @@ SCHEMAS = {
     },
 }
 
-# Columns that no metric depends on. A file may lack them, and they then read as null.
-OPTIONAL_COLUMNS = {"rider_note", "signup_time"}
+# Columns that the core metrics don't need. A file may lack them, and only the jobs that use one then fail.
+OPTIONAL_COLUMNS = {"end_location_id", "end_time", "rider_note", "updated_at", "signup_time"}
 
 
 def ddl(columns: dict[str, str]) -> str:
@@ -69,17 +69,20 @@ def _conform(rows: DataFrame, name: str) -> DataFrame:
     missing = [column for column in SCHEMAS[name] if column not in found.keys() | OPTIONAL_COLUMNS]
     if missing:
         raise ValueError(f"{name} lacks the column(s) {', '.join(missing)}; it has {', '.join(found)}")
-    converted = {
-        column: (F.col(column) if column in found else F.lit(None)).cast(kind)
-        for column, kind in SCHEMAS[name].items()
-        if found.get(column) != kind
-    }
-    return rows.withColumns(converted) if converted else rows
+    other_types = {column: kind for column, kind in SCHEMAS[name].items() if found.get(column, kind) != kind}
+    return rows.withColumns({column: F.col(column).cast(kind) for column, kind in other_types.items()})
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A dataset, checked against its schema and converted to its types. Further columns pass through."""
-    return _conform(spark.read.parquet(locate(spark, data_dir, name).path), name)
+    """A dataset, checked against its schema and converted to its types. Further columns pass through.
+
+    A single file needs no ``row_no`` column, as its rows have an order of their own.
+    """
+    location = locate(spark, data_dir, name)
+    rows = spark.read.parquet(location.path)
+    if "row_no" in SCHEMAS[name] and "row_no" not in rows.columns and location.is_file():
+        rows = rows.withColumn("row_no", F.col("_metadata.row_index"))
+    return _conform(rows, name)
 
 
 def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:

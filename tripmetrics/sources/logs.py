@@ -1,19 +1,19 @@
-"""Message logs: the topics of one pipeline layer, kept in a Parquet folder or on Kafka.
+"""Message logs: the topics of one layer, kept in a Parquet folder or on Kafka.
 
 Either way a message has a ``message_id``, a ``topic``, the time it ``arrived_at`` and a ``payload``.
 A job puts what it cannot use on a ``rejected.*`` topic, with the payload unchanged and a ``reason``.
 """
 
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmetrics.entities import RAW_TOPIC, topics_of
-from tripmetrics.functions.times import as_utc
 from tripmetrics.sources import datasets
 from tripmetrics.sources.files import Location
+from tripmetrics.sources.kafka import KafkaLog
 from tripmetrics.sources.tables import Step, append, read_appended
 
 MESSAGE_COLUMNS = ["message_id", "topic", "arrived_at", "payload"]
@@ -24,14 +24,7 @@ LOG_NAMES = {"raw": "trip_messages", "enriched": "enriched_messages", "aggregate
 TOPICS = {"raw": [RAW_TOPIC], "enriched": topics_of("enriched"), "aggregated": topics_of("aggregated")}
 
 # The folder columns come last, where Spark puts them, so a stream can start on a log that is still empty.
-_FILE_SCHEMA = (
-    "message_id bigint, arrived_at timestamp_ntz, payload string, reason string, batch string, topic string"
-)
-
-
-def utc_now() -> datetime:
-    """The real clock, on the zone-less scale of ``arrived_at``."""
-    return datetime.now(UTC).replace(tzinfo=None)
+_FILE_SCHEMA = "message_id bigint, arrived_at timestamp_ntz, payload string, reason string, batch string, topic string"
 
 
 class FolderLog:
@@ -52,13 +45,15 @@ class FolderLog:
         return self._messages(datasets.stream_files(self.folder, _FILE_SCHEMA, batch_limit), topics)
 
     def rejected(self) -> DataFrame:
+        """The messages on the ``rejected.*`` topics, each with its ``reason``."""
         return self._files().where(F.col("topic").startswith("rejected.")).select(*MESSAGE_COLUMNS, "reason")
 
     def last_arrival(self) -> datetime | None:
         return self._files().agg(F.max("arrived_at")).first()[0]
 
     def publish(self, messages: DataFrame, step: Step) -> None:
-        append(messages.select(*MESSAGE_COLUMNS, "reason"), self.folder, step, partition_by=("topic",))
+        """Add messages, which may also have a ``reason``, in one folder per topic. Readers get all or none."""
+        append(messages, self.folder, step, partition_by=("topic",))
 
     def publish_in_order(self, messages: DataFrame, topic: str, step: Step) -> DataFrame:
         """Publish range-partitioned messages so that streams get the partitions in order; returns them."""
@@ -85,61 +80,9 @@ class FolderLog:
         return rows
 
 
-class KafkaLog:
-    """A log on Kafka, through Spark's Kafka connector. Publishing is at least once."""
-
-    def __init__(self, spark: SparkSession, brokers: str, topics: list[str]):
-        self.spark, self.brokers, self.topics = spark, brokers, topics
-
-    def create_if_missing(self) -> None:
-        """Topics are created by the brokers or by whoever runs them."""
-
-    def read(self, topics: list[str] | None = None) -> DataFrame:
-        return from_records(self.spark.read.format("kafka").options(**self.source_options(topics)).load())
-
-    def stream(self, topics: list[str] | None = None, batch_limit: int | None = None) -> DataFrame:
-        """The log from its earliest message on, at most ``batch_limit`` messages per batch."""
-        options = self.source_options(topics, batch_limit)
-        return from_records(self.spark.readStream.format("kafka").options(**options).load())
-
-    def last_arrival(self) -> datetime:
-        return utc_now()
-
-    def publish(self, messages: DataFrame, step: Step) -> None:
-        to_records(messages).write.format("kafka").option("kafka.bootstrap.servers", self.brokers).save()
-
-    def source_options(self, topics: list[str] | None, batch_limit: int | None = None) -> dict[str, str]:
-        options = {
-            "kafka.bootstrap.servers": self.brokers,
-            "subscribe": ",".join(topics or self.topics),
-            "startingOffsets": "earliest",
-        }
-        return options | {"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else options
-
-
 MessageLog = FolderLog | KafkaLog
 
 
-def from_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. Partition and offset make an id that is unique within the topic."""
-    return records.select(
-        (F.shiftleft(F.col("partition").cast("bigint"), 48) + F.col("offset")).alias("message_id"),
-        "topic",
-        as_utc(F.col("timestamp")).alias("arrived_at"),
-        F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
-    )
-
-
-def to_records(messages: DataFrame) -> DataFrame:
-    """Messages as Kafka records; the reason for a rejection travels as a header."""
-    reason = F.struct(F.lit("reason").alias("key"), F.col("reason").cast("binary").alias("value"))
-    return messages.select(
-        "topic",
-        F.col("payload").alias("value"),
-        F.when(F.col("reason").isNotNull(), F.array(reason)).alias("headers"),
-    )
-
-
 def open_log(spark: SparkSession, folder: str, layer: str, brokers: str | None = None) -> MessageLog:
     """The ``raw``, ``enriched`` or ``aggregated`` log in a folder, or on Kafka if brokers are given."""
     if brokers:

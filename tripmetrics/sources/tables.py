@@ -1,7 +1,7 @@
 """Output tables whose writes are all-or-nothing and safe to repeat.
 
 Spark's ``overwrite`` deletes a table before it writes the new one, and ``append`` doubles the rows of a
-batch that is run twice. Here every write fills a hidden folder that is renamed when it is complete.
+batch that is run twice. Here Spark writes into a hidden folder, which is renamed when it is complete.
 A table has one writer at a time and needs a file system with atomic renames.
 """
 
@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 from tripmetrics.session import output_folder, persisted
 from tripmetrics.sources.files import Draft, Location
 
-# How many folders a keyed table may be spread over before the newest are folded together.
-MAX_PARTS = 8
+# A keyed table is written out in full again after this many writes of only its changed rows.
+MAX_CHANGE_SETS = 12
 
 
 class Step(NamedTuple):
@@ -54,15 +54,20 @@ def read_appended(folder: Location, schema: StructType | str) -> DataFrame:
 
 @dataclass
 class _Version:
-    """What ``_version.json`` says about a table: the folders with its rows and how to read them."""
+    """What the ``_version.json`` in a table's newest folder says.
+
+    parts: the folders that hold the rows. With a ``key``, later ones override the first.
+    steps: the last step that each writer has applied.
+    retain: a SQL condition that rows must meet to be still in the table.
+    """
 
     parts: list[str] = field(default_factory=list)
     steps: dict[str, int] = field(default_factory=dict)
+    key: list[str] | None = None
     retain: str | None = None
     file_format: str = "parquet"
-    key: list[str] | None = None
     schema: dict | None = None
-    number: int = 0
+    number: int = -1
 
     @property
     def name(self) -> str:
@@ -73,14 +78,12 @@ class _Version:
 
 
 class Table:
-    """A table kept as numbered version folders, of which the highest is current.
+    """A table kept as numbered version folders, of which the highest is current."""
 
-    A version written by ``replace`` holds the whole table. Other writes store only what changed and name
-    the earlier folders that hold the rest. ``initial`` is what the first ``merge`` starts from.
-    """
+    key: list[str] | None = None
 
-    def __init__(self, folder: Location, key: list[str] | None = None, initial: DataFrame | None = None):
-        self.folder, self.key, self.initial = folder, key, initial
+    def __init__(self, folder: Location):
+        self.folder = folder
         self._own_folders: dict[str, Draft] = {}
 
     def exists(self) -> bool:
@@ -88,84 +91,44 @@ class Table:
 
     def has(self, step: Step) -> bool:
         """Whether the step has already been applied."""
-        current = self._current()
-        return current is not None and current.steps.get(step.writer, -1) >= step.number
+        return self._current().steps.get(step.writer, -1) >= step.number
 
     def read(self) -> DataFrame:
         current = self._current()
-        if current is None:
+        if current.schema is None:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
         if not current.key:
             return self._load(current, current.parts)
-        rows = _newest([self._load(current, [part]) for part in current.parts], current.key)
+        whole, *change_sets = (self._load(current, [part]) for part in current.parts)
+        rows = _with_changes(whole, change_sets, current.key)
         return rows.where(current.retain) if current.retain else rows
 
-    def create_if_missing(self, schema: StructType | str) -> "Table":
-        """Write the initial contents, or no rows of the given schema, unless the table exists."""
-        if not self.exists():
-            self.replace(no_rows(self.folder.spark, schema) if self.initial is None else self.initial)
-        return self
-
     def replace(
-        self, rows: DataFrame, step: Step | None = None, partition_by: tuple[str, ...] = (), file_format="parquet"
+        self,
+        rows: DataFrame,
+        step: Step | None = None,
+        partition_by: tuple[str, ...] = (),
+        file_format: str = "parquet",
     ) -> None:
         """Make ``rows`` the whole table. Steps applied earlier are forgotten along with their rows."""
-        version = _Version(steps=dict([step]) if step else {}, file_format=file_format)
-        self._commit(rows, version, self._current(), partition_by)
+        self._commit(rows, _Version(steps=dict([step]) if step else {}, file_format=file_format), partition_by)
 
     def replace_partitions(self, rows: DataFrame, column: str, values: list[str]) -> None:
         """Make ``rows`` the contents for these values of ``column``, even for values without any row."""
-        current = self._current()
-        kept = [part for part in current.parts if part.rpartition("=")[2] not in values] if current else []
-        self._commit(rows, _Version(parts=kept), current, one_part_per=column)
-
-    def upsert(self, rows: DataFrame, step: Step, retain: str | None = None) -> None:
-        """Insert or replace one row per key. Rows that fail the SQL condition ``retain`` leave the table."""
-        if self.has(step):
-            return
-        current = self._current()
-        parts, steps = (current.parts, current.steps) if current else ([], {})
-        kept = self._parts_to_keep(parts)
-        rows = _newest([*[self._load(current, [part]) for part in parts[len(kept) :]], rows], self.key)
-        if retain and not kept:
-            rows = rows.where(retain)
-        self._commit(rows, _Version(kept, steps | {step.writer: step.number}, retain), current)
-
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        step: Step,
-        on: list[str] | None = None,
-        retain: str | None = None,
-    ) -> None:
-        """Stack ``rows`` on the stored rows with the same key, or ``on`` values, and upsert their ``combine``.
-
-        The first merge gets all initial rows, so ``combine`` must leave a lone stored row as it is.
-        """
-        if not self.exists():
-            stacked = rows if self.initial is None else rows.unionByName(self.initial, allowMissingColumns=True)
-            return self.upsert(combine(stacked), step, retain)
-        with persisted(rows):
-            touched = self.read().join(rows, on or self.key, "left_semi")
-            self.upsert(combine(rows.unionByName(touched, allowMissingColumns=True)), step, retain)
-
-    def add(self, increments: DataFrame, step: Step) -> None:
-        """Add every column of ``increments`` outside the key to its stored value."""
-        sums = [F.sum(name).alias(name) for name in increments.columns if name not in self.key]
-        self.merge(increments, lambda stacked: stacked.groupBy(self.key).agg(*sums), step)
+        kept = [part for part in self._current().parts if part.rpartition("=")[2] not in values]
+        self._commit(rows, _Version(parts=kept), one_part_per=column)
 
     def superseded(self) -> list[str]:
         """The version folders that are no longer part of the table, for a retention job to remove."""
-        names, current = self._version_names(), self._current()
-        return [(self.folder / name).path for name in names if name not in current.folders()]
+        names, in_use = self._version_names(), self._current().folders()
+        return [(self.folder / name).path for name in names if name not in in_use]
 
     def _version_names(self) -> list[str]:
         return [name for name in self.folder.names() if name.isdigit()]
 
-    def _current(self) -> _Version | None:
+    def _current(self) -> _Version:
         names = self._version_names()
-        return _Version(**json.loads((self.folder / names[-1] / "_version.json").read_text())) if names else None
+        return _Version(**json.loads((self.folder / names[-1] / "_version.json").read_text())) if names else _Version()
 
     def _load(self, version: _Version, parts: list[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
@@ -174,24 +137,13 @@ class Table:
         paths = [(self.folder / part).path for part in parts]
         return self.folder.spark.read.load(paths, version.file_format, schema).to(schema)
 
-    def _parts_to_keep(self, parts: list[str]) -> list[str]:
-        """A part is rewritten only once the newer ones outweigh it, so small changes stay cheap."""
-        if len(parts) < MAX_PARTS:
-            return list(parts)
-        sizes = [(self.folder / part).size() for part in parts]
-        outweighed = (i for i in range(len(parts)) if sizes[i] <= sum(sizes[i + 1 :]))
-        return parts[: next(outweighed, len(parts) - 1)]
-
     def _commit(
-        self,
-        rows: DataFrame,
-        version: _Version,
-        previous: _Version | None,
-        partition_by: tuple[str, ...] = (),
-        one_part_per: str | None = None,
+        self, rows: DataFrame, version: _Version, partition_by: tuple[str, ...] = (), one_part_per: str | None = None
     ) -> None:
-        version.number = previous.number + 1 if previous else 0
-        version.key, version.schema = self.key, rows.schema.toNullable().jsonValue()
+        """Write the next version: the parts that ``version`` names so far, and ``rows``."""
+        previous = self._current()
+        version.number, version.key = previous.number + 1, self.key
+        version.schema = rows.schema.toNullable().jsonValue()
         if one_part_per:
             rows, partition_by = rows.withColumn("part", F.col(one_part_per)), ("part",)
         with self.folder.staged(version.name) as draft:
@@ -199,21 +151,84 @@ class Table:
             version.parts += [f"{version.name}/{name}" for name in draft.names()] if one_part_per else [version.name]
             (draft / "_version.json").write_text(json.dumps(asdict(version)))
         self._own_folders[version.name] = draft
+
         # A long-running stream tidies up after itself, sparing what readers in flight may still need.
-        if previous and not previous.folders() <= version.folders():
+        if not previous.folders() <= version.folders():
             for name in self._own_folders.keys() - previous.folders() - version.folders():
                 self._own_folders.pop(name).discard()
 
 
+class KeyedTable(Table):
+    """A table with one row per ``key``, which is never null. It starts from ``initial`` if that is given."""
+
+    def __init__(self, folder: Location, key: list[str], initial: DataFrame | None = None):
+        super().__init__(folder)
+        self.key, self.initial = key, initial
+
+    def create_if_missing(self, schema: StructType | str) -> "KeyedTable":
+        """Write the initial rows, or none of the given schema, unless the table exists."""
+        if not self.exists():
+            self.replace(no_rows(self.folder.spark, schema) if self.initial is None else self.initial)
+        return self
+
+    def last_written(self) -> DataFrame:
+        """The rows of the latest write, which include all that it changed."""
+        current = self._current()
+        return self._load(current, current.parts[-1:])
+
+    def upsert(self, rows: DataFrame, step: Step, retain: str | None = None) -> None:
+        """Insert or replace one row per key. Rows that fail the SQL condition ``retain`` leave the table."""
+        if self.has(step):
+            return
+        current = self._current()
+        parts = current.parts
+        if len(parts) > MAX_CHANGE_SETS:
+            rows, parts = _newest([self.read(), rows], self.key), []
+        if retain and not parts:
+            rows = rows.where(retain)
+        self._commit(rows, _Version(parts, current.steps | dict([step]), retain=retain))
+
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        step: Step,
+        on: list[str] | None = None,
+        retain: str | None = None,
+    ) -> None:
+        """Stack ``rows`` on the stored rows with the same key, or ``on`` values, and upsert their ``combine``.
+
+        The first merge gets all initial rows, so ``combine`` must leave a lone stored row as it is.
+        """
+        if not self.exists():
+            stacked = rows if self.initial is None else rows.unionByName(self.initial, allowMissingColumns=True)
+            self.upsert(combine(stacked), step, retain)
+        elif not self.has(step):
+            with persisted(rows):
+                touched = self.read().join(rows, on or self.key, "left_semi")
+                self.upsert(combine(rows.unionByName(touched, allowMissingColumns=True)), step, retain)
+
+    def add(self, increments: DataFrame, step: Step) -> None:
+        """Add every column of ``increments`` outside the key to its stored value."""
+        sums = [F.sum(name).alias(name) for name in increments.columns if name not in self.key]
+        self.merge(increments, lambda stacked: stacked.groupBy(self.key).agg(*sums), step)
+
+
 def _newest(layers: list[DataFrame], key: list[str]) -> DataFrame:
     """Each key's row from the last layer that has one."""
-    if len(layers) == 1:
-        return layers[0]
     numbered = [rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(layers)]
     age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_layer")))
     return reduce(DataFrame.unionByName, numbered).withColumn("_age", age).where("_age = 1").drop("_layer", "_age")
 
 
+def _with_changes(whole: DataFrame, change_sets: list[DataFrame], key: list[str]) -> DataFrame:
+    """A table after its changes. While those are small, Spark applies them without shuffling the table."""
+    if not change_sets:
+        return whole
+    changed = _newest(change_sets, key)
+    return whole.join(changed, key, "left_anti").unionByName(changed).select(whole.columns)
+
+
 def save(rows: DataFrame, output_dir: str | None, name: str, **layout) -> DataFrame:
     """Replace the table ``<output_dir>/<name>`` with ``rows`` and return it as written."""
     spark = rows.sparkSession

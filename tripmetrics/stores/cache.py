@@ -15,7 +15,7 @@ from tripmetrics.functions.times import interval, period_start
 from tripmetrics.operators.messages import RESULT_FIELDS, is_accepted, metrics_payload
 from tripmetrics.sources import datasets
 from tripmetrics.sources.files import Location
-from tripmetrics.sources.tables import Step, Table
+from tripmetrics.sources.tables import KeyedTable, Step
 
 TIME_TO_LIVE = timedelta(hours=24)
 
@@ -101,7 +101,7 @@ class MetricCache:
 
     def __init__(self, spark: SparkSession, folder: str, opening_entries: DataFrame | None = None):
         initial = None if opening_entries is None else opening_entries.select(*_COLUMNS)
-        self.table = Table(Location(spark, folder) / "cache", key=["cache_key"], initial=initial)
+        self.table = KeyedTable(Location(spark, folder) / "cache", key=["cache_key"], initial=initial)
 
     def create_if_missing(self) -> "MetricCache":
         self.table.create_if_missing(datasets.ddl(_COLUMNS))

@@ -10,7 +10,7 @@ from tripmetrics.functions.metrics import METRICS, implied_duration, merge_resul
 from tripmetrics.session import concurrently, persisted
 from tripmetrics.sources import datasets
 from tripmetrics.sources.files import Location
-from tripmetrics.sources.tables import Step, Table
+from tripmetrics.sources.tables import KeyedTable, Step
 
 # The summed duration is stored beside the average, so that repeated merges don't pile up rounding errors.
 _VALUES = [*METRICS, "total_duration"]
@@ -27,7 +27,7 @@ def _rows_of(stacked: DataFrame, entity_type: str) -> DataFrame:
     return own.selectExpr(f"entity_id AS {ID_FIELDS[entity_type]}", *_VALUES)
 
 
-def _merge_into(table: Table, totals: DataFrame, step: Step) -> None:
+def _merge_into(table: KeyedTable, totals: DataFrame, step: Step) -> None:
     table.merge(totals, lambda rows: rows.groupBy(table.key).agg(*merge_results()).select(*totals.columns), step)
 
 
@@ -41,7 +41,7 @@ class LifetimeTables:
         self.spark = spark
         self.opening = None if opening_totals is None else opening_totals.select(*ENTITY, *METRICS, implied_duration())
         self.tables = {
-            kind: Table(
+            kind: KeyedTable(
                 Location(spark, folder) / table_name(kind),
                 key=[id_field],
                 initial=None if self.opening is None else _rows_of(self.opening, kind),
@@ -66,7 +66,8 @@ class LifetimeTables:
 
     def replace(self, totals: DataFrame) -> None:
         """Make ``totals``, which should be cheap to read four times, the tables' whole contents."""
-        concurrently(self.spark, *[partial(table.replace, _rows_of(totals, kind)) for kind, table in self.tables.items()])
+        writes = [partial(table.replace, _rows_of(totals, kind)) for kind, table in self.tables.items()]
+        concurrently(self.spark, *writes)
 
     def add(self, results: DataFrame, step: Step) -> None:
         """Add any number of result rows per entity. Each table takes a step once, however often it is run."""

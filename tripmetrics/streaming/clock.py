@@ -22,10 +22,11 @@ from tripmetrics.functions.times import (
     duration_text,
     floor_time,
     interval,
+    utc_now,
 )
 from tripmetrics.sources.files import Location
-from tripmetrics.sources.logs import utc_now
 
+# Longer than any span of dates, so that no message can move the watermark.
 _LAG = timedelta(days=3_000_000)
 _WATERMARK_RESOLUTION = timedelta(milliseconds=1)
 
@@ -39,6 +40,7 @@ class WindowClock:
         self.first_open = self._closed_until() + _WATERMARK_RESOLUTION
 
     def window_end(self, moment: datetime) -> datetime:
+        """The end of the window that holds ``moment``."""
         return moment - (moment - EPOCH) % self.length + self.length
 
     def with_ticks(self, rows: DataFrame, window_end: Column) -> DataFrame:
@@ -61,12 +63,8 @@ class WindowClock:
         )
 
     def close_until(self, moment: datetime) -> None:
-        """Post a tick that closes all windows that end at or before ``moment``."""
-        moment = max(moment, self.first_open)
-        if moment > self._closed_until():
-            micros = (moment - EPOCH) // MICROSECOND
-            with self.folder.staged(f"{micros:020d}") as draft:
-                draft.write_text(str(micros))
+        """A run's last tick: close the windows that end by ``moment``, and all that stragglers reopened."""
+        self._post(max(moment, self.first_open))
 
     def tick_while_active(self, query: StreamingQuery) -> None:
         """Close each window when the real clock passes its end, for as long as the query runs."""
@@ -76,7 +74,7 @@ class WindowClock:
                 due = self.window_end(utc_now() - self.grace) - self.length
                 while query.isActive:
                     if utc_now() - self.grace >= due:
-                        self.close_until(due)
+                        self._post(due)
                         due += self.length
                     time.sleep(0.2)
             finally:
@@ -84,6 +82,12 @@ class WindowClock:
 
         threading.Thread(target=tick, name="window-clock", daemon=True).start()
 
+    def _post(self, tick: datetime) -> None:
+        if tick > self._closed_until():
+            micros = (tick - EPOCH) // MICROSECOND
+            with self.folder.staged(f"{micros:020d}") as draft:
+                draft.write_text(str(micros))
+
     def _closed_until(self) -> datetime:
         ticks = self.folder.names()
         return EPOCH + MICROSECOND * int(ticks[-1]) if ticks else EPOCH

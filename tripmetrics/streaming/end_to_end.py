@@ -1,12 +1,14 @@
 """All stages from one entry point: raw messages, enrichment, five-minute windows and both stores."""
 
 from contextlib import ExitStack
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmetrics.session import output_folder
 from tripmetrics.stores.cache import MetricCache
 from tripmetrics.stores.lifetime import LifetimeTables
+from tripmetrics.stores.mirrors import NO_MIRRORS, Mirrors
 from tripmetrics.streaming.enrich import start_enrichment
 from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings, wait_for
 from tripmetrics.streaming.sink import start_sink
@@ -14,7 +16,11 @@ from tripmetrics.streaming.windows import Windowing, start_windows
 
 
 def all_jobs_end_to_end(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = TO_THE_END
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: StreamSettings = TO_THE_END,
+    mirrors: Mirrors = NO_MIRRORS,
 ) -> DataFrame:
     """Run enrichment, the windows and the sink, each reading what the one before wrote; returns the tables.
 
@@ -22,10 +28,12 @@ def all_jobs_end_to_end(
     """
     output_dir = output_folder(spark, output_dir)
     cache, tables = MetricCache(spark, output_dir), LifetimeTables(spark, output_dir)
+    # The files of one published batch are in no order of time, so the sink must not take them one by one.
+    whole_batches = replace(settings, batch_limit=None)
     stages = [
         lambda: start_enrichment(StreamJob(spark, "enrichment", data_dir, output_dir, settings)),
         lambda: start_windows(StreamJob(spark, "windows", output_dir, output_dir, settings), Windowing()),
-        lambda: start_sink(StreamJob(spark, "sink", output_dir, output_dir, settings), cache, tables),
+        lambda: start_sink(StreamJob(spark, "sink", output_dir, output_dir, whole_batches), cache, tables, mirrors),
     ]
     with ExitStack() as started:
         following = []

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmetrics.entities import ENTITY, RAW_TOPIC, topics_of
+from tripmetrics.entities import RAW_TOPIC, topics_of
 from tripmetrics.functions.metrics import MEASURES
 from tripmetrics.operators.enrichment import entities_of_trip, vehicle_types, with_vehicle_type
-from tripmetrics.operators.messages import decode_enriched, decode_raw, is_accepted, trip_body, with_id_field
+from tripmetrics.operators.messages import decode_raw, decode_trusted, is_accepted, trip_body, with_id_field
 from tripmetrics.sources import datasets
 from tripmetrics.sources.tables import Step, Table
 from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings, wait_for
@@ -61,8 +61,8 @@ def start_enrichment(job: StreamJob, refresh_drivers: bool = False) -> Streaming
 
 def read_enriched(job: StreamJob) -> DataFrame:
     """The enriched messages that a job has published, decoded."""
-    published = decode_enriched(job.output_log("enriched").read(topics_of("enriched")))
-    return published.select("message_id", *ENTITY, F.col("start_text").alias("start_time"), *MEASURES)
+    published = job.output_log("enriched").read(topics_of("enriched"))
+    return decode_trusted(published, "enriched", {"start_time": "string"} | dict.fromkeys(MEASURES, "double"))
 
 
 def enrich_and_split_job(

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tripmetrics.session import is_local, output_folder, persisted
 from tripmetrics.sources.files import Location
 from tripmetrics.sources.logs import MessageLog, open_log, quarantine
-from tripmetrics.sources.tables import Step, Table, append
+from tripmetrics.sources.tables import KeyedTable, Step, append
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _start_lock = threading.Lock()
@@ -66,8 +66,8 @@ class StreamJob:
         """A layer's input log as a stream, from its earliest message."""
         return self.input_log(layer).stream(topics, self.settings.batch_limit)
 
-    def table(self, name: str, key: list[str]) -> Table:
-        return Table(self.output / name, key)
+    def table(self, name: str, key: list[str]) -> KeyedTable:
+        return KeyedTable(self.output / name, key)
 
     def quarantine(self, dead_letters: DataFrame, step: Step) -> None:
         append(dead_letters, quarantine(self.spark, self.output.path, self.name), step)
@@ -92,7 +92,6 @@ class StreamJob:
             # for a batch that has been read.
             may_be_repeat = False
             with persisted(batch):
-                batch.count()
                 handle(batch, step)
 
         query = self.launch(stream.writeStream.outputMode(mode).foreachBatch(on_batch))
@@ -113,6 +112,7 @@ class StreamJob:
         defaults = {
             "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         }
         if is_local(self.spark):

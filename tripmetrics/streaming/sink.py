@@ -12,10 +12,11 @@ from tripmetrics.sources import datasets
 from tripmetrics.sources.tables import Step
 from tripmetrics.stores.cache import MetricCache, decode_entries
 from tripmetrics.stores.lifetime import LifetimeTables
+from tripmetrics.stores.mirrors import NO_MIRRORS, Mirrors
 from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings, wait_for
 
 
-def start_sink(job: StreamJob, cache: MetricCache, tables: LifetimeTables | None) -> StreamingQuery:
+def start_sink(job: StreamJob, cache: MetricCache, tables: LifetimeTables | None, mirrors: Mirrors) -> StreamingQuery:
     """Start applying the job's aggregated log to the cache and, if given, the lifetime tables.
 
     Each table records the last batch it took. A batch that is repeated after a crash therefore reaches
@@ -34,6 +35,7 @@ def start_sink(job: StreamJob, cache: MetricCache, tables: LifetimeTables | None
             if tables is not None:
                 writes.append(lambda: tables.add(batch.where(is_accepted()), step))
             concurrently(job.spark, *writes)
+        mirrors.update(cache, tables)
 
     return job.start(without_accepted_payloads(results), apply)
 
@@ -43,7 +45,11 @@ def _open_cache(job: StreamJob) -> MetricCache:
 
 
 def metrics_sink_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = TO_THE_END
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: StreamSettings = TO_THE_END,
+    mirrors: Mirrors = NO_MIRRORS,
 ) -> DataFrame:
     """Merge window results into both stores, and show each entity's lifetime and cached totals side by side.
 
@@ -52,7 +58,7 @@ def metrics_sink_job(
     job = StreamJob(spark, "sink", data_dir, output_dir, settings)
     cache = _open_cache(job)
     tables = LifetimeTables(spark, job.output.path, datasets.read_if_present(spark, data_dir, "stored_totals"))
-    wait_for(start_sink(job, cache, tables))
+    wait_for(start_sink(job, cache, tables, mirrors))
 
     def totals(store: str) -> list:
         return [F.col("trip_count").alias(f"{store}_trips"), F.col("total_revenue").alias(f"{store}_revenue")]
@@ -60,15 +66,20 @@ def metrics_sink_job(
     zeroed = {name: or_zero(name) for name in METRICS}
     stored = tables.create_if_missing().read().withColumns(zeroed).select(*ENTITY, cache_key(), *totals("stored"))
     cached = decode_entries(cache.create_if_missing().read()).withColumns(zeroed)
-    return stored.join(cached.select("cache_key", *totals("cached"), "expires_at"), "cache_key", "left").drop("cache_key")
+    cached = cached.select("cache_key", *totals("cached"), "expires_at")
+    return stored.join(cached, "cache_key", "left").drop("cache_key")
 
 
 def latest_store_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = TO_THE_END
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: StreamSettings = TO_THE_END,
+    mirrors: Mirrors = NO_MIRRORS,
 ) -> DataFrame:
     """Keep only the cache of running metrics, and return its live entries."""
     job = StreamJob(spark, "cache_sink", data_dir, output_dir, settings)
     cache = _open_cache(job)
-    wait_for(start_sink(job, cache, tables=None))
+    wait_for(start_sink(job, cache, tables=None, mirrors=mirrors))
     entries = decode_entries(cache.create_if_missing().read())
     return entries.select("cache_key", *[or_zero(name) for name in METRICS], "start_time", "expires_at")

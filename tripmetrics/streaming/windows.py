@@ -12,18 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmetrics.entities import ENTITY, ENTITY_TYPES, ID_FIELDS, or_unknown, topics_of
-from tripmetrics.functions.metrics import METRICS, sum_trips
-from tripmetrics.functions.payloads import TEXT
-from tripmetrics.functions.times import EPOCH, WINDOW, as_utc, at, floor_time, interval
-from tripmetrics.operators.messages import (
-    RESULT_FIELDS,
-    aggregated_payload,
-    decode_enriched,
-    decode_entity,
-    is_accepted,
-)
+from tripmetrics.functions.metrics import FLOAT_METRICS, METRICS, sum_trips
+from tripmetrics.functions.times import EPOCH, WINDOW, as_utc, at, floor_time, interval, utc_now
+from tripmetrics.operators.messages import aggregated_payload, decode_enriched, decode_trusted, is_accepted
 from tripmetrics.sources import datasets
-from tripmetrics.sources.logs import MessageLog, utc_now
+from tripmetrics.sources.logs import MessageLog
 from tripmetrics.sources.tables import Step
 from tripmetrics.streaming.clock import WindowClock
 from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings, wait_for
@@ -110,14 +103,13 @@ def start_windows(job: StreamJob, windowing: Windowing, close_until: datetime |
 
 def read_windows(log: MessageLog, entity_types: tuple[str, ...] = ENTITY_TYPES) -> DataFrame:
     """The window results that these jobs have published to a log, decoded."""
-    times = ("window_start", "window_end", "start_time")
-    messages = log.read(topics_of("aggregated", entity_types))
-    return (
-        decode_entity(messages, "aggregated", RESULT_FIELDS | dict.fromkeys(times, TEXT))
-        .select(*ENTITY, "fields.*")
-        .withColumns({name: F.col(name).try_cast("timestamp_ntz") for name in times})
-        .select(*ENTITY, "window_start", "window_end", *METRICS, "start_time")
-    )
+    fields = {
+        **dict.fromkeys(["window_start", "window_end"], "timestamp_ntz"),
+        "trip_count": "bigint",
+        **dict.fromkeys(FLOAT_METRICS, "double"),
+        "start_time": "timestamp_ntz",
+    }
+    return decode_trusted(log.read(topics_of("aggregated", entity_types)), "aggregated", fields).drop("message_id")
 
 
 def _window_job(
@@ -158,7 +150,11 @@ def region_window_job(
 
 
 def clock_fired_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = TO_THE_END
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: StreamSettings = TO_THE_END,
+    window_length: timedelta = WINDOW,
 ) -> DataFrame:
     """Window all four topics by the real clock, whatever arrival times their messages state.
 
@@ -166,7 +162,7 @@ def clock_fired_windows(
     A job that stops at the end of its input publishes the window then in progress as it shuts down.
     """
     job = StreamJob(spark, "clock_windows", data_dir, output_dir, settings)
-    wait_for(start_windows(job, Windowing(real_clock=True)))
+    wait_for(start_windows(job, Windowing(length=window_length, real_clock=True)))
     return read_windows(job.output_log("aggregated"))
 
 
@@ -181,7 +177,7 @@ def window_jobs_restart(
     """
     drill = StreamJob(spark, "windows", data_dir, output_dir, TO_THE_END)
     job = StreamJob(spark, "windows", (drill.progress / "delivered").path, drill.output.path, TO_THE_END)
-    messages = drill.input_log("enriched").read(topics_of("enriched")).withColumn("reason", F.lit(None).cast("string"))
+    messages = drill.input_log("enriched").read(topics_of("enriched"))
     arrival = F.col("arrived_at")
     if stop_at is None:
         first, last = datasets.time_bounds(messages, "arrived_at") or (EPOCH, EPOCH)
