@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_datasets
-from tests.helpers import write_datasets
+from tests.helpers import shared_data, write_datasets
+from tripmetrics.operators import lookup
 
 
 @pytest.fixture(scope="session")
@@ -25,13 +26,22 @@ def spark():
 
 
 @pytest.fixture
-def no_broadcasts(spark):
-    """Make every join take the path that it takes when its side table is large."""
+def no_broadcasts(spark, monkeypatch):
+    """Make every join take the path that it takes when its side table is large and some keys are hot."""
+    monkeypatch.setattr(lookup, "HOT_MIN_ROWS", 30)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Keep Spark from merging a test's small shuffles into one task."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
     return write_datasets(tmp_path_factory.mktemp("awkward"), **awkward_datasets())
@@ -42,6 +52,11 @@ def empty(tmp_path_factory) -> str:
     return write_datasets(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["shared", "awkward", "empty"])
+def any_data(request) -> str:
+    return shared_data("sf0.01") if request.param == "shared" else request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def inbox(tmp_path) -> str:
     """A folder for a test's own input."""

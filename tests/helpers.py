@@ -1,10 +1,12 @@
 """Building small datasets and comparing results."""
 
+import io
 import json
 import math
 import os
 import time
 import uuid
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -14,7 +16,7 @@ import pyarrow.parquet as pq
 
 from tripmetrics.sources.datasets import SCHEMAS
 from tripmetrics.sources.logs import LOG_NAMES
-from tripmetrics.specs import all_specs
+from tripmetrics.specs import all_specs, with_shared_views
 
 T0 = datetime(2025, 3, 31)
 
@@ -64,6 +66,7 @@ def write_datasets(folder, **datasets: list[dict]) -> str:
 
 
 def read_dataset(folder: str, name: str) -> list[dict]:
+    """A dataset's rows, without Spark."""
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
 
@@ -77,6 +80,26 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(folder: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement over a folder's datasets and the library's shared views."""
+    return duck(folder).execute(with_shared_views(statement)).fetchall()
+
+
+def plan_of(rows) -> str:
+    """A DataFrame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def wait_until(condition, seconds: float = 60) -> None:
+    """Poll a condition that a running stream should soon make true."""
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "the stream didn't get there in time"
+        time.sleep(0.3)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.5e}" for value in row if isinstance(value, float)]
@@ -97,7 +120,7 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def assert_matches_spec(result, name: str, folder: str) -> None:
-    """Compare a job's result, with its column names and types, with its SQL statement."""
+    """Compare a job's result, column names and types included, with its SQL statement."""
     expected = duck(folder).execute(all_specs()[name])
     types = [(column, _SPARK_TYPES.get(str(kind), str(kind).lower())) for column, kind, *_ in expected.description]
     assert result.dtypes == types, f"{result.dtypes} != {types}"

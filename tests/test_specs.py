@@ -14,7 +14,7 @@ def test_on_the_shared_data(spark, name):
     assert_matches_spec(JOBS[name](spark, folder), name, folder)
 
 
-def test_on_odd_rows_without_broadcasts(spark, name, awkward, no_broadcasts):
+def test_on_odd_rows_without_broadcasts(spark, name, awkward, no_broadcasts, many_tasks):
     assert_matches_spec(JOBS[name](spark, awkward), name, awkward)
 
 

@@ -69,7 +69,7 @@ def _lone_object(parsed: str) -> str:
 
 
 def _struct_type(types: dict[str, str]) -> str:
-    return "struct<" + "".join(f"{name}: {sql_type}, " for name, sql_type in types.items()) + "end_mark: int>"
+    return "struct<" + "".join(f"{name}: {sql_type}, " for name, sql_type in types.items()) + "end_mark: string>"
 
 
 def _second_look(fields: dict[str, FieldType]) -> str:

@@ -26,9 +26,10 @@ def region_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     first_day, last_week = history_bounds(trips)
     past_hours = (last_week - first_day) // HOUR
     hour = whole_steps(at(first_day), F.col("start_time"), HOUR) - past_hours
+    hour_of_week = F.pmod(hour, HOURS_PER_WEEK).cast("int")
     counts = materialize(
         trips.dropna(subset=["start_location_id", "start_time"])
-        .groupBy(F.col("start_location_id").alias("location_id"), F.pmod(hour, HOURS_PER_WEEK).cast("int").alias("slot"))
+        .groupBy(F.col("start_location_id").alias("location_id"), hour_of_week.alias("slot"))
         .agg(F.count_if(hour < 0).alias("past_trips"), F.count_if(hour >= 0).alias("actual_trips"))
     )
 

@@ -62,7 +62,8 @@ def trip_duration_model(spark: SparkSession, data_dir: str, output_dir: str | No
     trips = read_trips_with_vehicle_type(spark, data_dir).where(
         is_positive("distance_km") & is_positive("duration_min") & (F.col("duration_min") <= LONGEST_REAL_TRIP_MIN)
     )
-    history, recent = trips.where(F.col("start_time") < at(last_week)), trips.where(F.col("start_time") >= at(last_week))
+    is_past = F.col("start_time") < at(last_week)
+    history, recent = trips.where(is_past), trips.where(~is_past)
     if history.isEmpty():
         guess = F.least(F.col("distance_km") * _DEFAULT_MINUTES_PER_KM, F.lit(float(LONGEST_REAL_TRIP_MIN)))
         return recent.select("trip_id", "duration_min", guess.alias("predicted_min"))

@@ -10,7 +10,7 @@ _MERGE_TASKS = 64
 
 
 def frequent_values(rows: DataFrame, columns: dict[str, Column], share: float, error: float) -> DataFrame:
-    """``name``, ``value`` and ``estimate`` for the values estimated at ``share`` of the rows or more.
+    """``name``, ``value``, ``estimate`` and ``share`` for the values estimated at ``share`` of the rows or more.
 
     ``columns`` must be of one type and not null. Estimates are off by at most ``error`` times the rows:
     half of that for the sketch, half for values that miss the top list of some merge task.
@@ -34,6 +34,6 @@ def frequent_values(rows: DataFrame, columns: dict[str, Column], share: float, e
         .select("rows", "name", F.inline("top").alias("value", "count"))
         .groupBy("rows", "name", "value")
         .agg(F.sum("count").alias("estimate"))
-        .where(F.col("estimate") >= share * F.col("rows"))
-        .drop("rows")
+        .select("name", "value", "estimate", (F.col("estimate") / F.col("rows")).alias("share"))
+        .where(F.col("share") >= share)
     )

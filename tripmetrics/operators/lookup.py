@@ -1,6 +1,8 @@
 """Join a side table onto many rows without assuming that the side is small or that the keys are even."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.operators.frequent import frequent_values
@@ -12,6 +14,8 @@ DEFAULT_BROADCAST_LIMIT = 64 << 20
 # A key is hot if it holds this share of the rows, and enough of them to be worth spreading.
 HOT_SHARE = 0.002
 HOT_MIN_ROWS = 1000
+# Pieces are hashed to tasks, so they must be small for the tasks to come out even.
+_PIECES_PER_TASK = 16
 
 
 def fits_broadcast(side: DataFrame) -> bool:
@@ -25,27 +29,24 @@ def fits_broadcast(side: DataFrame) -> bool:
     return (side.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def hot_keys(rows: DataFrame, keys: list[str]) -> list[int]:
-    """Hashes of the keys that would overload one task, null included. There are a few hundred at most."""
+def hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, float]:
+    """The hash and share of each key that would overload one task, null included: a thousand at most."""
     frequent = frequent_values(rows, {"key": F.xxhash64(*keys)}, HOT_SHARE, HOT_SHARE / 2)
-    return [row.value for row in frequent.where(F.col("estimate") >= HOT_MIN_ROWS).collect()]
-
-
-def is_hot(keys: list[str], hot: list[int]) -> Column:
-    """Whether a row's key is among those that ``hot_keys`` found."""
-    return F.xxhash64(*keys).isin(hot)
+    return {row.value: row.share for row in frequent.where(F.col("estimate") >= HOT_MIN_ROWS).collect()}
 
 
-def salted_join(rows: DataFrame, side: DataFrame, keys: list[str], hot: list[int], how: str) -> DataFrame:
-    """A left or inner shuffle join that spreads the hot keys of ``rows`` over all partitions.
+def salted_join(rows: DataFrame, side: DataFrame, keys: list[str], hot: dict[int, float], how: str) -> DataFrame:
+    """A left or inner shuffle join that cuts each hot key of ``rows`` into pieces well below a task's load.
 
     Only the hot keys' side rows are copied. The salt is the input partition, which, unlike a hash of
     the row, also spreads identical rows and, unlike a random number, is the same when a task is retried.
     """
     if not hot:
         return rows.join(side, keys, how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.when(is_hot(keys, hot), salts).otherwise(1)
+    pieces = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces_of = F.expr(f"map({', '.join(f'{key}L, {math.ceil(share * pieces)}' for key, share in hot.items())})")
+    key_hash = F.xxhash64(*keys)
+    spread = F.when(key_hash.isin(*hot), pieces_of[key_hash]).otherwise(1)
     rows = rows.withColumn("_salt", F.spark_partition_id() % spread)
     side = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return rows.join(side, [*keys, "_salt"], how).drop("_salt")

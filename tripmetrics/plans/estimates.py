@@ -79,4 +79,4 @@ def heavy_hitter_entities(spark: SparkSession, data_dir: str, share: float = 0.0
     """
     ids = {kind: or_unknown(column) for kind, column in TRIP_ID_COLUMNS.items() if kind != "vehicle_type"}
     found = frequent_values(datasets.read(spark, data_dir, "trips"), ids, 0.75 * share, error=0.2 * share)
-    return found.toDF("entity_type", "entity_id", "estimated_trips")
+    return found.drop("share").toDF("entity_type", "entity_id", "estimated_trips")

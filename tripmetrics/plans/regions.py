@@ -36,7 +36,7 @@ def region_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "h3_region",
             (hour + interval(HOUR) * F.col("shift")).alias("hour_start"),
-            *[F.when(F.col("shift") == 0, F.col(name)).otherwise(0).alias(name) for name in ("trip_count", "total_revenue")],
+            *[F.expr(f"if(shift = 0, {name}, 0) AS {name}") for name in ("trip_count", "total_revenue")],
         )
     )
     return series.withColumns(

@@ -82,12 +82,11 @@ def dedupe_trip_file(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     output_dir = output_folder(spark, output_dir)
     trips = datasets.read(spark, data_dir, "trips")
-    columns = trips.columns
+    compared = dict.fromkeys(name for name in [*VERSION_ORDER, *trips.columns] if name in trips.drop("trip_id").columns)
+    version = F.struct(*[f"`{name}`" for name in compared])
     repeated_ids = materialize(trips.groupBy("trip_id").agg(F.count("*").alias("copies")).where("copies > 1"))
     trips = lookup(trips, repeated_ids, ["trip_id"])
 
-    compared = dict.fromkeys(name for name in [*VERSION_ORDER, *columns] if name in columns and name != "trip_id")
-    version = F.struct(*compared)
     versions = materialize(trips.where(F.col("copies").isNotNull()).distinct())
     kept = materialize(
         versions.groupBy("trip_id", "copies")
@@ -96,10 +95,11 @@ def dedupe_trip_file(spark: SparkSession, data_dir: str, output_dir: str | None
     )
     once = F.lit(1).cast("bigint")
     singles = trips.where(F.col("copies").isNull()).withColumns({"copies": once, "versions": once})
+    set_aside = versions.drop("copies").subtract(kept.to(versions.schema).drop("copies"))
     concurrently(
         spark,
         lambda: save(singles.unionByName(kept), output_dir, "cleaned_trips"),
-        lambda: save(versions.select(columns).subtract(kept.select(columns)), output_dir, "conflicting_trips"),
+        lambda: save(set_aside, output_dir, "conflicting_trips"),
     )
     return load(spark, output_dir, "cleaned_trips")
 

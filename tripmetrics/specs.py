@@ -5,11 +5,13 @@ fast. The tests compare the jobs with them. Views that several share lie in ``op
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 
 _JOB_PACKAGES = ("plans", "streaming", "models")
 
 
+@cache
 def _statements(package: str) -> dict[str, str]:
     folder = files("tripmetrics") / package / "sql"
     return {file.name.removesuffix(".sql"): file.read_text("utf-8").strip() for file in folder.iterdir()}
@@ -21,11 +23,17 @@ def _views_used(statement: str, views: dict[str, str]) -> list[str]:
     return list(dict.fromkeys(used for name in direct for used in [*_views_used(views[name], views), name]))
 
 
+def with_shared_views(statement: str) -> str:
+    """A statement together with the definitions of the shared views that it uses."""
+    views = _statements("operators")
+    used = ",\n".join(f"{view} AS (\n{views[view]}\n)" for view in _views_used(statement, views))
+    return f"WITH {used}\nSELECT * FROM (\n{statement}\n)" if used else statement
+
+
 def all_specs() -> dict[str, str]:
     """A self-contained statement for every job whose result can be stated exactly, by job name."""
-    views, specs = _statements("operators"), {}
-    for package in _JOB_PACKAGES:
-        for name, statement in sorted(_statements(package).items()):
-            used = ",\n".join(f"{view} AS (\n{views[view]}\n)" for view in _views_used(statement, views))
-            specs[name] = f"WITH {used}\nSELECT * FROM (\n{statement}\n)" if used else statement
-    return specs
+    return {
+        name: with_shared_views(statement)
+        for package in _JOB_PACKAGES
+        for name, statement in sorted(_statements(package).items())
+    }

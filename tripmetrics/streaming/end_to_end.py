@@ -2,9 +2,11 @@
 
 from contextlib import ExitStack
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmetrics.functions.times import WINDOW
 from tripmetrics.session import output_folder
 from tripmetrics.stores.cache import MetricCache
 from tripmetrics.stores.lifetime import LifetimeTables
@@ -21,6 +23,7 @@ def all_jobs_end_to_end(
     output_dir: str | None = None,
     settings: StreamSettings = TO_THE_END,
     mirrors: Mirrors = NO_MIRRORS,
+    window_length: timedelta = WINDOW,
 ) -> DataFrame:
     """Run enrichment, the windows and the sink, each reading what the one before wrote; returns the tables.
 
@@ -28,11 +31,12 @@ def all_jobs_end_to_end(
     """
     output_dir = output_folder(spark, output_dir)
     cache, tables = MetricCache(spark, output_dir), LifetimeTables(spark, output_dir)
+    windowing = Windowing(length=window_length)
     # The files of one published batch are in no order of time, so the sink must not take them one by one.
     whole_batches = replace(settings, batch_limit=None)
     stages = [
         lambda: start_enrichment(StreamJob(spark, "enrichment", data_dir, output_dir, settings)),
-        lambda: start_windows(StreamJob(spark, "windows", output_dir, output_dir, settings), Windowing()),
+        lambda: start_windows(StreamJob(spark, "windows", output_dir, output_dir, settings), windowing),
         lambda: start_sink(StreamJob(spark, "sink", output_dir, output_dir, whole_batches), cache, tables, mirrors),
     ]
     with ExitStack() as started:
