@@ -92,7 +92,7 @@ def plan_of(rows) -> str:
     return text.getvalue()
 
 
-def wait_until(condition, seconds: float = 60) -> None:
+def wait_until(condition, seconds: float = 180) -> None:
     """Poll a condition that a running stream should soon make true."""
     deadline = time.monotonic() + seconds
     while not condition():

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.helpers import T0, add_file, message, minutes, wait_until
+from tests.helpers import T0, add_file, assert_same_rows, message, minutes, query, wait_until
 from tripmetrics.functions.times import utc_now
 from tripmetrics.sources.logs import open_log
 from tripmetrics.sources.tables import load
@@ -15,6 +15,7 @@ from tripmetrics.streaming import windows
 from tripmetrics.streaming.end_to_end import all_jobs_end_to_end
 from tripmetrics.streaming.enrich import read_enriched, start_enrichment
 from tripmetrics.streaming.runner import TO_THE_END, LateRowsDropped, StreamJob, StreamSettings, wait_for
+from tripmetrics.streaming.sink import latest_store_merge
 from tripmetrics.streaming.stale_lookups import stream_stale_lookups
 from tripmetrics.streaming.trip_time import stream_closed_windows
 from tripmetrics.streaming.windows import Windowing, clock_fired_windows, driver_window_job, read_windows, start_windows
@@ -43,8 +44,8 @@ def in_background(spark, job, *arguments, **options):
             yield
             assert not running.done(), running.exception()
         finally:
-            for query in spark.streams.active:
-                query.stop()
+            for stream in spark.streams.active:
+                stream.stop()
 
 
 def test_an_open_window_keeps_its_totals_across_a_stop(spark, inbox, out):
@@ -66,6 +67,33 @@ def test_a_straggler_gets_a_further_result_instead_of_being_lost(spark, inbox, o
     assert [(row.window_start, row.trip_count) for row in published(spark, out)] == [(T0, 1), (T0, 2), (minutes(60), 1)]
 
 
+def test_an_ordered_backlog_closes_windows_as_it_passes_them(spark, inbox, out):
+    for hour in range(3):
+        add_driver_messages(inbox, minutes(60 * hour), minutes(60 * hour + 59))
+    found = driver_window_job(spark, inbox, out, StreamSettings(batch_limit=1, max_disorder=timedelta(minutes=1)))
+    assert [row.trip_count for row in found.collect()] == [1] * 6
+    assert spark.read.parquet(f"{out}/aggregated_messages.parquet").select("batch").distinct().count() == 4
+
+
+def test_a_straggler_does_not_shorten_a_cache_entrys_life(spark, inbox, out):
+    result = {"h3_region": "6", "trip_count": 1, "avg_duration": 1, "total_distance": 1, "total_revenue": 1}
+    for arrival in (60, 5):
+        add_file(inbox, "aggregated_messages", [message(arrival, "aggregated.h3", minutes(arrival), result)])
+    [entry] = latest_store_merge(spark, inbox, out, StreamSettings(batch_limit=1)).collect()
+    assert (entry.trip_count, entry.expires_at) == (2, minutes(25 * 60))
+
+
+def test_a_run_to_the_end_closes_what_a_following_run_left_open(spark, inbox, out):
+    add_driver_messages(inbox, minutes(1))
+    stream = start_windows(StreamJob(spark, "windows", inbox, out, FOLLOW), Windowing())
+    try:
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    wait_for(start_windows(StreamJob(spark, "windows", inbox, out, TO_THE_END), Windowing()))
+    assert [(row.window_start, row.trip_count) for row in published(spark, out)] == [(T0, 1)]
+
+
 def test_the_clock_closes_a_window_without_further_input(spark, inbox, out):
     add_driver_messages(inbox, minutes(1), minutes(600))
     started = utc_now()
@@ -83,20 +111,27 @@ def test_a_clock_job_that_stops_publishes_the_window_in_progress(spark, inbox):
     assert window.trip_count == 2 and window.window_start <= utc_now() and started < window.window_end
 
 
+def test_clock_windows_hold_every_accepted_message_of_an_odd_log(spark, awkward):
+    totals = """SELECT entity_type, entity_id, count(*), avg(minutes), sum(km), sum(revenue), min(start_time)
+        FROM enriched_trips GROUP BY ALL"""
+    found = clock_fired_windows(spark, awkward).drop("window_start", "window_end")
+    assert_same_rows(found.collect(), query(awkward, totals))
+
+
 def test_following_after_a_run_that_closed_windows_ahead_of_the_clock_loses_nothing(spark, inbox, out, monkeypatch):
     monkeypatch.setattr(windows, "GRACE", timedelta())
     windowing = Windowing(length=SHORT_WINDOW)
     add_driver_messages(inbox, utc_now() + timedelta(seconds=8))
     wait_for(start_windows(StreamJob(spark, "windows", inbox, out, TO_THE_END), windowing))
 
-    query = start_windows(StreamJob(spark, "windows", inbox, out, FOLLOW), windowing)
+    stream = start_windows(StreamJob(spark, "windows", inbox, out, FOLLOW), windowing)
     try:
         for _ in range(3):
             add_driver_messages(inbox, utc_now())
-            query.processAllAvailable()
+            stream.processAllAvailable()
         wait_until(lambda: sum(row.trip_count for row in published(spark, out)) == 4)
     finally:
-        query.stop()
+        stream.stop()
 
 
 def test_all_stages_follow_side_by_side(spark, inbox, out, monkeypatch):
@@ -118,13 +153,13 @@ def test_a_changed_driver_file_is_picked_up_only_on_request(spark, inbox, out, r
 
     job = StreamJob(spark, "enrichment", inbox, out, FOLLOW)
     add_driver_row_and_trip(1, "van")
-    query = start_enrichment(job, refresh)
+    stream = start_enrichment(job, refresh)
     try:
-        query.processAllAvailable()
+        stream.processAllAvailable()
         add_driver_row_and_trip(2, "bike")
-        query.processAllAvailable()
+        stream.processAllAvailable()
     finally:
-        query.stop()
+        stream.stop()
     found = read_enriched(job).where("entity_type = 'vehicle_type'").orderBy("message_id")
     assert [row.entity_id for row in found.collect()] == types
 

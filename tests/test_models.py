@@ -8,7 +8,7 @@ import pytest
 from tests.helpers import T0, assert_same_rows, query, read_dataset, shared_data, write_datasets
 from tripmetrics.models.churn import passenger_churn_model
 from tripmetrics.models.demand import region_demand_forecast
-from tripmetrics.models.durations import load_duration_model, predict_durations, trip_duration_model
+from tripmetrics.models.durations import score_trip_durations, trip_duration_model
 from tripmetrics.models.fares import fare_model
 from tripmetrics.models.segments import driver_segments
 
@@ -37,17 +37,13 @@ def test_every_timed_trip_of_the_last_week_gets_a_duration(spark, any_data):
     assert all(0 <= row.predicted_min < np.inf for row in rows)
 
 
-def test_durations_beat_the_mean_and_the_saved_model_scores_later_trips(spark, data, out):
+def test_durations_beat_the_mean_and_the_saved_model_scores_later_trips(spark, data, inbox, out):
     _, actual, predicted = np.array(trip_duration_model(spark, data, out).collect()).T
     [(mean,)] = query(data, f"SELECT avg(duration_min) FROM {TIMED_TRIPS} AND start_time < {LAST_WEEK}")
     assert np.abs(predicted - actual).mean() <= 0.6 * np.abs(mean - actual).mean()
 
-    later = spark.createDataFrame(
-        [(km, T0, "airship", None, 999) for km in (1.0, 10.0)],
-        "distance_km double, start_time timestamp_ntz, vehicle_type string, "
-        "start_location_id bigint, end_location_id bigint",
-    )
-    short, long = predict_durations(load_duration_model(spark, out), later).collect()
+    later = [{"trip_id": km, "distance_km": km, "start_time": T0, "end_location_id": 999} for km in (1, 10)]
+    short, long = sorted(score_trip_durations(spark, write_datasets(inbox, trips=later), out).collect())
     assert 0 < short.predicted_min < long.predicted_min
 
 

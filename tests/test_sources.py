@@ -26,6 +26,9 @@ PLAIN_TRIPS = {
     "promo.code": ["spring", None],
 }
 
+# A made-up address. No test connects to it.
+BROKERS = "broker.invalid:9092"
+
 
 def write_file(folder: str, name: str, columns: dict) -> None:
     Path(folder).mkdir(exist_ok=True)
@@ -52,8 +55,8 @@ def test_intermediate_results_go_to_the_folder_that_the_cluster_names(spark):
 
 
 def test_kafka_is_read_from_the_earliest_message(spark):
-    assert open_log(spark, "unused", "raw", "broker.invalid:9092").source_options(None, 500) == {
-        "kafka.bootstrap.servers": "broker.invalid:9092",
+    assert open_log(spark, "unused", "raw", BROKERS).source_options(None, 500) == {
+        "kafka.bootstrap.servers": BROKERS,
         "subscribe": "trips_stream",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "500",
@@ -61,6 +64,7 @@ def test_kafka_is_read_from_the_earliest_message(spark):
 
 
 def test_kafka_records_become_messages_and_back(spark):
+    # Made-up records, one of them not valid UTF-8.
     records = spark.sql(
         """SELECT *, 'trips_stream' AS topic, TIMESTAMP '2025-03-31 00:00:00Z' AS timestamp
         FROM VALUES (0, 5L, binary('{"é": 1}')), (1, 5L, X'FF'), (1, 6L, NULL) AS records(partition, offset, value)"""
@@ -78,5 +82,5 @@ def test_a_folder_log_is_forwarded_to_kafka_oldest_file_first(spark, inbox, out,
     monkeypatch.setattr(KafkaLog, "publish", lambda _, messages, step: sent.extend(to_records(messages).collect()))
     for number in range(3):
         add_file(inbox, "trip_messages", [message(number, "trips_stream", minutes(number), str(number))])
-    JOBS["forward_trips_to_kafka"](spark, inbox, out, StreamSettings(batch_limit=1, brokers="broker.invalid:9092"))
+    JOBS["forward_trips_to_kafka"](spark, inbox, out, StreamSettings(batch_limit=1, brokers=BROKERS))
     assert sent == [("trips_stream", text) for text in "012"]

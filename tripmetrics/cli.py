@@ -29,11 +29,13 @@ OPTIONS = {
     "follow": (bool, "keep running instead of stopping at the end of the input"),
     "save_every": (str, "how often a following job takes in new input and saves its progress"),
     "batch_limit": (int, "the most files, or Kafka messages, per batch"),
+    "max_disorder": (minutes, "how many minutes the input may be out of order, for jobs that close windows by it"),
     "brokers": (str, "Kafka bootstrap servers, if the topics are there instead of in folders"),
     "redis_url": (str, "a Redis server to keep a copy of the cache in"),
     "postgres_url": (str, "a PostgreSQL database to keep a copy of the lifetime tables in"),
     "window_length": (minutes, "the length of a window in minutes"),
     "refresh_drivers": (bool, "pick up a changed driver file without a restart"),
+    "model_dir": (str, "the output folder of the job that saved the model"),
     "load_id": (str, "the name under which a load is applied only once; by default derived from its rows"),
     "entity": (str, "an entity type; a listing also takes wildcards"),
     "entity_id": (str, "the id to look up"),
@@ -41,7 +43,6 @@ OPTIONS = {
     "start": (date.fromisoformat, "the first day to recompute"),
     "end": (date.fromisoformat, "the day after the last one to recompute"),
     "stop_at": (datetime.fromisoformat, "the arrival time after which the first run stops, as ISO text"),
-    "max_disorder": (minutes, "how many minutes the input may be out of order"),
     "late_after": (minutes, "how many minutes after its trip's start a message counts as late"),
     "places": (int, "the length of each ranking"),
     "share": (float, "the share of all trips from which an entity is listed"),

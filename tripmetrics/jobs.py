@@ -134,6 +134,7 @@ JOBS_BY_AREA = {
         networks.regular_rider_groups,
         fares.fare_model,
         durations.trip_duration_model,
+        durations.score_trip_durations,
         demand.region_demand_forecast,
         segments.driver_segments,
         churn.passenger_churn_model,

@@ -73,3 +73,9 @@ def trip_duration_model(spark: SparkSession, data_dir: str, output_dir: str | No
     with models.staged(f"{int(max(models.names(), default=-1)) + 1:010d}") as draft:
         model.save(draft.path)
     return predict_durations(model, recent).select("trip_id", "duration_min", "predicted_min")
+
+
+def score_trip_durations(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Predict the duration of every trip with a start time and a distance, with the model saved last."""
+    trips = read_trips_with_vehicle_type(spark, data_dir).where(is_positive("distance_km") & F.isnotnull("start_time"))
+    return predict_durations(load_duration_model(spark, model_dir), trips).select("trip_id", "predicted_min")

@@ -35,11 +35,19 @@ def hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, float]:
     return {row.value: row.share for row in frequent.where(F.col("estimate") >= HOT_MIN_ROWS).collect()}
 
 
+def _scatter(rows: DataFrame, keys: list[str]) -> Column:
+    """A number that varies among a key's rows yet, unlike a random one, is the same when a task is retried.
+
+    It comes from the first other exact column, usually an id, and from the input partition, for equal rows.
+    """
+    others = [f"`{name}`" for name, kind in rows.dtypes if name not in keys and kind in ("bigint", "string")]
+    return F.hash(*others[:1], F.spark_partition_id())
+
+
 def salted_join(rows: DataFrame, side: DataFrame, keys: list[str], hot: dict[int, float], how: str) -> DataFrame:
     """A left or inner shuffle join that cuts each hot key of ``rows`` into pieces well below a task's load.
 
-    Only the hot keys' side rows are copied. The salt is the input partition, which, unlike a hash of
-    the row, also spreads identical rows and, unlike a random number, is the same when a task is retried.
+    Only the hot keys' side rows are copied.
     """
     if not hot:
         return rows.join(side, keys, how)
@@ -47,7 +55,7 @@ def salted_join(rows: DataFrame, side: DataFrame, keys: list[str], hot: dict[int
     pieces_of = F.expr(f"map({', '.join(f'{key}L, {math.ceil(share * pieces)}' for key, share in hot.items())})")
     key_hash = F.xxhash64(*keys)
     spread = F.when(key_hash.isin(*hot), pieces_of[key_hash]).otherwise(1)
-    rows = rows.withColumn("_salt", F.spark_partition_id() % spread)
+    rows = rows.withColumn("_salt", F.pmod(_scatter(rows, keys), spread))
     side = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return rows.join(side, [*keys, "_salt"], how).drop("_salt")
 

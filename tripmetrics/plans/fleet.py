@@ -6,15 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripmetrics.functions.metrics import add_up, finite_revenue, trip_count
-from tripmetrics.functions.times import (
-    HOUR,
-    MICROSECOND,
-    MINUTE,
-    WINDOW,
-    floor_time,
-    interval,
-    whole_steps,
-)
+from tripmetrics.functions.times import MICROSECOND, MINUTE, WINDOW, floor_time, interval, whole_steps
 from tripmetrics.plans.vehicles import read_trips_with_vehicle_type
 from tripmetrics.sources import datasets
 
@@ -30,20 +22,20 @@ def _count_so_far(condition: Column, by_start: WindowSpec) -> Column:
 
 
 def _busy_stretches(trips: DataFrame) -> DataFrame:
-    """Merge the overlapping trips that a driver starts within one clock hour.
+    """Merge the overlapping trips that a driver starts within one clock minute.
 
     The busier an account, the fewer stretches it has, so what is left of a shared one fits a single task.
-    An hour's trips without length take no time and are pooled in one row without ``busy_until``.
+    A minute's trips without length take no time and are pooled in one row without ``busy_until``.
     """
     start, end = F.col("start_time"), F.col("end_time")
-    by_start = Window.partitionBy("driver_id", "hour").orderBy(start)
+    by_start = Window.partitionBy("driver_id", "minute").orderBy(start)
     return (
         trips.groupBy("driver_id", "start_time")
         .agg(F.max(F.greatest(start, end)).alias("end_time"), trip_count(), finite_revenue())
-        .withColumn("hour", floor_time(start, HOUR))
+        .withColumn("minute", floor_time(start, MINUTE))
         .withColumn("was_idle", start > _latest_before(end, by_start))
         .withColumn("stretch", F.when(end > start, _count_so_far(F.col("was_idle"), by_start)))
-        .groupBy("driver_id", "hour", "stretch")
+        .groupBy("driver_id", "minute", "stretch")
         .agg(F.min(start).alias("start_time"), F.max(end).alias("end_time"), *add_up("trip_count", "total_revenue"))
         .withColumn("busy_until", F.when(F.col("stretch").isNotNull(), end))
     )

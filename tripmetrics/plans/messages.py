@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmetrics.entities import RAW_TOPIC, cache_key, or_unknown, start_region
 from tripmetrics.functions.metrics import MEASURES, or_zero
-from tripmetrics.functions.payloads import READING, is_object, parse_fields
+from tripmetrics.functions.payloads import READING, digest, is_object, parse_fields
 from tripmetrics.operators.messages import dead_letters, decode_aggregated, decode_raw, is_accepted
 from tripmetrics.session import materialize, output_folder
 from tripmetrics.sources import datasets
@@ -59,7 +59,8 @@ def replay_repaired_trips(spark: SparkSession, data_dir: str, output_dir: str |
 
     target = open_log(spark, output_folder(spark, output_dir), "raw")
     target.create_if_missing()
-    unsent = materialize(repaired.join(target.read(), ["message_id", "payload"], "left_anti"))
+    sent = target.read().select("message_id", digest())
+    unsent = materialize(repaired.select("*", digest()).join(sent, sent.columns, "left_anti"))
     count, name = datasets.fingerprint(unsent, ["message_id", "payload"])
     if count:
         target.publish(unsent.withColumn("topic", F.lit(RAW_TOPIC)).select(MESSAGE_COLUMNS), Step(f"repairs-{name}"))

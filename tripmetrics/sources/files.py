@@ -42,6 +42,9 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        return self._file_system.getFileStatus(self._hadoop_path).getLen()
+
     def modified_millis(self) -> int:
         return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
 

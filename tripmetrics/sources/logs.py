@@ -25,6 +25,7 @@ TOPICS = {"raw": [RAW_TOPIC], "enriched": topics_of("enriched"), "aggregated": t
 
 # The folder columns come last, where Spark puts them, so a stream can start on a log that is still empty.
 _FILE_SCHEMA = "message_id bigint, arrived_at timestamp_ntz, payload string, reason string, batch string, topic string"
+_ROW_GROUP_BYTES = 32 << 20
 
 
 class FolderLog:
@@ -74,9 +75,10 @@ class FolderLog:
         rows = rows.select(MESSAGE_COLUMNS)
         if topics:
             rows = rows.where(F.col("topic").isin(topics))
-        if self.folder.is_file():
-            # A lone file has too few row groups to keep all cores busy parsing its payloads.
-            rows = rows.repartition(self.folder.spark.sparkContext.defaultParallelism, "message_id")
+        cores = self.folder.spark.sparkContext.defaultParallelism
+        if self.folder.is_file() and self.folder.size() < cores * _ROW_GROUP_BYTES:
+            # A small, lone file has too few row groups to keep all cores busy parsing its payloads.
+            rows = rows.repartition(cores, "message_id")
         return rows
 
 

@@ -76,6 +76,8 @@ def merge_entries(rows: DataFrame) -> DataFrame:
     payload = F.when(F.col("message_count") > 1, metrics_payload()).otherwise(
         F.coalesce("payload", metrics_payload("start_time"))
     )
+    # The latest write sets the expiry: it overrides an opening entry's, and a straggler cannot shorten it.
+    renewed_until = F.when(F.col("renewed"), F.col("expires_at"))
     return (
         with_generation(writes)
         .withColumn("last_generation", F.max("generation").over(Window.partitionBy("cache_key")))
@@ -84,12 +86,12 @@ def merge_entries(rows: DataFrame) -> DataFrame:
         .agg(
             *add_up("message_count"),
             *merge_results(),
-            *[F.max(name).alias(name) for name in ("start_time", "payload")],
-            F.coalesce(F.max_by("expires_at", "first_write"), F.max("expires_at")).alias("expires_at"),
+            *[F.max(name).alias(name) for name in ("start_time", "payload", "renewed")],
+            F.coalesce(F.max(renewed_until), F.max("expires_at")).alias("expires_at"),
         )
         .select("*", *split_cache_key())
         .withColumn("avg_duration", or_zero("avg_duration"))
-        .select("cache_key", payload.alias("payload"), "expires_at")
+        .select("cache_key", payload.alias("payload"), "expires_at", "renewed")
     )
 
 
@@ -108,12 +110,12 @@ class MetricCache:
         return self
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().select(*_COLUMNS)
 
     def add(self, results: DataFrame, now: datetime, step: Step) -> None:
         """Apply decoded window results in order of arrival and remove what has expired by ``now``."""
         is_alive = f"expires_at > TIMESTAMP_NTZ '{now.isoformat()}'"
-        bursts = bursts_of_writes(results).withColumn("payload", F.lit(None).cast("string"))
+        bursts = bursts_of_writes(results).withColumns({"payload": F.lit(None).cast("string"), "renewed": F.lit(True)})
         self.table.merge(bursts, merge_entries, step, retain=is_alive)
 
 

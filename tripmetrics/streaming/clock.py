@@ -1,12 +1,14 @@
 """Close windows by a clock instead of by the data.
 
 A watermark normally follows the latest row, so the last window waits for more input and stragglers are
-dropped. Here the watermark lags the messages by so much that they never move it. Only *ticks* do: small
-files that the job posts when a window ends on the real clock, or when it has read its input to the end.
+dropped. Here it follows *ticks*: a second, tiny stream of files that the job posts when a window ends on
+the real clock, or when it has read its input to the end. Ticks are dated ahead by the watermark's delay,
+so each moves the watermark exactly to its own time, however long that delay is.
 """
 
 import threading
 import time
+from collections import deque
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -24,42 +26,53 @@ from tripmetrics.functions.times import (
     interval,
     utc_now,
 )
-from tripmetrics.sources.files import Location
+from tripmetrics.sources.files import Draft
+from tripmetrics.streaming.runner import StreamJob
 
-# Longer than any span of dates, so that no message can move the watermark.
-_LAG = timedelta(days=3_000_000)
+# A delay longer than any span of dates, with which no message can move the watermark.
+_ENDLESS_DELAY = timedelta(days=3_000_000)
 _WATERMARK_RESOLUTION = timedelta(milliseconds=1)
+_TICKS_KEPT = 12
 
 
 class WindowClock:
-    """The ticks of one job, kept beside its checkpoint. A live window closes ``grace`` after its end."""
-
-    def __init__(self, folder: Location, length: timedelta, live: bool, grace: timedelta):
-        self.folder, self.length, self.live, self.grace = folder, length, live, grace
-        folder.make_folder()
+    """The ticks of one job, kept beside its checkpoint. A following job ticks ``grace`` after each window."""
+
+    def __init__(self, job: StreamJob, length: timedelta, grace: timedelta):
+        self.folder, self.settings, self.length, self.grace = job.progress / "ticks", job.settings, length, grace
+        self.folder.make_folder()
+        self._followed = self.folder / "_followed"
+        if self.settings.follow:
+            self._followed.make_folder()
         self.first_open = self._closed_until() + _WATERMARK_RESOLUTION
+        self._own_ticks: deque[Draft] = deque()
 
     def window_end(self, moment: datetime) -> datetime:
         """The end of the window that holds ``moment``."""
         return moment - (moment - EPOCH) % self.length + self.length
 
+    def last_due(self, last_arrival: datetime) -> datetime:
+        """When all windows are due, including those that an earlier, following run has left open."""
+        return self.window_end(max(last_arrival, utc_now()) if self._followed.exists() else last_arrival)
+
     def with_ticks(self, rows: DataFrame, window_end: Column) -> DataFrame:
         """Add the watermarked column ``closes_at`` to group by, and the ticks as otherwise empty rows.
 
-        A row whose window has closed already is due at the next tick. It then forms a further result for
-        that window, which the stores add like any other, so nothing is ever lost.
+        A row whose window a tick has closed already is due at the next one. It then forms a further result
+        for that window, which the stores add like any other.
         """
         due = [window_end, at(self.first_open)]
-        if self.live:
+        if self.settings.follow:
             now = as_utc(F.current_timestamp()) - interval(self.grace)
             due.append(floor_time(now, self.length) + interval(self.length))
-        ticks = self.folder.spark.readStream.text(self.folder.path).select(
-            F.timestamp_micros(F.col("value").cast("bigint") + _LAG // MICROSECOND).alias("closes_at")
-        )
+        disorder = self.settings.max_disorder
+        delay = _ENDLESS_DELAY if disorder is None else disorder + self.length
+        ticks = self.folder.spark.readStream.option("ignoreMissingFiles", True).text(self.folder.path)
+        tick_time = F.timestamp_micros(F.col("value").cast("bigint") + delay // MICROSECOND)
         return (
             rows.withColumn("closes_at", as_instant(F.greatest(*due)))
-            .unionByName(ticks, allowMissingColumns=True)
-            .withWatermark("closes_at", duration_text(_LAG))
+            .unionByName(ticks.select(tick_time.alias("closes_at")), allowMissingColumns=True)
+            .withWatermark("closes_at", duration_text(delay))
         )
 
     def close_until(self, moment: datetime) -> None:
@@ -83,10 +96,14 @@ class WindowClock:
         threading.Thread(target=tick, name="window-clock", daemon=True).start()
 
     def _post(self, tick: datetime) -> None:
-        if tick > self._closed_until():
-            micros = (tick - EPOCH) // MICROSECOND
-            with self.folder.staged(f"{micros:020d}") as draft:
-                draft.write_text(str(micros))
+        if tick <= self._closed_until():
+            return
+        micros = (tick - EPOCH) // MICROSECOND
+        with self.folder.staged(f"{micros:020d}") as draft:
+            draft.write_text(str(micros))
+        self._own_ticks.append(draft)
+        if len(self._own_ticks) > _TICKS_KEPT:
+            self._own_ticks.popleft().discard()
 
     def _closed_until(self) -> datetime:
         ticks = self.folder.names()

@@ -32,11 +32,11 @@ def all_jobs_end_to_end(
     output_dir = output_folder(spark, output_dir)
     cache, tables = MetricCache(spark, output_dir), LifetimeTables(spark, output_dir)
     windowing = Windowing(length=window_length)
-    # The files of one published batch are in no order of time, so the sink must not take them one by one.
+    # The files of one published batch are in no order of time, so later stages take them together.
     whole_batches = replace(settings, batch_limit=None)
     stages = [
         lambda: start_enrichment(StreamJob(spark, "enrichment", data_dir, output_dir, settings)),
-        lambda: start_windows(StreamJob(spark, "windows", output_dir, output_dir, settings), windowing),
+        lambda: start_windows(StreamJob(spark, "windows", output_dir, output_dir, whole_batches), windowing),
         lambda: start_sink(StreamJob(spark, "sink", output_dir, output_dir, whole_batches), cache, tables, mirrors),
     ]
     with ExitStack() as started:

@@ -1,6 +1,8 @@
 """The enrichment job: validate raw trip messages, add the vehicle type and split each into four topics."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,17 +10,52 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmetrics.entities import RAW_TOPIC, topics_of
 from tripmetrics.functions.metrics import MEASURES
-from tripmetrics.operators.enrichment import entities_of_trip, vehicle_types, with_vehicle_type
+from tripmetrics.operators.enrichment import entities_of_trip, vehicle_types
+from tripmetrics.operators.lookup import fits_broadcast, lookup
 from tripmetrics.operators.messages import decode_raw, decode_trusted, is_accepted, trip_body, with_id_field
+from tripmetrics.session import persisted
 from tripmetrics.sources import datasets
 from tripmetrics.sources.tables import Step, Table
 from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings, wait_for
 
 
-def enrich_and_split(messages: DataFrame, types: DataFrame) -> DataFrame:
-    """Four ``enriched.*`` messages for each accepted raw message, and one dead letter for each other."""
-    shared_part = F.when(is_accepted(), trip_body()).otherwise(F.col("payload"))
-    trips = with_vehicle_type(decode_raw(messages).withColumn("payload", shared_part), types)
+class DriverSnapshot:
+    """The driver file's vehicle types, copied now so that the file can be replaced while the job runs."""
+
+    def __init__(self, job: StreamJob):
+        self.file = datasets.locate(job.spark, job.data_dir, "drivers")
+        self.file_state = self.file.state()
+        copy = Table(job.progress / "vehicle_types")
+        copy.replace(vehicle_types(datasets.read(job.spark, job.data_dir, "drivers")))
+        self.types = copy.read()
+
+    def is_outdated(self) -> bool:
+        return self.file.exists() and self.file.state() != self.file_state
+
+    @cached_property
+    def _is_small(self) -> bool:
+        return fits_broadcast(self.types)
+
+    @contextmanager
+    def joined_to(self, trips: DataFrame) -> Iterator[DataFrame]:
+        """One batch of trips with their ``vehicle_type``, which is null for unlisted drivers."""
+        if self._is_small:
+            yield trips.join(F.broadcast(self.types), "driver_id", "left")
+            return
+        # A batch names few of a large file's drivers. Picking those out spares shuffling the file each time.
+        with persisted(trips):
+            named = lookup(self.types, trips.select("driver_id").distinct(), ["driver_id"], "inner")
+            with persisted(named):
+                yield lookup(trips, named, ["driver_id"])
+
+
+def decode_for_splitting(messages: DataFrame) -> DataFrame:
+    """Decoded raw messages. An accepted one's payload becomes the part that its four outputs share."""
+    return decode_raw(messages).withColumn("payload", F.when(is_accepted(), trip_body()).otherwise(F.col("payload")))
+
+
+def split_by_entity(trips: DataFrame) -> DataFrame:
+    """Four ``enriched.*`` messages for each accepted trip, and one dead letter for each other message."""
     return trips.select("*", F.inline_outer(F.when(is_accepted(), entities_of_trip()))).select(
         "message_id",
         F.coalesce(F.concat(F.lit("enriched."), "entity_type"), F.lit(f"rejected.{RAW_TOPIC}")).alias("topic"),
@@ -28,33 +65,16 @@ def enrich_and_split(messages: DataFrame, types: DataFrame) -> DataFrame:
     )
 
 
-def vehicle_type_snapshot(job: StreamJob, refresh: bool = False) -> Callable[[], DataFrame]:
-    """Copy the driver file's vehicle types now, so that it can be replaced while the job runs.
-
-    Returns a function that gives the copy. With ``refresh`` it takes a new one if the file has changed.
-    """
-    file = datasets.locate(job.spark, job.data_dir, "drivers")
-    copy = Table(job.progress / "vehicle_types")
-    copied_state = None
-
-    def current() -> DataFrame:
-        nonlocal copied_state
-        if copied_state is None or (refresh and file.exists() and file.state() != copied_state):
-            state = file.state()
-            copy.replace(vehicle_types(datasets.read(job.spark, job.data_dir, "drivers")))
-            copied_state = state
-        return copy.read()
-
-    current()
-    return current
-
-
 def start_enrichment(job: StreamJob, refresh_drivers: bool = False) -> StreamingQuery:
     """Start turning the job's raw log into its enriched log."""
-    types, target = vehicle_type_snapshot(job, refresh_drivers), job.output_log("enriched")
+    drivers, target = DriverSnapshot(job), job.output_log("enriched")
 
     def publish(batch: DataFrame, step: Step) -> None:
-        target.publish(enrich_and_split(batch, types()), step)
+        nonlocal drivers
+        if refresh_drivers and drivers.is_outdated():
+            drivers = DriverSnapshot(job)
+        with drivers.joined_to(decode_for_splitting(batch)) as trips:
+            target.publish(split_by_entity(trips), step)
 
     return job.start(job.messages("raw"), publish)
 

@@ -9,7 +9,7 @@ from tripmetrics.functions.payloads import INTEGER
 from tripmetrics.functions.times import HOUR, WINDOW, period_start
 from tripmetrics.operators.enrichment import with_vehicle_type
 from tripmetrics.operators.messages import decode_enriched, decode_entity, decode_raw, is_accepted
-from tripmetrics.streaming.enrich import vehicle_type_snapshot
+from tripmetrics.streaming.enrich import DriverSnapshot
 from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings
 
 LEADERBOARD_PLACES = 5
@@ -36,7 +36,7 @@ def stream_quality_counters(
     """Per five minutes of the raw stream: rejected messages, NaN measures, bad times and unlisted drivers."""
     job = StreamJob(spark, "quality_counters", data_dir, output_dir, settings)
     backlog = decode_raw(job.input_log("raw").read())
-    messages = with_vehicle_type(decode_raw(job.messages("raw")), vehicle_type_snapshot(job)(), backlog)
+    messages = with_vehicle_type(decode_raw(job.messages("raw")), DriverSnapshot(job).types, backlog)
     flaws = {
         "nan_count": F.isnan(F.greatest(*MEASURES)),
         "bad_time_count": F.col("start_time").isNull(),

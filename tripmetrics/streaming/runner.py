@@ -5,10 +5,12 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tripmetrics.functions.times import duration_text, to_event_time
 from tripmetrics.session import is_local, output_folder, persisted
 from tripmetrics.sources.files import Location
 from tripmetrics.sources.logs import MessageLog, open_log, quarantine
@@ -27,17 +29,22 @@ class StreamSettings:
     follow: keep running instead of stopping at the end of the input.
     save_every: how often a following job takes in new input and saves its progress.
     batch_limit: the most files, or Kafka messages, per batch.
+    max_disorder: how far the input may be out of order, for jobs that close windows as it passes them.
     brokers: Kafka bootstrap servers, if the topics are there instead of in folders.
     """
 
     follow: bool = False
     save_every: str = "5 seconds"
     batch_limit: int | None = None
+    max_disorder: timedelta | None = None
     brokers: str | None = None
 
 
 TO_THE_END = StreamSettings()
 
+# The disorder that jobs which cannot do without a watermark allow for, unless told otherwise.
+USUAL_DISORDER = timedelta(minutes=10)
+
 
 class LateRowsDropped(RuntimeError):
     """The input was further out of order than the job was told to expect, so its results lack rows."""
@@ -66,6 +73,12 @@ class StreamJob:
         """A layer's input log as a stream, from its earliest message."""
         return self.input_log(layer).stream(topics, self.settings.batch_limit)
 
+    def watermarked(self, stream: DataFrame, time: str) -> DataFrame:
+        """Add ``event_time``, a stand-in for a zone-less time column, with a watermark on it."""
+        delay = USUAL_DISORDER if self.settings.max_disorder is None else self.settings.max_disorder
+        timed = stream.withColumn("event_time", to_event_time(stream[time]))
+        return timed.withWatermark("event_time", duration_text(delay))
+
     def table(self, name: str, key: list[str]) -> KeyedTable:
         return KeyedTable(self.output / name, key)
 
@@ -108,12 +121,15 @@ class StreamJob:
         return table.create_if_missing(aggregates.schema).read()
 
     def _defaults(self) -> dict[str, str]:
-        # State that grows with the number of entities belongs on disk, not on the heap.
         defaults = {
+            # State that grows with the number of entities belongs on disk, not on the heap.
             "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+            # A busy key's sessions are merged before the shuffle.
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+            # The jobs bring no classes of their own, so queries can share their compiled code.
+            "spark.sql.artifact.isolation.enabled": "false",
         }
         if is_local(self.spark):
             defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmetrics.entities import topics_of
-from tripmetrics.functions.times import duration_text, from_event_time, interval, to_event_time
+from tripmetrics.functions.times import duration_text, from_event_time, interval
 from tripmetrics.operators.messages import decode_entity
 from tripmetrics.session import materialize
 from tripmetrics.sources.tables import append, read_appended
@@ -25,11 +25,7 @@ def _as_sessions(rows: DataFrame) -> DataFrame:
 
 
 def stream_driver_sessions(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    settings: StreamSettings = TO_THE_END,
-    max_disorder: timedelta = timedelta(minutes=10),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = TO_THE_END
 ) -> DataFrame:
     """Each driver's runs of messages at most 30 minutes apart, and who is still active.
 
@@ -37,11 +33,9 @@ def stream_driver_sessions(
     across restarts too, and are read from it for the result.
     """
     job = StreamJob(spark, "driver_sessions", data_dir, output_dir, settings)
+    messages = decode_entity(job.messages("enriched", topics_of("enriched", ("driver",))), "enriched")
     finished = _as_sessions(
-        decode_entity(job.messages("enriched", topics_of("enriched", ("driver",))), "enriched")
-        .where(F.col("entity_id").isNotNull())
-        .select("entity_id", to_event_time(F.col("arrived_at")).alias("event_time"))
-        .withWatermark("event_time", duration_text(max_disorder))
+        job.watermarked(messages.where(F.col("entity_id").isNotNull()), "arrived_at")
         .groupBy("entity_id", F.session_window("event_time", duration_text(LONGEST_GAP)))
         .count()
     )

@@ -7,46 +7,34 @@ from pyspark.sql import functions as F
 
 from tripmetrics.entities import start_region
 from tripmetrics.functions.metrics import finite_revenue, metered, metric_columns, sum_trips, trip_count
-from tripmetrics.functions.times import (
-    WINDOW,
-    duration_text,
-    from_event_time,
-    interval,
-    period_start,
-    to_event_time,
-)
+from tripmetrics.functions.times import WINDOW, duration_text, from_event_time, interval, period_start
 from tripmetrics.operators.enrichment import with_vehicle_type
 from tripmetrics.operators.messages import dead_letters, decode_raw, is_accepted
 from tripmetrics.session import concurrently, persisted
 from tripmetrics.sources import datasets
 from tripmetrics.sources.logs import MESSAGE_COLUMNS
 from tripmetrics.sources.tables import Step, append, read_appended
-from tripmetrics.streaming.enrich import vehicle_type_snapshot
+from tripmetrics.streaming.enrich import DriverSnapshot
 from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings
 
 DEMAND_WINDOW = timedelta(minutes=15)
 
 
 def stream_closed_windows(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    settings: StreamSettings = TO_THE_END,
-    max_disorder: timedelta = timedelta(minutes=10),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = TO_THE_END
 ) -> DataFrame:
     """Five-minute metrics per vehicle type, each window appended once and then dropped from the state.
 
-    A window closes when a trip has been seen that starts ``max_disorder`` after its end.
+    A window closes when a trip has been seen that starts ten minutes, or ``max_disorder``, after its end.
     """
     job = StreamJob(spark, "closed_windows", data_dir, output_dir, settings)
     trips = with_vehicle_type(
         datasets.stream(spark, data_dir, "trips", settings.batch_limit).where(F.col("start_time").isNotNull()),
-        vehicle_type_snapshot(job)(),
+        DriverSnapshot(job).types,
         backlog=datasets.read(spark, data_dir, "trips"),
     )
     windows = (
-        trips.withColumn("event_time", to_event_time(F.col("start_time")))
-        .withWatermark("event_time", duration_text(max_disorder))
+        job.watermarked(trips, "start_time")
         .groupBy("vehicle_type", F.window("event_time", duration_text(WINDOW)))
         .agg(*sum_trips())
         .select(

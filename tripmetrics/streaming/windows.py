@@ -1,7 +1,9 @@
 """The window jobs: turn enriched topics into five-minute metrics per entity and publish them.
 
 Windows are cut by when messages arrived, not by when trips started. Each result is published once, when
-its window closes; a job that reads its input to the end closes the last window too.
+its window closes: by the real clock while a job follows its input, or else when that has been read to the
+end, so the order of messages doesn't matter. For a long backlog that is in order up to ``max_disorder``,
+windows also close as the messages pass them, which keeps the state small.
 """
 
 from dataclasses import dataclass
@@ -78,7 +80,7 @@ def start_windows(job: StreamJob, windowing: Windowing, close_until: datetime |
     The rest stay open in its saved state.
     """
     live = job.settings.follow
-    clock = WindowClock(job.progress / "ticks", windowing.length, live, timedelta() if windowing.real_clock else GRACE)
+    clock = WindowClock(job, windowing.length, grace=timedelta() if windowing.real_clock else GRACE)
     messages = job.messages("enriched", topics_of("enriched", windowing.entity_types))
     if windowing.real_clock:
         messages = messages.withColumn("arrived_at", as_utc(F.current_timestamp()))
@@ -93,7 +95,7 @@ def start_windows(job: StreamJob, windowing: Windowing, close_until: datetime |
             job.run(windows, publish)
         if close_until is None:
             last_arrival = utc_now() if windowing.real_clock else job.input_log("enriched").last_arrival()
-            close_until = clock.window_end(last_arrival or EPOCH)
+            close_until = clock.last_due(last_arrival or EPOCH)
         clock.close_until(close_until)
     query = job.start(windows, publish)
     if live:
