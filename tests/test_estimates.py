@@ -2,7 +2,6 @@
 
 from bisect import bisect_left, bisect_right
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import T0, add_file, message, query

@@ -14,6 +14,7 @@ from tripmetrics.functions.metrics import is_positive
 from tripmetrics.functions.times import at
 from tripmetrics.models.fares import LONGEST_REAL_TRIP_MIN
 from tripmetrics.models.holdout import history_bounds
+from tripmetrics.operators.enrichment import vehicle_types, with_vehicle_type
 from tripmetrics.plans.vehicles import read_trips_with_vehicle_type
 from tripmetrics.session import output_folder
 from tripmetrics.sources import datasets
@@ -58,13 +59,15 @@ def load_duration_model(spark: SparkSession, output_dir: str) -> PipelineModel:
 
 def trip_duration_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from the trips before the last week, save the model, and predict the last week's trips."""
-    _, last_week = history_bounds(datasets.read(spark, data_dir, "trips"))
-    trips = read_trips_with_vehicle_type(spark, data_dir).where(
+    trips = datasets.read(spark, data_dir, "trips")
+    _, last_week = history_bounds(trips)
+    is_past = F.col("start_time") < at(last_week)
+    timed = trips.where(
         is_positive("distance_km") & is_positive("duration_min") & (F.col("duration_min") <= LONGEST_REAL_TRIP_MIN)
     )
-    is_past = F.col("start_time") < at(last_week)
-    history, recent = trips.where(is_past), trips.where(~is_past)
-    if history.isEmpty():
+    typed = with_vehicle_type(timed, vehicle_types(datasets.read(spark, data_dir, "drivers")))
+    history, recent = typed.where(is_past), typed.where(~is_past)
+    if timed.where(is_past).isEmpty():
         guess = F.least(F.col("distance_km") * _DEFAULT_MINUTES_PER_KM, F.lit(float(LONGEST_REAL_TRIP_MIN)))
         return recent.select("trip_id", "duration_min", guess.alias("predicted_min"))
 

@@ -12,6 +12,9 @@ from tripmetrics.sources import datasets
 
 LONGEST_BREAK = timedelta(minutes=60)
 
+# A driver's trips are put in order slot by slot, so that a shared account's are spread over many tasks.
+_SLOT = timedelta(minutes=15)
+
 
 def _latest_before(time: Column, by_start: WindowSpec) -> Column:
     return F.max(time).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
@@ -22,20 +25,20 @@ def _count_so_far(condition: Column, by_start: WindowSpec) -> Column:
 
 
 def _busy_stretches(trips: DataFrame) -> DataFrame:
-    """Merge the overlapping trips that a driver starts within one clock minute.
+    """Merge the overlapping trips that a driver starts within one slot of time.
 
     The busier an account, the fewer stretches it has, so what is left of a shared one fits a single task.
-    A minute's trips without length take no time and are pooled in one row without ``busy_until``.
+    A slot's trips without length take no time and are pooled in one row without ``busy_until``.
     """
     start, end = F.col("start_time"), F.col("end_time")
-    by_start = Window.partitionBy("driver_id", "minute").orderBy(start)
+    by_start = Window.partitionBy("driver_id", "slot").orderBy(start)
     return (
         trips.groupBy("driver_id", "start_time")
         .agg(F.max(F.greatest(start, end)).alias("end_time"), trip_count(), finite_revenue())
-        .withColumn("minute", floor_time(start, MINUTE))
+        .withColumn("slot", floor_time(start, _SLOT))
         .withColumn("was_idle", start > _latest_before(end, by_start))
         .withColumn("stretch", F.when(end > start, _count_so_far(F.col("was_idle"), by_start)))
-        .groupBy("driver_id", "minute", "stretch")
+        .groupBy("driver_id", "slot", "stretch")
         .agg(F.min(start).alias("start_time"), F.max(end).alias("end_time"), *add_up("trip_count", "total_revenue"))
         .withColumn("busy_until", F.when(F.col("stretch").isNotNull(), end))
     )

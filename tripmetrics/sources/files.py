@@ -76,6 +76,8 @@ class Location:
     @contextmanager
     def staged(self, name: str) -> Iterator["Draft"]:
         """Create the entry ``name`` all at once: fill the hidden draft, and it is renamed on success."""
+        if self.is_file():
+            raise NotADirectoryError(f"cannot add to {self.path}, which is a single file; choose another output folder")
         draft = Draft(self)
         try:
             yield draft
