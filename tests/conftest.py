@@ -7,21 +7,25 @@ from tests.awkward import awkward_datasets
 from tests.helpers import shared_data, write_datasets
 from tripmetrics.operators import lookup
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    # This zone changes to summer time within the test data, so any job that depends on it fails.
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.driver.memory": "4g",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # The rest only speeds up the many tiny queries.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # The zone changes to summer time within the test data, so any job that depends on it fails.
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    session = SparkSession.builder.master("local[*]").config(map=SETTINGS).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

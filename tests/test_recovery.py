@@ -74,7 +74,7 @@ def crash_writing(table: str, just_after: bool = False):
     rename = Draft.rename
 
     def rename_or_crash(draft, target):
-        if f"/{table}/" not in target.path or not draft.names():
+        if f"/{table}/" not in target.path:
             return rename(draft, target)
         if just_after:
             rename(draft, target)

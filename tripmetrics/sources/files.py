@@ -75,7 +75,7 @@ class Location:
 
     @contextmanager
     def staged(self, name: str) -> Iterator["Draft"]:
-        """Create the entry ``name`` all at once: fill the hidden draft, and it is renamed on success."""
+        """Create the entry ``name`` all at once: fill the hidden draft, and it is renamed unless discarded."""
         if self.is_file():
             raise NotADirectoryError(f"cannot add to {self.path}, which is a single file; choose another output folder")
         draft = Draft(self)
@@ -84,7 +84,8 @@ class Location:
         except Exception:
             draft.discard()
             raise
-        draft.rename(self / name)
+        if draft.exists():
+            draft.rename(self / name)
 
 
 class Draft(Location):

@@ -43,6 +43,8 @@ def append(rows: DataFrame, folder: Location, step: Step, partition_by: tuple[st
     if not (folder / step.folder_name).exists():
         with folder.staged(step.folder_name) as draft:
             rows.write.parquet(draft.path, partitionBy=list(partition_by))
+            if not draft.names():
+                draft.discard()
 
 
 def read_appended(folder: Location, schema: StructType | str) -> DataFrame:

@@ -55,22 +55,15 @@ def aggregate_windows(messages: DataFrame, clock: WindowClock) -> DataFrame:
 
 
 def result_messages(closed: DataFrame) -> DataFrame:
-    """A batch from ``aggregate_windows`` as ``aggregated.*`` messages and dead letters."""
-    is_result = F.col("rejected").isNull()
+    """The rows of ``aggregate_windows`` as ``aggregated.*`` messages and dead letters. Ticks get no topic."""
+    topic = F.concat(F.when(F.col("rejected").isNull(), "aggregated.").otherwise("rejected.enriched."), "entity_type")
     result = F.struct(
         F.xxhash64("closes_at", "window_start", *ENTITY).alias("message_id"),
         F.col("window_end").alias("arrived_at"),
         aggregated_payload().alias("payload"),
         F.lit(None).cast("string").alias("reason"),
     )
-    return (
-        closed.where(F.col("entity_type").isNotNull())
-        .select(
-            F.concat(F.when(is_result, "aggregated.").otherwise("rejected.enriched."), "entity_type").alias("topic"),
-            F.coalesce("rejected", result).alias("message"),
-        )
-        .select("topic", "message.*")
-    )
+    return closed.select(topic.alias("topic"), F.coalesce("rejected", result).alias("sent")).select("topic", "sent.*")
 
 
 def start_windows(job: StreamJob, windowing: Windowing, close_until: datetime | None = None) -> StreamingQuery:
@@ -84,20 +77,21 @@ def start_windows(job: StreamJob, windowing: Windowing, close_until: datetime |
     messages = job.messages("enriched", topics_of("enriched", windowing.entity_types))
     if windowing.real_clock:
         messages = messages.withColumn("arrived_at", as_utc(F.current_timestamp()))
-    windows, target = aggregate_windows(messages, clock), job.output_log("aggregated")
+    results, target = result_messages(aggregate_windows(messages, clock)), job.output_log("aggregated")
 
-    def publish(closed: DataFrame, step: Step) -> None:
-        target.publish(result_messages(closed), step)
+    def publish(batch: DataFrame, step: Step) -> None:
+        # On the stream, Spark would push this filter down and drop the ticks before they move the watermark.
+        target.publish(batch.where(F.col("topic").isNotNull()), step)
 
     if not live:
         # The closing tick may share a batch with the input only if that is the one and only batch.
         if job.settings.batch_limit or windowing.real_clock:
-            job.run(windows, publish)
+            job.run(results, publish)
         if close_until is None:
             last_arrival = utc_now() if windowing.real_clock else job.input_log("enriched").last_arrival()
             close_until = clock.last_due(last_arrival or EPOCH)
         clock.close_until(close_until)
-    query = job.start(windows, publish)
+    query = job.start(results, publish)
     if live:
         clock.tick_while_active(query)
     return query
