@@ -12,6 +12,7 @@ from tests.awkward import awkward_datasets
 from tests.helpers import add_file, assert_same_rows
 from tripmetrics.entities import ENTITY_TYPES
 from tripmetrics.functions.times import EPOCH
+from tripmetrics.plans.stores import fill_store_copies
 from tripmetrics.sources.tables import load
 from tripmetrics.stores.cache import read_cache
 from tripmetrics.stores.mirrors import Mirrors
@@ -19,20 +20,34 @@ from tripmetrics.streaming.runner import StreamSettings
 from tripmetrics.streaming.sink import metrics_sink_job
 
 
-@pytest.fixture
-def mirrors(spark, tmp_path, monkeypatch) -> Mirrors:
+@pytest.fixture(scope="module")
+def stand_in_packages(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("packages")
     for package in ("redis", "psycopg"):
-        monkeypatch.delitem(sys.modules, package, raising=False)
-        spark.sparkContext.addPyFile(str(shutil.copy(recording_client.__file__, tmp_path / f"{package}.py")))
+        sys.modules.pop(package, None)
+        spark.sparkContext.addPyFile(str(shutil.copy(recording_client.__file__, folder / f"{package}.py")))
+
+
+@pytest.fixture
+def mirrors(stand_in_packages, tmp_path) -> Mirrors:
     return Mirrors(str(tmp_path / "redis-requests"), str(tmp_path / "postgres-requests"))
 
 
-def test_the_copies_follow_the_stores(spark, inbox, out, mirrors):
+def test_the_copies_follow_the_sink(spark, inbox, out, mirrors):
     messages = awkward_datasets()["aggregated_messages"]
     for half in (messages[:250], messages[250:]):
         add_file(inbox, "aggregated_messages", half)
     metrics_sink_job(spark, inbox, out, StreamSettings(batch_limit=1), mirrors)
+    assert_copies_equal_stores(spark, out, mirrors)
+
+
+def test_new_copies_can_be_filled(spark, awkward, out, mirrors):
+    metrics_sink_job(spark, awkward, out)
+    fill_store_copies(spark, out, mirrors)
+    assert_copies_equal_stores(spark, out, mirrors)
+
 
+def assert_copies_equal_stores(spark, out: str, mirrors: Mirrors) -> None:
     keys = {key: (payload, expiry) for key, payload, expiry in recording_client.recorded(mirrors.redis_url)}
     entries = read_cache(spark, out).collect()
     assert entries

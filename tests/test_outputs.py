@@ -77,7 +77,14 @@ def test_published_files_hold_whole_chunks_in_time_order_and_are_sent_once(spark
     files = published_files(out)
     assert sum(files, []) == [minutes(n) for n in range(199)]
     assert len(files) > 1 and all(times[0].minute % 5 == 0 for times in files)
-    assert "sent 199 messages" in caplog.text
+    assert caplog.text.count("sent 199 messages") == 1
+
+
+def test_two_files_published_to_one_log_get_different_message_ids(spark, tmp_path, out):
+    for day in ("monday", "tuesday"):
+        add_file(tmp_path / day, "trips", [{"trip_id": len(day), "start_time": minutes(n)} for n in range(3)])
+        replay.publish_trip_messages(spark, str(tmp_path / day), out)
+    assert open_log(spark, out, "raw").read().select("message_id").distinct().count() == 6
 
 
 def test_an_oversized_chunk_is_spread_over_consecutive_files(spark, inbox, out, monkeypatch, many_tasks):

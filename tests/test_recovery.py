@@ -1,6 +1,7 @@
 """Stream jobs lose and repeat nothing, however their input is batched and wherever they crash."""
 
 from contextlib import contextmanager
+from datetime import timedelta
 from itertools import batched
 
 import pytest
@@ -105,6 +106,16 @@ def test_a_stopped_job_keeps_its_state_and_an_idle_run_changes_nothing(spark, na
         assert_matches_spec(JOBS[name](spark, inbox, out), name, inbox)
 
 
+@pytest.mark.parametrize(
+    "name, job", [("stream_sliding_region_demand", "region_demand"), ("stream_quality_counters", "quality_counters")]
+)
+def test_a_limit_on_disorder_shrinks_the_state_and_not_the_result(spark, name, job, inbox, out):
+    Feed(inbox).deliver(3)
+    result = JOBS[name](spark, inbox, out, StreamSettings(batch_limit=2, max_disorder=timedelta(minutes=1)))
+    assert_matches_spec(result, name, inbox)
+    assert spark.read.format("statestore").load(f"{out}/_progress/{job}/checkpoint").count() < result.count() / 10
+
+
 def test_windows_published_just_before_a_crash_are_not_published_again(spark, awkward, out):
     with crash_writing("aggregated_messages.parquet", just_after=True):
         JOBS["region_window_job"](spark, awkward, out)

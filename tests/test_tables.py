@@ -40,12 +40,13 @@ def test_small_changes_are_written_alone_and_folded_in_from_time_to_time(spark,
     monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
     KeyedTable(Location(spark, out), ["id"]).add(counts(spark, 0, 10), Step("earlier run"))
     table, written = KeyedTable(Location(spark, out), ["id"]), []
-    for number in range(6):
+    for number in range(7):
         table.add(counts(spark, number, number + 2), Step("stream", number))
         written.append(table.last_written().count())
-    assert written == [2, 2, 10, 2, 2, 10]
-    assert [row.n for row in table.read().orderBy("id").collect()] == [2, 3, 3, 3, 3, 3, 2, 1, 1, 1]
-    assert [int(Path(folder).name) for folder in table.superseded()] == [0, 3, 4, 5]
+    assert written == [2] * 7
+    assert [row.n for row in table.read().orderBy("id").collect()] == [2, 3, 3, 3, 3, 3, 3, 2, 1, 1]
+    assert {int(Path(file).parent.name) for file in table.read().inputFiles()} == {9, 10}
+    assert [int(Path(folder).name) for folder in table.superseded()] == [0, 6, 7, 8]
 
 
 def test_rows_that_are_not_retained_leave_the_table(spark, out):

@@ -29,7 +29,7 @@ OPTIONS = {
     "follow": (bool, "keep running instead of stopping at the end of the input"),
     "save_every": (str, "how often a following job takes in new input and saves its progress"),
     "batch_limit": (int, "the most files, or Kafka messages, per batch"),
-    "max_disorder": (minutes, "how many minutes the input may be out of order, for jobs that close windows by it"),
+    "max_disorder": (minutes, "how many minutes the input may be out of order; older windows leave the state"),
     "brokers": (str, "Kafka bootstrap servers, if the topics are there instead of in folders"),
     "redis_url": (str, "a Redis server to keep a copy of the cache in"),
     "postgres_url": (str, "a PostgreSQL database to keep a copy of the lifetime tables in"),

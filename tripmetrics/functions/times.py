@@ -91,6 +91,16 @@ def from_event_time(event_time: Column) -> Column:
     return as_utc(event_time) - interval(_EVENT_TIME_SHIFT)
 
 
+def event_window(length: timedelta, every: timedelta | None = None) -> Column:
+    """The grouping key ``window`` for the clock-aligned windows of an ``event_time`` column."""
+    return F.window("event_time", duration_text(length), duration_text(every or length))
+
+
+def window_bound(bound: str) -> Column:
+    """The ``start`` or ``end`` of an ``event_window``, as ``window_start`` or ``window_end``."""
+    return from_event_time(F.col(f"window.{bound}")).alias(f"window_{bound}")
+
+
 def parse_iso(text: Column) -> Column:
     """Read ``YYYY-MM-DDTHH:MM:SS`` with up to six fraction digits; other text and unreal dates give null."""
     return F.when(text.rlike(_ISO_TEXT), text.try_cast("timestamp_ntz"))

@@ -67,6 +67,7 @@ JOBS_BY_AREA = {
         metrics.reprocess_time_range,
         metrics.hourly_daily_rollup,
         stores.export_store_snapshots,
+        stores.fill_store_copies,
         archive.archive_topics_json_lines,
         windows.window_jobs_restart,
     ],

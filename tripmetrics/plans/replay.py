@@ -54,39 +54,51 @@ def trip_payload(trips: DataFrame) -> Column:
     return to_json_object(fields, floats=[name for name, kind in trips.dtypes if kind in ("float", "double")])
 
 
-def publish_trip_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the trip file to the raw log as JSON messages, and return them as read back.
-
-    Each file holds whole chunks and streams get the files in time order. A message arrives at its trip's
-    start time, so the stream jobs window history by when it happened. The same trips are published once.
-    """
-    trips = datasets.read(spark, data_dir, "trips")
-    first, chunk_count = _chunks(trips)
-    chunked = _in_chunks(trips, first, chunk_count)
-    sent, name = datasets.fingerprint(chunked, ["trip_id", "start_time", "price"])
-
+def _as_messages(chunked: DataFrame, row_count: int, name: str) -> DataFrame:
+    """Chunked trips as messages, in partitions that follow each other in time."""
+    payload = trip_payload(chunked.drop("_chunk"))
     placement = [F.col("_chunk")]
-    if sent > MAX_ROWS_IN_UNSPLIT_CHUNK:
+    if row_count > MAX_ROWS_IN_UNSPLIT_CHUNK:
         sizes = chunked.groupBy("_chunk").agg((F.count("*") > MAX_ROWS_IN_UNSPLIT_CHUNK).alias("_split"))
         large_chunks = materialize(sizes.where("_split"))
         chunked = lookup(chunked, large_chunks, ["_chunk"]).withColumn("_source", F.spark_partition_id())
         placement += [F.when(F.col("_split"), F.col(column)) for column in ("start_time", "_source")]
-    messages = (
+    # Each file's ids start somewhere else, so that several files can be published to one log.
+    first_id = F.pmod(F.xxhash64(F.lit(name)), F.lit(2**62))
+    return (
         chunked.repartitionByRange(*placement)
         .sortWithinPartitions("start_time", "trip_id")
         .select(
-            F.monotonically_increasing_id().alias("message_id"),
+            (first_id + F.monotonically_increasing_id()).alias("message_id"),
             F.col("start_time").alias("arrived_at"),
-            trip_payload(trips).alias("payload"),
+            payload.alias("payload"),
         )
     )
+
+
+def publish_trip_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the trip file to the raw log as JSON messages, and return them as read back.
+
+    Each file holds whole chunks and streams get the files in time order. A message arrives at its trip's
+    start time, so the stream jobs window history by when it happened. The same trips are published once.
+    """
+    trips = datasets.read(spark, data_dir, "trips")
+    first, chunk_count = _chunks(trips)
+    chunked = _in_chunks(trips, first, chunk_count)
+    sent, name = datasets.fingerprint(chunked, ["trip_id", "start_time", "price"])
+
     raw_log = open_log(spark, output_folder(spark, output_dir), "raw")
-    published = raw_log.publish_in_order(messages, RAW_TOPIC, Step(f"replay-{name}"))
-    log.info("sent %d messages in %d chunks to %s", sent, chunk_count, raw_log.folder.path)
+    step = Step(f"replay-{name}")
+    if raw_log.has(step):
+        log.info("sent nothing: %s has these %d messages already", raw_log.folder.path, sent)
+    else:
+        raw_log.publish_in_order(_as_messages(chunked, sent, name), RAW_TOPIC, step)
+        log.info("sent %d messages in %d chunks to %s", sent, chunk_count, raw_log.folder.path)
 
     as_sent = datasets.ddl(datasets.SCHEMAS["trips"] | {"start_time": "string", "end_time": "string"})
     return (
-        published.withColumn("chunk_id", _chunk_of("arrived_at", first))
+        raw_log.read_step(step)
+        .withColumn("chunk_id", _chunk_of("arrived_at", first))
         .select("chunk_id", _chunk_start(first).alias("chunk_start"), F.from_json("payload", as_sent).alias("trip"))
         .select("chunk_id", "chunk_start", "trip.*")
     )

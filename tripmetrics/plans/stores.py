@@ -13,6 +13,7 @@ from tripmetrics.sources.logs import open_log
 from tripmetrics.sources.tables import save
 from tripmetrics.stores.cache import SNAPSHOT_TIME, bursts_of_writes, decode_entries, read_cache, with_generation
 from tripmetrics.stores.lifetime import read_lifetime_totals
+from tripmetrics.stores.mirrors import NO_MIRRORS, Mirrors, send_to_postgres, send_to_redis
 
 
 def _cached_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +54,20 @@ def export_store_snapshots(
     )
 
 
+def fill_store_copies(spark: SparkSession, data_dir: str, mirrors: Mirrors = NO_MIRRORS) -> DataFrame:
+    """Send both stores whole to Redis and PostgreSQL, as after a backfill, and count the entities per type."""
+    if mirrors == NO_MIRRORS:
+        raise ValueError("name a Redis server or a PostgreSQL database to fill")
+    totals = read_lifetime_totals(spark, data_dir)
+    if mirrors.redis_url:
+        send_to_redis(read_cache(spark, data_dir), mirrors.redis_url)
+    if mirrors.postgres_url:
+        for entity_type, id_field in ID_FIELDS.items():
+            own = totals.where(F.col("entity_type") == entity_type).withColumnRenamed("entity_id", id_field)
+            send_to_postgres(own, entity_type, mirrors.postgres_url)
+    return totals.groupBy("entity_type").count()
+
+
 def store_health(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Check that both stores can be read in full, and count their entries and trips per entity type.
 

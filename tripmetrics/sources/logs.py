@@ -56,16 +56,22 @@ class FolderLog:
         """Add messages, which may also have a ``reason``, in one folder per topic. Readers get all or none."""
         append(messages, self.folder, step, partition_by=("topic",))
 
-    def publish_in_order(self, messages: DataFrame, topic: str, step: Step) -> DataFrame:
-        """Publish range-partitioned messages so that streams get the partitions in order; returns them."""
-        if not (self.folder / step.folder_name).exists():
-            with self.folder.staged(step.folder_name) as draft:
-                files = draft / f"topic={topic}"
-                messages.write.parquet(files.path)
-                # Streams take files by modification time, and tasks finish in any order.
-                names, now = files.names(), files.modified_millis()
-                for age, name in enumerate(reversed(names)):
-                    (files / name).set_modified_millis(now - age)
+    def publish_in_order(self, messages: DataFrame, topic: str, step: Step) -> None:
+        """Add range-partitioned messages so that streams get the partitions in order."""
+        with self.folder.staged(step.folder_name) as draft:
+            files = draft / f"topic={topic}"
+            messages.write.parquet(files.path)
+            # Streams take files by modification time, and tasks finish in any order.
+            names, now = files.names(), files.modified_millis()
+            for age, name in enumerate(reversed(names)):
+                (files / name).set_modified_millis(now - age)
+
+    def has(self, step: Step) -> bool:
+        """Whether a step has published its messages."""
+        return (self.folder / step.folder_name).exists()
+
+    def read_step(self, step: Step) -> DataFrame:
+        """The messages that one step has published."""
         return FolderLog(self.folder / step.folder_name).read()
 
     def _files(self) -> DataFrame:

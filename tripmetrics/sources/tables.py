@@ -174,7 +174,7 @@ class KeyedTable(Table):
         return self
 
     def last_written(self) -> DataFrame:
-        """The rows of the latest write, which include all that it changed."""
+        """The rows that the latest write inserted or changed."""
         current = self._current()
         return self._load(current, current.parts[-1:])
 
@@ -183,12 +183,12 @@ class KeyedTable(Table):
         if self.has(step):
             return
         current = self._current()
-        parts = current.parts
-        if len(parts) > MAX_CHANGE_SETS:
-            rows, parts = _newest([self.read(), rows], self.key), []
-        if retain and not parts:
+        if len(current.parts) > MAX_CHANGE_SETS:
+            self._commit(self.read(), _Version(steps=current.steps))
+            current = self._current()
+        if retain and not current.parts:
             rows = rows.where(retain)
-        self._commit(rows, _Version(parts, current.steps | dict([step]), retain=retain))
+        self._commit(rows, _Version(current.parts, current.steps | dict([step]), retain=retain))
 
     def merge(
         self,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripmetrics.entities import ENTITY, or_unknown, topics_of
 from tripmetrics.functions.metrics import MEASURES, add_up, distinct_sketch, metric_columns, sum_trips
 from tripmetrics.functions.payloads import INTEGER
-from tripmetrics.functions.times import HOUR, WINDOW, period_start
+from tripmetrics.functions.times import HOUR, WINDOW, event_window, window_bound
 from tripmetrics.operators.enrichment import with_vehicle_type
 from tripmetrics.operators.messages import decode_enriched, decode_entity, decode_raw, is_accepted
 from tripmetrics.streaming.enrich import DriverSnapshot
@@ -42,10 +42,15 @@ def stream_quality_counters(
         "bad_time_count": F.col("start_time").isNull(),
         "unlisted_count": ~F.col("driver_listed"),
     }
-    counters = messages.groupBy(period_start("arrived_at", WINDOW).alias("window_start")).agg(
-        F.count("*").alias("message_count"),
-        F.count("reason").alias("rejected_count"),
-        *[F.count_if(is_accepted() & flaw).alias(name) for name, flaw in flaws.items()],
+    counters = (
+        job.with_event_time(messages, "arrived_at")
+        .groupBy(event_window(WINDOW))
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count("reason").alias("rejected_count"),
+            *[F.count_if(is_accepted() & flaw).alias(name) for name, flaw in flaws.items()],
+        )
+        .select(window_bound("start"), "message_count", "rejected_count", *flaws)
     )
     return job.keep_current(counters, "quality_counters", ["window_start"])
 
@@ -55,14 +60,15 @@ def stream_approx_active_entities(
 ) -> DataFrame:
     """The estimated distinct ids per entity type and hour. An hour's state is one sketch of at most 8 KB."""
     job = StreamJob(spark, "active_entities", data_dir, output_dir, settings)
+    messages = decode_entity(job.messages("enriched", topics_of("enriched")), "enriched")
     active = (
-        decode_entity(job.messages("enriched", topics_of("enriched")), "enriched")
-        .where(F.col("entity_id").isNotNull())
-        .groupBy("entity_type", period_start("arrived_at", HOUR).alias("hour_start"))
+        job.with_event_time(messages.where(F.col("entity_id").isNotNull()), "arrived_at")
+        .groupBy("entity_type", event_window(HOUR))
         .agg(
             F.count("*").alias("message_count"),
             F.hll_sketch_estimate(distinct_sketch("entity_id")).alias("active_ids"),
         )
+        .select("entity_type", window_bound("start").alias("hour_start"), "message_count", "active_ids")
     )
     return job.keep_current(active, "active_entities", ["entity_type", "hour_start"])
 
@@ -77,11 +83,12 @@ def stream_region_leaderboard(
     job = StreamJob(spark, "region_leaderboard", data_dir, output_dir, settings)
     results = job.messages("aggregated", topics_of("aggregated", ("h3",)))
     counts = (
-        decode_entity(results, "aggregated", {"trip_count": INTEGER})
+        job.with_event_time(decode_entity(results, "aggregated", {"trip_count": INTEGER}), "arrived_at")
         .withColumn("trip_count", F.col("fields.trip_count"))
         .where(F.col("entity_id").isNotNull() & (F.col("trip_count") >= 0))
-        .groupBy(period_start("arrived_at", HOUR).alias("hour_start"), F.col("entity_id").alias("h3_region"))
+        .groupBy(event_window(HOUR), F.col("entity_id").alias("h3_region"))
         .agg(*add_up("trip_count"))
+        .select(window_bound("start").alias("hour_start"), "h3_region", "trip_count")
     )
     boards = job.table("region_leaderboard", ["hour_start", "place"])
     busiest_first = Window.partitionBy("hour_start").orderBy(F.desc("trip_count"), "h3_region")

@@ -29,7 +29,7 @@ class StreamSettings:
     follow: keep running instead of stopping at the end of the input.
     save_every: how often a following job takes in new input and saves its progress.
     batch_limit: the most files, or Kafka messages, per batch.
-    max_disorder: how far the input may be out of order, for jobs that close windows as it passes them.
+    max_disorder: how far the input may be out of order, beyond which a job's windows close and leave its state.
     brokers: Kafka bootstrap servers, if the topics are there instead of in folders.
     """
 
@@ -73,11 +73,15 @@ class StreamJob:
         """A layer's input log as a stream, from its earliest message."""
         return self.input_log(layer).stream(topics, self.settings.batch_limit)
 
-    def watermarked(self, stream: DataFrame, time: str) -> DataFrame:
-        """Add ``event_time``, a stand-in for a zone-less time column, with a watermark on it."""
-        delay = USUAL_DISORDER if self.settings.max_disorder is None else self.settings.max_disorder
+    def with_event_time(self, stream: DataFrame, time: str, usual_disorder: timedelta | None = None) -> DataFrame:
+        """Add ``event_time``, a stand-in for a zone-less time column, to cut windows by.
+
+        If the settings or the caller limit the disorder, older windows leave the state. Otherwise all stay,
+        and a row may be any amount late.
+        """
         timed = stream.withColumn("event_time", to_event_time(stream[time]))
-        return timed.withWatermark("event_time", duration_text(delay))
+        delay = usual_disorder if self.settings.max_disorder is None else self.settings.max_disorder
+        return timed if delay is None else timed.withWatermark("event_time", duration_text(delay))
 
     def table(self, name: str, key: list[str]) -> KeyedTable:
         return KeyedTable(self.output / name, key)

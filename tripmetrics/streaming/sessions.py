@@ -10,7 +10,7 @@ from tripmetrics.functions.times import duration_text, from_event_time, interval
 from tripmetrics.operators.messages import decode_entity
 from tripmetrics.session import materialize
 from tripmetrics.sources.tables import append, read_appended
-from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings
+from tripmetrics.streaming.runner import TO_THE_END, USUAL_DISORDER, StreamJob, StreamSettings
 
 LONGEST_GAP = timedelta(minutes=30)
 
@@ -35,7 +35,7 @@ def stream_driver_sessions(
     job = StreamJob(spark, "driver_sessions", data_dir, output_dir, settings)
     messages = decode_entity(job.messages("enriched", topics_of("enriched", ("driver",))), "enriched")
     finished = _as_sessions(
-        job.watermarked(messages.where(F.col("entity_id").isNotNull()), "arrived_at")
+        job.with_event_time(messages.where(F.col("entity_id").isNotNull()), "arrived_at", USUAL_DISORDER)
         .groupBy("entity_id", F.session_window("event_time", duration_text(LONGEST_GAP)))
         .count()
     )

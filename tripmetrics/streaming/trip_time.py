@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmetrics.entities import start_region
 from tripmetrics.functions.metrics import finite_revenue, metered, metric_columns, sum_trips, trip_count
-from tripmetrics.functions.times import WINDOW, duration_text, from_event_time, interval, period_start
+from tripmetrics.functions.times import WINDOW, event_window, interval, period_start, window_bound
 from tripmetrics.operators.enrichment import with_vehicle_type
 from tripmetrics.operators.messages import dead_letters, decode_raw, is_accepted
 from tripmetrics.session import concurrently, persisted
@@ -15,11 +15,16 @@ from tripmetrics.sources import datasets
 from tripmetrics.sources.logs import MESSAGE_COLUMNS
 from tripmetrics.sources.tables import Step, append, read_appended
 from tripmetrics.streaming.enrich import DriverSnapshot
-from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings
+from tripmetrics.streaming.runner import TO_THE_END, USUAL_DISORDER, StreamJob, StreamSettings
 
 DEMAND_WINDOW = timedelta(minutes=15)
 
 
+def _timed_trips(job: StreamJob) -> DataFrame:
+    trips = datasets.stream(job.spark, job.data_dir, "trips", job.settings.batch_limit)
+    return trips.where(F.col("start_time").isNotNull())
+
+
 def stream_closed_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = TO_THE_END
 ) -> DataFrame:
@@ -28,21 +33,13 @@ def stream_closed_windows(
     A window closes when a trip has been seen that starts ten minutes, or ``max_disorder``, after its end.
     """
     job = StreamJob(spark, "closed_windows", data_dir, output_dir, settings)
-    trips = with_vehicle_type(
-        datasets.stream(spark, data_dir, "trips", settings.batch_limit).where(F.col("start_time").isNotNull()),
-        DriverSnapshot(job).types,
-        backlog=datasets.read(spark, data_dir, "trips"),
-    )
+    backlog = datasets.read(spark, data_dir, "trips")
+    trips = with_vehicle_type(_timed_trips(job), DriverSnapshot(job).types, backlog)
     windows = (
-        job.watermarked(trips, "start_time")
-        .groupBy("vehicle_type", F.window("event_time", duration_text(WINDOW)))
+        job.with_event_time(trips, "start_time", USUAL_DISORDER)
+        .groupBy("vehicle_type", event_window(WINDOW))
         .agg(*sum_trips())
-        .select(
-            "vehicle_type",
-            from_event_time(F.col("window.start")).alias("window_start"),
-            from_event_time(F.col("window.end")).alias("window_end"),
-            *metric_columns(),
-        )
+        .select("vehicle_type", window_bound("start"), window_bound("end"), *metric_columns())
     )
     target = job.output / "closed_windows"
     job.run(windows, lambda closed, step: append(closed, target, step))
@@ -55,11 +52,10 @@ def stream_sliding_region_demand(
     """Demand per region over fifteen minutes, every five. A late trip corrects its windows at any time."""
     job = StreamJob(spark, "region_demand", data_dir, output_dir, settings)
     demand = (
-        datasets.stream(spark, data_dir, "trips", settings.batch_limit)
-        .groupBy(start_region(), F.window("start_time", duration_text(DEMAND_WINDOW), duration_text(WINDOW)))
+        job.with_event_time(_timed_trips(job), "start_time")
+        .groupBy(start_region(), event_window(DEMAND_WINDOW, every=WINDOW))
         .agg(trip_count(), finite_revenue())
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .select("h3_region", "window_start", "window_end", "trip_count", "total_revenue")
+        .select("h3_region", window_bound("start"), window_bound("end"), "trip_count", "total_revenue")
     )
     return job.keep_current(demand, "region_demand", ["h3_region", "window_start"])
 
