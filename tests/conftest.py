@@ -11,6 +11,7 @@ SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     # This zone changes to summer time within the test data, so any job that depends on it fails.
     "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     "spark.driver.memory": "4g",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

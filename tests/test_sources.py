@@ -1,5 +1,6 @@
 """Input files are checked and converted, and Kafka records map to messages and back."""
 
+import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -44,6 +45,20 @@ def test_plain_files_need_no_row_numbers_or_optional_columns(spark, inbox, out):
     assert '"promo.code":"spring"' in open_log(spark, out, "raw").read().orderBy("arrived_at").first().payload
 
 
+@pytest.mark.parametrize("time_type", [pa.timestamp("ns"), pa.timestamp("ms"), pa.timestamp("us", "UTC")])
+def test_times_may_have_another_precision_or_a_zone(spark, inbox, time_type):
+    write_file(inbox, "trips", PLAIN_TRIPS | {"start_time": pa.array([T0, minutes(6)], time_type)})
+    assert sorted(JOBS["trips_in_time_order"](spark, inbox).collect()) == [(1, 1, T0), (2, 2, minutes(6))]
+
+
+def test_a_stream_takes_a_new_file_however_old_its_modification_time(spark, inbox, out):
+    for trip_id in (1, 2):
+        add_file(inbox, "trip_messages", [message(trip_id, "trips_stream", T0, {"trip_id": trip_id})])
+        if trip_id == 2:
+            os.utime(max(Path(inbox).glob("*/*.parquet"), key=os.path.getmtime), (1e9, 1e9))
+        assert JOBS["stream_dedupe_trips"](spark, inbox, out).count() == trip_id
+
+
 def test_a_missing_column_is_named(spark, inbox):
     write_file(inbox, "trips", {name: values for name, values in PLAIN_TRIPS.items() if name != "price"})
     with pytest.raises(ValueError, match=r"trips lacks the column\(s\) price"):

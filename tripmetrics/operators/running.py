@@ -35,8 +35,10 @@ def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
     offset = F.sum("size").over(Window.orderBy("_range")) - F.col("last_serial")
     one_row_per_range = sizes.select("_range", offset.alias("_offset"))
-    return ranged.join(F.broadcast(one_row_per_range), "_range").select(
-        (F.col("_offset") + F.col("_serial")).alias(name), *rows.columns
+    return (
+        ranged.join(F.broadcast(one_row_per_range), "_range")
+        .select((F.col("_offset") + F.col("_serial")).alias(name), "*")
+        .drop("_range", "_offset", "_serial")
     )
 
 
@@ -64,6 +66,7 @@ def running(
 
     all_ranges = Window.partitionBy(*keys)
     earlier_ranges = all_ranges.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # Only a range's first and last key can reach into another, which bounds what is broadcast below.
     border_keys = (
         ranged.groupBy("_range", *keys)
         .agg(*[fold(name).alias(name) for name, fold, _ in folds])

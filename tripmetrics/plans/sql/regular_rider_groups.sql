@@ -7,7 +7,8 @@ WITH RECURSIVE links AS (
     UNION
     SELECT b.driver_id, origin FROM reached JOIN links a USING (driver_id) JOIN links b USING (passenger_id)
 ), members AS (
-    SELECT DISTINCT unnest(['driver', 'passenger']) AS entity_type, unnest([driver_id, passenger_id]) AS entity_id, group_id
+    SELECT DISTINCT unnest(['driver', 'passenger']) AS entity_type,
+        unnest([driver_id, passenger_id]) AS entity_id, group_id
     FROM links JOIN (SELECT driver_id, min(origin) AS group_id FROM reached GROUP BY 1) USING (driver_id)
 )
 SELECT *, count(*) FILTER (entity_type = 'driver') OVER w AS group_drivers,

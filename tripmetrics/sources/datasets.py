@@ -2,9 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmetrics.functions.times import as_utc
 from tripmetrics.sources.files import Location
 
 SCHEMAS = {
@@ -64,13 +65,22 @@ def locate(spark: SparkSession, data_dir: str, name: str) -> Location:
     return Location(spark, data_dir) / f"{name}.parquet"
 
 
+def _converted(column: str, found: str, wanted: str) -> Column:
+    if (found, wanted) == ("bigint", "timestamp_ntz"):
+        # Spark reads the nanosecond timestamps that pandas writes only as numbers.
+        return as_utc(F.timestamp_micros(F.expr(f"{column} div 1000")))
+    if (found, wanted) == ("timestamp", "timestamp_ntz"):
+        return as_utc(F.col(column))
+    return F.col(column).cast(wanted)
+
+
 def _conform(rows: DataFrame, name: str) -> DataFrame:
     found = dict(rows.dtypes)
     missing = [column for column in SCHEMAS[name] if column not in found.keys() | OPTIONAL_COLUMNS]
     if missing:
         raise ValueError(f"{name} lacks the column(s) {', '.join(missing)}; it has {', '.join(found)}")
     other_types = {column: kind for column, kind in SCHEMAS[name].items() if found.get(column, kind) != kind}
-    return rows.withColumns({column: F.col(column).cast(kind) for column, kind in other_types.items()})
+    return rows.withColumns({column: _converted(column, found[column], kind) for column, kind in other_types.items()})
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -92,7 +102,8 @@ def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 def stream_files(location: Location, schema, files_per_batch: int | None) -> DataFrame:
     """A Parquet file or folder as a stream, oldest files first."""
-    reader = location.spark.readStream.schema(schema)
+    # By default Spark would skip a new file whose modification time is a week behind the others.
+    reader = location.spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a glob, so a single file is given as a glob of one.
