@@ -9,6 +9,7 @@ from tripmetrics.operators import lookup
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "8",
     # This zone changes to summer time within the test data, so any job that depends on it fails.
     "spark.sql.session.timeZone": "America/New_York",
     "spark.sql.legacy.parquet.nanosAsLong": "true",

@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.helpers import add_file, message, minutes
@@ -22,6 +25,11 @@ def test_every_job_explains_itself(capsys):
         assert "--data-dir" in capsys.readouterr().out
 
 
+def test_the_guide_lists_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert re.findall(r"^\| `(\w+)`", guide, re.MULTILINE) == list(JOBS)
+
+
 def test_a_job_that_keeps_progress_must_be_told_where(run, capsys):
     with pytest.raises(SystemExit):
         run("driver_window_job --data-dir somewhere")

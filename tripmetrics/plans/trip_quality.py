@@ -75,6 +75,13 @@ def trip_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(datasets.read(spark, data_dir, "trips"))
 
 
+def _version(columns: list[str]) -> Column:
+    """All of a trip but its id, as a struct that compares in ``VERSION_ORDER`` and then by further columns."""
+    ordered = [name for name in VERSION_ORDER if name in columns]
+    further = [name for name in columns if name not in ("trip_id", *ordered)]
+    return F.struct(*[f"`{name}`" for name in ordered + further])
+
+
 def dedupe_trip_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one row per trip with its number of copies and versions, and set aside the versions not kept.
 
@@ -82,8 +89,7 @@ def dedupe_trip_file(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     output_dir = output_folder(spark, output_dir)
     trips = datasets.read(spark, data_dir, "trips")
-    compared = dict.fromkeys(name for name in [*VERSION_ORDER, *trips.columns] if name in trips.drop("trip_id").columns)
-    version = F.struct(*[f"`{name}`" for name in compared])
+    version = _version(trips.columns)
     repeated_ids = materialize(trips.groupBy("trip_id").agg(F.count("*").alias("copies")).where("copies > 1"))
     trips = lookup(trips, repeated_ids, ["trip_id"])
 
