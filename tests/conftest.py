@@ -6,22 +6,19 @@ from pyspark.sql import SparkSession
 from tests.awkward import awkward_datasets
 from tests.helpers import shared_data, write_datasets
 from tripmetrics.operators import lookup
+from tripmetrics.session import SESSION_SETTINGS
 
-SETTINGS = {
+SETTINGS = SESSION_SETTINGS | {
     "spark.sql.shuffle.partitions": "8",
     "spark.default.parallelism": "8",
     # This zone changes to summer time within the test data, so any job that depends on it fails.
     "spark.sql.session.timeZone": "America/New_York",
-    "spark.sql.legacy.parquet.nanosAsLong": "true",
     "spark.driver.memory": "4g",
-    "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # The rest only speeds up the many tiny queries.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
