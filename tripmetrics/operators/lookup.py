@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tripmetrics.operators.frequent import frequent_values
 
@@ -18,14 +19,23 @@ HOT_MIN_ROWS = 1000
 _PIECES_PER_TASK = 16
 
 
+def _bytes(value: Column, kind: DataType) -> Column:
+    """An upper estimate of what a value takes in memory."""
+    fixed = F.lit(16).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), fixed)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, fixed, lambda total, item: total + _bytes(item, kind.elementType)), fixed)
+    return F.coalesce(F.octet_length(value) + fixed, fixed) if isinstance(kind, StringType | BinaryType) else fixed
+
+
 def fits_broadcast(side: DataFrame) -> bool:
-    """Measure a flat table against the broadcast limit. File sizes won't do, as Parquet packs too well."""
+    """Measure a table against the broadcast limit. File sizes won't do, as Parquet packs too well."""
     conf = side.sparkSession.conf
     limit = int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if limit <= 0 or conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in side.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(32 + 16 * len(side.columns)).cast("bigint"))
+    row_bytes = sum((_bytes(F.col(field.name), field.dataType) for field in side.schema), F.lit(32))
     return (side.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
