@@ -114,7 +114,7 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule."""
     rules = spark.createDataFrame(pa.table(list(zip(*URL_RULES)), ["host", "path", "verdict"]))
-    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules)
+    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
