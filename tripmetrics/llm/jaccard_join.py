@@ -6,6 +6,8 @@ together. Two blocks that share a node of the forest form a tile, in which one m
 shingles. A tile returns one row per linked text: its number of links, and a root that stands for its partners.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -19,11 +21,12 @@ from tripmetrics.operators.lookup import lookup
 from tripmetrics.session import materialize
 
 _BLOCK_BYTES = 2 << 20
+_CROWDED_BLOCKS = 4
 _SHINGLES_PER_PRODUCT = 2048
 
 
 def _homes(members: DataFrame, distinct: DataFrame, block_texts: int) -> DataFrame:
-    """The texts that share a node, each with its ``nodes``, its ``home`` and that home's number of ``blocks``.
+    """The texts that share a node, each with its ``nodes``, its ``home`` and the ``share`` of a block that it fills.
 
     A text's home is the least text that it shares a node with, which most of its partners choose too.
     """
@@ -33,24 +36,33 @@ def _homes(members: DataFrame, distinct: DataFrame, block_texts: int) -> DataFra
         .groupBy("text_id")
         .agg(F.min("home").alias("home"), F.collect_list("node").alias("nodes"))
     )
-    homed = materialize(homed.join(distinct.select("text_id", *DOCUMENT_KEY, "copies", "n_bytes"), "text_id"))
-    share = F.greatest(F.col("n_bytes") / _BLOCK_BYTES, F.lit(1 / block_texts))
-    large = homed.groupBy("home").agg(F.least(F.ceil(F.sum(share)), F.count("*")).alias("blocks")).where("blocks > 1")
-    return lookup(homed, materialize(large), ["home"]).fillna({"blocks": 1})
+    share = F.least(F.greatest(F.col("n_bytes") / _BLOCK_BYTES, F.lit(1 / block_texts)), F.lit(1.0)).alias("share")
+    return materialize(homed.join(distinct.select("text_id", *DOCUMENT_KEY, "copies", share), "text_id"))
+
+
+def _in_blocks(homed: DataFrame) -> DataFrame:
+    """Add the number of ``blocks`` that each text's home needs, and which ``block`` of them the text is in."""
+    large = homed.groupBy("home").agg(F.ceil(F.sum("share")).alias("blocks")).where("blocks > 1")
+    placed = lookup(homed, materialize(large), ["home"]).fillna({"blocks": 1})
+    return placed.withColumn("block", F.pmod("text_hash", "blocks"))
 
 
-def _tiles(docs: DataFrame, homed: DataFrame) -> DataFrame:
-    """Each candidate's text, once for every block of the homes that it shares a node with."""
-    below = homed.withColumn("node", F.explode("nodes"))
+def _visits(placed: DataFrame) -> DataFrame:
+    """Each text with every ``host``, a home that it shares a node with, and the number of ``host_blocks`` there."""
+    below = placed.withColumn("node", F.explode("nodes"))
     hosts = materialize(below.selectExpr("node", "home AS host", "blocks AS host_blocks").distinct())
-    block = F.xxhash64("home", F.pmod("text_hash", "blocks")).alias("block")
-    visits = lookup(below, hosts, ["node"], "inner")
+    return lookup(below, hosts, ["node"], "inner")
+
+
+def _compare(docs: DataFrame, visits: DataFrame, forest: Forest) -> DataFrame:
+    """Send each visitor's text to the tiles of its own block and the host's: ``text_id``, ``links`` and ``root``."""
+    block = F.xxhash64("home", "block").alias("block")
     visits = materialize(visits.select(*DOCUMENT_KEY, "text_id", "copies", block, "host", "host_blocks").distinct())
-    # A repeated row would bring its text more than once.
     text = F.coalesce("row.text", F.lit("")).alias("text")
+    # A repeated row would bring its text more than once.
     visits = with_findings(docs, visits, "inner").select("*", text).drop("key", "row").distinct()
     other = F.xxhash64("host", "host_block")
-    return visits.withColumn("host_block", F.explode(F.sequence(F.lit(0), F.col("host_blocks") - 1))).select(
+    tiles = visits.withColumn("host_block", F.explode(F.sequence(F.lit(0), F.col("host_blocks") - 1))).select(
         F.least("block", other).alias("low"),
         F.greatest("block", other).alias("high"),
         "block",
@@ -58,6 +70,30 @@ def _tiles(docs: DataFrame, homed: DataFrame) -> DataFrame:
         "copies",
         "text",
     )
+    schema = "text_id bigint, links bigint, root bigint"
+    return materialize(tiles.groupBy("low", "high").applyInArrow(lambda tile: _verify(tile, forest), schema))
+
+
+def _all_links(docs: DataFrame, homed: DataFrame, forest: Forest) -> DataFrame:
+    return _compare(docs, _visits(_in_blocks(homed)), forest)
+
+
+def _connecting_links(docs: DataFrame, homed: DataFrame, forest: Forest) -> DataFrame:
+    """Enough links to give the same classes as all would, in about linear time for a large group of near copies.
+
+    The texts of a crowded home first meet only its first block. Those that this connects need not meet each other,
+    and move to a home of their own, with a negative number, that only the remaining texts visit.
+    """
+    placed = _in_blocks(homed)
+    crowded = placed.where(F.col("blocks") > _CROWDED_BLOCKS)
+    if crowded.isEmpty():
+        return _compare(docs, _visits(placed), forest)
+    to_first_block = {"host": F.col("home"), "host_blocks": F.expr("if(block = 0, blocks, 1)")}
+    first_links = _compare(docs, crowded.withColumns(to_first_block), forest)
+    linked = homed.join(_classes(first_links), "text_id").withColumn("home", -1 - F.col("component"))
+    moved = _in_blocks(materialize(linked)).where("blocks > 1").select(homed.columns)
+    rehomed = materialize(homed.join(moved, "text_id", "left_anti").unionByName(moved))
+    return first_links.union(_compare(docs, _visits(_in_blocks(rehomed)).where("home >= 0 OR host != home"), forest))
 
 
 def _similarities(shingles: Shingles, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -112,18 +148,7 @@ def _classes(verified: DataFrame) -> DataFrame:
     return joined.select("text_id", "links", F.coalesce("component", "node").alias("component"))
 
 
-def similarity_classes(docs: DataFrame, forest: Forest = Forest(), block_texts: int = 1024) -> DataFrame:
-    """For every row: ``doc_id``, ``class_id``, ``n_links``, ``class_size``, ``kept`` and ``text_hash``.
-
-    Two rows are linked if the Jaccard similarity of their sets of shingles reaches the forest's threshold, and
-    ``n_links`` counts a row's links, those to its exact copies too. A class holds all rows that links connect. Its
-    smallest ``doc_id`` names it and is kept; null ids come last, and different texts with one id go by their hash.
-    A text with fewer words than a shingle is linked only to texts of just the same words, so all null, empty and
-    blank texts form one class. Repeated rows are copies of each other and get the same result.
-
-    No link is false. A true one is missed with a chance of at most ``1 - forest.recall``. Comparing is quadratic
-    in the number of different texts below one node, and spread over tiles of about ``block_texts`` a side.
-    """
+def _join(docs: DataFrame, forest: Forest, block_texts: int, find_links: Callable) -> DataFrame:
     measures = {"digest": F.unhex(F.sha2("text", 256)), "n_bytes": F.octet_length("text")}
     signed = materialize(forest.sign(texts(docs).withColumns(measures)))
     distinct = signed.groupBy(signed.drop("doc_id").columns).agg(
@@ -132,11 +157,10 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest(), block_texts:
     distinct = materialize(distinct.withColumn("text_id", F.monotonically_increasing_id()))
 
     homed = _homes(materialize(forest.shared_nodes(distinct)), distinct, block_texts)
-    tiles = _tiles(docs, homed).groupBy("low", "high")
-    verified = tiles.applyInArrow(lambda tile: _verify(tile, forest), "text_id bigint, links bigint, root bigint")
+    linked = _classes(find_links(docs, homed, forest))
 
     place = F.struct(F.col("doc_id").isNull().alias("is_last"), *DOCUMENT_KEY)
-    grouped = distinct.join(_classes(materialize(verified)), "text_id", "left").where("copies > 1 OR links > 0")
+    grouped = distinct.join(linked, "text_id", "left").where("copies > 1 OR links > 0")
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
     grouped = materialize(
         grouped.select(
@@ -160,6 +184,21 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest(), block_texts:
     )
 
 
-def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """One row, with all its columns, of each class of ``similarity_classes``."""
-    return kept_rows(docs, similarity_classes(docs, forest))
+def similarity_classes(docs: DataFrame, forest: Forest = Forest(), block_texts: int = 1024) -> DataFrame:
+    """For every row: ``doc_id``, ``class_id``, ``n_links``, ``class_size``, ``kept`` and ``text_hash``.
+
+    Two rows are linked if the Jaccard similarity of their sets of shingles reaches the forest's threshold, and
+    ``n_links`` counts a row's links, those to its exact copies too. A class holds all rows that links connect. Its
+    smallest ``doc_id`` names it and is kept; null ids come last, and different texts with one id go by their hash.
+    A text with fewer words than a shingle is linked only to texts of just the same words, so all null, empty and
+    blank texts form one class. Repeated rows are copies of each other and get the same result.
+
+    No link is false. A true one is missed with a chance of at most ``1 - forest.recall``. Comparing is quadratic
+    in the number of different texts below one node, and spread over tiles of about ``block_texts`` a side.
+    """
+    return _join(docs, forest, block_texts, _all_links)
+
+
+def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), block_texts: int = 1024) -> DataFrame:
+    """One row, with all its columns, of each class of ``similarity_classes``. Links need not be counted for that."""
+    return kept_rows(docs, _join(docs, forest, block_texts, _connecting_links))
