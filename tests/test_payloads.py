@@ -82,6 +82,7 @@ def test_an_empty_measure_is_zero(spark):
 def test_damaged_payloads_are_objects_exactly_when_python_finds_so(spark):
     chance = random.Random(1)
     texts = {"", " {} ", "{},{}", "{}]", '{"a": 1,}', '{"a": 01}', "{a: 1}", '{"a": "x\ny"}', '{"a": 1} // note'}
+    texts |= {'{"price":1},{"end_mark":0}]} junk', '{"zz":1,"quote":{"a":1,"a":2}}', '{"id":{"a":1,"a":2}}'}
     for _ in range(3000):
         characters = list('{"id": "d\\"1", "quote": {"id": [1, null]}, "price": -1.5e2, "ok": true}')
         for _ in range(chance.randint(1, 2)):

@@ -7,6 +7,7 @@ are parsed again into variants, which keep every field's JSON type.
 """
 
 import re
+import secrets
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -53,11 +54,14 @@ READING = NUMBER._replace(from_variant=_AS_READING)
 # Like READING, but the empty text is 0.
 MEASURE = NUMBER._replace(from_variant=f"if(string({{0}}) = '', 0, {_AS_READING})")
 
+# A field name that no payload can know, and so cannot use to pass off trailing text as the end of the input.
+_END_MARK = f"end_{secrets.token_hex(8)}"
+
 
 def _parsed(object_type: str) -> str:
     """SQL that parses ``payload`` inside a list, before an end mark that any trailing text would break."""
     return f"""from_json(
-        '{{"items":[' || payload || ',{{"end_mark":0}}]}}',
+        '{{"items":[' || payload || ',{{"{_END_MARK}":0}}]}}',
         'items array<{object_type}>, malformed string',
         map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'malformed'))"""
 
@@ -65,11 +69,11 @@ def _parsed(object_type: str) -> str:
 def _lone_object(parsed: str) -> str:
     """SQL for the object that ``_parsed`` found; null unless the payload is exactly one object."""
     return f"""CASE WHEN {parsed}.malformed IS NULL AND size({parsed}.items) = 2
-        AND get({parsed}.items, 1)['end_mark'] IS NOT NULL THEN get({parsed}.items, 0) END"""
+        AND get({parsed}.items, 1)['{_END_MARK}'] IS NOT NULL THEN get({parsed}.items, 0) END"""
 
 
 def _struct_type(types: dict[str, str]) -> str:
-    return "struct<" + "".join(f"{name}: {sql_type}, " for name, sql_type in types.items()) + "end_mark: string>"
+    return "struct<" + "".join(f"{name}: {sql_type}, " for name, sql_type in types.items()) + f"{_END_MARK}: string>"
 
 
 def _second_look(fields: dict[str, FieldType]) -> str:
@@ -85,11 +89,17 @@ def _second_look(fields: dict[str, FieldType]) -> str:
         doc -> CASE WHEN doc IS NOT NULL THEN struct({members}, array({unreadable}) AS unreadable) END)[0]"""
 
 
+def _allow_repeated_keys(messages: DataFrame) -> None:
+    """Let the last of a nested object's repeated keys count, as at the top level. Variants refuse them by default."""
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_fields(messages: DataFrame, fields: dict[str, FieldType]) -> DataFrame:
     """Add the struct ``fields`` with the named top-level fields of ``payload``.
 
     A field is null if it is absent, null or unreadable; ``is_unreadable`` tells the last from the others.
     """
+    _allow_repeated_keys(messages)
     typed = _parsed(_struct_type({name: kind.sql_type for name, kind in fields.items()}))
     doubts = " OR ".join(kind.may_mislead.format(f"_typed.{name}") for name, kind in fields.items())
     members = ", ".join(f"_typed.{name} AS {name}" for name in fields)
@@ -118,6 +128,7 @@ def field_types(messages: DataFrame) -> DataFrame:
 
     Of a field that an object names twice, the last counts.
     """
+    _allow_repeated_keys(messages)
     last_of_each_name = """CASE WHEN size(array_distinct(map_keys(doc))) = size(doc) THEN map_entries(doc)
         ELSE filter(reverse(map_entries(doc)), (entry, i) -> array_position(reverse(map_keys(doc)), entry.key) = i + 1)
         END"""
