@@ -47,6 +47,12 @@ def test_durations_beat_the_mean_and_the_saved_model_scores_later_trips(spark, d
     assert 0 < short.predicted_min < long.predicted_min
 
 
+def test_durations_are_not_guessed_without_history(spark, inbox):
+    write_datasets(inbox, trips=[{"trip_id": 1, "start_time": T0, "distance_km": 1, "duration_min": 3}])
+    with pytest.raises(ValueError, match="no timed trip before 2025-03-25"):
+        trip_duration_model(spark, inbox)
+
+
 def test_every_known_location_gets_a_forecast_for_each_hour(spark, any_data):
     grid = f"""WITH hours AS (
             SELECT DISTINCT start_location_id AS location, {LAST_WEEK} + to_hours(unnest(range(168))) AS hour
@@ -90,6 +96,19 @@ def test_churned_passengers_outscore_the_others_without_seeing_the_last_week(spa
     assert dict(blind) == pytest.approx({row.passenger_id: row.churn_risk for row in rows})
 
 
+def test_churn_is_learned_from_a_two_week_file(spark, inbox):
+    # Made-up habits that defy any rule of thumb: those who ride most at first are the ones who stop.
+    days = {"tourist": [0, 0, 1, 1, 2, 2], "local": [1, 5, 13]}
+    trips = [
+        {"trip_id": 1, "passenger_id": f"{kind} {number}", "start_time": T0 + timedelta(days=day)}
+        for kind in days
+        for number in range(20)
+        for day in days[kind]
+    ]
+    rows = passenger_churn_model(spark, write_datasets(inbox, trips=trips)).collect()
+    assert min(row.churn_risk for row in rows if row.churned) > max(row.churn_risk for row in rows if not row.churned)
+
+
 def test_every_driver_with_paid_trips_gets_a_segment(spark, any_data):
     traits = """SELECT driver_id, count(*), avg(duration_min), avg(price) FROM trips
         WHERE driver_id IS NOT NULL AND isfinite(duration_min + price) AND least(duration_min, price) > 0 GROUP BY 1"""

@@ -16,19 +16,16 @@ from tripmetrics.sources import datasets
 # The plans that riders can be on. Any other spelling gets the base rate.
 RIDER_PLANS = ("casual", "commuter", "student", "business", "guest")
 
-# Fewer examples of either outcome are too few to learn from, and a rule of thumb is used instead.
-MIN_EXAMPLES = 10
 
-
-def _habits(cutoff: datetime) -> Column:
-    """Aggregate: how a passenger rode before ``cutoff``, and whether they stayed away the week after."""
+def _habits(cutoff: datetime, until: datetime) -> Column:
+    """Aggregate: how a passenger rode before ``cutoff``, and whether they then stayed away up to ``until``."""
     days_ago = elapsed(F.col("start_time"), at(cutoff), DAY)
     past_days = F.when(days_ago > 0, days_ago)
     return F.struct(
         F.count(past_days).alias("trips"),
         F.sum(F.exp(-past_days / 7)).alias("recent_trips"),
         F.min(past_days).alias("idle_days"),
-        (F.count_if((days_ago <= 0) & (days_ago > -7)) == 0).alias("churned"),
+        (F.count_if((days_ago <= 0) & (F.col("start_time") < at(until))) == 0).alias("churned"),
     )
 
 
@@ -38,10 +35,13 @@ def _features() -> list[Column]:
 
 
 def _learned_risk(examples: DataFrame) -> Column:
-    """Fit a logistic regression, and return it as an expression that scores without a UDF."""
-    training = examples.select(
-        array_to_vector(F.array(*_features())).alias("features"), F.col("churned").cast("double").alias("label")
-    )
+    """Fit a logistic regression, and return it as an expression that scores without a UDF.
+
+    One featureless example of each outcome is added, so the fit is defined however few real ones there are.
+    """
+    real = examples.select(F.array(*_features()).alias("values"), F.col("churned").cast("double").alias("label"))
+    prior = examples.sparkSession.range(0, 2, 1, 1).select(F.lit([0.0] * len(_features())), F.col("id").cast("double"))
+    training = real.union(prior).select(array_to_vector("values").alias("features"), "label")
     model = LogisticRegression(regParam=0.05, tol=1e-4).fit(training)
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients.toArray(), _features()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
@@ -50,23 +50,21 @@ def _learned_risk(examples: DataFrame) -> Column:
 def passenger_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score everyone who rode before the last week, beside whether they did stay away in it.
 
-    A logistic regression learns one week earlier, where outcomes are known without the last week's trips.
+    A logistic regression learns one week earlier, where outcomes are known without the last week's trips. If
+    the history is shorter than two weeks, it learns from the first half how the second half went.
     """
     trips = datasets.read(spark, data_dir, "trips")
-    _, last_week = history_bounds(trips)
+    first_day, last_week = history_bounds(trips)
+    earlier = last_week - min(WEEK, (last_week - first_day) / 2)
     plans = last_rows(datasets.read(spark, data_dir, "passengers"), "passenger_id", "rider_plan")
     passengers = materialize(
         trips.dropna(subset=["passenger_id", "start_time"])
         .groupBy("passenger_id")
-        .agg(_habits(last_week - WEEK).alias("week_earlier"), _habits(last_week).alias("now"))
+        .agg(_habits(earlier, last_week).alias("earlier"), _habits(last_week, last_week + WEEK).alias("now"))
         .where("now.trips > 0")
         .join(plans, "passenger_id", "left")
     )
-    examples = passengers.select("week_earlier.*", "rider_plan").where("trips > 0")
-    if min(examples.agg(F.count_if("churned"), F.count_if(~F.col("churned"))).first()) < MIN_EXAMPLES:
-        risk = 1 / (1 + F.col("recent_trips"))
-    else:
-        risk = _learned_risk(examples)
+    risk = _learned_risk(passengers.select("earlier.*", "rider_plan").where("trips > 0"))
     return passengers.select("passenger_id", "now.*", "rider_plan").select(
         "passenger_id", F.col("trips").alias("past_trips"), "churned", risk.alias("churn_risk")
     )

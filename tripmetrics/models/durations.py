@@ -19,13 +19,11 @@ from tripmetrics.plans.vehicles import read_trips_with_vehicle_type
 from tripmetrics.session import output_folder
 from tripmetrics.sources import datasets
 from tripmetrics.sources.files import Location
+from tripmetrics.sources.tables import no_rows
 
 _CATEGORIES = ["vehicle_type", "traffic_slot", "start_location_id", "end_location_id"]
 _HASH_SLOTS = 1024
 
-# The pace of city traffic, assumed only when there is no history to learn from.
-_DEFAULT_MINUTES_PER_KM = 3.0
-
 
 def _with_features(trips: DataFrame) -> DataFrame:
     log_km = F.log("distance_km")
@@ -58,7 +56,10 @@ def load_duration_model(spark: SparkSession, output_dir: str) -> PipelineModel:
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn from the trips before the last week, save the model, and predict the last week's trips."""
+    """Learn from the trips before the last week, save the model, and predict the last week's trips.
+
+    If there are trips to predict but none to learn from, it raises a ``ValueError`` rather than guess.
+    """
     trips = datasets.read(spark, data_dir, "trips")
     _, last_week = history_bounds(trips)
     is_past = F.col("start_time") < at(last_week)
@@ -68,8 +69,9 @@ def trip_duration_model(spark: SparkSession, data_dir: str, output_dir: str | No
     typed = with_vehicle_type(timed, vehicle_types(datasets.read(spark, data_dir, "drivers")))
     history, recent = typed.where(is_past), typed.where(~is_past)
     if timed.where(is_past).isEmpty():
-        guess = F.least(F.col("distance_km") * _DEFAULT_MINUTES_PER_KM, F.lit(float(LONGEST_REAL_TRIP_MIN)))
-        return recent.select("trip_id", "duration_min", guess.alias("predicted_min"))
+        if not timed.where(~is_past).isEmpty():
+            raise ValueError(f"there is no timed trip before {last_week:%Y-%m-%d} to learn durations from")
+        return no_rows(spark, "trip_id bigint, duration_min double, predicted_min double")
 
     model = fit_duration_model(history)
     models = Location(spark, output_folder(spark, output_dir)) / "duration_model"
