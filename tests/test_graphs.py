@@ -6,7 +6,8 @@ import random
 import numpy as np
 import pytest
 
-from tests.helpers import assert_same_rows, query, shared_data
+from tests.helpers import assert_same_rows, plan_of, query, shared_data
+from tripmetrics.operators import graphs
 from tripmetrics.operators.graphs import connected_components, page_rank, shortest_paths
 from tripmetrics.plans.networks import region_flow_rank
 
@@ -32,13 +33,15 @@ def test_flow_rank_without_trips(spark, empty):
     assert region_flow_rank(spark, empty).collect() == []
 
 
-def test_a_graph_in_several_blocks_gets_the_same_scores(spark):
+def test_a_graph_with_a_hub_is_ranked_by_shuffle_joins_without_python(spark, monkeypatch, no_broadcasts):
     chance = random.Random(4)
     pairs = {(chance.choice([0, chance.randrange(15)]), chance.randrange(20)) for _ in range(60)} | {(30, 31), (31, 30)}
     edges = [(*pair, chance.randint(1, 9)) for pair in pairs]
     rows = spark.createDataFrame(edges, "source bigint, target bigint, weight bigint")
-    found = page_rank(rows, damping=0.4, tolerance=1e-3, edges_per_block=5)
-    assert dict(found.collect()) == pytest.approx(exact_scores(edges, 0.4), rel=2e-3)
+    plans, materialize = [], graphs.materialize
+    monkeypatch.setattr(graphs, "materialize", lambda step: plans.append(plan_of(step)) or materialize(step))
+    assert dict(page_rank(rows, damping=0.4).collect()) == pytest.approx(exact_scores(edges, 0.4), rel=1e-9)
+    assert not any(operator in plan for plan in plans for operator in ("EvalPython", "InArrow", "InPandas"))
 
 
 def test_shortest_paths_follow_chains_of_any_length(spark):

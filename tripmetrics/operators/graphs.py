@@ -4,20 +4,16 @@ Each is a loop of joins and aggregations that runs until its answer is final, wi
 """
 
 import itertools
-import math
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tripmetrics.functions.metrics import add_up
 from tripmetrics.operators.lookup import fits_broadcast, hot_keys, lookup, salted_join
 from tripmetrics.session import materialize
 
-# How far labels travel along the edges between two checkpoints.
+# How far a walk and labels travel along the edges between two checkpoints.
+_WALK_STEPS = 6
 _LABEL_STEPS = 3
 
 
@@ -33,60 +29,52 @@ def _source_joiner(edges: DataFrame):
     return lambda per_node: salted_join(edges, per_node, ["source"], hubs, "inner")
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, edges_per_block: int = 1_000_000
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """``node`` and ``score`` of a random walk over edges with a ``weight``; dead ends jump anywhere.
 
-    Scores are proportional to a node's *visits*: one jump, plus the damped visits that its edges bring in.
-    Nodes are hashed into blocks of a size that one task can hold. Each pass settles the walk within every
-    block and then hands on what crosses between them (block Jacobi), until that no longer changes.
+    Scores are proportional to a node's *visits*: one jump, plus the damped visits that its edges bring in. The
+    *wave* is the visits that are still missing from that balance. A step sends it along the edges, by a join and a sum.
+    A pass takes several steps and books the blend of their waves that leaves the least, until the rest is negligible.
     """
     edges = materialize(edges)
-    blocks = max(1, math.ceil(edges.count() / edges_per_block))
-    steps = math.ceil(math.log(tolerance * (1 - damping), damping))
-
-    def block(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    share = damping * F.col("weight") / F.col("outflow")
-    moves = materialize(lookup(edges, outflow, ["source"]).select("source", "target", share.alias("share")))
-    within = moves.where(block("source") == block("target")).groupBy(block("source"))
-    join_crossing = _source_joiner(moves.where(block("source") != block("target")))
-
-    jumps = edges.select(F.explode(F.array("source", "target")).alias("node"), F.lit(1.0).alias("inflow")).distinct()
-    state = jumps
-    for _ in range(steps):
-        settled = _settle_blocks(state.select(jumps.columns).groupBy(block("node")), within, jumps.schema, steps)
-        crossing = join_crossing(settled.select(F.col("node").alias("source"), "visits")).select(
-            F.col("target").alias("node"), (F.col("share") * F.col("visits")).alias("inflow")
-        )
-        state = materialize(
-            settled.select("node", "visits", F.col("inflow").alias("before"), F.lit(1.0).alias("inflow"))
-            .unionByName(crossing, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*add_up("inflow", "before", "visits"))
-        )
-        total, change = state.agg(F.sum("visits"), F.max(F.abs(F.col("inflow") / F.col("before") - 1))).first()
-        if (change or 0.0) <= tolerance:
-            break
-    return state.select("node", (F.col("visits") / (total or 1.0)).alias("score"))
-
-
-def _settle_blocks(nodes: GroupedData, moves: GroupedData, node_schema: StructType, steps: int) -> DataFrame:
-    """Add to each node the ``visits`` that its block's ``inflow`` leads to over the moves within the block."""
-
-    def settle(block_nodes: pa.Table, block_moves: pa.Table) -> pa.Table:
-        source, target = (pc.index_in(block_moves[end], block_nodes["node"]).to_numpy() for end in ("source", "target"))
-        inflow, share = block_nodes["inflow"].to_numpy(), block_moves["share"].to_numpy()
-        visits = inflow
-        for _ in range(steps):
-            visits = inflow + np.bincount(target, share * visits[source], minlength=len(inflow))
-        return pa.table({"node": block_nodes["node"], "inflow": inflow, "visits": visits})
-
-    schema = StructType([*node_schema.toNullable(), StructField("visits", DoubleType())])
-    return materialize(nodes.cogroup(moves).applyInArrow(settle, schema))
+    moves = lookup(edges, outflow, ["source"]).selectExpr("source", "target", f"{damping}D * weight / outflow AS share")
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
+    # An edge without a share leads from each node to itself, and carries its columns through a step.
+    stays = nodes.withColumn("target", F.col("source"))
+    join_moves = _source_joiner(materialize(moves.unionByName(stays, allowMissingColumns=True)))
+
+    waves = [f"wave_{step}" for step in range(_WALK_STEPS + 1)]
+    state, missing = nodes.withColumns({"visits": F.lit(0.0), waves[0]: F.lit(1.0)}), 1.0
+    while missing > tolerance:
+        for wave, next_wave in itertools.pairwise(waves):
+            carried = [F.expr(f"sum(if(share IS NULL, {name}, 0)) AS {name}") for name in state.columns[1:]]
+            arriving = F.expr(f"sum(coalesce(share, 0) * {wave}) AS {next_wave}")
+            state = join_moves(state).groupBy(F.col("target").alias("source")).agg(*carried, arriving)
+        state, missing = _book_waves(materialize(state), waves)
+    total = state.agg(F.sum("visits")).scalar()
+    return state.select(F.col("source").alias("node"), (F.col("visits") / total).alias("score"))
+
+
+def _book_waves(state: DataFrame, waves: list[str]) -> tuple[DataFrame, float]:
+    """Add a blend of all waves but the last to ``visits``. Returns that with the wave left, and its largest value.
+
+    Booking a wave replaces it by the next one. Least squares picks the blend that cancels most of the first. Booking
+    each once is sure to leave less than before, and is done instead if it leaves less than that blend.
+    """
+    effects = [f"({wave} - {next_wave})" for wave, next_wave in itertools.pairwise(waves)]
+    products = [f"coalesce(sum({effect} * {other}), 0)" for effect in effects for other in [*effects, waves[0]]]
+    moments = np.reshape(state.selectExpr(*products).first(), (len(effects), -1))
+    blends = [np.linalg.lstsq(moments[:, :-1], moments[:, -1])[0].tolist(), [1.0] * len(effects)]
+
+    def blended(blend: list[float], terms: list[str]) -> Column:
+        return F.expr(" + ".join(f"{weight!r}D * {term}" for weight, term in zip(blend, terms)))
+
+    rests = [F.col(waves[0]) - blended(blend, effects) for blend in blends]
+    sizes = state.agg(*[F.struct(F.sum(F.abs(rest)), F.max(F.abs(rest))) for rest in rests]).first()
+    best = min(range(len(blends)), key=lambda choice: sizes[choice][0] or 0.0)
+    visits = F.col("visits") + blended(blends[best], waves)
+    return state.select("source", visits.alias("visits"), rests[best].alias(waves[0])), sizes[best][1] or 0.0
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
