@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.functions.globs import glob_to_regex, literal_start
+from tripmetrics.operators.lookup import lookup
 
 # A pattern is only tried on namespaces that begin like it, compared at the longest of these lengths
 # that its literal start allows. The regular expression then decides on the whole text.
@@ -25,19 +26,16 @@ def listing_pattern(entity: Column) -> Column:
 
 
 def matching_namespaces(entities: DataFrame, namespaces: DataFrame) -> DataFrame:
-    """Each distinct ``entity`` with the rows of ``namespaces`` that its listing pattern matches."""
+    """Each row of ``entities`` with the rows of ``namespaces`` that the listing pattern of its ``entity`` matches."""
     lengths = F.lit(list(_BLOCK_LENGTHS))
     pattern = listing_pattern(F.col("entity"))
     start = literal_start(pattern)
-    patterns = entities.select("entity").distinct().select(
-        "entity",
+    patterns = entities.select(
+        "*",
         glob_to_regex(pattern).alias("regex"),
         F.left(start, F.array_max(F.filter(lengths, lambda n: n <= F.length(start)))).alias("block"),
     )
     blocks = F.array_distinct(F.transform(lengths, lambda n: F.left("namespace", n)))
-    return (
-        namespaces.withColumn("block", F.explode(blocks))
-        .join(patterns, "block")
-        .where(F.regexp_like("namespace", "regex"))
-        .select("entity", *namespaces.columns)
-    )
+    # Every namespace is in the empty block, for the patterns that start with a wildcard, so that key is hot.
+    candidates = lookup(namespaces.withColumn("block", F.explode(blocks)), patterns, ["block"], "inner")
+    return candidates.where(F.regexp_like("namespace", "regex")).select(*entities.columns, *namespaces.columns)

@@ -6,7 +6,7 @@ match ``<entity>:*``. An entry is alive until, but not at, its ``expires_at``.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmetrics.entities import ENTITY, ENTITY_TYPES, cache_key
@@ -42,7 +42,7 @@ def answer_lookups(requests: DataFrame, entries: DataFrame) -> DataFrame:
 def live_keys(entities: DataFrame, entries: DataFrame, as_of: datetime) -> DataFrame:
     """Each distinct ``entity`` with every live ``cache_key`` that it lists, and their ``key_count``."""
     keys = entries.where(F.col("expires_at") > at(as_of)).select("cache_key", namespace())
-    matches = materialize(matching_namespaces(entities, keys.groupBy("namespace").count()))
+    matches = materialize(matching_namespaces(entities.select("entity").distinct(), keys.groupBy("namespace").count()))
     counts = matches.groupBy("entity").agg(F.sum("count").alias("key_count"))
     listed = lookup(matches.drop("count"), counts, ["entity"])
     return lookup(keys, listed, ["namespace"], "inner").select("entity", "cache_key", "key_count")
@@ -79,34 +79,45 @@ def list_live_keys(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHO
 def serve_key_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged listing with the number and range of the keys that were alive at that moment.
 
-    Requests are never paired with keys. Going back in time through one pattern's expiries and requests,
-    the keys alive at a request are simply those seen so far.
+    Requests are never paired with keys. Going back in time through expiries and requests, the keys alive at a
+    request are simply those seen so far. Where a pattern matches a namespace, only the smaller side travels: the
+    pattern's request times to the namespace's timeline, or the namespace's keys to the pattern's.
     """
-    requests = _requests(spark, data_dir, listings=True)
-    keys = read_cache(spark, data_dir).select("cache_key", "expires_at", namespace())
-    matches = materialize(matching_namespaces(requests, keys.select("namespace").distinct()))
-    expiries = lookup(keys, matches, ["namespace"], "inner").select(
-        "entity",
-        F.col("expires_at").alias("time"),
-        F.lit(1).alias("keys"),
-        F.col("cache_key").alias("first_key"),
-        F.col("cache_key").alias("last_key"),
+    requests = _requests(spark, data_dir, listings=True).withColumnRenamed("requested_at", "time")
+    asked = materialize(requests.select("entity", "time").distinct())
+    key = F.col("cache_key")
+    keys = read_cache(spark, data_dir).select(
+        namespace(), F.col("expires_at").alias("time"), F.lit(1).alias("keys"), key.alias("first"), key.alias("last")
     )
-    timeline = requests.select("entity", F.col("requested_at").alias("time"), "request_id").unionByName(
-        expiries, allowMissingColumns=True
+    patterns = materialize(asked.groupBy("entity").agg(F.count("*").alias("n_times")))
+    namespaces = keys.groupBy("namespace").agg(F.count("*").alias("n_keys"))
+    matches = materialize(matching_namespaces(patterns, namespaces))
+    times_travel = F.col("n_times") <= F.col("n_keys")
+
+    def sent(rows: DataFrame, own: str, travels: Column) -> DataFrame:
+        return lookup(rows, matches.where(travels).select("entity", "namespace"), [own], "inner")
+
+    def timelines(name: str, events: DataFrame, visitors: DataFrame) -> DataFrame:
+        together = events.unionByName(visitors, allowMissingColumns=True)
+        return together.withColumn("timeline", F.concat(F.lit(f"{name}:"), name))
+
+    events = timelines("namespace", keys, sent(asked, "entity", times_travel)).unionByName(
+        timelines("entity", asked, sent(keys, "namespace", ~times_travel))
     )
     latest_first = [F.desc("time"), F.asc_nulls_first("keys")]
-    return (
-        running(timeline, ["entity"], latest_first, sums=["keys"], minima=["first_key"], maxima=["last_key"])
+    answers = (
+        running(events, ["timeline"], latest_first, sums=["keys"], minima=["first"], maxima=["last"])
         .where(F.col("keys").isNull())
-        .select(
-            "request_id",
-            listing_pattern(F.col("entity")).alias("pattern"),
-            or_zero("running_keys").alias("key_count"),
-            F.col("running_first_key").alias("first_key"),
-            F.col("running_last_key").alias("last_key"),
+        .groupBy("entity", "time")
+        .agg(
+            F.sum(or_zero("running_keys")).alias("key_count"),
+            F.min("running_first").alias("first_key"),
+            F.max("running_last").alias("last_key"),
         )
     )
+    pattern = listing_pattern(F.col("entity")).alias("pattern")
+    answered = lookup(requests, materialize(answers), ["entity", "time"])
+    return answered.select("request_id", pattern, "key_count", "first_key", "last_key")
 
 
 def lookups_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
