@@ -15,6 +15,9 @@ LONGEST_BREAK = timedelta(minutes=60)
 # A driver's trips are put in order slot by slot, so that a shared account's are spread over many tasks.
 _SLOT = timedelta(minutes=15)
 
+# A trip's marks are listed so many at a time, so that an absurd end time makes no giant row.
+_MARKS_PER_ROW = 1 << 15
+
 
 def _latest_before(time: Column, by_start: WindowSpec) -> Column:
     return F.max(time).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
@@ -82,7 +85,8 @@ def concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         read_trips_with_vehicle_type(spark, data_dir)
         .withColumn("first_mark", first_mark)
         .where(F.col("first_mark") < F.col("end_time"))
-        .withColumn("mark", F.explode(F.sequence(F.lit(0), later_marks)))
+        .withColumn("mark", F.explode(F.sequence(F.lit(0), later_marks, F.lit(_MARKS_PER_ROW))))
+        .withColumn("mark", F.explode(F.sequence("mark", F.least(F.col("mark") + _MARKS_PER_ROW - 1, later_marks))))
         .groupBy("vehicle_type", (F.col("first_mark") + interval(WINDOW) * F.col("mark")).alias("mark_time"))
         .agg(F.count("*").alias("active_trips"), F.count_distinct("driver_id").alias("active_drivers"))
     )
