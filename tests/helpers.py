@@ -6,15 +6,17 @@ import math
 import os
 import time
 import uuid
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tripmetrics.sources.datasets import SCHEMAS
+from tripmetrics.sources.files import Location
 from tripmetrics.sources.logs import LOG_NAMES
 from tripmetrics.specs import all_specs, with_shared_views
 
@@ -34,6 +36,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 def shared_data(name: str) -> str:
     """A folder of the shared test datasets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -100,6 +104,23 @@ def wait_until(condition, seconds: float = 180) -> None:
         time.sleep(0.3)
 
 
+@contextmanager
+def crash_writing(folder: str, just_after: bool = False):
+    """Fail just before or just after files reach one folder, while other writes go through."""
+    rename = Location.rename
+
+    def rename_or_crash(entry, target):
+        if f"/{folder}/" not in target.path:
+            return rename(entry, target)
+        if just_after:
+            rename(entry, target)
+        raise OSError("simulated crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(Location, "rename", rename_or_crash)
+        yield
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.5e}" for value in row if isinstance(value, float)]

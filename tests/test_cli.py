@@ -8,7 +8,7 @@ import pytest
 from tests.helpers import add_file, message, minutes
 from tripmetrics import cli
 from tripmetrics.jobs import JOBS
-from tripmetrics.sources.tables import load
+from tripmetrics.stores.catalog import load
 
 
 @pytest.fixture

@@ -1,38 +1,60 @@
-"""When windows close, and what jobs do while they keep following their input."""
+"""When windows close, what stays in the state, and what jobs do while they keep following their input."""
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import T0, add_file, assert_same_rows, message, minutes, query, wait_until
+from tests.helpers import T0, add_file, assert_same_rows, crash_writing, message, minutes, query, wait_until
+from tripmetrics.entities import ID_FIELDS, topics_of
 from tripmetrics.functions.times import utc_now
-from tripmetrics.sources.logs import open_log
-from tripmetrics.sources.tables import load
+from tripmetrics.jobs import JOBS
+from tripmetrics.sources.logs import FolderLog, open_log, read_quarantine
 from tripmetrics.stores.cache import MetricCache
+from tripmetrics.stores.catalog import compact_tables, load
+from tripmetrics.stores.lifetime import LifetimeTables
+from tripmetrics.stores.mirrors import NO_MIRRORS
 from tripmetrics.streaming import windows
-from tripmetrics.streaming.end_to_end import all_jobs_end_to_end
-from tripmetrics.streaming.enrich import read_enriched, start_enrichment
-from tripmetrics.streaming.runner import TO_THE_END, LateRowsDropped, StreamJob, StreamSettings, wait_for
-from tripmetrics.streaming.sink import latest_store_merge
+from tripmetrics.streaming.clock import clock_fired_windows
+from tripmetrics.streaming.enrich import read_enriched
+from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings
+from tripmetrics.streaming.sink import latest_store_merge, started_sink
 from tripmetrics.streaming.stale_lookups import stream_stale_lookups
-from tripmetrics.streaming.trip_time import stream_closed_windows
-from tripmetrics.streaming.windows import Windowing, clock_fired_windows, driver_window_job, read_windows, start_windows
+from tripmetrics.streaming.windows import driver_window_job
 
 FOLLOW = StreamSettings(follow=True, save_every="200 milliseconds")
+COMPLETE = StreamSettings(input_complete=True)
 SHORT_WINDOW = timedelta(seconds=2)
+DAY = 24 * 60
+WINDOW_JOBS = dict(zip(ID_FIELDS, ["driver", "passenger", "vehicle_type", "region"]))
 
 
-def add_driver_messages(folder: str, *arrivals) -> None:
-    payload = {"driver_id": "d1", "price": 2}
-    add_file(folder, "enriched_messages", [message(n, "enriched.driver", at, payload) for n, at in enumerate(arrivals)])
+def add_enriched(folder: str, *arrivals, kind: str = "driver", price: object = 2) -> None:
+    payload = {ID_FIELDS[kind]: "d1", "price": price}
+    rows = [message(n, f"enriched.{kind}", at, payload) for n, at in enumerate(arrivals)]
+    add_file(folder, "enriched_messages", rows)
 
 
-def published(spark, folder: str) -> list:
+def add_results(folder: str, **arrivals: int) -> None:
+    metrics = {"trip_count": 1, "avg_duration": 1, "total_distance": 1, "total_revenue": 1}
+    rows = [message(at, "aggregated.h3", minutes(at), {"h3_region": key} | metrics) for key, at in arrivals.items()]
+    add_file(folder, "aggregated_messages", rows)
+
+
+def published(spark, folder: str) -> list[tuple]:
+    """The window end and trip count of each single result message."""
     log = open_log(spark, folder, "aggregated")
     log.create_if_missing()
-    return read_windows(log).orderBy("window_start", "trip_count").collect()
+    trip_count = F.from_json("payload", "trip_count int")["trip_count"]
+    return sorted(log.read(topics_of("aggregated")).select("arrived_at", trip_count).collect())
+
+
+def state_keys(spark, folder: str, job: str) -> list:
+    return [row.key for row in spark.read.format("statestore").load(f"{folder}/_progress/{job}/checkpoint").collect()]
 
 
 @contextmanager
@@ -40,142 +62,193 @@ def in_background(spark, job, *arguments, **options):
     """Run a following job for the length of the block."""
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(job, spark, *arguments, **options)
-        try:
-            yield
-            assert not running.done(), running.exception()
-        finally:
+
+        def has_stopped() -> bool:
             for stream in spark.streams.active:
                 stream.stop()
+            return running.done()
 
+        try:
+            yield lambda condition: wait_until(lambda: running.done() or condition())
+            assert not running.done(), running.exception()
+        finally:
+            wait_until(has_stopped)
 
-def test_an_open_window_keeps_its_totals_across_a_stop(spark, inbox, out):
-    job = StreamJob(spark, "windows", inbox, out, TO_THE_END)
-    add_driver_messages(inbox, minutes(1), minutes(5), minutes(6))
-    wait_for(start_windows(job, Windowing(), close_until=minutes(6)))
-    assert [(row.window_start, row.trip_count) for row in published(spark, out)] == [(T0, 1)]
 
-    add_driver_messages(inbox, minutes(7))
-    wait_for(start_windows(job, Windowing()))
-    assert [(row.window_start, row.trip_count) for row in published(spark, out)] == [(T0, 1), (minutes(5), 3)]
+@pytest.mark.parametrize("kind", ID_FIELDS)
+def test_an_open_window_keeps_its_totals_across_a_stop(spark, inbox, out, kind):
+    job = JOBS[f"{WINDOW_JOBS[kind]}_window_job"]
+    for minute in (1, 2):
+        add_enriched(inbox, minutes(minute), kind=kind)
+        assert [row[:4] for row in job(spark, inbox, out).collect()] == [("d1", T0, minutes(5), minute)]
+    assert published(spark, out) == []
+    job(spark, inbox, out, COMPLETE)
+    assert published(spark, out) == [(minutes(5), 2)]
 
 
-def test_a_straggler_gets_a_further_result_instead_of_being_lost(spark, inbox, out):
-    add_driver_messages(inbox, minutes(1), minutes(2), minutes(60))
-    driver_window_job(spark, inbox, out)
-    add_driver_messages(inbox, minutes(3))
+def test_a_straggler_is_added_to_its_published_window_instead_of_being_lost(spark, inbox, out):
+    add_enriched(inbox, minutes(1), minutes(2), minutes(60))
     driver_window_job(spark, inbox, out)
-    assert [(row.window_start, row.trip_count) for row in published(spark, out)] == [(T0, 1), (T0, 2), (minutes(60), 1)]
+    add_enriched(inbox, minutes(3))
+    for settings in (TO_THE_END, COMPLETE):
+        found = driver_window_job(spark, inbox, out, settings).select("window_start", "trip_count")
+        assert sorted(found.collect()) == [(T0, 3), (minutes(60), 1)]
+    assert published(spark, out) == [(minutes(5), 1), (minutes(5), 2), (minutes(65), 1)]
+
+
+def test_a_backlog_in_any_order_closes_windows_as_it_passes_them(spark, inbox, out):
+    for hour in (2, 0, 1):
+        add_enriched(inbox, minutes(60 * hour + 59), minutes(60 * hour))
+    # Made-up prices that get rejected.
+    for price in ("n/a", "none"):
+        add_enriched(inbox, minutes(178), price=price)
+    found = driver_window_job(spark, inbox, out, StreamSettings(batch_limit=1, stretch=timedelta(hours=1)))
+    assert [row.trip_count for row in found.collect()] == [1] * 6
+    assert len(published(spark, out)) == 5 and open_log(spark, out, "aggregated").rejected().count() == 2
+    assert len(list(Path(out).glob("aggregated_messages.parquet/*/topic=aggregated.driver"))) == 3
+    in_state = [(start, entity_id) for _, start, _, entity_id in state_keys(spark, out, "driver_windows")]
+    assert_same_rows(in_state, [(minutes(175), "d1"), (minutes(175), None)])
 
 
-def test_an_ordered_backlog_closes_windows_as_it_passes_them(spark, inbox, out):
-    for hour in range(3):
-        add_driver_messages(inbox, minutes(60 * hour), minutes(60 * hour + 59))
-    found = driver_window_job(spark, inbox, out, StreamSettings(batch_limit=1, max_disorder=timedelta(minutes=1)))
-    assert [row.trip_count for row in found.collect()] == [1] * 6
-    assert spark.read.parquet(f"{out}/aggregated_messages.parquet").select("batch").distinct().count() == 4
+def test_the_restart_drill_stops_with_a_window_open_and_files_unread(spark, inbox, out, monkeypatch):
+    add_enriched(inbox, minutes(1), minutes(6), minutes(7), minutes(30))
+    at_the_stop, advance = [], windows.WindowStage.advance
+
+    def resume(stage) -> bool:
+        at_the_stop.extend([published(spark, out), len(state_keys(spark, out, "windows"))])
+        at_the_stop.append(stage.feed.waiting().count())
+        return advance(stage)
+
+    monkeypatch.setattr(windows.WindowStage, "advance", resume)
+    windows.window_jobs_restart(spark, inbox, out, stop_at=minutes(6))
+    assert at_the_stop == [[(minutes(5), 1)], 1, 2]
+    assert published(spark, out) == [(minutes(5), 1), (minutes(10), 2), (minutes(35), 1)]
 
 
-def test_a_straggler_does_not_shorten_a_cache_entrys_life(spark, inbox, out):
-    result = {"h3_region": "6", "trip_count": 1, "avg_duration": 1, "total_distance": 1, "total_revenue": 1}
-    for arrival in (60, 5):
-        add_file(inbox, "aggregated_messages", [message(arrival, "aggregated.h3", minutes(arrival), result)])
-    [entry] = latest_store_merge(spark, inbox, out, StreamSettings(batch_limit=1)).collect()
-    assert (entry.trip_count, entry.expires_at) == (2, minutes(25 * 60))
+def test_catching_up_redoes_one_stretch_at_most_and_counts_no_window_twice(spark, inbox, out):
+    def progress() -> list[tuple]:
+        record = JOBS["backlog_catch_up"](spark, inbox, out, timedelta(hours=1))
+        return sorted(record.where("entity_type = 'driver'").drop("entity_type").collect())
 
+    add_enriched(inbox, minutes(130), minutes(1), minutes(2), minutes(59))
+    with crash_writing("catch_up_progress/_changes"):
+        progress()
+    assert published(spark, out) == [(minutes(5), 2)]
+    assert progress() == [(minutes(60), 3, 1, 3, 0, 2), (minutes(180), 4, 0, 4, 0, 3)]
+    assert published(spark, out) == [(minutes(5), 2), (minutes(60), 1)]
 
-def test_a_run_to_the_end_closes_what_a_following_run_left_open(spark, inbox, out):
-    add_driver_messages(inbox, minutes(1))
-    stream = start_windows(StreamJob(spark, "windows", inbox, out, FOLLOW), Windowing())
-    try:
-        stream.processAllAvailable()
-    finally:
-        stream.stop()
-    wait_for(start_windows(StreamJob(spark, "windows", inbox, out, TO_THE_END), Windowing()))
-    assert [(row.window_start, row.trip_count) for row in published(spark, out)] == [(T0, 1)]
+    add_enriched(inbox, minutes(131), minutes(140))
+    assert progress()[1:] == [(minutes(180), 6, 0, 6, 0, 4)]
+
+
+def test_the_caches_clock_never_goes_back(spark, inbox, out):
+    add_results(inbox, a=2 * DAY + 60)
+    latest_store_merge(spark, inbox, out)
+    add_results(inbox, a=2 * DAY, expired=5)
+    [entry] = latest_store_merge(spark, inbox, out).collect()
+    assert (entry.cache_key, entry.trip_count, entry.expires_at) == ("h3:a", 2, minutes(3 * DAY + 60))
+
+
+def test_a_small_batch_neither_reads_nor_rewrites_the_stores(spark, inbox, out):
+    add_results(inbox, **{f"r{number}": number for number in range(1000)})
+    JOBS["metrics_sink_job"](spark, inbox, out)
+    files = {file: file.read_bytes() for file in Path(out).glob("*/version=*/part-*")}
+    # The stores are corrupted on purpose, so any look at them would fail.
+    for file in files:
+        file.write_bytes(b"unreadable")
+
+    add_results(inbox, r7=DAY + 5)
+    job = StreamJob(spark, "sink", inbox, out, TO_THE_END)
+    with started_sink(job, MetricCache(spark, out), LifetimeTables(spark, out), NO_MIRRORS) as sink:
+        sink.advance()
+    assert set(Path(out).glob("*/version=*/part-*")) == files.keys()
+
+    for file, content in files.items():
+        file.write_bytes(content)
+    assert {row.folded_batches for row in compact_tables(spark, out).collect()} == {1}
+    totals = spark.read.parquet(f"{out}/h3_metrics")
+    assert totals.count() == 1000 and totals.where("trip_count = 2").select("h3_region").collect() == [("r7",)]
+    assert spark.read.parquet(f"{out}/cache").count() == 1000 - 6
 
 
 def test_the_clock_closes_a_window_without_further_input(spark, inbox, out):
-    add_driver_messages(inbox, minutes(1), minutes(600))
+    add_enriched(inbox, minutes(1), minutes(600))
     started = utc_now()
-    with in_background(spark, clock_fired_windows, inbox, out, FOLLOW, SHORT_WINDOW):
-        wait_until(lambda: published(spark, out))
-        [window] = published(spark, out)
-        assert started < window.window_end <= utc_now()
-    assert (window.trip_count, window.total_revenue, window.window_end - window.window_start) == (2, 4, SHORT_WINDOW)
+    with in_background(spark, clock_fired_windows, inbox, out, FOLLOW, SHORT_WINDOW) as wait_for:
+        wait_for(lambda: published(spark, out))
+        [(window_end, trip_count)] = published(spark, out)
+        assert started < window_end <= utc_now() and trip_count == 2
 
 
-def test_a_clock_job_that_stops_publishes_the_window_in_progress(spark, inbox):
-    add_driver_messages(inbox, minutes(1), minutes(600))
-    started = utc_now()
-    [window] = clock_fired_windows(spark, inbox).collect()
-    assert window.trip_count == 2 and window.window_start <= utc_now() and started < window.window_end
+def test_a_clock_job_that_stops_waits_for_its_last_window_to_end(spark, awkward, out, monkeypatch):
+    too_soon, publish = [], FolderLog.publish
 
+    def publish_and_look(log, messages, step) -> None:
+        sent_at = utc_now()
+        publish(log, messages, step)
+        too_soon.extend(end for end, _ in published(spark, out) if end > sent_at)
 
-def test_clock_windows_hold_every_accepted_message_of_an_odd_log(spark, awkward):
+    monkeypatch.setattr(FolderLog, "publish", publish_and_look)
+    found = clock_fired_windows(spark, awkward, out).drop("window_start", "window_end")
     totals = """SELECT entity_type, entity_id, count(*), avg(minutes), sum(km), sum(revenue), min(start_time)
         FROM enriched_trips GROUP BY ALL"""
-    found = clock_fired_windows(spark, awkward).drop("window_start", "window_end")
     assert_same_rows(found.collect(), query(awkward, totals))
+    assert too_soon == []
 
 
-def test_following_after_a_run_that_closed_windows_ahead_of_the_clock_loses_nothing(spark, inbox, out, monkeypatch):
-    monkeypatch.setattr(windows, "GRACE", timedelta())
-    windowing = Windowing(length=SHORT_WINDOW)
-    add_driver_messages(inbox, utc_now() + timedelta(seconds=8))
-    wait_for(start_windows(StreamJob(spark, "windows", inbox, out, TO_THE_END), windowing))
-
-    stream = start_windows(StreamJob(spark, "windows", inbox, out, FOLLOW), windowing)
-    try:
-        for _ in range(3):
-            add_driver_messages(inbox, utc_now())
-            stream.processAllAvailable()
-        wait_until(lambda: sum(row.trip_count for row in published(spark, out)) == 4)
-    finally:
-        stream.stop()
-
-
-def test_all_stages_follow_side_by_side(spark, inbox, out, monkeypatch):
+def test_all_stages_follow_their_input(spark, inbox, out, monkeypatch):
     monkeypatch.setattr(windows, "GRACE", timedelta())
     add_file(inbox, "drivers", [{"row_no": 1, "driver_id": "d1", "vehicle_type": "van"}])
-    add_file(inbox, "trip_messages", [message(1, "trips_stream", utc_now(), {"driver_id": "d1"})])
+    add_file(inbox, "trip_messages", [])
     cache = MetricCache(spark, out)
-    with in_background(spark, all_jobs_end_to_end, inbox, out, FOLLOW, window_length=SHORT_WINDOW):
-        wait_until(cache.table.exists)
-    keys = {row.cache_key for row in cache.read().collect()}
-    assert keys == {"driver:d1", "passenger:unknown", "vehicle_type:van", "h3:unknown"}
+    with in_background(spark, JOBS["all_jobs_end_to_end"], inbox, out, FOLLOW, window_length=SHORT_WINDOW) as wait_for:
+        for number, (driver, keys) in enumerate([("d1", 4), ("d2", 6)]):
+            add_file(inbox, "trip_messages", [message(number, "trips_stream", utc_now(), {"driver_id": driver})])
+            wait_for(lambda: cache.table.exists() and cache.read().count() == keys)
+    assert {"driver:d1", "vehicle_type:van", "driver:d2"} < {row.cache_key for row in cache.read().collect()}
 
 
-@pytest.mark.parametrize("refresh, types", [(False, ["van", "van"]), (True, ["van", "bike"])])
-def test_a_changed_driver_file_is_picked_up_only_on_request(spark, inbox, out, refresh, types):
+@pytest.mark.parametrize("name, last_type", [("enrich_and_split_job", "van"), ("stream_driver_refresh", "bike")])
+def test_a_changed_driver_file_is_picked_up_only_by_the_refreshing_job(spark, inbox, out, name, last_type):
     def add_driver_row_and_trip(number: int, vehicle_type: str) -> None:
         add_file(inbox, "drivers", [{"row_no": number, "driver_id": "d1", "vehicle_type": vehicle_type}])
         add_file(inbox, "trip_messages", [message(number, "trips_stream", T0, {"driver_id": "d1"})])
 
-    job = StreamJob(spark, "enrichment", inbox, out, FOLLOW)
+    def types() -> list[str]:
+        found = read_enriched(StreamJob(spark, "enrichment", inbox, out, FOLLOW)).where("entity_type = 'vehicle_type'")
+        return [row.entity_id for row in sorted(found.collect())]
+
     add_driver_row_and_trip(1, "van")
-    stream = start_enrichment(job, refresh)
-    try:
-        stream.processAllAvailable()
+    with in_background(spark, JOBS[name], inbox, out, FOLLOW) as wait_for:
+        wait_for(types)
         add_driver_row_and_trip(2, "bike")
-        stream.processAllAvailable()
-    finally:
-        stream.stop()
-    found = read_enriched(job).where("entity_type = 'vehicle_type'").orderBy("message_id")
-    assert [row.entity_id for row in found.collect()] == types
+        wait_for(lambda: len(types()) == 2)
+    assert types() == ["van", last_type]
 
 
-def test_closed_windows_leave_the_state_and_late_trips_raise(spark, inbox, out):
+def test_closed_windows_leave_the_state_and_a_trip_added_too_late_is_quarantined(spark, inbox, out):
     add_file(inbox, "drivers", [])
     add_file(inbox, "trips", [{"trip_id": n, "start_time": minutes(5 * n)} for n in range(20)])
-    assert stream_closed_windows(spark, inbox, out).count() == 17
-    assert spark.read.format("statestore").load(f"{out}/_progress/closed_windows/checkpoint").count() == 3
+    assert JOBS["stream_closed_windows"](spark, inbox, out).count() == 17
+    assert len(state_keys(spark, out, "closed_windows")) == 3
 
-    add_file(inbox, "trips", [{"trip_id": 20, "start_time": minutes(1)}])
-    with pytest.raises(LateRowsDropped):
-        stream_closed_windows(spark, inbox, out)
+    add_file(inbox, "trips", [{"trip_id": start, "start_time": minutes(start)} for start in (84, 85, 100)])
+    closed = JOBS["stream_closed_windows"](spark, inbox, out).orderBy("window_start")
+    assert [row.trip_count for row in closed.collect()] == [1] * 17 + [2]
+    late = spark.read.parquet(f"{out}/quarantine/closed_windows")
+    assert late.select("trip_id", "reason").collect() == [(84, "late")]
 
 
-def test_lookups_wait_for_a_lagging_update_stream_and_old_events_are_forgotten(spark, inbox, out):
+def test_a_message_added_too_late_for_its_session_is_quarantined(spark, inbox, out):
+    for arrivals in ([0, 120], [20, 115]):
+        add_enriched(inbox, *map(minutes, arrivals))
+        sessions = JOBS["stream_driver_sessions"](spark, inbox, out).select("session_start", "message_count")
+    assert sorted(sessions.collect()) == [(T0, 1), (minutes(115), 2)]
+    late = read_quarantine(spark, out, "driver_sessions")
+    assert late.select("arrived_at", "reason").collect() == [(minutes(20), "late")]
+
+
+def test_lookups_wait_for_a_lagging_update_stream_without_being_rewritten(spark, inbox, out):
     def add_updates(*times: float) -> None:
         rows = [message(n, "aggregated.h3", minutes(time), {"h3_region": 6}) for n, time in enumerate(times)]
         add_file(inbox, "aggregated_messages", rows)
@@ -184,6 +257,32 @@ def test_lookups_wait_for_a_lagging_update_stream_and_old_events_are_forgotten(s
     add_file(inbox, "api_requests", lookups)
     add_updates(0, 2)
     assert stream_stale_lookups(spark, inbox, out).collect() == [(0, 1, minutes(2))]
-    add_updates(5, 35.5, 100)
-    assert sorted(stream_stale_lookups(spark, inbox, out).collect()) == [(0, 2, minutes(2)), (99, 1, minutes(100))]
-    assert load(spark, out, "_progress/stale_lookups/recent_events").count() == 2
+    recent = Path(out, "_progress/stale_lookups/recent_events")
+    first_files = set(recent.rglob("part-*"))
+
+    add_updates(100, 5, 35.5)
+    found = stream_stale_lookups(spark, inbox, out, StreamSettings(batch_limit=1, stretch=timedelta(minutes=30)))
+    assert sorted(found.collect()) == [(0, 2, minutes(2)), (99, 1, minutes(100))]
+    assert first_files < set(recent.rglob("part-*"))
+    kept_since = spark.read.parquet(*map(str, set(recent.rglob("part-*")) - first_files))
+    assert kept_since.select("time").collect() == [(minutes(100),)]
+
+
+def test_a_correction_takes_back_its_older_version_without_a_trace(spark, inbox, out):
+    def send(*versions: tuple) -> dict:
+        rows = [
+            message(time, "trips_stream", minutes(time), {"trip_id": trip_id, "driver_id": driver, "price": price})
+            for time, trip_id, driver, price in versions
+        ]
+        add_file(inbox, "trip_messages", rows)
+        JOBS["stream_trip_corrections"](spark, inbox, out)
+        drivers = load(spark, out, "corrected_totals").where("entity_type = 'driver'").collect()
+        return {row.entity_id: (row.trip_count, str(row.total_revenue)) for row in drivers}
+
+    add_file(inbox, "drivers", [])
+    first = [(10, 1, "a", math.nan), (11, 2, "a", 1e30), (12, 3, "a", 0.25), (13, 2**62, "b", 1), (14, None, "a", 1)]
+    assert send(*first) == {"a": (4, "nan"), "b": (1, "1.0")}
+    # The last two are older than the standing version, and made up to be rejected.
+    later = [(999 * DAY, 1, "a", 2), (20, 2, "a", 4), (21, 2**62, "a", 8), (5, 3, "c", 16), (22, 3, "c", "n/a")]
+    assert send(*later) == {"a": (5, "15.25")}
+    assert read_quarantine(spark, out, "corrections").select("message_id", "reason").collect() == [(22, "bad_price")]

@@ -13,8 +13,8 @@ from tests.helpers import add_file, assert_same_rows
 from tripmetrics.entities import ENTITY_TYPES
 from tripmetrics.functions.times import EPOCH
 from tripmetrics.plans.stores import fill_store_copies
-from tripmetrics.sources.tables import load
 from tripmetrics.stores.cache import read_cache
+from tripmetrics.stores.catalog import load
 from tripmetrics.stores.mirrors import Mirrors
 from tripmetrics.streaming.runner import StreamSettings
 from tripmetrics.streaming.sink import metrics_sink_job
@@ -60,4 +60,4 @@ def assert_copies_equal_stores(spark, out: str, mirrors: Mirrors) -> None:
             database.execute(statement.replace("%s", "?"), values)
     for table in (f"{kind}_metrics" for kind in ENTITY_TYPES):
         stored = load(spark, out, table).drop("total_duration")
-        assert_same_rows(database.execute(f"SELECT * FROM {table}").fetchall(), stored.collect())
+        assert_same_rows(database.execute(f"SELECT * EXCLUDE last_step FROM {table}").fetchall(), stored.collect())

@@ -3,19 +3,19 @@
 import json
 import logging
 from datetime import date, datetime
-from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import T0, add_file, assert_same_rows, message, minutes, query, write_datasets
+from tests.helpers import T0, add_file, assert_same_rows, crash_writing, message, minutes, query, write_datasets
 from tripmetrics.entities import ID_FIELDS, topics_of
 from tripmetrics.jobs import JOBS
 from tripmetrics.plans import replay
-from tripmetrics.sources.logs import open_log, read_quarantine
-from tripmetrics.sources.tables import load
+from tripmetrics.sources.logs import MESSAGE_SCHEMA, open_log, read_quarantine
+from tripmetrics.sources.tables import Step
 from tripmetrics.stores.cache import read_cache
+from tripmetrics.stores.catalog import load
 
 TRIP = {"driver_id": "d1", "passenger_id": '["p"]', "start_location_id": 6, "duration_min": 10.0, "price": 2.5}
 VAN_DRIVER = {"row_no": 1, "driver_id": "d1", "vehicle_type": "van"}
@@ -31,10 +31,10 @@ def json_lines(folder: Path, pattern: str) -> list[dict]:
     return [json.loads(line) for file in folder.glob(f"{pattern}/part-*") for line in file.read_bytes().splitlines()]
 
 
-def published_files(folder: str) -> list[list[datetime]]:
-    """The arrival times in each file of a raw log, in the order in which a stream takes the files."""
-    files = sorted(Path(folder).glob("trip_messages.parquet/*/*/part-*"), key=lambda file: file.stat().st_mtime)
-    return [pq.ParquetFile(file).read()["arrived_at"].to_pylist() for file in files]
+def published_steps(folder: str) -> list[list[datetime]]:
+    """The arrival times in each step of a raw log, in the order of the steps' names."""
+    steps = sorted(Path(folder).glob("trip_messages.parquet/batch=*"))
+    return [sorted(pq.read_table(step, columns=["arrived_at"])["arrived_at"].to_pylist()) for step in steps]
 
 
 def test_one_trip_through_all_layers(spark, inbox, out):
@@ -69,14 +69,17 @@ def test_replaying_the_trip_file_gives_the_backfilled_totals(spark, awkward, inb
     assert_same_rows(JOBS["all_jobs_end_to_end"](spark, inbox).collect(), backfilled.collect())
 
 
-def test_published_files_hold_whole_chunks_in_time_order_and_are_sent_once(spark, inbox, out, caplog, many_tasks):
-    add_file(inbox, "trips", [{"trip_id": n, "start_time": minutes(n * 37 % 199)} for n in range(199)])
+def test_published_steps_hold_whole_chunks_in_time_order_and_are_sent_once(spark, inbox, out, caplog, monkeypatch):
+    monkeypatch.setattr(replay, "CHUNKS_PER_STEP", 10)
+    add_file(inbox, "trips", [{"trip_id": n, "start_time": minutes(1 + n * 37 % 199)} for n in range(199)])
+    with crash_writing("trip_messages.parquet", just_after=True):
+        replay.publish_trip_messages(spark, inbox, out)
+    assert published_steps(out) == [[minutes(n) for n in range(1, 51)]]
     with caplog.at_level(logging.INFO, "tripmetrics"):
         for _ in range(2):
             replay.publish_trip_messages(spark, inbox, out)
-    files = published_files(out)
-    assert sum(files, []) == [minutes(n) for n in range(199)]
-    assert len(files) > 1 and all(times[0].minute % 5 == 0 for times in files)
+    steps = published_steps(out)
+    assert sum(steps, []) == [minutes(n) for n in range(1, 200)] and list(map(len, steps)) == [50, 50, 50, 49]
     assert caplog.text.count("sent 199 messages") == 1
 
 
@@ -87,16 +90,6 @@ def test_two_files_published_to_one_log_get_different_message_ids(spark, tmp_pat
     assert open_log(spark, out, "raw").read().select("message_id").distinct().count() == 6
 
 
-def test_an_oversized_chunk_is_spread_over_consecutive_files(spark, inbox, out, monkeypatch, many_tasks):
-    monkeypatch.setattr(replay, "MAX_ROWS_IN_UNSPLIT_CHUNK", 100)
-    for _ in range(8):
-        add_file(inbox, "trips", [{"trip_id": n, "start_time": minutes(7 if n % 4 else n + 1)} for n in range(100)])
-    replay.publish_trip_messages(spark, inbox, out)
-    files = published_files(out)
-    assert sum(map(len, files)) == 800 and max(map(len, files)) < 300
-    assert all(earlier <= later for earlier, later in pairwise(sum(files, [])))
-
-
 @pytest.mark.parametrize("starts, sent", [([0, 10], 1), ([0, 11], 2), ([3, 3, 3], 0)])
 def test_trips_that_would_open_one_more_chunk_are_not_sent(spark, inbox, starts, sent):
     add_file(inbox, "trips", [{"trip_id": 1, "start_time": minutes(start)} for start in starts])
@@ -167,10 +160,22 @@ def test_the_archive_has_one_line_per_message_in_its_topics_folder(spark, awkwar
     assert_same_rows([(line["message_id"], line["payload"]) for line in lines], expected)
 
 
-def test_each_repaired_message_is_replayed_once(spark, inbox, out):
+def test_every_odd_topic_and_entity_type_gets_a_folder_of_its_own(spark, inbox, out):
+    names = sorted(["", "other", "Other", "a/b", "a_b", "é", "..", "x" * 300, "x" * 301])
+    messages = [message(number, name, T0, None) for number, name in enumerate(names)]
+    write_datasets(inbox, trip_messages=messages, stored_totals=[{"entity_type": n, "entity_id": "1"} for n in names])
+    assert sorted(row.topic for row in JOBS["archive_topics_json_lines"](spark, inbox, out).collect()) == names
+    assert sorted(row.entity_type for row in JOBS["export_store_snapshots"](spark, inbox, out).collect()) == names
+    for folders in ("archive/layer=raw/topic_folder=*", "snapshots/*/store=persistent/entities=*"):
+        assert len({folder.name.lower() for folder in Path(out).glob(folders)}) == len(names)
+
+
+def test_each_repaired_message_is_replayed_once_under_an_id_of_its_own(spark, inbox):
+    raw_log = open_log(spark, inbox, "raw")
     # Made-up prices in a notation that enrichment rejects.
     for number, price in enumerate(["12,50", "1,250", "-3,5"]):
-        add_file(inbox, "trip_messages", [message(number, "trips_stream", T0, {"price": price})])
-        JOBS["replay_repaired_trips"](spark, inbox, out)
-    replayed = JOBS["typed_trip_table"](spark, out).select("message_id", "price")
-    assert sorted(replayed.collect()) == [(0, 12.5), (2, -3.5)]
+        original = spark.createDataFrame([message(number, "trips_stream", T0, {"price": price})], MESSAGE_SCHEMA)
+        raw_log.publish(original, Step("app", number))
+        JOBS["replay_repaired_trips"](spark, inbox, inbox)
+    assert sorted(row.price for row in JOBS["typed_trip_table"](spark, inbox).collect()) == [-3.5, 12.5]
+    assert raw_log.read().select("message_id").distinct().count() == 5

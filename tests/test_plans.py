@@ -4,10 +4,14 @@ import re
 
 import pytest
 
-from tests.helpers import T0, plan_of, shared_data
+from tests.helpers import T0, minutes, plan_of, shared_data, write_datasets
 from tripmetrics.jobs import JOBS
 from tripmetrics.operators.enrichment import entity_totals
+from tripmetrics.operators.messages import decode_aggregated
+from tripmetrics.plans import serving
 from tripmetrics.sources import datasets
+from tripmetrics.sources.logs import open_log
+from tripmetrics.stores.cache import bursts_of_writes
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -40,6 +44,27 @@ def test_a_single_lookup_filters_in_the_scan(spark):
     assert "EqualTo(cache_key,h3:6)" in plan
 
 
+def test_single_trips_and_messages_are_summed_without_a_sort(spark):
+    folder = shared_data("sf0.001")
+    bursts = bursts_of_writes(decode_aggregated(open_log(spark, folder, "aggregated").read()))
+    assert "SortAggregate" not in plan_of(bursts) + plan_of(JOBS["replay_chunk_report"](spark, folder))
+
+
+def test_listings_do_not_multiply_keys_by_patterns(spark, inbox, monkeypatch):
+    sorted_rows, running = [], serving.running
+
+    def count_and_run(rows, *arguments, **options):
+        sorted_rows.append(rows.count())
+        return running(rows, *arguments, **options)
+
+    monkeypatch.setattr(serving, "running", count_and_run)
+    keys = [{"cache_key": f"h3:{n}", "payload": "{}", "expires_at": minutes(n)} for n in range(1000)]
+    calls = [{"request_id": n, "requested_at": minutes(n), "entity": "*" * n + "3"} for n in range(1, 31)]
+    answers = serving.serve_key_listings(spark, write_datasets(inbox, cache_entries=keys, api_requests=calls))
+    assert dict(answers.select("request_id", "key_count").collect()) == {n: 999 - n for n in range(1, 31)}
+    assert sorted_rows == [1000 + 2 * 30]
+
+
 def test_rankings_are_cut_before_they_are_shuffled(spark):
     plan = plan_of(JOBS["top_drivers_per_region"](spark, shared_data("sf0.001")))
     assert "row_number(), 10, Partial" in plan

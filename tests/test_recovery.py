@@ -1,16 +1,17 @@
 """Stream jobs lose and repeat nothing, however their input is batched and wherever they crash."""
 
+import logging
+import random
 from contextlib import contextmanager
-from datetime import timedelta
 from itertools import batched
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_datasets
-from tests.helpers import add_file, assert_matches_spec, assert_same_rows, query
+from tests.helpers import add_file, assert_matches_spec, assert_same_rows, crash_writing, minutes, query
 from tripmetrics.jobs import JOBS
-from tripmetrics.sources.files import Draft
 from tripmetrics.stores.lifetime import read_lifetime_totals
 from tripmetrics.streaming.runner import StreamJob, StreamSettings
 
@@ -32,10 +33,21 @@ STREAM_JOBS = [
     "stream_driver_sessions",
     "stream_region_leaderboard",
     "stream_stale_lookups",
+    "stream_trip_corrections",
+]
+NEED_TIME_ORDER = [
+    "passenger_window_job",
+    "metrics_sink_job",
+    "latest_store_merge",
+    "all_jobs_end_to_end",
+    "stream_closed_windows",
+    "stream_dedupe_trips",
+    "stream_driver_sessions",
+    "stream_stale_lookups",
 ]
 
 
-class Feed:
+class Deliveries:
     """Delivers the awkward datasets to a folder: the static ones at once, the streams a third at a time."""
 
     def __init__(self, folder: str):
@@ -62,33 +74,17 @@ def crash_after_first_batch():
             handle(batch, step)
             raise OSError("simulated crash")
 
-        return start(job, stream, handle_and_crash, *options, **named)
+        is_intake = "checkpoint" in named
+        return start(job, stream, handle if is_intake else handle_and_crash, *options, **named)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
         patch.setattr(StreamJob, "start", start_doomed)
         yield
 
 
-@contextmanager
-def crash_writing(table: str, just_after: bool = False):
-    """Fail just before or just after rows reach one table, while other writes go through."""
-    rename = Draft.rename
-
-    def rename_or_crash(draft, target):
-        if f"/{table}/" not in target.path:
-            return rename(draft, target)
-        if just_after:
-            rename(draft, target)
-        raise OSError("simulated crash")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
-        patch.setattr(Draft, "rename", rename_or_crash)
-        yield
-
-
 @pytest.mark.parametrize("name", STREAM_JOBS)
 def test_a_crashed_job_resumes_in_small_batches(spark, name, inbox, out):
-    feed = Feed(inbox)
+    feed = Deliveries(inbox)
     feed.deliver(1)
     with crash_after_first_batch():
         JOBS[name](spark, inbox, out)
@@ -100,20 +96,27 @@ def test_a_crashed_job_resumes_in_small_batches(spark, name, inbox, out):
     "name", ["archive_topics_json_lines", "stream_driver_sessions", "stream_dedupe_trips", "sink_without_redeliveries"]
 )
 def test_a_stopped_job_keeps_its_state_and_an_idle_run_changes_nothing(spark, name, inbox, out):
-    feed = Feed(inbox)
+    feed = Deliveries(inbox)
     for thirds in (2, 1, 0):
         feed.deliver(thirds)
         assert_matches_spec(JOBS[name](spark, inbox, out), name, inbox)
 
 
+@pytest.mark.parametrize("name", NEED_TIME_ORDER)
+def test_shuffled_files_in_small_batches_give_the_answer_of_one_batch(spark, name, inbox, out):
+    for dataset, rows in awkward_datasets(seed=2).items():
+        random.Random(0).shuffle(rows)
+        for third in batched(rows, len(rows) // 3 + 1):
+            add_file(inbox, dataset, list(third))
+    assert_matches_spec(JOBS[name](spark, inbox, out, StreamSettings(batch_limit=1)), name, inbox)
+
+
 @pytest.mark.parametrize(
-    "name, job", [("stream_sliding_region_demand", "region_demand"), ("stream_quality_counters", "quality_counters")]
+    "name", ["stream_sliding_region_demand", "stream_quality_counters", "stream_region_leaderboard"]
 )
-def test_a_limit_on_disorder_shrinks_the_state_and_not_the_result(spark, name, job, inbox, out):
-    Feed(inbox).deliver(3)
-    result = JOBS[name](spark, inbox, out, StreamSettings(batch_limit=2, max_disorder=timedelta(minutes=1)))
-    assert_matches_spec(result, name, inbox)
-    assert spark.read.format("statestore").load(f"{out}/_progress/{job}/checkpoint").count() < result.count() / 10
+def test_views_per_window_keep_no_stream_state(spark, name, awkward, out):
+    assert_matches_spec(JOBS[name](spark, awkward, out), name, awkward)
+    assert list(Path(out).glob("_progress/*/checkpoint/state")) == []
 
 
 def test_windows_published_just_before_a_crash_are_not_published_again(spark, awkward, out):
@@ -124,7 +127,7 @@ def test_windows_published_just_before_a_crash_are_not_published_again(spark, aw
 
 @pytest.mark.parametrize("table", ["cache", "h3_metrics"])
 def test_the_sink_completes_a_batch_that_reached_only_some_tables(spark, table, inbox, out):
-    feed, sink = Feed(inbox), JOBS["metrics_sink_job"]
+    feed, sink = Deliveries(inbox), JOBS["metrics_sink_job"]
     feed.deliver(1)
     sink(spark, inbox, out)
     feed.deliver(2)
@@ -150,6 +153,27 @@ def test_loading_in_pieces_equals_loading_at_once(spark, name, awkward, tmp_path
     assert_matches_spec(result, name, awkward)
 
 
+def test_a_load_is_new_if_any_column_or_its_file_differs(spark, tmp_path, out, caplog):
+    def load(folder: str, **options) -> tuple[int, int]:
+        published = JOBS["publish_trip_messages"](spark, str(tmp_path / folder), out, **options)
+        totals = JOBS["incremental_trip_load"](spark, str(tmp_path / folder), out, **options)
+        sent = spark.read.parquet(f"{out}/trip_messages.parquet").count()
+        assert totals.where("entity_type = 'h3'").first().trip_count == sent
+        return published.first().distance_km, sent
+
+    trips = [{"trip_id": 1, "start_time": minutes(start), "price": 2.0} for start in (0, 1)]
+    for folder, km in [("first", 1), ("twin", 1), ("changed", 9)]:
+        add_file(tmp_path / folder, "drivers", [])
+        add_file(tmp_path / folder, "trips", [row | {"distance_km": km} for row in trips])
+    with caplog.at_level(logging.WARNING, "tripmetrics"):
+        assert [load("first"), load("first"), load("twin")] == [(1, 2), (1, 2), (1, 4)]
+    assert caplog.text.count("already") == 2
+
+    [original], [changed] = ((tmp_path / folder / "trips.parquet").iterdir() for folder in ("first", "changed"))
+    original.write_bytes(changed.read_bytes())
+    assert [load("first"), load("first", load_id="a/b"), load("twin", load_id="a/b")] == [(9, 6), (9, 8), (9, 8)]
+
+
 def test_a_failed_backfill_leaves_the_earlier_tables_and_a_rerun_adds_nothing(spark, awkward, out):
     JOBS["backfill_metric_tables"](spark, awkward, out)
     with crash_writing("driver_metrics"):

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import T0, add_file, message, minutes
+from tripmetrics.functions.times import WINDOW
 from tripmetrics.jobs import JOBS
 from tripmetrics.session import checkpoint_root
 from tripmetrics.sources.kafka import KafkaLog, from_records, to_records
@@ -74,6 +75,7 @@ def test_kafka_is_read_from_the_earliest_message(spark):
         "kafka.bootstrap.servers": BROKERS,
         "subscribe": "trips_stream",
         "startingOffsets": "earliest",
+        "includeHeaders": "true",
         "maxOffsetsPerTrigger": "500",
     }
 
@@ -81,7 +83,8 @@ def test_kafka_is_read_from_the_earliest_message(spark):
 def test_kafka_records_become_messages_and_back(spark):
     # Made-up records, one of them not valid UTF-8.
     records = spark.sql(
-        """SELECT *, 'trips_stream' AS topic, TIMESTAMP '2025-03-31 00:00:00Z' AS timestamp
+        """SELECT *, 'trips_stream' AS topic, TIMESTAMP '2025-03-31 00:00:00Z' AS timestamp,
+            CAST(NULL AS array<struct<key: string, value: binary>>) AS headers
         FROM VALUES (0, 5L, binary('{"é": 1}')), (1, 5L, X'FF'), (1, 6L, NULL) AS records(partition, offset, value)"""
     )
     messages = from_records(records)
@@ -89,13 +92,38 @@ def test_kafka_records_become_messages_and_back(spark):
     assert len({row.message_id for row in rows}) == 3
     assert [(row.arrived_at, row.payload) for row in rows] == [(T0, '{"é": 1}'), (T0, "�"), (T0, None)]
     rejected = to_records(messages.selectExpr("*", "'not_object' AS reason")).first()
-    assert rejected == ("trips_stream", '{"é": 1}', [("reason", b"not_object")])
+    assert rejected == ("trips_stream", '{"é": 1}', [("message_id", b"5"), ("reason", b"not_object")])
 
 
-def test_a_folder_log_is_forwarded_to_kafka_oldest_file_first(spark, inbox, out, monkeypatch):
+def test_a_folder_log_is_forwarded_to_kafka_oldest_chunk_first(spark, inbox, out, monkeypatch):
     sent = []
-    monkeypatch.setattr(KafkaLog, "publish", lambda _, messages, step: sent.extend(to_records(messages).collect()))
-    for number in range(3):
-        add_file(inbox, "trip_messages", [message(number, "trips_stream", minutes(number), str(number))])
-    JOBS["forward_trips_to_kafka"](spark, inbox, out, StreamSettings(batch_limit=1, brokers=BROKERS))
-    assert sent == [("trips_stream", text) for text in "012"]
+    monkeypatch.setattr(KafkaLog, "publish", lambda _, messages, step: sent.append(to_records(messages).collect()))
+    for number in (2, 0, 1):
+        add_file(inbox, "trip_messages", [message(number, "trips_stream", minutes(5 * number), str(number))])
+    JOBS["forward_trips_to_kafka"](spark, inbox, out, StreamSettings(stretch=WINDOW, brokers=BROKERS))
+    assert [[record[:2] for record in batch] for batch in sent] == [[("trips_stream", text)] for text in "012"]
+
+
+def test_batches_that_are_sent_to_kafka_twice_count_once(spark, inbox, out, tmp_path, monkeypatch):
+    # A folder of records per layer stands in for the brokers.
+    def folder(log: KafkaLog) -> str:
+        (tmp_path / log.topics[0]).mkdir(exist_ok=True)
+        return str(tmp_path / log.topics[0])
+
+    def publish_twice(log: KafkaLog, messages, step) -> None:
+        stamps = ["now() AS timestamp", "explode(array(0, 1)) AS partition", "xxhash64(headers) >> 20 AS offset"]
+        to_records(messages).selectExpr("*", *stamps).write.parquet(folder(log), "append")
+
+    def stream(log: KafkaLog, topics, batch_limit):
+        schema = """topic string, value string, headers array<struct<key: string, value: binary>>,
+            timestamp timestamp, partition int, offset bigint"""
+        records = spark.readStream.schema(schema).parquet(folder(log))
+        return from_records(records.where(records.topic.isin(topics or log.topics)))
+
+    monkeypatch.setattr(KafkaLog, "publish", publish_twice)
+    monkeypatch.setattr(KafkaLog, "stream", stream)
+    add_file(inbox, "drivers", [])
+    add_file(inbox, "trip_messages", [message(number, "trips_stream", T0, {"price": 2}) for number in range(3)])
+    for name in ("forward_trips_to_kafka", "all_jobs_end_to_end"):
+        totals = JOBS[name](spark, inbox, out, StreamSettings(brokers=BROKERS))
+    assert totals.select("trip_count", "total_revenue").collect() == [(3, 6.0)] * 4

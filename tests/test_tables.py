@@ -5,13 +5,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tripmetrics.sources import tables
 from tripmetrics.sources.files import Location
-from tripmetrics.sources.tables import KeyedTable, Step, Table, append, read_appended
+from tripmetrics.sources.tables import Step, Table, append, read_appended
+from tripmetrics.stores.catalog import load
+from tripmetrics.stores.folds import summed, upserted
 
 
-def counts(spark, first: int, end: int):
-    return spark.range(first, end, numPartitions=1).withColumn("n", F.lit(1).cast("bigint"))
+def counts(spark, first: int, end: int, n: int = 1):
+    return spark.range(first, end, numPartitions=1).withColumn("n", F.lit(n).cast("bigint"))
 
 
 def test_a_failed_write_leaves_the_earlier_table(spark, out):
@@ -19,8 +20,7 @@ def test_a_failed_write_leaves_the_earlier_table(spark, out):
     table.replace(spark.range(3))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         table.replace(spark.range(9).selectExpr("1 div (id - 5) AS id"))
-    assert table.read().count() == 3
-    assert [entry.name for entry in Path(out).iterdir() if entry.name.isdigit()] == ["0000000000"]
+    assert table.read().count() == spark.read.parquet(out).count() == 3
 
 
 def test_an_appended_step_is_taken_once(spark, out):
@@ -29,33 +29,49 @@ def test_an_appended_step_is_taken_once(spark, out):
     assert read_appended(Location(spark, out), "id bigint").count() == 4
 
 
-def test_steps_of_different_writers_are_told_apart(spark, out):
-    table = KeyedTable(Location(spark, out), ["id"], initial=counts(spark, 0, 2))
-    for step in (Step("a", 0), Step("b", 0), Step("a", 0)):
-        table.add(counts(spark, 1, 3), step)
-    assert dict(table.read().collect()) == {0: 1, 1: 3, 2: 2}
+def test_steps_of_different_writers_are_told_apart_before_and_after_compaction(spark, out):
+    table = Table(Location(spark, out), summed("id"), initial=counts(spark, 0, 2))
+    for _ in range(2):
+        for step in (Step("a", 0), Step("b-1", 0), Step("a", 0)):
+            table.add(counts(spark, 1, 3), step)
+        assert dict(table.read().collect()) == {0: 1, 1: 3, 2: 2}
+        table.compact()
 
 
-def test_small_changes_are_written_alone_and_folded_in_from_time_to_time(spark, out, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
-    KeyedTable(Location(spark, out), ["id"]).add(counts(spark, 0, 10), Step("earlier run"))
-    table, written = KeyedTable(Location(spark, out), ["id"]), []
-    for number in range(7):
-        table.add(counts(spark, number, number + 2), Step("stream", number))
-        written.append(table.last_written().count())
-    assert written == [2] * 7
-    assert [row.n for row in table.read().orderBy("id").collect()] == [2, 3, 3, 3, 3, 3, 3, 2, 1, 1]
-    assert {int(Path(file).parent.name) for file in table.read().inputFiles()} == {9, 10}
-    assert [int(Path(folder).name) for folder in table.superseded()] == [0, 6, 7, 8]
+def test_a_compacted_table_is_plain_parquet_and_keeps_what_it_has_superseded(spark, out):
+    table = Table(Location(spark, out), upserted("id"))
+    for number in range(4):
+        table.add(counts(spark, number, number + 2, n=number), Step("stream", number))
+    assert table.added_by(Step("stream", 3)).count() == 2
+    files = {file.name for file in Path(out).rglob("part-*")}
 
+    assert [table.compact(), table.compact()] == [3, 0]
+    assert dict(spark.read.parquet(out).select("id", "n").collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3}
+    assert spark.read.parquet(out).count() == 5
+    assert {file.name for file in Path(out, "_superseded").rglob("part-*")} == files
 
-def test_rows_that_are_not_retained_leave_the_table(spark, out):
-    table = KeyedTable(Location(spark, out), ["id"])
-    table.upsert(counts(spark, 0, 4), Step("stream", 0), retain="id > 0")
-    table.upsert(counts(spark, 4, 5), Step("stream", 1), retain="id > 2")
-    assert dict(table.read().collect()) == {3: 1, 4: 1}
 
+def test_a_batch_that_comes_during_compaction_is_kept(spark, out):
+    def fold_while_a_batch_comes(rows):
+        writer.add(counts(spark, 0, 1), Step("stream", 2))
+        return summed("id")(rows)
 
-def test_reading_a_table_that_was_never_written_says_so(spark, out):
+    writer = Table(Location(spark, out), summed("id"))
+    for number in range(2):
+        writer.add(counts(spark, 0, 1), Step("stream", number))
+    Table(Location(spark, out), fold_while_a_batch_comes).compact()
+    assert writer.read().collect() == [(0, 3)]
+
+
+def test_replacing_a_table_forgets_its_steps(spark, out):
+    table = Table(Location(spark, out), summed("id"))
+    for _ in range(2):
+        table.replace(counts(spark, 0, 1))
+        table.add(counts(spark, 0, 1), Step("load"))
+        assert table.read().collect() == [(0, 2)]
+
+
+@pytest.mark.parametrize("name", ["nothing", "cache"])
+def test_reading_a_table_that_was_never_written_says_so(spark, out, name):
     with pytest.raises(FileNotFoundError, match="no table"):
-        tables.load(spark, out, "nothing")
+        load(spark, out, name)

@@ -28,15 +28,18 @@ OPTIONS = {
     "output_dir": (str, "the folder for tables, logs and saved progress; a stream job resumes from it"),
     "follow": (bool, "keep running instead of stopping at the end of the input"),
     "save_every": (str, "how often a following job takes in new input and saves its progress"),
-    "batch_limit": (int, "the most files, or Kafka messages, per batch"),
-    "max_disorder": (minutes, "how many minutes the input may be out of order; older windows leave the state"),
+    "batch_limit": (int, "the most files, or Kafka messages, per batch; and the most stretches once they are in order"),
+    "stretch": (minutes, "how many minutes of input a job that needs it in time order always takes whole"),
+    "max_disorder": (minutes, "how many minutes windows stay open for input that is added after later input"),
+    "input_complete": (bool, "no more input will come, so publish the windows that are open at its end too"),
+    "layer": (str, "raw, enriched or aggregated; by default all three"),
+    "chunks_per_batch": (int, "the most five-minute chunks per batch"),
     "brokers": (str, "Kafka bootstrap servers, if the topics are there instead of in folders"),
     "redis_url": (str, "a Redis server to keep a copy of the cache in"),
     "postgres_url": (str, "a PostgreSQL database to keep a copy of the lifetime tables in"),
     "window_length": (minutes, "the length of a window in minutes"),
-    "refresh_drivers": (bool, "pick up a changed driver file without a restart"),
     "model_dir": (str, "the output folder of the job that saved the model"),
-    "load_id": (str, "the name under which a load is applied only once; by default derived from its rows"),
+    "load_id": (str, "the name under which a load is applied only once; by default from its files and their rows"),
     "entity": (str, "an entity type; a listing also takes wildcards"),
     "entity_id": (str, "the id to look up"),
     "as_of": (datetime.fromisoformat, "the moment at which cache entries must be alive, as ISO text"),

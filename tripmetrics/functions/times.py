@@ -6,7 +6,7 @@ time zone, which moves the times that a daylight-saving change skips. Nothing he
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROSECOND = timedelta(microseconds=1)
@@ -66,6 +66,21 @@ def floor_time(time: Column, length: timedelta) -> Column:
     return time - interval(MICROSECOND) * F.pmod(epoch_micros(time), F.lit(length // MICROSECOND))
 
 
+def period_end(moment: datetime, length: timedelta) -> datetime:
+    """The end of the clock-aligned period that holds ``moment``."""
+    return moment - (moment - EPOCH) % length + length
+
+
+def order_key(time: str, tie_breaker: str) -> Column:
+    """One number that sorts like a time and then a 64-bit id. Unlike a struct, it can be aggregated without a sort."""
+    return epoch_micros(F.col(time)).cast("decimal(18,0)") * F.expr(f"{2**64}BD") + F.col(tie_breaker)
+
+
+def tie_breaker_of(key: Column) -> Column:
+    """The id within an ``order_key``."""
+    return (F.pmod(key + F.expr(f"{2**63}BD"), F.expr(f"{2**64}BD")) - F.expr(f"{2**63}BD")).cast("bigint")
+
+
 def period_start(name: str, length: timedelta) -> Column:
     """A cheaper ``floor_time`` for grouping keys: once per ``groupBy``, and it drops rows without a time."""
     return F.window(name, duration_text(length)).start
@@ -81,13 +96,14 @@ def as_utc(instant: Column) -> Column:
     return at(EPOCH) + interval(MICROSECOND) * F.unix_micros(instant)
 
 
-def to_event_time(time: Column) -> Column:
-    """A stand-in for ``time`` that a watermark can be set on."""
-    return as_instant(time + interval(_EVENT_TIME_SHIFT))
+def with_watermark(stream: DataFrame, time: Column, disorder: timedelta) -> DataFrame:
+    """Add ``event_time``, a stand-in for a zone-less time, with a watermark that trails it by ``disorder``."""
+    timed = stream.withColumn("event_time", as_instant(time + interval(_EVENT_TIME_SHIFT)))
+    return timed.withWatermark("event_time", duration_text(disorder))
 
 
 def from_event_time(event_time: Column) -> Column:
-    """The inverse of ``to_event_time``."""
+    """The zone-less time that an ``event_time`` stands for."""
     return as_utc(event_time) - interval(_EVENT_TIME_SHIFT)
 
 

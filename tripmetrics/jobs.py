@@ -21,8 +21,12 @@ from tripmetrics.plans import (
     trip_quality,
     vehicles,
 )
+from tripmetrics.stores import catalog
 from tripmetrics.streaming import (
     archive,
+    catch_up,
+    clock,
+    corrections,
     end_to_end,
     enrich,
     forward,
@@ -38,13 +42,15 @@ from tripmetrics.streaming import (
 JOBS_BY_AREA = {
     "From trips to stored metrics": [
         replay.publish_trip_messages,
+        forward.time_ordered_log_feed,
         forward.forward_trips_to_kafka,
         enrich.enrich_and_split_job,
+        enrich.stream_driver_refresh,
         windows.driver_window_job,
         windows.passenger_window_job,
         windows.vehicle_type_window_job,
         windows.region_window_job,
-        windows.clock_fired_windows,
+        clock.clock_fired_windows,
         sink.metrics_sink_job,
         sink.latest_store_merge,
         end_to_end.all_jobs_end_to_end,
@@ -68,7 +74,9 @@ JOBS_BY_AREA = {
         metrics.hourly_daily_rollup,
         stores.export_store_snapshots,
         stores.fill_store_copies,
+        catalog.compact_tables,
         archive.archive_topics_json_lines,
+        catch_up.backlog_catch_up,
         windows.window_jobs_restart,
     ],
     "Preparing input": [
@@ -99,6 +107,7 @@ JOBS_BY_AREA = {
     ],
     "Live views": [
         live_totals.stream_running_totals,
+        corrections.stream_trip_corrections,
         live_totals.stream_quality_counters,
         live_totals.stream_approx_active_entities,
         live_totals.stream_region_leaderboard,

@@ -26,9 +26,9 @@ def vehicle_types(drivers: DataFrame) -> DataFrame:
     return last_rows(drivers, "driver_id", "vehicle_type").withColumn("driver_listed", F.lit(True))
 
 
-def with_vehicle_type(trips: DataFrame, types: DataFrame, backlog: DataFrame | None = None) -> DataFrame:
+def with_vehicle_type(trips: DataFrame, types: DataFrame) -> DataFrame:
     """Every trip with its ``vehicle_type`` and ``driver_listed`` from ``vehicle_types``."""
-    return lookup(trips, types, ["driver_id"], backlog=backlog).withColumns(
+    return lookup(trips, types, ["driver_id"]).withColumns(
         {"vehicle_type": or_unknown("vehicle_type"), "driver_listed": F.col("driver_listed").isNotNull()}
     )
 

@@ -70,15 +70,8 @@ def salted_join(rows: DataFrame, side: DataFrame, keys: list[str], hot: dict[int
     return rows.join(side, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup(
-    rows: DataFrame, side: DataFrame, keys: list[str], how: str = "left", backlog: DataFrame | None = None
-) -> DataFrame:
-    """Join ``side`` onto ``rows``: by broadcast if it measures small enough, else by a salted shuffle.
-
-    A stream cannot be searched for hot keys, so its caller passes the same source read in batch as
-    ``backlog``.
-    """
+def lookup(rows: DataFrame, side: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join ``side`` onto ``rows``: by broadcast if it measures small enough, else by a salted shuffle."""
     if fits_broadcast(side):
         return rows.join(F.broadcast(side), keys, how)
-    hot = hot_keys(backlog if rows.isStreaming else rows, keys)
-    return salted_join(rows, side.hint("merge"), keys, hot, how)
+    return salted_join(rows, side.hint("merge"), keys, hot_keys(rows, keys), how)

@@ -15,7 +15,10 @@ WITH writes AS (
     SELECT * FROM ordered QUALIFY step >= max(if(afresh, step, 0)) OVER (PARTITION BY cache_key)
 )
 SELECT cache_key, sum(n)::BIGINT AS trip_count,
-    CASE WHEN count(*) = 1 THEN max(minutes) WHEN sum(n) = 0 THEN 0 ELSE sum(n * minutes) / sum(n) END AS avg_duration,
+    list_reduce(
+        list([n, minutes] ORDER BY step),
+        lambda a, b: [a[1] + b[1], if(a[1] + b[1] = 0, 0, (a[1] * a[2] + b[1] * b[2]) / (a[1] + b[1]))]
+    )[2] AS avg_duration,
     sum(km) AS total_distance, sum(revenue) AS total_revenue,
     if(count(*) = 1, max(start_text), NULL) AS start_time, arg_max(expires_at, step) AS expires_at
 FROM last_life

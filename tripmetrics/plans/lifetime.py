@@ -1,5 +1,7 @@
 """Batch jobs that build or extend the four lifetime tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmetrics.entities import ENTITY
@@ -12,6 +14,14 @@ from tripmetrics.sources.logs import open_log, quarantine
 from tripmetrics.sources.tables import Step, append
 from tripmetrics.stores.lifetime import LifetimeTables
 
+log = logging.getLogger(__name__)
+
+
+def _load(tables: LifetimeTables, results: DataFrame, step: Step) -> None:
+    if not tables.add(results, step):
+        log.warning("added nothing: the tables have the load %s already", step.writer)
+    tables.compact()
+
 
 def _trip_totals(spark: SparkSession, data_dir: str, trips: DataFrame) -> DataFrame:
     totals = entity_totals(trips, datasets.read(spark, data_dir, "drivers"))
@@ -31,13 +41,12 @@ def incremental_trip_load(
     """Add a trip file to the lifetime tables, which start from ``stored_totals`` if they are new.
 
     Each table remembers the loads it has taken, so a repeated or interrupted load can simply be run again.
-    A load is recognised by ``load_id``, or else by its trips.
+    A load is recognised by ``load_id``, or else by its files and all that they hold.
     """
     trips = datasets.read(spark, data_dir, "trips")
-    load_id = load_id or datasets.fingerprint(trips, ["trip_id", "start_time", "price"])[1]
     opening = datasets.read_if_present(spark, data_dir, "stored_totals")
     tables = LifetimeTables(spark, output_folder(spark, output_dir), opening)
-    tables.add(_trip_totals(spark, data_dir, trips), Step(f"trips-{load_id}"))
+    _load(tables, _trip_totals(spark, data_dir, trips), Step(f"trips-{datasets.load_name(trips, load_id)}"))
     return tables.read()
 
 
@@ -46,17 +55,17 @@ def persistent_store_upsert(
 ) -> DataFrame:
     """Add a batch of window results to the lifetime tables, weighting average durations by trip count.
 
-    Unusable messages are quarantined. A batch is recognised by ``load_id``, or else by its messages, and
-    is applied only once.
+    Unusable messages are quarantined. A batch is recognised by ``load_id``, or else by its files and all that
+    they hold, and is applied only once.
     """
     output_dir = output_folder(spark, output_dir)
     messages = open_log(spark, data_dir, "aggregated").read()
-    step = Step(f"results-{load_id or datasets.fingerprint(messages, messages.columns)[1]}")
+    step = Step(f"results-{datasets.load_name(messages, load_id)}")
     tables = LifetimeTables(spark, output_dir, datasets.read_if_present(spark, data_dir, "stored_totals"))
     with persisted(without_accepted_payloads(decode_aggregated(messages))) as results:
         concurrently(
             spark,
-            lambda: tables.add(results.where(is_accepted()), step),
+            lambda: _load(tables, results.where(is_accepted()), step),
             lambda: append(dead_letters(results), quarantine(spark, output_dir, "store_upsert"), step),
         )
     return tables.read()

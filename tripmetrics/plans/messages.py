@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmetrics.entities import RAW_TOPIC, cache_key, or_unknown, start_region
@@ -47,23 +47,42 @@ def rejected_trip_messages(spark: SparkSession, data_dir: str, output_dir: str |
     return written.select("message_id", "arrived_at", "reason", "payload")
 
 
+def _with_decimal_points(payload: Column) -> Column:
+    """A JSON object in which the top-level measures have a point for their decimal comma. All else is as it was."""
+
+    def mend(so_far: Column, token: Column) -> Column:
+        depth = so_far["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        mended = F.when(depth == 1, F.regexp_replace(token, rf"\A{_DECIMAL_COMMA}", '$1"$2.$3"')).otherwise(token)
+        return F.struct(depth.alias("depth"), F.concat(so_far["text"], mended).alias("text"))
+
+    tokens = F.regexp_extract_all(payload, F.lit(rf'(?s){_DECIMAL_COMMA}|"(?:[^"\\]++|\\.)*+"|[^"\[\]{{}}]++|.'), 0)
+    return F.aggregate(tokens, F.struct(F.lit(0).alias("depth"), F.lit("").alias("text")), mend)["text"]
+
+
 def replay_repaired_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish again the raw messages that were rejected only for decimal commas, and return them as repaired.
 
-    A message keeps its id, by which later runs see that it has been replayed already.
+    The ``replay_id`` is the original's id with its highest bit flipped. So it is unique even if the repairs go back
+    into the same log, and later runs see by it what has been replayed already.
     """
     rejected = dead_letters(decode_raw(open_log(spark, data_dir, "raw").read()))
-    mended = F.regexp_replace("payload", _DECIMAL_COMMA, '$1"$2.$3"').alias("payload")
-    candidates = rejected.select("message_id", "arrived_at", F.col("reason").alias("fault"), mended)
+    candidates = rejected.where(F.col("reason").isin(*[f"bad_{name}" for name in MEASURES])).select(
+        "message_id",
+        F.col("message_id").bitwiseXOR(-(2**63)).alias("replay_id"),
+        "arrived_at",
+        F.col("reason").alias("fault"),
+        _with_decimal_points(F.col("payload")).alias("payload"),
+    )
     repaired = materialize(decode_raw(candidates).where(is_accepted()).select(candidates.columns))
 
     target = open_log(spark, output_folder(spark, output_dir), "raw")
     target.create_if_missing()
+    replays = repaired.withColumns({"message_id": F.col("replay_id"), "topic": F.lit(RAW_TOPIC), "digest": digest()})
     sent = target.read().select("message_id", digest())
-    unsent = materialize(repaired.select("*", digest()).join(sent, sent.columns, "left_anti"))
-    count, name = datasets.fingerprint(unsent, ["message_id", "payload"])
+    unsent = materialize(replays.join(sent, sent.columns, "left_anti").select(MESSAGE_COLUMNS))
+    count, content = unsent.agg(F.count("*"), datasets.content_hash(unsent)).first()
     if count:
-        target.publish(unsent.withColumn("topic", F.lit(RAW_TOPIC)).select(MESSAGE_COLUMNS), Step(f"repairs-{name}"))
+        target.publish(unsent, Step(f"repairs-{datasets.short_name(content)}"))
     log.info("replayed %d repaired messages", count)
     return repaired.withColumnRenamed("fault", "reason")
 

@@ -15,7 +15,7 @@ from tripmetrics.session import output_folder
 from tripmetrics.sources import datasets
 from tripmetrics.sources.files import Location
 from tripmetrics.sources.logs import open_log
-from tripmetrics.sources.tables import Table, save
+from tripmetrics.sources.tables import replace_partitions, save
 
 
 def metrics_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +65,9 @@ def reprocess_time_range(
         .agg(*sum_trips())
         .select("trip_date", "driver_id", *metric_columns())
     )
-    table = Table(Location(spark, output_folder(spark, output_dir)) / "daily_driver_metrics")
-    table.replace_partitions(daily, "trip_date", [str(start + n * DAY) for n in range((end - start).days)])
-    return table.read().where((F.col("trip_date") >= start) & (F.col("trip_date") < end))
+    table = Location(spark, output_folder(spark, output_dir)) / "daily_driver_metrics"
+    days = [(start + DAY * number).isoformat() for number in range((end - start).days)]
+    return replace_partitions(daily, table, "trip_date", days).where(F.col("trip_date").between(start, end - DAY))
 
 
 def hourly_daily_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,18 +13,28 @@ from pyspark.sql import functions as F
 from tripmetrics.entities import RAW_TOPIC
 from tripmetrics.functions.metrics import or_zero
 from tripmetrics.functions.payloads import to_json_object
-from tripmetrics.functions.times import EPOCH, MICROSECOND, WINDOW, as_utc, at, interval, iso_text, whole_steps
-from tripmetrics.operators.lookup import lookup
+from tripmetrics.functions.times import (
+    EPOCH,
+    MICROSECOND,
+    WINDOW,
+    as_utc,
+    at,
+    interval,
+    iso_text,
+    order_key,
+    tie_breaker_of,
+    whole_steps,
+)
 from tripmetrics.operators.running import numbered
-from tripmetrics.session import materialize, output_folder
+from tripmetrics.session import output_folder
 from tripmetrics.sources import datasets
 from tripmetrics.sources.logs import open_log
 from tripmetrics.sources.tables import Step, save
 
 log = logging.getLogger(__name__)
 
-# A chunk with more rows than one task should write is spread over consecutive files.
-MAX_ROWS_IN_UNSPLIT_CHUNK = 500_000
+# A replay is published in steps of so many consecutive chunks, which make a day.
+CHUNKS_PER_STEP = 288
 
 
 def _chunks(trips: DataFrame) -> tuple[datetime, int]:
@@ -54,50 +64,44 @@ def trip_payload(trips: DataFrame) -> Column:
     return to_json_object(fields, floats=[name for name, kind in trips.dtypes if kind in ("float", "double")])
 
 
-def _as_messages(chunked: DataFrame, row_count: int, name: str) -> DataFrame:
-    """Chunked trips as messages, in partitions that follow each other in time."""
-    payload = trip_payload(chunked.drop("_chunk"))
-    placement = [F.col("_chunk")]
-    if row_count > MAX_ROWS_IN_UNSPLIT_CHUNK:
-        sizes = chunked.groupBy("_chunk").agg((F.count("*") > MAX_ROWS_IN_UNSPLIT_CHUNK).alias("_split"))
-        large_chunks = materialize(sizes.where("_split"))
-        chunked = lookup(chunked, large_chunks, ["_chunk"]).withColumn("_source", F.spark_partition_id())
-        placement += [F.when(F.col("_split"), F.col(column)) for column in ("start_time", "_source")]
-    # Each file's ids start somewhere else, so that several files can be published to one log.
+def _as_messages(chunked: DataFrame, name: str) -> DataFrame:
+    """Chunked trips as messages, each with the ``step`` that publishes its chunk."""
+    # Each load's ids start somewhere else, so that several can be published to one log.
     first_id = F.pmod(F.xxhash64(F.lit(name)), F.lit(2**62))
-    return (
-        chunked.repartitionByRange(*placement)
-        .sortWithinPartitions("start_time", "trip_id")
-        .select(
-            (first_id + F.monotonically_increasing_id()).alias("message_id"),
-            F.col("start_time").alias("arrived_at"),
-            payload.alias("payload"),
-        )
+    return chunked.select(
+        (first_id + F.monotonically_increasing_id()).alias("message_id"),
+        F.lit(RAW_TOPIC).alias("topic"),
+        F.col("start_time").alias("arrived_at"),
+        trip_payload(chunked.drop("_chunk")).alias("payload"),
+        F.expr(f"_chunk div {CHUNKS_PER_STEP} AS step"),
     )
 
 
-def publish_trip_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_trip_messages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: str | None = None
+) -> DataFrame:
     """Publish the trip file to the raw log as JSON messages, and return them as read back.
 
-    Each file holds whole chunks and streams get the files in time order. A message arrives at its trip's
-    start time, so the stream jobs window history by when it happened. The same trips are published once.
+    The log gets one numbered folder for each day of whole chunks, oldest first. A chunk may span files, and
+    ``time_ordered_log_feed`` hands it to a stream reader whole. A message arrives at its trip's start time, so the
+    stream jobs window history by when it happened. A load is published once. It is recognised by ``load_id``, or
+    else by its files and all that they hold.
     """
     trips = datasets.read(spark, data_dir, "trips")
     first, chunk_count = _chunks(trips)
-    chunked = _in_chunks(trips, first, chunk_count)
-    sent, name = datasets.fingerprint(chunked, ["trip_id", "start_time", "price"])
+    last_step = Step(f"replay-{datasets.load_name(trips, load_id)}", max(chunk_count - 1, 0) // CHUNKS_PER_STEP)
 
     raw_log = open_log(spark, output_folder(spark, output_dir), "raw")
-    step = Step(f"replay-{name}")
-    if raw_log.has(step):
-        log.info("sent nothing: %s has these %d messages already", raw_log.folder.path, sent)
+    if raw_log.has(last_step):
+        log.warning("sent nothing: %s has this load already", raw_log.folder.path)
     else:
-        raw_log.publish_in_order(_as_messages(chunked, sent, name), RAW_TOPIC, step)
+        raw_log.publish_in_order(_as_messages(_in_chunks(trips, first, chunk_count), last_step.writer), last_step)
+        sent = raw_log.published_by(last_step.writer).count()
         log.info("sent %d messages in %d chunks to %s", sent, chunk_count, raw_log.folder.path)
 
     as_sent = datasets.ddl(datasets.SCHEMAS["trips"] | {"start_time": "string", "end_time": "string"})
     return (
-        raw_log.read_step(step)
+        raw_log.published_by(last_step.writer)
         .withColumn("chunk_id", _chunk_of("arrived_at", first))
         .select("chunk_id", _chunk_start(first).alias("chunk_start"), F.from_json("payload", as_sent).alias("trip"))
         .select("chunk_id", "chunk_start", "trip.*")
@@ -111,7 +115,11 @@ def replay_chunk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = (
         _in_chunks(trips, first, chunk_count)
         .groupBy(F.col("_chunk").alias("chunk_id"))
-        .agg(F.count("*").alias("row_count"), F.min(F.struct("start_time", "trip_id")).alias("earliest"))
+        .agg(
+            F.count("*").alias("row_count"),
+            tie_breaker_of(F.min(order_key("start_time", "trip_id"))).alias("first_trip_id"),
+            F.min("start_time").alias("first_start_time"),
+        )
     )
     return (
         spark.range(chunk_count)
@@ -122,8 +130,8 @@ def replay_chunk_report(spark: SparkSession, data_dir: str) -> DataFrame:
             _chunk_start(first).alias("chunk_start"),
             (_chunk_start(first) + interval(WINDOW)).alias("chunk_end"),
             or_zero("row_count"),
-            F.col("earliest.trip_id").alias("first_trip_id"),
-            F.col("earliest.start_time").alias("first_start_time"),
+            "first_trip_id",
+            "first_start_time",
         )
     )
 

@@ -7,11 +7,21 @@ from pyspark.sql import functions as F
 
 from tripmetrics.entities import ENTITY, ENTITY_TYPES, ID_FIELDS, split_cache_key
 from tripmetrics.functions.metrics import METRICS, add_up, is_finite, or_zero
-from tripmetrics.functions.times import at
+from tripmetrics.functions.names import folder_name
+from tripmetrics.functions.times import at, utc_now
 from tripmetrics.operators.messages import decode_aggregated
+from tripmetrics.sources.datasets import time_bounds
 from tripmetrics.sources.logs import open_log
 from tripmetrics.sources.tables import save
-from tripmetrics.stores.cache import SNAPSHOT_TIME, bursts_of_writes, decode_entries, read_cache, with_generation
+from tripmetrics.stores.cache import (
+    SNAPSHOT_TIME,
+    TIME_TO_LIVE,
+    MetricCache,
+    bursts_of_writes,
+    decode_entries,
+    read_cache,
+    with_generation,
+)
 from tripmetrics.stores.lifetime import read_lifetime_totals
 from tripmetrics.stores.mirrors import NO_MIRRORS, Mirrors, send_to_postgres, send_to_redis
 
@@ -27,7 +37,7 @@ def export_store_snapshots(
     """Export both stores as JSON lines, one folder per store and entity type, and return what reads back.
 
     Records name their id by its type's id field, and cache records carry their key. Entities of any other
-    type share the folder ``other`` and state their type and id in full.
+    type state their type and id in full.
     """
     persistent = read_lifetime_totals(spark, data_dir).select(F.lit("persistent").alias("store"), *ENTITY, *METRICS)
     latest = (
@@ -40,7 +50,7 @@ def export_store_snapshots(
     # The JSON writer leaves out null fields, so each record keeps only the id columns that apply to it.
     records = persistent.unionByName(latest, allowMissingColumns=True).select(
         "store",
-        F.when(is_known, kind).otherwise("other").alias("entities"),
+        folder_name(kind).alias("entities"),
         "cache_key",
         *[F.when(kind == name, F.col("entity_id")).alias(id_field) for name, id_field in ID_FIELDS.items()],
         *[F.when(~is_known, F.col(name)).alias(name) for name in ENTITY],
@@ -68,17 +78,33 @@ def fill_store_copies(spark: SparkSession, data_dir: str, mirrors: Mirrors = NO_
     return totals.groupBy("entity_type").count()
 
 
-def store_health(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def _present_time(spark: SparkSession, data_dir: str) -> datetime:
+    """Now for the cache that a sink keeps, and for a snapshot the moment of its last write."""
+    if MetricCache(spark, data_dir).table.exists():
+        return utc_now()
+    expiries = time_bounds(read_cache(spark, data_dir), "expires_at")
+    return expiries[1] - TIME_TO_LIVE if expiries else utc_now()
+
+
+def store_health(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Check that both stores can be read in full, and count their entries and trips per entity type.
 
-    A live entry is spoiled if one of its metrics is missing, NaN or infinite.
+    Every entry is live or expired: by default as of now, or for a snapshot as of its last write. A live one is spoiled
+    if a metric is missing, NaN or infinite, though an entry without trips needs no average. A cache key without
+    a colon is malformed, and is counted under no entity type.
     """
     persistent = read_lifetime_totals(spark, data_dir).withColumns({"store": F.lit("persistent"), "alive": F.lit(True)})
-    latest = _cached_entities(spark, data_dir).withColumns(
-        {"store": F.lit("latest"), "alive": F.col("expires_at") > at(as_of)}
+    latest = decode_entries(read_cache(spark, data_dir)).select("*", *split_cache_key())
+    latest = latest.withColumns(
+        {
+            "store": F.lit("latest"),
+            "entity_type": F.when(F.isnotnull("entity_id"), F.col("entity_type")),
+            "alive": F.col("expires_at") > at(as_of or _present_time(spark, data_dir)),
+        }
     )
     alive = F.col("alive")
-    is_sound = F.least(*[is_finite(name).eqNullSafe(True) for name in METRICS])
+    stated = ["trip_count", "coalesce(avg_duration, if(trip_count = 0, 0, NULL))", "total_distance", "total_revenue"]
+    is_sound = F.least(*[is_finite(value).eqNullSafe(True) for value in stated])
     return (
         persistent.unionByName(latest, allowMissingColumns=True)
         .groupBy("store", "entity_type")
@@ -86,6 +112,7 @@ def store_health(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_
             F.count_if(alive).alias("live_entries"),
             F.count_if(~alive).alias("expired_entries"),
             F.count_if(alive & ~is_sound).alias("spoiled_entries"),
+            F.count_if(F.isnull("entity_id")).alias("malformed_keys"),
             F.sum(F.when(alive, or_zero("trip_count")).otherwise(0)).alias("trip_count"),
         )
     )

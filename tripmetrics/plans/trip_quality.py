@@ -4,14 +4,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmetrics.entities import ENTITY
-from tripmetrics.functions.metrics import MEASURES, is_finite, is_positive, metric_columns, or_zero, sum_trips
+from tripmetrics.functions.metrics import (
+    MEASURES,
+    METRICS,
+    SUMS,
+    add_up,
+    implied_duration,
+    is_finite,
+    is_positive,
+    metric_columns,
+    or_zero,
+    sum_trips,
+)
 from tripmetrics.operators.enrichment import entities_of_trip
 from tripmetrics.operators.lookup import lookup
 from tripmetrics.operators.running import running, value_at
 from tripmetrics.plans.vehicles import read_trips_with_vehicle_type
 from tripmetrics.session import concurrently, materialize, output_folder
 from tripmetrics.sources import datasets
-from tripmetrics.sources.tables import load, save
+from tripmetrics.sources.tables import no_rows, save
+from tripmetrics.stores.catalog import load
 
 # The file doesn't say which version of a trip is newer, so the greatest in this order is kept.
 VERSION_ORDER = [
@@ -160,10 +172,12 @@ def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def spoiled_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entities whose lifetime metrics a faulty meter has spoiled, since when, and what to restore them to.
 
-    One NaN or infinite reading stays in a stored total for ever. The metrics here count such readings as 0.
+    One NaN or infinite reading stays in a lifetime total for ever. The metrics here are the earlier history in
+    ``stored_totals`` plus the trip file, with such readings counted as 0. A total that was spoiled in that history
+    cannot be worked out again: it is null, and the entity is not ``restorable``.
     """
-    faulty = ~F.least(*[is_finite(name) for name in MEASURES])
-    return (
+    faulty = ~F.least(*[is_finite(f"float({name})") for name in MEASURES])
+    from_trips = (
         read_trips_with_vehicle_type(spark, data_dir)
         .select("*", F.inline(entities_of_trip()))
         .groupBy(ENTITY)
@@ -172,6 +186,16 @@ def spoiled_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min(F.when(faulty, F.col("start_time"))).alias("first_fault"),
             *sum_trips(finite_only=True),
         )
-        .where("faulty_trips > 0")
-        .select(*ENTITY, "faulty_trips", "first_fault", *metric_columns())
+    )
+    stored = datasets.read_if_present(spark, data_dir, "stored_totals")
+    stored = no_rows(spark, datasets.ddl(datasets.SCHEMAS["stored_totals"])) if stored is None else stored
+    history = stored.select(*ENTITY, F.lit(0).alias("faulty_trips"), *map(or_zero, METRICS), implied_duration())
+    return (
+        from_trips.unionByName(history, allowMissingColumns=True)
+        .groupBy(ENTITY)
+        .agg(*add_up("faulty_trips", *SUMS), F.min("first_fault").alias("first_fault"))
+        .withColumn("restorable", F.least(*map(is_finite, SUMS)))
+        .where("faulty_trips > 0 OR NOT restorable")
+        .withColumns({name: F.when(is_finite(name), F.col(name)) for name in SUMS})
+        .select(*ENTITY, "faulty_trips", "first_fault", *metric_columns(), "restorable")
     )

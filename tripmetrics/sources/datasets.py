@@ -1,5 +1,6 @@
 """The input datasets: Parquet files or folders named ``<data_dir>/<name>.parquet``."""
 
+import hashlib
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,6 +55,11 @@ SCHEMAS = {
 # Columns that the core metrics don't need. A file may lack them, and only the jobs that use one then fail.
 OPTIONAL_COLUMNS = {"end_location_id", "end_time", "rider_note", "updated_at", "signup_time"}
 
+# By default a stream would skip a new file whose modification time is a week behind the others.
+ANY_FILE_AGE = "36500d"
+# What a stream's batch takes of a backlog for each core, unless it is given a number of files.
+_BATCH_BYTES_PER_CORE = 256 << 20
+
 
 def ddl(columns: dict[str, str]) -> str:
     """A schema string from column names and types."""
@@ -101,11 +107,13 @@ def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def stream_files(location: Location, schema, files_per_batch: int | None) -> DataFrame:
-    """A Parquet file or folder as a stream, oldest files first."""
-    # By default Spark would skip a new file whose modification time is a week behind the others.
-    reader = location.spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    """A Parquet file or folder as a stream of bounded batches, in the order in which the files were written."""
+    reader = location.spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = location.spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     # The file source takes a folder or a glob, so a single file is given as a glob of one.
     folder, _, name = location.path.rpartition("/")
     return reader.parquet(f"{folder}/{{{name}}}" if location.is_file() else location.path)
@@ -123,7 +131,22 @@ def time_bounds(rows: DataFrame, column: str = "start_time") -> tuple[datetime,
     return None if first is None else (first, last)
 
 
-def fingerprint(rows: DataFrame, columns: list[str]) -> tuple[int, str]:
-    """The number of rows, and a name for them that survives copying, renaming or reordering their files."""
-    count, digest = rows.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first()
-    return count, f"{count}-{int(digest or 0) % 2**64:016x}"
+def content_hash(rows: DataFrame) -> Column:
+    """Aggregate: a number that depends on every value of every row, but not on the order of the rows."""
+    columns = [(F.col(f"`{name}`"), kind) for name, kind in rows.dtypes]
+    # Hashing passes over nulls, so a value could move to the next column unnoticed. It does not take maps.
+    values = [F.to_json(F.struct(column)) if "map<" in kind else column for column, kind in columns]
+    return F.sum(F.xxhash64(*values, *[column.isNull() for column, _ in columns]).cast("decimal(38,0)"))
+
+
+def short_name(*parts: object) -> str:
+    """A name that is safe in paths and stands for all the parts."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:24]
+
+
+def load_name(rows: DataFrame, load_id: str | None = None) -> str:
+    """What a load is recognised by: the ``load_id`` that it is given, or else its files together with all they hold.
+
+    So a file that has changed in any column is a new load, and so is a second file with just the same rows.
+    """
+    return short_name(load_id or (sorted(rows.inputFiles()), rows.agg(content_hash(rows)).first()[0]))

@@ -18,6 +18,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -45,17 +49,11 @@ class Location:
     def size(self) -> int:
         return self._file_system.getFileStatus(self._hadoop_path).getLen()
 
-    def modified_millis(self) -> int:
-        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
-
     def state(self) -> list[tuple[str, int, int]]:
         """Name, size and modification time of this file or of a folder's entries, to notice changes by."""
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted((entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in entries)
 
-    def set_modified_millis(self, millis: int) -> None:
-        self._file_system.setTimes(self._hadoop_path, millis, -1)
-
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
@@ -73,31 +71,42 @@ class Location:
         finally:
             stream.close()
 
+    def rename(self, target: "Location") -> None:
+        """Move this entry to a path that is still free, and follow it there."""
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise FileExistsError(f"could not create {target.path}; is another job writing there?")
+        self.path, self._hadoop_path = target.path, target._hadoop_path
+
     @contextmanager
-    def staged(self, name: str) -> Iterator["Draft"]:
-        """Create the entry ``name`` all at once: fill the hidden draft, and it is renamed unless discarded."""
+    def scratch(self) -> Iterator["Draft"]:
+        """A hidden entry of this folder, which is removed after the block unless it has been renamed."""
         if self.is_file():
             raise NotADirectoryError(f"cannot add to {self.path}, which is a single file; choose another output folder")
-        draft = Draft(self)
+        draft = Draft(self, f"_draft-{uuid.uuid4().hex}")
+        hidden_path = draft.path
         try:
             yield draft
-        except Exception:
-            draft.discard()
-            raise
-        if draft.exists():
-            draft.rename(self / name)
+        finally:
+            if draft.path == hidden_path:
+                draft.discard()
 
+    @contextmanager
+    def staged(self, name: str) -> Iterator["Draft"]:
+        """Create the entry ``name`` all at once: fill the hidden draft, and it is renamed unless discarded."""
+        with self.scratch() as draft:
+            yield draft
+            if draft.exists():
+                draft.rename(self / name)
 
-class Draft(Location):
-    """A file or folder that this process created, which is the only kind that it may remove."""
 
-    def __init__(self, parent: Location):
-        super().__init__(parent.spark, f"{parent.path}/_draft-{uuid.uuid4().hex}")
+class Draft(Location):
+    """A file or folder that this process creates, which is the only kind that it may remove."""
 
-    def rename(self, target: Location) -> None:
-        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
-            raise FileExistsError(f"could not create {target.path}; is another job writing there?")
-        self.path, self._hadoop_path = target.path, target._hadoop_path
+    def __init__(self, parent: Location, name: str):
+        super().__init__(parent.spark, f"{parent.path}/{name}")
+        if self.exists():
+            raise FileExistsError(f"{self.path} is there already; is another job writing there?")
 
     def discard(self) -> None:
         self._file_system.delete(self._hadoop_path, True)

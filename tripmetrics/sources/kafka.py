@@ -1,19 +1,23 @@
 """A message log on Kafka, through Spark's Kafka connector."""
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmetrics.functions.times import as_utc, utc_now
+from tripmetrics.functions.times import as_utc
 from tripmetrics.sources.tables import Step
 
 # A message id holds the record's offset in this many bits, and its partition above them.
 _OFFSET_BITS = 48
+# How long a reader remembers a message, and so how long its publisher may be down before it sends it again.
+RESEND_MEMORY = "24 hours"
 
 
 class KafkaLog:
-    """The topics of one layer. Publishing is at least once: a batch that is run again is sent again."""
+    """The topics of one layer.
+
+    A batch that is run again after a crash is sent again. Each record carries its message's id, which is the same
+    both times, so that readers can drop the second.
+    """
 
     def __init__(self, spark: SparkSession, brokers: str, topics: list[str]):
         self.spark, self.brokers, self.topics = spark, brokers, topics
@@ -29,8 +33,11 @@ class KafkaLog:
         options = self.source_options(topics, batch_limit)
         return from_records(self.spark.readStream.format("kafka").options(**options).load())
 
-    def last_arrival(self) -> datetime:
-        return utc_now()
+    def without_resends(self, stream: DataFrame) -> DataFrame:
+        """Each message of a stream once. The memory runs by the reader's own clock, so nothing is ever too late."""
+        read = stream.withColumns({"read_at": F.current_timestamp(), "content": F.xxhash64("payload")})
+        remembered = read.withWatermark("read_at", RESEND_MEMORY)
+        return remembered.dropDuplicatesWithinWatermark(["topic", "message_id", "content"]).select(stream.columns)
 
     def publish(self, messages: DataFrame, step: Step) -> None:
         to_records(messages).write.format("kafka").option("kafka.bootstrap.servers", self.brokers).save()
@@ -40,6 +47,7 @@ class KafkaLog:
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": ",".join(topics or self.topics),
             "startingOffsets": "earliest",
+            "includeHeaders": "true",
         }
         if batch_limit:
             options["maxOffsetsPerTrigger"] = str(batch_limit)
@@ -47,19 +55,23 @@ class KafkaLog:
 
 
 def from_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. Partition and offset make an id that is unique within the topic."""
+    """Kafka records as messages. One that brings no id gets its partition and offset, which are unique in a topic."""
+    sent_id = F.get(F.filter("headers", lambda header: header["key"] == "message_id"), 0)["value"]
+    place = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
     return records.select(
-        (F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")).alias("message_id"),
+        F.coalesce(sent_id.cast("string").try_cast("bigint"), place).alias("message_id"),
         "topic",
         as_utc(F.col("timestamp")).alias("arrived_at"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
     )
 
 
+def _header(name: str) -> Column:
+    return F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+
+
 def to_records(messages: DataFrame) -> DataFrame:
-    """Messages as Kafka records; the reason for a rejection travels as a header."""
-    records = ["topic", F.col("payload").alias("value")]
-    if "reason" in messages.columns:
-        header = F.struct(F.lit("reason").alias("key"), F.col("reason").cast("binary").alias("value"))
-        records.append(F.when(F.col("reason").isNotNull(), F.array(header)).alias("headers"))
-    return messages.select(records)
+    """Messages as Kafka records; the id and the reason for a rejection travel as headers."""
+    headers = F.array(*[_header(name) for name in ("message_id", "reason") if name in messages.columns])
+    headers = F.filter(headers, lambda header: header["value"].isNotNull())
+    return messages.select("topic", F.col("payload").alias("value"), headers.alias("headers"))

@@ -4,7 +4,6 @@ Either way a message has a ``message_id``, a ``topic``, the time it ``arrived_at
 A job puts what it cannot use on a ``rejected.*`` topic, with the payload unchanged and a ``reason``.
 """
 
-from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,37 +41,42 @@ class FolderLog:
         return self._messages(self._files(), topics)
 
     def stream(self, topics: list[str] | None = None, batch_limit: int | None = None) -> DataFrame:
-        """The log from its earliest message on, at most ``batch_limit`` files per batch."""
+        """The whole log in no order of time, at most ``batch_limit`` files per batch. A ``Feed`` puts it in order."""
         return self._messages(datasets.stream_files(self.folder, _FILE_SCHEMA, batch_limit), topics)
 
+    def without_resends(self, stream: DataFrame) -> DataFrame:
+        """A folder takes each batch once, so there are none."""
+        return stream
+
     def rejected(self) -> DataFrame:
         """The messages on the ``rejected.*`` topics, each with its ``reason``."""
         return self._files().where(F.col("topic").startswith("rejected.")).select(*MESSAGE_COLUMNS, "reason")
 
-    def last_arrival(self) -> datetime | None:
-        return self._files().agg(F.max("arrived_at")).first()[0]
-
     def publish(self, messages: DataFrame, step: Step) -> None:
         """Add messages, which may also have a ``reason``, in one folder per topic. Readers get all or none."""
         append(messages, self.folder, step, partition_by=("topic",))
 
-    def publish_in_order(self, messages: DataFrame, topic: str, step: Step) -> None:
-        """Add range-partitioned messages so that streams get the partitions in order."""
-        with self.folder.staged(step.folder_name) as draft:
-            files = draft / f"topic={topic}"
-            messages.write.parquet(files.path)
-            # Streams take files by modification time, and tasks finish in any order.
-            names, now = files.names(), files.modified_millis()
-            for age, name in enumerate(reversed(names)):
-                (files / name).set_modified_millis(now - age)
+    def publish_in_order(self, messages: DataFrame, last_step: Step) -> None:
+        """Add messages as several steps of one writer, by their column ``step``, lowest first.
+
+        A step is one folder with its number in the name, and appears whole. ``has(last_step)`` then says that all have.
+        """
+        batch = F.concat(F.lit(f"{last_step.writer}-"), F.lpad(F.col("step").cast("string"), 10, "0"))
+        with self.folder.scratch() as written:
+            # A large step is spread over as many tasks and files as it needs.
+            by_step = messages.hint("rebalance", "step").select(*MESSAGE_COLUMNS, batch.alias("batch"))
+            by_step.write.parquet(written.path, partitionBy=["batch", "topic"])
+            (written / last_step.folder_name).make_folder()
+            for name in sorted(set(written.names()) - set(self.folder.names())):
+                (written / name).rename(self.folder / name)
 
     def has(self, step: Step) -> bool:
         """Whether a step has published its messages."""
         return (self.folder / step.folder_name).exists()
 
-    def read_step(self, step: Step) -> DataFrame:
-        """The messages that one step has published."""
-        return FolderLog(self.folder / step.folder_name).read()
+    def published_by(self, writer: str) -> DataFrame:
+        """The messages of all steps of one writer."""
+        return self._files().where(F.col("batch").startswith(f"{writer}-")).select(MESSAGE_COLUMNS)
 
     def _files(self) -> DataFrame:
         return self.folder.spark.read.schema(_FILE_SCHEMA).parquet(self.folder.path)

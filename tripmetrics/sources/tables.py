@@ -1,25 +1,24 @@
-"""Output tables whose writes are all-or-nothing and safe to repeat.
+"""Parquet outputs whose writes are all-or-nothing and safe to repeat.
 
 Spark's ``overwrite`` deletes a table before it writes the new one, and ``append`` doubles the rows of a
 batch that is run twice. Here Spark writes into a hidden folder, which is renamed when it is complete.
-A table has one writer at a time and needs a file system with atomic renames.
+An output has one writer at a time and needs a file system with atomic renames.
 """
 
 import json
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmetrics.session import output_folder, persisted
+from tripmetrics.session import output_folder
 from tripmetrics.sources.files import Draft, Location
 
-# A keyed table is written out in full again after this many writes of only its changed rows.
-MAX_CHANGE_SETS = 12
+# Turns a table's rows, stacked with those added since, into its rows again. The column ``change`` is null for
+# the former and sorts the latter by when they were added.
+Fold = Callable[[DataFrame], DataFrame]
 
 
 class Step(NamedTuple):
@@ -28,9 +27,12 @@ class Step(NamedTuple):
     writer: str
     number: int = 0
 
+    def __str__(self) -> str:
+        return f"{self.writer}-{self.number:010d}"
+
     @property
     def folder_name(self) -> str:
-        return f"batch={self.writer}-{self.number:010d}"
+        return f"batch={self}"
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -38,207 +40,136 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def append(rows: DataFrame, folder: Location, step: Step, partition_by: tuple[str, ...] = ()) -> None:
-    """Add ``rows`` to a plain Parquet folder, unless this step is already there."""
-    if not (folder / step.folder_name).exists():
-        with folder.staged(step.folder_name) as draft:
-            rows.write.parquet(draft.path, partitionBy=list(partition_by))
-            if not draft.names():
-                draft.discard()
+def append(rows: DataFrame, folder: Location, step: Step, partition_by: tuple[str, ...] = ()) -> Draft | None:
+    """Add ``rows`` to a plain Parquet folder, unless this step is already there. Returns the folder it made."""
+    if (folder / step.folder_name).exists():
+        return None
+    with folder.staged(step.folder_name) as draft:
+        rows.write.parquet(draft.path, partitionBy=list(partition_by))
+        if not draft.names():
+            return draft.discard()
+    return draft
 
 
 def read_appended(folder: Location, schema: StructType | str) -> DataFrame:
     """Everything that ``append`` has put into a folder."""
-    if not folder.exists():
-        return no_rows(folder.spark, schema)
-    return folder.spark.read.schema(schema).parquet(folder.path).drop("batch")
-
-
-@dataclass
-class _Version:
-    """What the ``_version.json`` in a table's newest folder says.
-
-    parts: the folders that hold the rows. With a ``key``, later ones override the first.
-    steps: the last step that each writer has applied.
-    retain: a SQL condition that rows must meet to be still in the table.
-    """
-
-    parts: list[str] = field(default_factory=list)
-    steps: dict[str, int] = field(default_factory=dict)
-    key: list[str] | None = None
-    retain: str | None = None
-    file_format: str = "parquet"
-    schema: dict | None = None
-    number: int = -1
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:010d}"
-
-    def folders(self) -> set[str]:
-        return {self.name, *[part.partition("/")[0] for part in self.parts]}
+    empty = no_rows(folder.spark, schema)
+    return folder.spark.read.schema(schema).parquet(folder.path).select(empty.columns) if folder.exists() else empty
 
 
 class Table:
-    """A table kept as numbered version folders, of which the highest is current."""
+    """A plain Parquet table, to which batches are added without reading it.
 
-    key: list[str] | None = None
+    The table is the folder's one visible entry, ``version=<n>``. Added batches wait in ``_changes`` until
+    ``compact`` folds them in, and ``read`` does so on the fly. A new table starts from ``initial``.
+    """
 
-    def __init__(self, folder: Location):
-        self.folder = folder
-        self._own_folders: dict[str, Draft] = {}
+    def __init__(self, folder: Location, fold: Fold | None = None, initial: DataFrame | None = None):
+        self.folder, self.fold, self.initial = folder, fold, initial
+        self.spark, self._changes = folder.spark, folder / "_changes"
 
     def exists(self) -> bool:
-        return bool(self._version_names())
+        return bool(self.folder.names())
+
+    def create_if_missing(self, schema: StructType | str) -> "Table":
+        """Write the initial rows, or none of the given schema, unless the table exists."""
+        if not self.exists():
+            self.replace(no_rows(self.spark, schema) if self.initial is None else self.initial)
+        return self
 
     def has(self, step: Step) -> bool:
         """Whether the step has already been applied."""
-        return self._current().steps.get(step.writer, -1) >= step.number
+        return self.exists() and self._steps(*self._state()).get(step.writer, -1) >= step.number
 
     def read(self) -> DataFrame:
-        current = self._current()
-        if current.schema is None:
-            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        if not current.key:
-            return self._load(current, current.parts)
-        whole, *change_sets = (self._load(current, [part]) for part in current.parts)
-        rows = _with_changes(whole, change_sets, current.key)
-        return rows.where(current.retain) if current.retain else rows
-
-    def replace(
-        self,
-        rows: DataFrame,
-        step: Step | None = None,
-        partition_by: tuple[str, ...] = (),
-        file_format: str = "parquet",
-    ) -> None:
+        return self._rows(*self._state())
+
+    def added_by(self, step: Step) -> DataFrame | None:
+        """The rows that a step has added, or None if they have been folded in."""
+        names = [name for name in self._state()[1] if name.endswith(f"_{step}")]
+        return self.spark.read.parquet((self._changes / names[0]).path) if names else None
+
+    def replace(self, rows: DataFrame, **layout) -> None:
         """Make ``rows`` the whole table. Steps applied earlier are forgotten along with their rows."""
-        self._commit(rows, _Version(steps=dict([step]) if step else {}, file_format=file_format), partition_by)
-
-    def replace_partitions(self, rows: DataFrame, column: str, values: list[str]) -> None:
-        """Make ``rows`` the contents for these values of ``column``, even for values without any row."""
-        kept = [part for part in self._current().parts if part.rpartition("=")[2] not in values]
-        self._commit(rows, _Version(parts=kept), one_part_per=column)
-
-    def superseded(self) -> list[str]:
-        """The version folders that are no longer part of the table, for a retention job to remove."""
-        names, in_use = self._version_names(), self._current().folders()
-        return [(self.folder / name).path for name in names if name not in in_use]
-
-    def _version_names(self) -> list[str]:
-        return [name for name in self.folder.names() if name.isdigit()]
-
-    def _current(self) -> _Version:
-        names = self._version_names()
-        return _Version(**json.loads((self.folder / names[-1] / "_version.json").read_text())) if names else _Version()
-
-    def _load(self, version: _Version, parts: list[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        if not parts:
-            return no_rows(self.folder.spark, schema)
-        paths = [(self.folder / part).path for part in parts]
-        return self.folder.spark.read.load(paths, version.file_format, schema).to(schema)
-
-    def _commit(
-        self, rows: DataFrame, version: _Version, partition_by: tuple[str, ...] = (), one_part_per: str | None = None
-    ) -> None:
-        """Write the next version: the parts that ``version`` names so far, and ``rows``."""
-        previous = self._current()
-        version.number, version.key = previous.number + 1, self.key
-        version.schema = rows.schema.toNullable().jsonValue()
-        if one_part_per:
-            rows, partition_by = rows.withColumn("part", F.col(one_part_per)), ("part",)
-        with self.folder.staged(version.name) as draft:
-            rows.write.save(draft.path, version.file_format, partitionBy=list(partition_by))
-            version.parts += [f"{version.name}/{name}" for name in draft.names()] if one_part_per else [version.name]
-            (draft / "_version.json").write_text(json.dumps(asdict(version)))
-        self._own_folders[version.name] = draft
-
-        # A long-running stream tidies up after itself, sparing what readers in flight may still need.
-        if not previous.folders() <= version.folders():
-            for name in self._own_folders.keys() - previous.folders() - version.folders():
-                self._own_folders.pop(name).discard()
-
-
-class KeyedTable(Table):
-    """A table with one row per ``key``, which is never null. It starts from ``initial`` if that is given."""
-
-    def __init__(self, folder: Location, key: list[str], initial: DataFrame | None = None):
-        super().__init__(folder)
-        self.key, self.initial = key, initial
-
-    def create_if_missing(self, schema: StructType | str) -> "KeyedTable":
-        """Write the initial rows, or none of the given schema, unless the table exists."""
-        if not self.exists():
-            self.replace(no_rows(self.folder.spark, schema) if self.initial is None else self.initial)
-        return self
+        self._write(rows, self._next_number(), {}, **layout)
 
-    def last_written(self) -> DataFrame:
-        """The rows that the latest write inserted or changed."""
-        current = self._current()
-        return self._load(current, current.parts[-1:])
-
-    def upsert(self, rows: DataFrame, step: Step, retain: str | None = None) -> None:
-        """Insert or replace one row per key. Rows that fail the SQL condition ``retain`` leave the table."""
-        if self.has(step):
-            return
-        current = self._current()
-        if len(current.parts) > MAX_CHANGE_SETS:
-            self._commit(self.read(), _Version(steps=current.steps))
-            current = self._current()
-        if retain and not current.parts:
-            rows = rows.where(retain)
-        self._commit(rows, _Version(current.parts, current.steps | dict([step]), retain=retain))
-
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        step: Step,
-        on: list[str] | None = None,
-        retain: str | None = None,
-    ) -> None:
-        """Stack ``rows`` on the stored rows with the same key, or ``on`` values, and upsert their ``combine``.
-
-        The first merge gets all initial rows, so ``combine`` must leave a lone stored row as it is.
-        """
+    def adopt(self, files: Location) -> None:
+        """Like ``replace``, for a folder that has been written already."""
+        files.rename(self.folder / f"version={self._next_number():010d}")
+        self._retire()
+
+    def add(self, rows: DataFrame, step: Step) -> None:
+        """Add a batch, unless the table has it already. The first one is folded into the initial rows at once."""
         if not self.exists():
             stacked = rows if self.initial is None else rows.unionByName(self.initial, allowMissingColumns=True)
-            self.upsert(combine(stacked), step, retain)
+            self._write(self.fold(stacked.withColumn("change", F.lit(""))), 0, dict([step]))
         elif not self.has(step):
-            with persisted(rows):
-                touched = self.read().join(rows, on or self.key, "left_semi")
-                self.upsert(combine(rows.unionByName(touched, allowMissingColumns=True)), step, retain)
+            with self._changes.staged(f"change={self._next_number():010d}_{step}") as draft:
+                rows.write.parquet(draft.path)
+
+    def compact(self) -> int:
+        """Fold the added batches into the table, and return how many there were."""
+        version, changes = self._state()
+        if changes:
+            self._write(self._rows(version, changes), _number(changes[-1]), self._steps(version, changes))
+        self._retire()
+        return len(changes)
+
+    def _state(self) -> tuple[str, list[str]]:
+        """The names of the current version and of the changes since."""
+        versions = self.folder.names()
+        if not versions:
+            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
+        return versions[-1], [name for name in self._changes.names() if _number(name) > _number(versions[-1])]
 
-    def add(self, increments: DataFrame, step: Step) -> None:
-        """Add every column of ``increments`` outside the key to its stored value."""
-        sums = [F.sum(name).alias(name) for name in increments.columns if name not in self.key]
-        self.merge(increments, lambda stacked: stacked.groupBy(self.key).agg(*sums), step)
+    def _next_number(self) -> int:
+        return 1 + max(map(_number, self.folder.names() + self._changes.names()), default=-1)
 
+    def _steps(self, version: str, changes: list[str]) -> dict[str, int]:
+        """The last step that each writer has applied."""
+        since = (name.partition("_")[2].rpartition("-") for name in changes)
+        before = json.loads((self.folder / version / "_steps.json").read_text())
+        return before | {writer: int(number) for writer, _, number in since}
 
-def _newest(layers: list[DataFrame], key: list[str]) -> DataFrame:
-    """Each key's row from the last layer that has one."""
-    numbered = [rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(layers)]
-    age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_layer")))
-    return reduce(DataFrame.unionByName, numbered).withColumn("_age", age).where("_age = 1").drop("_layer", "_age")
+    def _rows(self, version: str, changes: list[str]) -> DataFrame:
+        rows = self.spark.read.parquet((self.folder / version).path)
+        if not changes:
+            return rows
+        paths = [(self._changes / name).path for name in changes]
+        added = self.spark.read.option("basePath", self._changes.path).parquet(*paths)
+        return self.fold(added.unionByName(rows, allowMissingColumns=True))
 
+    def _write(self, rows: DataFrame, number: int, steps: dict, partition_by=(), file_format="parquet") -> None:
+        with self.folder.staged(f"version={number:010d}") as draft:
+            rows.write.save(draft.path, file_format, partitionBy=list(partition_by))
+            (draft / "_steps.json").write_text(json.dumps(steps))
+        self._retire()
 
-def _with_changes(whole: DataFrame, change_sets: list[DataFrame], key: list[str]) -> DataFrame:
-    """A table after its changes. While those are small, Spark applies them without shuffling the table."""
-    if not change_sets:
-        return whole
-    changed = _newest(change_sets, key)
-    return whole.join(changed, key, "left_anti").unionByName(changed).select(whole.columns)
+    def _retire(self) -> None:
+        """Put what is no longer part of the table out of its readers' sight. It stays there, intact."""
+        *older, current = self.folder.names()
+        folded = [self._changes / name for name in self._changes.names() if _number(name) <= _number(current)]
+        for entry in [self.folder / name for name in older] + folded:
+            entry.rename(self.folder / "_superseded" / entry.name)
 
 
-def save(rows: DataFrame, output_dir: str | None, name: str, **layout) -> DataFrame:
-    """Replace the table ``<output_dir>/<name>`` with ``rows`` and return it as written."""
-    spark = rows.sparkSession
-    table = Table(Location(spark, output_folder(spark, output_dir)) / name)
-    table.replace(rows, **layout)
-    return table.read()
+def _number(name: str) -> int:
+    return int(name.partition("=")[2].partition("_")[0])
 
 
-def load(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """The current contents of a table that a job has written."""
-    return Table(Location(spark, output_dir) / name).read()
+def save(rows: DataFrame, output_dir: str | None, name: str, **layout) -> DataFrame:
+    """Replace the table ``<output_dir>/<name>`` with ``rows`` and return it as written."""
+    spark, schema = rows.sparkSession, rows.schema.toNullable()
+    folder = Location(spark, output_folder(spark, output_dir)) / name
+    Table(folder).replace(rows, **layout)
+    return spark.read.load(folder.path, layout.get("file_format", "parquet"), schema).to(schema)
+
+
+def replace_partitions(rows: DataFrame, folder: Location, column: str, values: list[str]) -> DataFrame:
+    """Make ``rows`` a table's contents for these values of ``column``, even for values without any row."""
+    with folder.scratch() as written:
+        rows.write.parquet(written.path, partitionBy=column)
+        for name in (f"{column}={value}" for value in values):
+            (written / name).make_folder()
+            Table(folder / name).adopt(written / name)
+    return read_appended(folder, rows.schema)

@@ -3,19 +3,20 @@
 An entry that has expired is forgotten, and the next message for its key starts a new *generation*.
 """
 
+import math
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmetrics.entities import cache_key, split_cache_key
-from tripmetrics.functions.metrics import METRICS, add_up, implied_duration, merge_results, or_zero
+from tripmetrics.functions.metrics import METRICS, add_up, implied_duration, is_finite, merge_results, or_zero
 from tripmetrics.functions.payloads import parse_fields
-from tripmetrics.functions.times import interval, period_start
+from tripmetrics.functions.times import at, interval, order_key, period_start
 from tripmetrics.operators.messages import RESULT_FIELDS, is_accepted, metrics_payload
 from tripmetrics.sources import datasets
 from tripmetrics.sources.files import Location
-from tripmetrics.sources.tables import KeyedTable, Step
+from tripmetrics.sources.tables import Step, Table
 
 TIME_TO_LIVE = timedelta(hours=24)
 
@@ -31,6 +32,38 @@ def decode_entries(entries: DataFrame) -> DataFrame:
     return parse_fields(entries, RESULT_FIELDS).select(*entries.columns, *fields)
 
 
+def _taken(results: DataFrame) -> DataFrame:
+    return results.where(is_accepted() & F.col("complete")).select("*", cache_key())
+
+
+def _write_order(place: Column) -> dict[str, Column]:
+    """What ``_average`` needs to know about the order of writes, for a single one at ``place``."""
+    has_trips, is_sound = F.col("trip_count") != 0, is_finite("avg_duration")
+    return {
+        "total_duration": F.when(has_trips, implied_duration()).otherwise(0.0),
+        "first_with_trips": F.when(has_trips, place),
+        "first_empty": F.when(~has_trips & is_sound, place),
+        "first_spoiler": F.when(~has_trips & ~is_sound, place),
+        "last_spoiler": F.when(~has_trips & ~is_sound, place),
+    }
+
+
+def _merge_writes() -> list[Column]:
+    firsts = [F.min(name).alias(name) for name in ("first_with_trips", "first_empty", "first_spoiler")]
+    return [*add_up("message_count"), *merge_results(), *firsts, F.max("last_spoiler").alias("last_spoiler")]
+
+
+def _average() -> Column:
+    """The average that merging the writes one by one would leave.
+
+    A *spoiler* is a write without trips whose average is not finite. Weighted by 0 it still gives NaN. But a merge
+    that comes to no trips sets the average to 0, so two empty writes at the start of an entry leave no trace.
+    """
+    leads_alone = F.expr("first_spoiler = last_spoiler AND coalesce(first_empty > first_with_trips, true)")
+    is_spoiled = F.isnotnull("first_with_trips") & (F.expr("last_spoiler > first_with_trips") | leads_alone)
+    return F.when(is_spoiled, math.nan).otherwise(or_zero("avg_duration"))
+
+
 def bursts_of_writes(results: DataFrame) -> DataFrame:
     """Sum the decoded window results that the cache takes, per key and clock-aligned 24 hours.
 
@@ -38,39 +71,49 @@ def bursts_of_writes(results: DataFrame) -> DataFrame:
     on, and leaves even the busiest key with one row per day.
     """
     return (
-        results.where(is_accepted() & F.col("complete"))
-        .groupBy(cache_key(), period_start("arrived_at", TIME_TO_LIVE).alias("period"))
+        _taken(results)
+        .withColumns(_write_order(order_key("arrived_at", "message_id")) | {"message_count": F.lit(1)})
+        .groupBy("cache_key", period_start("arrived_at", TIME_TO_LIVE).alias("period"))
         .agg(
             F.min("arrived_at").alias("first_write"),
             (F.max("arrived_at") + interval(TIME_TO_LIVE)).alias("expires_at"),
-            F.count("*").alias("message_count"),
-            *merge_results(),
-            F.max("start_text").alias("start_time"),
+            F.when(F.count("*") == 1, F.min("message_id")).alias("message_id"),
+            *_merge_writes(),
         )
         .drop("period")
     )
 
 
+def _with_start_time(bursts: DataFrame, results: DataFrame) -> DataFrame:
+    """Fetch the start time for the bursts of a single message. Aggregating that text would need a sort of them all."""
+    start_times = _taken(results).selectExpr("cache_key", "arrived_at AS first_write", "message_id", "start_text")
+    lone = start_times.join(bursts.hint("shuffle_hash"), ["cache_key", "first_write", "message_id"], "right")
+    return lone.drop("message_id").withColumnRenamed("start_text", "start_time")
+
+
 def with_generation(bursts: DataFrame) -> DataFrame:
     """Number each key's lives from 1. A row without ``first_write`` is the entry that was there before."""
     by_time = Window.partitionBy("cache_key").orderBy(F.asc_nulls_first("first_write"))
-    survived = F.coalesce(F.lag("expires_at").over(by_time) > F.col("first_write"), F.lit(False))
-    return bursts.withColumn("generation", F.count_if(~survived).over(by_time))
+    earlier = by_time.rowsBetween(Window.unboundedPreceding, -1)
+    # A straggler's burst can lie within another.
+    renewed_until = F.max(F.when(F.isnotnull("first_write"), F.col("expires_at"))).over(earlier)
+    survived = F.coalesce(renewed_until, F.lag("expires_at").over(by_time)) > F.col("first_write")
+    return bursts.withColumn("generation", F.count_if(~survived.eqNullSafe(True)).over(by_time))
 
 
-def merge_entries(rows: DataFrame) -> DataFrame:
-    """Each key's new entry, from its ``bursts_of_writes`` stacked on the entry that it had before."""
+def fold_writes(rows: DataFrame) -> DataFrame:
+    """The entries that are alive, from ``bursts_of_writes`` stacked on the entries that were there before.
+
+    Rows without a key state the time ``now`` that the cache has reached.
+    """
+    now = rows.where("now IS NOT NULL").agg(F.max("now")).scalar()
     was_stored = F.isnotnull("payload")
     stored_metrics = {name: F.coalesce(name, f"fields.{name}", F.lit(0)) for name in METRICS}
+    as_first_write = _write_order(F.expr(f"-{10**37}BD")) | {"message_count": F.lit(1)}
     writes = (
-        parse_fields(rows, RESULT_FIELDS)
+        parse_fields(rows.where("now IS NULL"), RESULT_FIELDS)
         .withColumns(stored_metrics)
-        .withColumns(
-            {
-                "total_duration": F.coalesce("total_duration", implied_duration()),
-                "message_count": F.when(was_stored, 1).otherwise(F.col("message_count")),
-            }
-        )
+        .withColumns({name: F.when(was_stored, value).otherwise(F.col(name)) for name, value in as_first_write.items()})
     )
     # An entry written once is its message. A merged one has no single start time and leaves it out.
     payload = F.when(F.col("message_count") > 1, metrics_payload()).otherwise(
@@ -84,13 +127,13 @@ def merge_entries(rows: DataFrame) -> DataFrame:
         .where("generation = last_generation")
         .groupBy("cache_key")
         .agg(
-            *add_up("message_count"),
-            *merge_results(),
+            *_merge_writes(),
             *[F.max(name).alias(name) for name in ("start_time", "payload", "renewed")],
             F.coalesce(F.max(renewed_until), F.max("expires_at")).alias("expires_at"),
         )
+        .where(F.col("expires_at") > now)
         .select("*", *split_cache_key())
-        .withColumn("avg_duration", or_zero("avg_duration"))
+        .withColumn("avg_duration", _average())
         .select("cache_key", payload.alias("payload"), "expires_at", "renewed")
     )
 
@@ -103,7 +146,7 @@ class MetricCache:
 
     def __init__(self, spark: SparkSession, folder: str, opening_entries: DataFrame | None = None):
         initial = None if opening_entries is None else opening_entries.select(*_COLUMNS)
-        self.table = KeyedTable(Location(spark, folder) / "cache", key=["cache_key"], initial=initial)
+        self.table = Table(Location(spark, folder) / "cache", fold_writes, initial)
 
     def create_if_missing(self) -> "MetricCache":
         self.table.create_if_missing(datasets.ddl(_COLUMNS))
@@ -113,10 +156,11 @@ class MetricCache:
         return self.table.read().select(*_COLUMNS)
 
     def add(self, results: DataFrame, now: datetime, step: Step) -> None:
-        """Apply decoded window results in order of arrival and remove what has expired by ``now``."""
-        is_alive = f"expires_at > TIMESTAMP_NTZ '{now.isoformat()}'"
-        bursts = bursts_of_writes(results).withColumns({"payload": F.lit(None).cast("string"), "renewed": F.lit(True)})
-        self.table.merge(bursts, merge_entries, step, retain=is_alive)
+        """Add decoded window results, without reading the cache. What has expired by ``now`` is no longer in it."""
+        writes = _with_start_time(bursts_of_writes(results), results)
+        writes = writes.withColumns({"payload": F.lit(None).cast("string"), "renewed": F.lit(True)})
+        clock = results.sparkSession.range(0, 1, 1, 1).select(at(now).alias("now"))
+        self.table.add(writes.unionByName(clock, allowMissingColumns=True), step)
 
 
 def read_cache(spark: SparkSession, folder: str) -> DataFrame:

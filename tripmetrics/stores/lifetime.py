@@ -10,7 +10,7 @@ from tripmetrics.functions.metrics import METRICS, implied_duration, merge_resul
 from tripmetrics.session import concurrently, persisted
 from tripmetrics.sources import datasets
 from tripmetrics.sources.files import Location
-from tripmetrics.sources.tables import KeyedTable, Step
+from tripmetrics.sources.tables import Fold, Step, Table
 
 # The summed duration is stored beside the average, so that repeated merges don't pile up rounding errors.
 _VALUES = [*METRICS, "total_duration"]
@@ -27,8 +27,9 @@ def _rows_of(stacked: DataFrame, entity_type: str) -> DataFrame:
     return own.selectExpr(f"entity_id AS {ID_FIELDS[entity_type]}", *_VALUES)
 
 
-def _merge_into(table: KeyedTable, totals: DataFrame, step: Step) -> None:
-    table.merge(totals, lambda rows: rows.groupBy(table.key).agg(*merge_results()).select(*totals.columns), step)
+def merged_by(id_field: str) -> Fold:
+    """Added totals go onto the stored ones, and averages are weighted by trip count."""
+    return lambda rows: rows.groupBy(id_field).agg(*merge_results()).select(id_field, *_VALUES)
 
 
 class LifetimeTables:
@@ -41,17 +42,17 @@ class LifetimeTables:
         self.spark = spark
         self.opening = None if opening_totals is None else opening_totals.select(*ENTITY, *METRICS, implied_duration())
         self.tables = {
-            kind: KeyedTable(
+            kind: Table(
                 Location(spark, folder) / table_name(kind),
-                key=[id_field],
+                merged_by(id_field),
                 initial=None if self.opening is None else _rows_of(self.opening, kind),
             )
             for kind, id_field in ID_FIELDS.items()
         }
 
     def create_if_missing(self) -> "LifetimeTables":
-        for table in self.tables.values():
-            table.create_if_missing(f"{table.key[0]} string, {_VALUE_TYPES}")
+        for kind, table in self.tables.items():
+            table.create_if_missing(f"{ID_FIELDS[kind]} string, {_VALUE_TYPES}")
         return self
 
     def read(self) -> DataFrame:
@@ -69,14 +70,21 @@ class LifetimeTables:
         writes = [partial(table.replace, _rows_of(totals, kind)) for kind, table in self.tables.items()]
         concurrently(self.spark, *writes)
 
-    def add(self, results: DataFrame, step: Step) -> None:
-        """Add any number of result rows per entity. Each table takes a step once, however often it is run."""
+    def add(self, results: DataFrame, step: Step) -> bool:
+        """Add any number of result rows per entity, without reading the tables.
+
+        Each table takes a step once, however often it is run. Returns False if all of them had it already.
+        """
         pending = {kind: table for kind, table in self.tables.items() if not table.has(step)}
-        if not pending:
-            return
-        with persisted(results.groupBy(ENTITY).agg(*merge_results())) as totals:
-            merges = [partial(_merge_into, table, _rows_of(totals, kind), step) for kind, table in pending.items()]
-            concurrently(self.spark, *merges)
+        if pending:
+            with persisted(results.groupBy(ENTITY).agg(*merge_results())) as totals:
+                writes = [partial(table.add, _rows_of(totals, kind), step) for kind, table in pending.items()]
+                concurrently(self.spark, *writes)
+        return bool(pending)
+
+    def compact(self) -> None:
+        """Write each table that has been added to anew, with one row per id."""
+        concurrently(self.spark, *[table.compact for table in self.tables.values()])
 
 
 def read_lifetime_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Copies of the two stores in Redis and PostgreSQL, for services that need answers in milliseconds.
 
-Spark does the merging and the copies only receive finished values. Sending a row twice, after a retried
-task or a repeated batch, therefore changes nothing. The ``redis`` or ``psycopg`` package is needed on all
-machines, but only if that copy is used.
+Sending a row twice, after a retried task or a repeated batch, changes nothing: Redis gets finished entries, and a
+row in PostgreSQL remembers the last batch that was added to it. The ``redis`` or ``psycopg`` package is needed on
+all machines, but only if that copy is used.
 """
 
 from collections.abc import Iterator
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripmetrics.entities import ID_FIELDS
 from tripmetrics.functions.metrics import FLOAT_METRICS, METRICS
 from tripmetrics.functions.times import as_instant
+from tripmetrics.sources.tables import Step
 from tripmetrics.stores.cache import MetricCache
 from tripmetrics.stores.lifetime import LifetimeTables, table_name
 
@@ -30,12 +31,17 @@ class Mirrors:
     redis_url: str | None = None
     postgres_url: str | None = None
 
-    def update(self, cache: MetricCache, tables: LifetimeTables | None) -> None:
+    def update(self, cache: MetricCache, tables: LifetimeTables | None, step: Step) -> None:
+        """Pass on what a step has changed. If that is folded in already, as a first one is, the whole table goes."""
         if self.redis_url:
-            send_to_redis(cache.table.last_written(), self.redis_url)
+            entries, writes = cache.read(), cache.table.added_by(step)
+            send_to_redis(entries if writes is None else entries.join(writes, "cache_key", "left_semi"), self.redis_url)
         if self.postgres_url and tables is not None:
             for entity_type, table in tables.tables.items():
-                send_to_postgres(table.last_written(), entity_type, self.postgres_url)
+                if (increments := table.added_by(step)) is None:
+                    send_to_postgres(table.read(), entity_type, self.postgres_url)
+                else:
+                    send_to_postgres(increments, entity_type, self.postgres_url, add_as=step)
 
 
 NO_MIRRORS = Mirrors()
@@ -58,17 +64,30 @@ def send_to_redis(entries: DataFrame, url: str) -> None:
     entries.select("cache_key", "payload", expiry_millis).coalesce(MAX_CONNECTIONS).foreachPartition(send)
 
 
-def send_to_postgres(totals: DataFrame, entity_type: str, url: str) -> None:
-    """Create an entity type's table if it is missing, and insert or overwrite the given rows."""
+def _addition() -> str:
+    """SQL that adds an incoming row to the present one, unless that has had the same step."""
+
+    def of_both(*factors: str) -> str:
+        products = (" * ".join(f"coalesce({row}.{name}, 0)" for name in factors) for row in ("present", "EXCLUDED"))
+        return f"({' + '.join(products)})"
+
+    average = f"{of_both('avg_duration', 'trip_count')} / nullif({of_both('trip_count')}, 0)"
+    sums = ", ".join(f"{name} = {average if name == 'avg_duration' else of_both(name)}" for name in METRICS)
+    return f"{sums}, last_step = EXCLUDED.last_step WHERE present.last_step IS DISTINCT FROM EXCLUDED.last_step"
+
+
+def send_to_postgres(totals: DataFrame, entity_type: str, url: str, add_as: Step | None = None) -> None:
+    """Create an entity type's table if it is missing, and insert rows, which overwrite stored ones or add to them."""
     import psycopg
 
     table, id_field = table_name(entity_type), ID_FIELDS[entity_type]
-    columns = [id_field, *METRICS]
-    floats = ", ".join(f"{name} DOUBLE PRECISION" for name in FLOAT_METRICS)
-    create = f"CREATE TABLE IF NOT EXISTS {table} ({id_field} TEXT PRIMARY KEY, trip_count BIGINT, {floats})"
+    columns = [id_field, *METRICS, "last_step"]
+    totals = totals.withColumn("last_step", F.lit(str(add_as or "")))
+    values = ", ".join(["trip_count BIGINT", *(f"{name} DOUBLE PRECISION" for name in FLOAT_METRICS)])
+    overwrite = ", ".join(f"{name} = EXCLUDED.{name}" for name in METRICS)
     upsert = (
-        f"INSERT INTO {table} ({', '.join(columns)}) VALUES ({', '.join('%s' for _ in columns)}) "
-        f"ON CONFLICT ({id_field}) DO UPDATE SET {', '.join(f'{name} = EXCLUDED.{name}' for name in METRICS)}"
+        f"INSERT INTO {table} AS present ({', '.join(columns)}) VALUES ({', '.join('%s' for _ in columns)}) "
+        f"ON CONFLICT ({id_field}) DO UPDATE SET {_addition() if add_as else overwrite}"
     )
 
     def send(rows: Iterator[Row]) -> None:
@@ -78,5 +97,6 @@ def send_to_postgres(totals: DataFrame, entity_type: str, url: str) -> None:
                 connection.commit()
 
     with psycopg.connect(url) as connection:
-        connection.execute(create)
+        connection.execute(f"CREATE TABLE IF NOT EXISTS {table} ({id_field} TEXT PRIMARY KEY, {values})")
+        connection.execute(f"ALTER TABLE {table} ADD COLUMN IF NOT EXISTS last_step TEXT")
     totals.select(columns).coalesce(MAX_CONNECTIONS).foreachPartition(send)

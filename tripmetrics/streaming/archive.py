@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmetrics.functions.names import folder_name
 from tripmetrics.sources.logs import LOG_NAMES, MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings, wait_for
 
@@ -26,10 +27,9 @@ def archive_topics_json_lines(
     """
     job = StreamJob(spark, "archive", data_dir, output_dir, settings)
     layers = [job.messages(layer).withColumn("layer", F.lit(layer)) for layer in LOG_NAMES]
-    topic_folder = F.when(F.col("topic").rlike(r"\A[\w.-]{1,200}\z"), F.col("topic")).otherwise("other")
     writer = (
         reduce(DataFrame.unionByName, layers)
-        .withColumn("topic_folder", topic_folder)
+        .withColumn("topic_folder", folder_name(F.col("topic")))
         .writeStream.format("json")
         .options(path=(job.output / "archive").path, **_JSON_OPTIONS)
         .partitionBy("layer", "topic_folder")

@@ -1,110 +1,56 @@
-"""Close windows by a clock instead of by the data.
+"""Windows that the real clock both cuts and closes.
 
-A watermark normally follows the latest row, so the last window waits for more input and stragglers are
-dropped. Here it follows *ticks*: a second, tiny stream of files that the job posts when a window ends on
-the real clock, or when it has read its input to the end. Ticks are dated ahead by the watermark's delay,
-so each moves the watermark exactly to its own time, however long that delay is.
+Messages are stamped with the time of the batch that reads them. Spark's rate source adds a heartbeat with the same
+stamp, which keeps the watermark moving when no message comes.
 """
 
-import threading
-import time
-from collections import deque
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmetrics.functions.times import (
-    EPOCH,
-    MICROSECOND,
-    as_instant,
-    as_utc,
-    at,
-    duration_text,
-    floor_time,
-    interval,
-    utc_now,
-)
-from tripmetrics.sources.files import Draft
-from tripmetrics.streaming.runner import StreamJob
-
-# A delay longer than any span of dates, with which no message can move the watermark.
-_ENDLESS_DELAY = timedelta(days=3_000_000)
-_WATERMARK_RESOLUTION = timedelta(milliseconds=1)
-_TICKS_KEPT = 12
-
-
-class WindowClock:
-    """The ticks of one job, kept beside its checkpoint. A following job ticks ``grace`` after each window."""
-
-    def __init__(self, job: StreamJob, length: timedelta, grace: timedelta):
-        self.folder, self.settings, self.length, self.grace = job.progress / "ticks", job.settings, length, grace
-        self.folder.make_folder()
-        self._followed = self.folder / "_followed"
-        if self.settings.follow:
-            self._followed.make_folder()
-        self.first_open = self._closed_until() + _WATERMARK_RESOLUTION
-        self._own_ticks: deque[Draft] = deque()
-
-    def window_end(self, moment: datetime) -> datetime:
-        """The end of the window that holds ``moment``."""
-        return moment - (moment - EPOCH) % self.length + self.length
-
-    def last_due(self, last_arrival: datetime) -> datetime:
-        """When all windows are due, including those that an earlier, following run has left open."""
-        return self.window_end(max(last_arrival, utc_now()) if self._followed.exists() else last_arrival)
-
-    def with_ticks(self, rows: DataFrame, window_end: Column) -> DataFrame:
-        """Add the watermarked column ``closes_at`` to group by, and the ticks as otherwise empty rows.
-
-        A row whose window a tick has closed already is due at the next one. It then forms a further result
-        for that window, which the stores add like any other.
-        """
-        due = [window_end, at(self.first_open)]
-        if self.settings.follow:
-            now = as_utc(F.current_timestamp()) - interval(self.grace)
-            due.append(floor_time(now, self.length) + interval(self.length))
-        disorder = self.settings.max_disorder
-        delay = _ENDLESS_DELAY if disorder is None else disorder + self.length
-        ticks = self.folder.spark.readStream.option("ignoreMissingFiles", True).text(self.folder.path)
-        tick_time = F.timestamp_micros(F.col("value").cast("bigint") + delay // MICROSECOND)
-        return (
-            rows.withColumn("closes_at", as_instant(F.greatest(*due)))
-            .unionByName(ticks.select(tick_time.alias("closes_at")), allowMissingColumns=True)
-            .withWatermark("closes_at", duration_text(delay))
-        )
-
-    def close_until(self, moment: datetime) -> None:
-        """A run's last tick: close the windows that end by ``moment``, and all that stragglers reopened."""
-        self._post(max(moment, self.first_open))
-
-    def tick_while_active(self, query: StreamingQuery) -> None:
-        """Close each window when the real clock passes its end, for as long as the query runs."""
-
-        def tick() -> None:
-            try:
-                due = self.window_end(utc_now() - self.grace) - self.length
-                while query.isActive:
-                    if utc_now() - self.grace >= due:
-                        self._post(due)
-                        due += self.length
-                    time.sleep(0.2)
-            finally:
-                query.stop()
-
-        threading.Thread(target=tick, name="window-clock", daemon=True).start()
-
-    def _post(self, tick: datetime) -> None:
-        if tick <= self._closed_until():
-            return
-        micros = (tick - EPOCH) // MICROSECOND
-        with self.folder.staged(f"{micros:020d}") as draft:
-            draft.write_text(str(micros))
-        self._own_ticks.append(draft)
-        if len(self._own_ticks) > _TICKS_KEPT:
-            self._own_ticks.popleft().discard()
-
-    def _closed_until(self) -> datetime:
-        ticks = self.folder.names()
-        return EPOCH + MICROSECOND * int(ticks[-1]) if ticks else EPOCH
+from tripmetrics.entities import topics_of
+from tripmetrics.functions.times import WINDOW, as_utc, period_end
+from tripmetrics.operators.messages import decode_enriched
+from tripmetrics.streaming.runner import AT_ONCE, TO_THE_END, StreamJob, StreamSettings, stopping
+from tripmetrics.streaming.windows import publisher, read_windows, result_messages
+
+# The window of a run that stops at the end of its input, and so has to wait for just this long.
+BRIEF_WINDOW = timedelta(seconds=2)
+
+
+def _has_caught_up(query: StreamingQuery, length: timedelta) -> bool:
+    """Whether the input has run out, the clock has passed the end of that window, and one more batch has emitted it."""
+    batches = [progress for progress in query.recentProgress if "addBatch" in progress.durationMs]
+    times = [datetime.fromisoformat(batch.timestamp).replace(tzinfo=None) for batch in batches]
+    # A batch in which only the heartbeat, the second source, has moved on found no message waiting.
+    moved = [[source.startOffset != source.endOffset for source in batch.sources] for batch in batches]
+    idle = [time for time, sources in zip(times[:-1], moved) if sources == [False, True]]
+    return bool(idle) and idle[-1] >= period_end(idle[0], length)
+
+
+def clock_fired_windows(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: StreamSettings = TO_THE_END,
+    window_length: timedelta | None = None,
+) -> DataFrame:
+    """Window all four topics by the real clock, whatever arrival times their messages state.
+
+    A window is published when it has ended, never sooner, and even if nothing more arrives. Unless given a length,
+    a following job cuts five-minute windows. One that stops at the end of its input waits for its last window, and
+    so cuts two-second ones.
+    """
+    job = StreamJob(spark, "clock_windows", data_dir, output_dir, settings)
+    length = window_length or (WINDOW if settings.follow else BRIEF_WINDOW)
+    messages = job.input_log("enriched").stream(topics_of("enriched"), settings.batch_limit)
+    heartbeat = spark.readStream.format("rate").option("numPartitions", 1).load().select("value")
+    trips = decode_enriched(messages).unionByName(heartbeat, allowMissingColumns=True)
+    stamped = trips.withColumn("arrived_at", as_utc(F.current_timestamp()))
+    results = result_messages(stamped, F.col("arrived_at"), length, disorder=timedelta())
+    with stopping(job.start(results, publisher(job), pace=None if settings.follow else AT_ONCE)) as query:
+        while not query.awaitTermination(0.2) and (settings.follow or not _has_caught_up(query, length)):
+            continue
+    return read_windows(job.output_log("aggregated"))

@@ -1,6 +1,5 @@
 """All stages from one entry point: raw messages, enrichment, five-minute windows and both stores."""
 
-from contextlib import ExitStack
 from dataclasses import replace
 from datetime import timedelta
 
@@ -11,10 +10,10 @@ from tripmetrics.session import output_folder
 from tripmetrics.stores.cache import MetricCache
 from tripmetrics.stores.lifetime import LifetimeTables
 from tripmetrics.stores.mirrors import NO_MIRRORS, Mirrors
-from tripmetrics.streaming.enrich import start_enrichment
-from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings, wait_for
-from tripmetrics.streaming.sink import start_sink
-from tripmetrics.streaming.windows import Windowing, start_windows
+from tripmetrics.streaming.enrich import enricher
+from tripmetrics.streaming.runner import TO_THE_END, WHAT_IS_THERE, StreamJob, StreamSettings
+from tripmetrics.streaming.sink import started_sink
+from tripmetrics.streaming.windows import WindowStage
 
 
 def all_jobs_end_to_end(
@@ -27,27 +26,24 @@ def all_jobs_end_to_end(
 ) -> DataFrame:
     """Run enrichment, the windows and the sink, each reading what the one before wrote; returns the tables.
 
-    Following stages run side by side. Otherwise each works through its input before the next one starts.
+    The stages take turns, each working through its new input in bounded batches. A run to the end of the input
+    also publishes the last window, so that the stores hold every trip. What a later run adds to that window reaches
+    them as a further result.
     """
-    output_dir = output_folder(spark, output_dir)
+    output_dir, settings = output_folder(spark, output_dir), replace(settings, input_complete=True)
     cache, tables = MetricCache(spark, output_dir), LifetimeTables(spark, output_dir)
-    windowing = Windowing(length=window_length)
-    # The files of one published batch are in no order of time, so later stages take them together.
-    whole_batches = replace(settings, batch_limit=None)
-    stages = [
-        lambda: start_enrichment(StreamJob(spark, "enrichment", data_dir, output_dir, settings)),
-        lambda: start_windows(StreamJob(spark, "windows", output_dir, output_dir, whole_batches), windowing),
-        lambda: start_sink(StreamJob(spark, "sink", output_dir, output_dir, whole_batches), cache, tables, mirrors),
-    ]
-    with ExitStack() as started:
-        following = []
-        for start in stages:
-            query = start()
-            started.callback(query.stop)
-            if settings.follow:
-                following.append(query)
-            else:
-                wait_for(query)
-        wait_for(*following)
+    enrichment = StreamJob(spark, "enrichment", data_dir, output_dir, settings)
+    raw_messages, publish = enrichment.messages("raw"), enricher(enrichment)
+
+    def enrich() -> bool:
+        enrichment.run(raw_messages, publish, pace=WHAT_IS_THERE)
+        return True
+
+    window_job, sink_job = (StreamJob(spark, name, output_dir, output_dir, settings) for name in ("windows", "sink"))
+    with (
+        WindowStage(window_job, length=window_length).started() as windows,
+        started_sink(sink_job, cache, tables, mirrors) as sink,
+    ):
+        enrichment.repeat(enrich, windows.advance, sink.advance)
     cache.create_if_missing()
     return tables.create_if_missing().read()

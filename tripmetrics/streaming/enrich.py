@@ -6,7 +6,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tripmetrics.entities import RAW_TOPIC, topics_of
 from tripmetrics.functions.metrics import MEASURES
@@ -15,8 +14,8 @@ from tripmetrics.operators.lookup import fits_broadcast, lookup
 from tripmetrics.operators.messages import decode_raw, decode_trusted, is_accepted, trip_body, with_id_field
 from tripmetrics.session import persisted
 from tripmetrics.sources import datasets
-from tripmetrics.sources.tables import Step, Table
-from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings, wait_for
+from tripmetrics.sources.tables import Step, save
+from tripmetrics.streaming.runner import TO_THE_END, BatchHandler, StreamJob, StreamSettings
 
 
 class DriverSnapshot:
@@ -25,9 +24,8 @@ class DriverSnapshot:
     def __init__(self, job: StreamJob):
         self.file = datasets.locate(job.spark, job.data_dir, "drivers")
         self.file_state = self.file.state()
-        copy = Table(job.progress / "vehicle_types")
-        copy.replace(vehicle_types(datasets.read(job.spark, job.data_dir, "drivers")))
-        self.types = copy.read()
+        types = vehicle_types(datasets.read(job.spark, job.data_dir, "drivers"))
+        self.types = save(types, job.progress.path, "vehicle_types")
 
     def is_outdated(self) -> bool:
         return self.file.exists() and self.file.state() != self.file_state
@@ -65,8 +63,8 @@ def split_by_entity(trips: DataFrame) -> DataFrame:
     )
 
 
-def start_enrichment(job: StreamJob, refresh_drivers: bool = False) -> StreamingQuery:
-    """Start turning the job's raw log into its enriched log."""
+def enricher(job: StreamJob, refresh_drivers: bool = False) -> BatchHandler:
+    """What turns batches of raw messages into the job's enriched log."""
     drivers, target = DriverSnapshot(job), job.output_log("enriched")
 
     def publish(batch: DataFrame, step: Step) -> None:
@@ -76,7 +74,7 @@ def start_enrichment(job: StreamJob, refresh_drivers: bool = False) -> Streaming
         with drivers.joined_to(decode_for_splitting(batch)) as trips:
             target.publish(split_by_entity(trips), step)
 
-    return job.start(job.messages("raw"), publish)
+    return publish
 
 
 def read_enriched(job: StreamJob) -> DataFrame:
@@ -86,17 +84,24 @@ def read_enriched(job: StreamJob) -> DataFrame:
 
 
 def enrich_and_split_job(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    settings: StreamSettings = TO_THE_END,
-    refresh_drivers: bool = False,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = TO_THE_END
 ) -> DataFrame:
     """Publish every raw trip on the four enriched topics, or with a reason on ``rejected.trips_stream``.
 
-    The driver file is taken once, at the start. With ``refresh_drivers`` a changed file is picked up before
-    the next batch.
+    The driver file is taken once, at the start.
     """
     job = StreamJob(spark, "enrichment", data_dir, output_dir, settings)
-    wait_for(start_enrichment(job, refresh_drivers))
+    job.run(job.messages("raw"), enricher(job))
+    return read_enriched(job)
+
+
+def stream_driver_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = TO_THE_END
+) -> DataFrame:
+    """Enrich the raw stream, and pick up a changed driver file before the next batch, without a restart.
+
+    It shares its saved progress with ``enrich_and_split_job``, so either can take over from the other.
+    """
+    job = StreamJob(spark, "enrichment", data_dir, output_dir, settings)
+    job.run(job.messages("raw"), enricher(job, refresh_drivers=True))
     return read_enriched(job)

@@ -1,21 +1,84 @@
-"""Hand a raw log that lies in a folder on to Kafka."""
+"""Handing logs on in time order and in whole five-minute chunks: to another folder, or to Kafka.
+
+Chunks are counted from a log's first arrival, as a replay's are from its first trip.
+"""
+
+from dataclasses import replace
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmetrics.sources.logs import open_log
+from tripmetrics.functions.times import EPOCH, MICROSECOND, WINDOW, at, epoch_micros
+from tripmetrics.session import concurrently, output_folder
+from tripmetrics.sources import datasets
+from tripmetrics.sources.logs import LOG_NAMES, MESSAGE_COLUMNS, MESSAGE_SCHEMA, open_log
+from tripmetrics.sources.tables import Step, append, read_appended
+from tripmetrics.streaming.feed import Feed
 from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings
 
 
+def _chunked_feed(job: StreamJob, layer: str) -> Feed:
+    """A folder's log in stretches of whole chunks. The first run that finds messages fixes where those start."""
+    if job.settings.stretch % WINDOW or job.settings.stretch < WINDOW:
+        raise ValueError("a batch must be a whole number of five-minute chunks, at least one")
+    messages, saved = open_log(job.spark, job.data_dir, layer), job.progress / "first_arrival"
+    if not saved.exists() and (bounds := datasets.time_bounds(messages.read(), "arrived_at")):
+        with job.progress.staged(saved.name) as draft:
+            draft.write_text(bounds[0].isoformat())
+    origin = datetime.fromisoformat(saved.read_text()) if saved.exists() else EPOCH
+    return Feed(job, messages.stream(), "arrived_at", origin)
+
+
+def _copy_in_order(job: StreamJob, layer: str) -> None:
+    feed, target = _chunked_feed(job, layer), job.output_log(layer).folder
+    elapsed, length = epoch_micros(F.col("arrived_at")) - epoch_micros(at(feed.origin)), F.lit(WINDOW // MICROSECOND)
+    chunk_id = F.call_function("div", elapsed - F.pmod(elapsed, length), length).alias("chunk_id")
+
+    def receive(batch: DataFrame, step: Step) -> None:
+        append(batch.withColumn("batch_no", F.lit(step.number).cast("bigint")), target, step)
+
+    feed.run(feed.rows.select(*MESSAGE_COLUMNS, chunk_id), receive)
+
+
+def time_ordered_log_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    layer: str | None = None,
+    chunks_per_batch: int = 288,
+) -> DataFrame:
+    """Feed one layer's log, or all three, to a stream reader oldest first, and return what it has received.
+
+    The reader gets whole chunks, at most ``chunks_per_batch`` at a time, and writes each batch with its number to a
+    log of the same name in the output folder. Any stream job can read that in place of the original.
+    """
+    if layer not in (None, *LOG_NAMES):
+        raise ValueError(f"the layer must be one of {', '.join(LOG_NAMES)}")
+    layers, output_dir = [layer] if layer else list(LOG_NAMES), output_folder(spark, output_dir)
+    settings = StreamSettings(batch_limit=1, stretch=chunks_per_batch * WINDOW)
+    jobs = {name: StreamJob(spark, f"{name}_feed", data_dir, output_dir, settings) for name in layers}
+    concurrently(spark, *[partial(_copy_in_order, job, name) for name, job in jobs.items()])
+
+    schema = f"{MESSAGE_SCHEMA}, chunk_id bigint, batch_no bigint"
+    received = [
+        read_appended(job.output_log(name).folder, schema).select(F.lit(name).alias("layer"), "*")
+        for name, job in jobs.items()
+    ]
+    return reduce(DataFrame.unionByName, received)
+
+
 def forward_trips_to_kafka(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = TO_THE_END
 ) -> DataFrame:
-    """Send published trip messages on to Kafka, oldest files first, and return their number per topic.
+    """Send published trip messages on to Kafka, oldest first, and return their number per topic.
 
-    The files of one batch are sent in parallel, so ``batch_limit`` trades speed for order.
+    The chunks of one ``stretch`` are sent in parallel, so its length trades order for speed.
     """
     if not settings.brokers:
         raise ValueError("name the Kafka brokers to send the messages to")
-    job = StreamJob(spark, "kafka_forwarding", data_dir, output_dir, settings)
-    folder_log = open_log(spark, data_dir, "raw")
-    job.run(folder_log.stream(batch_limit=settings.batch_limit), job.output_log("raw").publish)
-    return folder_log.read().groupBy("topic").count()
+    job = StreamJob(spark, "kafka_forwarding", data_dir, output_dir, replace(settings, batch_limit=1))
+    feed = _chunked_feed(job, "raw")
+    feed.run(feed.rows.select(MESSAGE_COLUMNS), job.output_log("raw").publish)
+    return open_log(spark, data_dir, "raw").read().groupBy("topic").count()

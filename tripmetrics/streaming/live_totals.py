@@ -1,4 +1,8 @@
-"""Tables that are kept current as messages arrive, without waiting for any window to end."""
+"""Tables that are kept current as messages arrive, without waiting for any window to end.
+
+Those that are kept per window or hour get each batch's own sums added. They need no stream state, so nothing piles
+up as time goes on, and a message still counts however late it comes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,9 +10,11 @@ from pyspark.sql import functions as F
 from tripmetrics.entities import ENTITY, or_unknown, topics_of
 from tripmetrics.functions.metrics import MEASURES, add_up, distinct_sketch, metric_columns, sum_trips
 from tripmetrics.functions.payloads import INTEGER
-from tripmetrics.functions.times import HOUR, WINDOW, event_window, window_bound
-from tripmetrics.operators.enrichment import with_vehicle_type
+from tripmetrics.functions.times import HOUR, WINDOW, at, floor_time, period_start
 from tripmetrics.operators.messages import decode_enriched, decode_entity, decode_raw, is_accepted
+from tripmetrics.session import persisted
+from tripmetrics.sources.datasets import ddl, time_bounds
+from tripmetrics.sources.tables import Step
 from tripmetrics.streaming.enrich import DriverSnapshot
 from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings
 
@@ -27,7 +33,9 @@ def stream_running_totals(
         .agg(*sum_trips(), F.max("arrived_at").alias("last_update"))
         .select(*ENTITY, *metric_columns(), "last_update")
     )
-    return job.keep_current(totals, "live_totals", ENTITY)
+    table = job.table("live_totals")
+    job.run(totals, table.add, mode="update")
+    return table.create_if_missing(totals.schema).read()
 
 
 def stream_quality_counters(
@@ -35,42 +43,38 @@ def stream_quality_counters(
 ) -> DataFrame:
     """Per five minutes of the raw stream: rejected messages, NaN measures, bad times and unlisted drivers."""
     job = StreamJob(spark, "quality_counters", data_dir, output_dir, settings)
-    backlog = decode_raw(job.input_log("raw").read())
-    messages = with_vehicle_type(decode_raw(job.messages("raw")), DriverSnapshot(job).types, backlog)
-    flaws = {
-        "nan_count": F.isnan(F.greatest(*MEASURES)),
-        "bad_time_count": F.col("start_time").isNull(),
-        "unlisted_count": ~F.col("driver_listed"),
+    drivers, table = DriverSnapshot(job), job.table("quality_counters")
+    counters = {
+        "message_count": F.lit(True),
+        "rejected_count": ~is_accepted(),
+        "nan_count": is_accepted() & F.isnan(F.greatest(*MEASURES)),
+        "bad_time_count": is_accepted() & F.isnull("start_time"),
+        "unlisted_count": is_accepted() & F.isnull("driver_listed"),
     }
-    counters = (
-        job.with_event_time(messages, "arrived_at")
-        .groupBy(event_window(WINDOW))
-        .agg(
-            F.count("*").alias("message_count"),
-            F.count("reason").alias("rejected_count"),
-            *[F.count_if(is_accepted() & flaw).alias(name) for name, flaw in flaws.items()],
-        )
-        .select(window_bound("start"), "message_count", "rejected_count", *flaws)
-    )
-    return job.keep_current(counters, "quality_counters", ["window_start"])
+
+    def count(batch: DataFrame, step: Step) -> None:
+        with drivers.joined_to(decode_raw(batch).drop("payload")) as messages:
+            by_window = messages.groupBy(period_start("arrived_at", WINDOW).alias("window_start"))
+            table.add(by_window.agg(*[F.count_if(counts).alias(name) for name, counts in counters.items()]), step)
+
+    job.run(job.messages("raw"), count)
+    return table.create_if_missing(ddl({"window_start": "timestamp_ntz"} | dict.fromkeys(counters, "bigint"))).read()
 
 
 def stream_approx_active_entities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = TO_THE_END
 ) -> DataFrame:
-    """The estimated distinct ids per entity type and hour. An hour's state is one sketch of at most 8 KB."""
+    """The estimated distinct ids per entity type and hour. An hour is kept as one sketch of at most 8 KB."""
     job = StreamJob(spark, "active_entities", data_dir, output_dir, settings)
     messages = decode_entity(job.messages("enriched", topics_of("enriched")), "enriched")
-    active = (
-        job.with_event_time(messages.where(F.col("entity_id").isNotNull()), "arrived_at")
-        .groupBy("entity_type", event_window(HOUR))
-        .agg(
-            F.count("*").alias("message_count"),
-            F.hll_sketch_estimate(distinct_sketch("entity_id")).alias("active_ids"),
-        )
-        .select("entity_type", window_bound("start").alias("hour_start"), "message_count", "active_ids")
-    )
-    return job.keep_current(active, "active_entities", ["entity_type", "hour_start"])
+    messages, table = messages.select(*ENTITY, "arrived_at").dropna(), job.table("active_entities")
+
+    def sketches(batch: DataFrame) -> DataFrame:
+        by_hour = batch.groupBy("entity_type", period_start("arrived_at", HOUR).alias("hour_start"))
+        return by_hour.agg(F.count("*").alias("message_count"), distinct_sketch("entity_id").alias("sketch"))
+
+    job.run(messages, lambda batch, step: table.add(sketches(batch), step))
+    return table.create_if_missing(table.fold(sketches(messages)).schema).read().drop("sketch")
 
 
 def stream_region_leaderboard(
@@ -78,28 +82,27 @@ def stream_region_leaderboard(
 ) -> DataFrame:
     """A live board of the five busiest regions of each hour.
 
-    Counts only grow, so an hour's new board is found among its old one and the regions that just changed.
+    A batch adds to the regions' hourly counts, and the hours that it has touched are ranked again.
     """
     job = StreamJob(spark, "region_leaderboard", data_dir, output_dir, settings)
-    results = job.messages("aggregated", topics_of("aggregated", ("h3",)))
-    counts = (
-        job.with_event_time(decode_entity(results, "aggregated", {"trip_count": INTEGER}), "arrived_at")
-        .withColumn("trip_count", F.col("fields.trip_count"))
-        .where(F.col("entity_id").isNotNull() & (F.col("trip_count") >= 0))
-        .groupBy(event_window(HOUR), F.col("entity_id").alias("h3_region"))
-        .agg(*add_up("trip_count"))
-        .select(window_bound("start").alias("hour_start"), "h3_region", "trip_count")
+    messages = job.messages("aggregated", topics_of("aggregated", ("h3",)))
+    hour_start = floor_time(F.col("arrived_at"), HOUR).alias("hour_start")
+    results = (
+        decode_entity(messages, "aggregated", {"trip_count": INTEGER})
+        .select(hour_start, F.col("entity_id").alias("h3_region"), "fields.trip_count")
+        .where("h3_region IS NOT NULL AND trip_count >= 0")
     )
-    boards = job.table("region_leaderboard", ["hour_start", "place"])
-    busiest_first = Window.partitionBy("hour_start").orderBy(F.desc("trip_count"), "h3_region")
-
-    def rank(candidates: DataFrame) -> DataFrame:
-        return (
-            candidates.groupBy("hour_start", "h3_region")
-            .agg(F.max("trip_count").alias("trip_count"))
-            .select("hour_start", F.row_number().over(busiest_first).alias("place"), "h3_region", "trip_count")
-            .where(F.col("place") <= LEADERBOARD_PLACES)
-        )
-
-    job.run(counts, lambda changed, step: boards.merge(changed, rank, step, on=["hour_start"]), mode="update")
+    counts, boards = job.table("region_hours"), job.table("region_leaderboard")
+    place = F.row_number().over(Window.partitionBy("hour_start").orderBy(F.desc("trip_count"), "h3_region"))
+
+    def rank(batch: DataFrame, step: Step) -> None:
+        with persisted(batch.groupBy("hour_start", "h3_region").agg(*add_up("trip_count"))) as increments:
+            if not (touched := time_bounds(increments, "hour_start")):
+                return
+            counts.add(increments, step)
+        hours = counts.read().where(F.col("hour_start").between(*map(at, touched)))
+        placed = hours.select("hour_start", place.alias("place"), "h3_region", "trip_count")
+        boards.add(placed.where(F.col("place") <= LEADERBOARD_PLACES), step)
+
+    job.run(results, rank)
     return boards.create_if_missing("hour_start timestamp_ntz, place int, h3_region string, trip_count bigint").read()

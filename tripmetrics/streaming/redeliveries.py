@@ -9,6 +9,7 @@ from tripmetrics.operators.messages import dead_letters, decode_aggregated, firs
 from tripmetrics.session import concurrently, persisted
 from tripmetrics.sources.logs import MESSAGE_COLUMNS
 from tripmetrics.sources.tables import Step, append, read_appended
+from tripmetrics.streaming.feed import Feed
 from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings
 
 
@@ -32,11 +33,14 @@ def with_new_key_markers(rows: DataFrame, keys: list[str]) -> DataFrame:
 def stream_dedupe_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = TO_THE_END
 ) -> DataFrame:
-    """Let each trip through once: its first message by arrival, ties going to the lowest ``message_id``."""
+    """Let each trip through once: its first message by arrival, ties going to the lowest ``message_id``.
+
+    What has been let through stays so, even if a message that arrived earlier is added to the log afterwards.
+    """
     job = StreamJob(spark, "trip_dedupe", data_dir, output_dir, settings)
     reason = first_reason({"not_object": ~is_object(), "no_trip_id": F.isnull("fields.trip_id")})
     parsed = parse_fields(job.messages("raw"), {"trip_id": INTEGER})
-    messages = parsed.select(*MESSAGE_COLUMNS, "fields.trip_id", reason)
+    feed = Feed(job, parsed.select(*MESSAGE_COLUMNS, "fields.trip_id", reason), "arrived_at")
     target = job.output / "unique_trip_messages"
 
     def keep_first(batch: DataFrame, step: Step) -> None:
@@ -53,7 +57,7 @@ def stream_dedupe_trips(
                 spark, lambda: append(first_messages, target, step), lambda: job.quarantine(dead_letters(batch), step)
             )
 
-    job.run(with_new_key_markers(messages, ["trip_id"]), keep_first, mode="update")
+    feed.run(with_new_key_markers(feed.rows, ["trip_id"]), keep_first, mode="update")
     return read_appended(target, "trip_id bigint, message_id bigint, arrived_at timestamp_ntz, payload string")
 
 
@@ -67,7 +71,7 @@ def sink_without_redeliveries(
         .where(is_accepted())
         .select(*ENTITY, digest(), "trip_count", "total_revenue")
     )
-    table = job.table("distinct_totals", ENTITY)
+    table = job.table("distinct_totals")
 
     def add(batch: DataFrame, step: Step) -> None:
         # Every delivery counts as dropped, and the marker of a first one takes that back.

@@ -1,25 +1,34 @@
 """What all stream jobs share: their settings, where they save progress, and how they start and end."""
 
 import threading
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tripmetrics.functions.times import duration_text, to_event_time
-from tripmetrics.session import is_local, output_folder, persisted
+from tripmetrics.functions.times import DAY
+from tripmetrics.session import is_local, materialize, output_folder, persisted
 from tripmetrics.sources.files import Location
 from tripmetrics.sources.logs import MessageLog, open_log, quarantine
-from tripmetrics.sources.tables import KeyedTable, Step, append
+from tripmetrics.sources.tables import Step, Table, append
+from tripmetrics.stores.catalog import open_table
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _start_lock = threading.Lock()
 
+# The paces of a query besides the one that the settings give.
+WHAT_IS_THERE = {"availableNow": True}
+AT_ONCE = {"processingTime": "0 seconds"}
+
 BatchHandler = Callable[[DataFrame, Step], None]
+# Works through the input that has come since the last call, and returns False once the job has been stopped.
+Advance = Callable[[], bool]
 
 
 @dataclass(frozen=True)
@@ -28,27 +37,24 @@ class StreamSettings:
 
     follow: keep running instead of stopping at the end of the input.
     save_every: how often a following job takes in new input and saves its progress.
-    batch_limit: the most files, or Kafka messages, per batch.
-    max_disorder: how far the input may be out of order, beyond which a job's windows close and leave its state.
+    batch_limit: the most files, or Kafka messages, per batch; and the most stretches once they are in time order.
+    stretch: the length of time that a job which needs its input in order always takes whole.
+    max_disorder: how long windows stay open for input that comes after later input has been worked through.
+    input_complete: no more input will come, so the windows that are open at its end are published too.
     brokers: Kafka bootstrap servers, if the topics are there instead of in folders.
     """
 
     follow: bool = False
     save_every: str = "5 seconds"
     batch_limit: int | None = None
+    stretch: timedelta = DAY
     max_disorder: timedelta | None = None
+    input_complete: bool = False
     brokers: str | None = None
 
 
 TO_THE_END = StreamSettings()
 
-# The disorder that jobs which cannot do without a watermark allow for, unless told otherwise.
-USUAL_DISORDER = timedelta(minutes=10)
-
-
-class LateRowsDropped(RuntimeError):
-    """The input was further out of order than the job was told to expect, so its results lack rows."""
-
 
 class StreamJob:
     """One stream job's input, output and saved progress. Run again with the same output, it resumes."""
@@ -60,6 +66,8 @@ class StreamJob:
         self.output = Location(spark, output_folder(spark, output_dir))
         self.progress = self.output / "_progress" / name
         self.checkpoint = self.progress / "checkpoint"
+        # Without an output folder to resume from, what a run reads is all the input there will be.
+        self.is_last_run = not settings.follow and (settings.input_complete or output_dir is None)
 
     def input_log(self, layer: str) -> MessageLog:
         return open_log(self.spark, self.data_dir, layer, self.settings.brokers)
@@ -71,34 +79,40 @@ class StreamJob:
 
     def messages(self, layer: str, topics: list[str] | None = None) -> DataFrame:
         """A layer's input log as a stream, from its earliest message."""
-        return self.input_log(layer).stream(topics, self.settings.batch_limit)
-
-    def with_event_time(self, stream: DataFrame, time: str, usual_disorder: timedelta | None = None) -> DataFrame:
-        """Add ``event_time``, a stand-in for a zone-less time column, to cut windows by.
-
-        If the settings or the caller limit the disorder, older windows leave the state. Otherwise all stay,
-        and a row may be any amount late.
-        """
-        timed = stream.withColumn("event_time", to_event_time(stream[time]))
-        delay = usual_disorder if self.settings.max_disorder is None else self.settings.max_disorder
-        return timed if delay is None else timed.withWatermark("event_time", duration_text(delay))
+        log = self.input_log(layer)
+        return log.without_resends(log.stream(topics, self.settings.batch_limit))
 
-    def table(self, name: str, key: list[str]) -> KeyedTable:
-        return KeyedTable(self.output / name, key)
+    def table(self, name: str) -> Table:
+        return open_table(self.output, name)
 
     def quarantine(self, dead_letters: DataFrame, step: Step) -> None:
         append(dead_letters, quarantine(self.spark, self.output.path, self.name), step)
 
-    def launch(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query with this job's checkpoint and pace."""
-        pace = {"processingTime": self.settings.save_every} if self.settings.follow else {"availableNow": True}
+    def saved_state(self) -> DataFrame | None:
+        """``key`` and ``value`` of what the job's aggregation holds now, or None if it has never had a batch."""
+        if not (self.checkpoint / "commits").names():
+            return None
+        return materialize(self.spark.read.format("statestore").load(self.checkpoint.path))
+
+    def launch(
+        self, writer: DataStreamWriter, pace: dict | None = None, checkpoint: Location | None = None
+    ) -> StreamingQuery:
+        """Start a query, by default with this job's checkpoint and pace."""
+        pace = pace or ({"processingTime": self.settings.save_every} if self.settings.follow else WHAT_IS_THERE)
         with _start_lock, _session_defaults(self.spark, self._defaults()):
-            return writer.option("checkpointLocation", self.checkpoint.path).trigger(**pace).start()
-
-    def start(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+            return writer.option("checkpointLocation", (checkpoint or self.checkpoint).path).trigger(**pace).start()
+
+    def start(
+        self,
+        stream: DataFrame,
+        handle: BatchHandler,
+        mode: str = "append",
+        pace: dict | None = None,
+        checkpoint: Location | None = None,
+    ) -> StreamingQuery:
         """Start passing each batch to ``handle``, with the step under which it should write."""
         query_id = Future()
-        may_be_repeat = self.checkpoint.exists()
+        may_be_repeat = ((checkpoint or self.checkpoint) / "state").exists()
 
         def on_batch(batch: DataFrame, number: int) -> None:
             nonlocal may_be_repeat
@@ -111,18 +125,22 @@ class StreamJob:
             with persisted(batch):
                 handle(batch, step)
 
-        query = self.launch(stream.writeStream.outputMode(mode).foreachBatch(on_batch))
+        query = self.launch(stream.writeStream.outputMode(mode).foreachBatch(on_batch), pace, checkpoint)
         query_id.set_result(query.id)
         return query
 
-    def run(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
-        wait_for(self.start(stream, handle, mode))
+    def run(self, stream: DataFrame, handle: BatchHandler, **options) -> None:
+        """Like ``start``, but block until the query has ended."""
+        wait_for(self.start(stream, handle, **options))
 
-    def keep_current(self, aggregates: DataFrame, name: str, key: list[str]) -> DataFrame:
-        """Upsert the changed rows of a streaming aggregation into a table after each batch; returns it."""
-        table = self.table(name, key)
-        self.run(aggregates, table.upsert, mode="update")
-        return table.create_if_missing(aggregates.schema).read()
+    def repeat(self, *stages: Advance) -> None:
+        """Advance the stages in turn: once, or for a following job until one of them is stopped."""
+        pause = pd.Timedelta(self.settings.save_every).total_seconds()
+        while True:
+            due = time.monotonic() + pause
+            if not all(advance() for advance in stages) or not self.settings.follow:
+                return
+            time.sleep(max(0.0, due - time.monotonic()))
 
     def _defaults(self) -> dict[str, str]:
         defaults = {
@@ -132,6 +150,7 @@ class StreamJob:
             "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
             # A busy key's sessions are merged before the shuffle.
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+            "spark.sql.streaming.pollingDelay": "50ms",
             # The jobs bring no classes of their own, so queries can share their compiled code.
             "spark.sql.artifact.isolation.enabled": "false",
         }
@@ -157,22 +176,16 @@ def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator
             spark.conf.unset(name)
 
 
-def _check_nothing_dropped(query: StreamingQuery) -> None:
-    operators = [operator for progress in query.recentProgress for operator in progress.stateOperators]
-    dropped = sum(operator.numRowsDroppedByWatermark for operator in operators)
-    if dropped:
-        raise LateRowsDropped(f"{dropped} rows came after their window had closed; allow for more disorder")
-
-
-def wait_for(*queries: StreamingQuery) -> None:
-    """Block until all queries have ended. If one fails or loses late rows, stop them all and raise."""
+@contextmanager
+def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Stop a query when the block ends, however it ends."""
     try:
-        running = list(queries)
-        while running:
-            for query in list(running):
-                if query.awaitTermination(5):
-                    running.remove(query)
-                _check_nothing_dropped(query)
+        yield query
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
+
+
+def wait_for(query: StreamingQuery) -> None:
+    """Block until a query has ended, and raise if it has failed."""
+    with stopping(query):
+        query.awaitTermination()

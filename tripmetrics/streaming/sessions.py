@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmetrics.entities import topics_of
-from tripmetrics.functions.times import duration_text, from_event_time, interval
+from tripmetrics.functions.times import duration_text, from_event_time, interval, with_watermark
 from tripmetrics.operators.messages import decode_entity
-from tripmetrics.session import materialize
-from tripmetrics.sources.tables import append, read_appended
-from tripmetrics.streaming.runner import TO_THE_END, USUAL_DISORDER, StreamJob, StreamSettings
+from tripmetrics.sources.logs import MESSAGE_COLUMNS
+from tripmetrics.streaming.feed import Feed, allowed_disorder, append_closed
+from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings
 
 LONGEST_GAP = timedelta(minutes=30)
 
@@ -30,21 +30,20 @@ def stream_driver_sessions(
     """Each driver's runs of messages at most 30 minutes apart, and who is still active.
 
     Finished sessions are appended to a table and leave the stream's state. Unfinished ones stay there,
-    across restarts too, and are read from it for the result.
+    across restarts too, and are read from it for the result. A message that is added to the log when the job is
+    ten minutes, or ``max_disorder``, past it could change a finished session, and is quarantined.
     """
     job = StreamJob(spark, "driver_sessions", data_dir, output_dir, settings)
     messages = decode_entity(job.messages("enriched", topics_of("enriched", ("driver",))), "enriched")
-    finished = _as_sessions(
-        job.with_event_time(messages.where(F.col("entity_id").isNotNull()), "arrived_at", USUAL_DISORDER)
-        .groupBy("entity_id", F.session_window("event_time", duration_text(LONGEST_GAP)))
-        .count()
-    )
-    target = job.output / "driver_sessions"
-    job.run(finished, lambda batch, step: append(batch, target, step))
+    feed = Feed(job, messages.select(*MESSAGE_COLUMNS, "entity_id").dropna(subset="entity_id"), "arrived_at")
+    arrival, disorder = F.col("arrived_at"), allowed_disorder(settings)
+
+    def finished(timely: DataFrame) -> DataFrame:
+        session = F.session_window("event_time", duration_text(LONGEST_GAP))
+        return _as_sessions(with_watermark(timely, arrival, disorder).groupBy("entity_id", session).count())
 
-    sessions = read_appended(target, finished.schema)
-    if target.exists():
-        state = spark.read.format("statestore").load(job.checkpoint.path).select("value.*")
-        sessions = sessions.unionByName(materialize(_as_sessions(state)))
+    sessions = append_closed(feed, arrival + interval(disorder) <= F.col("fed_before"), finished, "driver_sessions")
+    if (state := job.saved_state()) is not None:
+        sessions = sessions.unionByName(_as_sessions(state.select("value.*")))
     last_arrival = sessions.agg(F.max("last_seen")).scalar()
     return sessions.withColumn("still_open", F.col("last_seen") >= last_arrival - interval(LONGEST_GAP))

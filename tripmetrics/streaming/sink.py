@@ -1,43 +1,45 @@
 """The sink: merge the aggregated topics into the lifetime tables and the cache."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tripmetrics.entities import ENTITY, cache_key
 from tripmetrics.functions.metrics import METRICS, or_zero
 from tripmetrics.operators.messages import dead_letters, decode_aggregated, is_accepted, without_accepted_payloads
-from tripmetrics.session import concurrently, persisted
+from tripmetrics.session import concurrently
 from tripmetrics.sources import datasets
 from tripmetrics.sources.tables import Step
 from tripmetrics.stores.cache import MetricCache, decode_entries
 from tripmetrics.stores.lifetime import LifetimeTables
 from tripmetrics.stores.mirrors import NO_MIRRORS, Mirrors
-from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings, wait_for
+from tripmetrics.streaming.feed import Feed
+from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings
 
 
-def start_sink(job: StreamJob, cache: MetricCache, tables: LifetimeTables | None, mirrors: Mirrors) -> StreamingQuery:
-    """Start applying the job's aggregated log to the cache and, if given, the lifetime tables.
+def started_sink(
+    job: StreamJob, cache: MetricCache, tables: LifetimeTables | None, mirrors: Mirrors
+) -> AbstractContextManager[Feed]:
+    """A feed of the job's aggregated log that is applied to the cache and, if given, the lifetime tables.
 
-    Each table records the last batch it took. A batch that is repeated after a crash therefore reaches
-    exactly the tables that it had missed.
+    A batch is summed per key and added to the stores without reading them. Each table records the last batch it
+    took, so one that is repeated after a crash reaches exactly the tables that it had missed.
     """
     results = decode_aggregated(job.messages("aggregated"))
     if tables is None:
         results = results.withColumn("reason", F.coalesce("reason", F.when(~F.col("complete"), "incomplete")))
 
     def apply(batch: DataFrame, step: Step) -> None:
-        with persisted(batch):
-            now = batch.agg(F.max("arrived_at")).first()[0]
-            if now is None:
-                return
-            writes = [lambda: cache.add(batch, now, step), lambda: job.quarantine(dead_letters(batch), step)]
-            if tables is not None:
-                writes.append(lambda: tables.add(batch.where(is_accepted()), step))
-            concurrently(job.spark, *writes)
-        mirrors.update(cache, tables)
+        now = batch.agg(F.max(F.greatest("arrived_at", "fed_before"))).first()[0]
+        writes = [lambda: cache.add(batch, now, step), lambda: job.quarantine(dead_letters(batch), step)]
+        if tables is not None:
+            writes.append(lambda: tables.add(batch.where(is_accepted()), step))
+        concurrently(job.spark, *writes)
+        mirrors.update(cache, tables, step)
 
-    return job.start(without_accepted_payloads(results), apply)
+    feed = Feed(job, without_accepted_payloads(results), "arrived_at")
+    return feed.read_by(feed.rows, apply)
 
 
 def _open_cache(job: StreamJob) -> MetricCache:
@@ -58,7 +60,8 @@ def metrics_sink_job(
     job = StreamJob(spark, "sink", data_dir, output_dir, settings)
     cache = _open_cache(job)
     tables = LifetimeTables(spark, job.output.path, datasets.read_if_present(spark, data_dir, "stored_totals"))
-    wait_for(start_sink(job, cache, tables, mirrors))
+    with started_sink(job, cache, tables, mirrors) as sink:
+        job.repeat(sink.advance)
 
     def totals(store: str) -> list:
         return [F.col("trip_count").alias(f"{store}_trips"), F.col("total_revenue").alias(f"{store}_revenue")]
@@ -80,6 +83,7 @@ def latest_store_merge(
     """Keep only the cache of running metrics, and return its live entries."""
     job = StreamJob(spark, "cache_sink", data_dir, output_dir, settings)
     cache = _open_cache(job)
-    wait_for(start_sink(job, cache, tables=None, mirrors=mirrors))
+    with started_sink(job, cache, tables=None, mirrors=mirrors) as sink:
+        job.repeat(sink.advance)
     entries = decode_entries(cache.create_if_missing().read())
     return entries.select("cache_key", *[or_zero(name) for name in METRICS], "start_time", "expires_at")

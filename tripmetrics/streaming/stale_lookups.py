@@ -4,19 +4,20 @@ A stream-stream join would pair every lookup of a popular entity with every upda
 and updates share one timeline per entity, and a lookup's updates are the difference of two running counts.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmetrics.entities import ENTITY, topics_of
-from tripmetrics.functions.metrics import add_up
 from tripmetrics.functions.times import at, interval
 from tripmetrics.operators.messages import decode_entity
 from tripmetrics.operators.running import running
-from tripmetrics.session import persisted
 from tripmetrics.sources import datasets
-from tripmetrics.sources.tables import Step, Table
+from tripmetrics.sources.files import Draft, Location
+from tripmetrics.sources.tables import Step, append, read_appended
+from tripmetrics.streaming.feed import Feed
 from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings
 
 STALE_WITHIN = timedelta(minutes=5)
@@ -49,13 +50,38 @@ def overtaken_lookups(events: DataFrame) -> DataFrame:
     )
 
 
-def still_matchable(events: DataFrame) -> DataFrame:
-    """The events that later ones can still affect or need, given that each stream comes in time order."""
-    is_lookup, time = F.col("request_id").isNotNull(), F.col("time")
-    last_lookup, last_update = events.agg(F.max(F.when(is_lookup, time)), F.max(F.when(~is_lookup, time))).first()
-    if last_lookup is None or last_update is None:
-        return events
-    return events.where(time >= F.least(at(last_lookup), at(last_update) - interval(STALE_WITHIN)))
+class _RecentEvents:
+    """The events that later ones can still match, given that each stream goes on in time order.
+
+    Each batch appends its own as one bucket, which is never rewritten, and is dropped whole when both streams have
+    passed it. While one stream is idle the other's buckets wait, and Parquet's statistics keep them from being read.
+    """
+
+    def __init__(self, folder: Location, schema: StructType):
+        self.folder, self.schema = folder, schema
+        self._own_buckets: list[tuple[datetime, Draft]] = []
+        self.last_lookup = self.last_update = self.horizon = datetime.min
+        self._move_horizon(read_appended(folder, schema))
+
+    def around(self, first: datetime, last: datetime) -> DataFrame:
+        """The events within five minutes of a span of time."""
+        near = F.col("time").between(at(max(first - STALE_WITHIN, self.horizon)), at(last + STALE_WITHIN))
+        return read_appended(self.folder, self.schema).where(near)
+
+    def add(self, events: DataFrame, last: datetime, step: Step) -> None:
+        self._move_horizon(events)
+        if bucket := append(events.where(F.col("time") >= at(self.horizon)), self.folder, step):
+            self._own_buckets.append((last, bucket))
+        while self._own_buckets and self._own_buckets[0][0] < self.horizon:
+            self._own_buckets.pop(0)[1].discard()
+
+    def _move_horizon(self, events: DataFrame) -> None:
+        is_lookup, time = F.col("request_id").isNotNull(), F.col("time")
+        lookup, update = events.agg(F.max(F.when(is_lookup, time)), F.max(F.when(~is_lookup, time))).first()
+        self.last_lookup = max(self.last_lookup, lookup or datetime.min)
+        self.last_update = max(self.last_update, update or datetime.min)
+        if self.last_update > datetime.min:
+            self.horizon = min(self.last_lookup, self.last_update - STALE_WITHIN)
 
 
 def stream_stale_lookups(
@@ -69,16 +95,17 @@ def stream_stale_lookups(
     updates = decode_entity(job.messages("aggregated", topics_of("aggregated")), "aggregated").select(
         *ENTITY, F.col("arrived_at").alias("time"), F.lit(1).alias("updates")
     )
-    stale, carried = job.table("stale_lookups", ["request_id"]), Table(job.progress / "recent_events")
+    events = lookups.unionByName(updates, allowMissingColumns=True).dropna(subset="entity_id")
+    stale, recent = job.table("stale_lookups"), _RecentEvents(job.progress / "recent_events", events.schema)
 
     def match(batch: DataFrame, step: Step) -> None:
-        if carried.has(step):
-            return
-        if carried.exists():
-            batch = batch.unionByName(carried.read())
-        with persisted(batch.groupBy(*ENTITY, "time", "request_id").agg(*add_up("updates"))) as events:
-            stale.upsert(overtaken_lookups(events), step)
-            carried.replace(still_matchable(events), step=step)
-
-    job.run(lookups.unionByName(updates, allowMissingColumns=True).dropna(subset="entity_id"), match)
+        first, last = datasets.time_bounds(batch, "time")
+        if not stale.has(step):
+            # A lookup after the batch is not affected by it, and its own updates may lie further on.
+            earlier = recent.around(first, last).where(F.col("request_id").isNull() | (F.col("time") <= at(last)))
+            stale.add(overtaken_lookups(batch.unionByName(earlier)), step)
+        recent.add(batch, last, step)
+
+    feed = Feed(job, events, "time")
+    feed.run(feed.rows.select(events.columns), match)
     return stale.create_if_missing("request_id bigint, update_count bigint, next_update timestamp_ntz").read()

@@ -5,17 +5,26 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmetrics.entities import start_region
+from tripmetrics.entities import or_unknown, start_region
 from tripmetrics.functions.metrics import finite_revenue, metered, metric_columns, sum_trips, trip_count
-from tripmetrics.functions.times import WINDOW, event_window, interval, period_start, window_bound
-from tripmetrics.operators.enrichment import with_vehicle_type
+from tripmetrics.functions.times import (
+    WINDOW,
+    duration_text,
+    event_window,
+    floor_time,
+    interval,
+    period_start,
+    window_bound,
+    with_watermark,
+)
 from tripmetrics.operators.messages import dead_letters, decode_raw, is_accepted
 from tripmetrics.session import concurrently, persisted
 from tripmetrics.sources import datasets
 from tripmetrics.sources.logs import MESSAGE_COLUMNS
-from tripmetrics.sources.tables import Step, append, read_appended
+from tripmetrics.sources.tables import Step, append
 from tripmetrics.streaming.enrich import DriverSnapshot
-from tripmetrics.streaming.runner import TO_THE_END, USUAL_DISORDER, StreamJob, StreamSettings
+from tripmetrics.streaming.feed import Feed, allowed_disorder, append_closed
+from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings
 
 DEMAND_WINDOW = timedelta(minutes=15)
 
@@ -30,20 +39,25 @@ def stream_closed_windows(
 ) -> DataFrame:
     """Five-minute metrics per vehicle type, each window appended once and then dropped from the state.
 
-    A window closes when a trip has been seen that starts ten minutes, or ``max_disorder``, after its end.
+    Trips are fed in the order of their start. A window closes when one has been seen that starts ten minutes, or
+    ``max_disorder``, after its end. A trip that is added to the file after that is quarantined.
     """
     job = StreamJob(spark, "closed_windows", data_dir, output_dir, settings)
-    backlog = datasets.read(spark, data_dir, "trips")
-    trips = with_vehicle_type(_timed_trips(job), DriverSnapshot(job).types, backlog)
-    windows = (
-        job.with_event_time(trips, "start_time", USUAL_DISORDER)
-        .groupBy("vehicle_type", event_window(WINDOW))
-        .agg(*sum_trips())
-        .select("vehicle_type", window_bound("start"), window_bound("end"), *metric_columns())
-    )
-    target = job.output / "closed_windows"
-    job.run(windows, lambda closed, step: append(closed, target, step))
-    return read_appended(target, windows.schema)
+    trips = _timed_trips(job)
+    trips = trips.select([name for name in trips.columns if name in datasets.SCHEMAS["trips"]])
+    feed = Feed(job, trips, "start_time", prepare=DriverSnapshot(job).joined_to)
+    start, disorder = F.col("start_time"), allowed_disorder(settings)
+
+    def closed(timely: DataFrame) -> DataFrame:
+        return (
+            with_watermark(timely, start, disorder)
+            .groupBy(or_unknown("vehicle_type"), event_window(WINDOW))
+            .agg(*sum_trips())
+            .select("vehicle_type", window_bound("start"), window_bound("end"), *metric_columns())
+        )
+
+    is_late = floor_time(start, WINDOW) + interval(WINDOW + disorder) <= F.col("fed_before")
+    return append_closed(feed, is_late, closed, "closed_windows")
 
 
 def stream_sliding_region_demand(
@@ -51,13 +65,16 @@ def stream_sliding_region_demand(
 ) -> DataFrame:
     """Demand per region over fifteen minutes, every five. A late trip corrects its windows at any time."""
     job = StreamJob(spark, "region_demand", data_dir, output_dir, settings)
-    demand = (
-        job.with_event_time(_timed_trips(job), "start_time")
-        .groupBy(start_region(), event_window(DEMAND_WINDOW, every=WINDOW))
-        .agg(trip_count(), finite_revenue())
-        .select("h3_region", window_bound("start"), window_bound("end"), "trip_count", "total_revenue")
-    )
-    return job.keep_current(demand, "region_demand", ["h3_region", "window_start"])
+    trips, table = _timed_trips(job).select("start_location_id", "start_time", "price"), job.table("region_demand")
+
+    def demand(batch: DataFrame) -> DataFrame:
+        window = F.window("start_time", duration_text(DEMAND_WINDOW), duration_text(WINDOW))
+        bounds = [F.col(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")]
+        sums = batch.groupBy(start_region(), window).agg(trip_count(), finite_revenue())
+        return sums.select("h3_region", *bounds, "trip_count", "total_revenue")
+
+    job.run(trips, lambda batch, step: table.add(demand(batch), step))
+    return table.create_if_missing(demand(trips).schema).read()
 
 
 def stream_late_split(
@@ -84,7 +101,7 @@ def stream_late_split(
         .withColumn("payload", F.when(late | ~is_accepted(), F.col("payload")))
         .select(*MESSAGE_COLUMNS, "reason", "late", start_region(), "start_time", "price")
     )
-    table = job.table("region_windows", ["h3_region", "window_start"])
+    table = job.table("region_windows")
 
     def split(batch: DataFrame, step: Step) -> None:
         accepted = batch.where(is_accepted())

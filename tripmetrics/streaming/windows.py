@@ -1,119 +1,174 @@
 """The window jobs: turn enriched topics into five-minute metrics per entity and publish them.
 
-Windows are cut by when messages arrived, not by when trips started. Each result is published once, when
-its window closes: by the real clock while a job follows its input, or else when that has been read to the
-end, so the order of messages doesn't matter. For a long backlog that is in order up to ``max_disorder``,
-windows also close as the messages pass them, which keeps the state small.
+Windows are cut by when messages arrived, not by when trips started. The messages are fed in that order, so a window
+is published once and leaves the state as soon as a later message has been seen. The last one stays open across a
+stop. It is published when the input is declared complete, or by the real clock while a job follows its input.
 """
 
-from dataclasses import dataclass
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tripmetrics.entities import ENTITY, ENTITY_TYPES, ID_FIELDS, or_unknown, topics_of
-from tripmetrics.functions.metrics import FLOAT_METRICS, METRICS, sum_trips
-from tripmetrics.functions.times import EPOCH, WINDOW, as_utc, at, floor_time, interval, utc_now
-from tripmetrics.operators.messages import aggregated_payload, decode_enriched, decode_trusted, is_accepted
+from tripmetrics.functions.metrics import FLOAT_METRICS, METRICS, SUMS, implied_duration, merge_results, sum_trips
+from tripmetrics.functions.times import (
+    EPOCH,
+    MICROSECOND,
+    WINDOW,
+    at,
+    event_window,
+    floor_time,
+    interval,
+    period_end,
+    utc_now,
+    with_watermark,
+)
+from tripmetrics.operators.messages import (
+    aggregated_payload,
+    dead_letters,
+    decode_enriched,
+    decode_trusted,
+    is_accepted,
+    without_accepted_payloads,
+)
 from tripmetrics.sources import datasets
 from tripmetrics.sources.logs import MessageLog
 from tripmetrics.sources.tables import Step
-from tripmetrics.streaming.clock import WindowClock
-from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings, wait_for
+from tripmetrics.streaming.feed import Feed
+from tripmetrics.streaming.runner import TO_THE_END, BatchHandler, StreamJob, StreamSettings
+
+log = logging.getLogger(__name__)
 
 # How long a following job waits for messages that arrived in a window but are still on their way to it.
 GRACE = timedelta(seconds=20)
 
+_WINDOW_KEY = [*ENTITY, "window_start", "window_end"]
+_RESULT_COLUMNS = [*_WINDOW_KEY, *METRICS, "start_time"]
 
-@dataclass(frozen=True)
-class Windowing:
-    """Which topics a job windows, and whether by their recorded arrival or by the job's own clock."""
 
-    entity_types: tuple[str, ...] = ENTITY_TYPES
-    length: timedelta = WINDOW
-    real_clock: bool = False
+def _finished(sums: DataFrame, length: timedelta) -> DataFrame:
+    window_end = F.col("window_start") + interval(length)
+    return sums.withColumns({"window_end": window_end, "avg_duration": F.try_divide("total_duration", "trip_count")})
 
 
-def aggregate_windows(messages: DataFrame, clock: WindowClock) -> DataFrame:
-    """The sums per entity and window of arrival.
+def result_messages(trips: DataFrame, due: Column, length: timedelta, disorder: timedelta) -> DataFrame:
+    """A stream of decoded enriched messages as ``aggregated.*`` messages and dead letters.
 
-    A rejected message passes through as a group of its own, so the topic is read and parsed only once.
+    A trip is summed under its window of arrival, and the sum is emitted once the watermark has passed the window that
+    holds ``due``. Rejected messages are passed on at once. Like rows without an entity, they only move the watermark.
     """
-    rejected = F.when(~is_accepted(), F.struct("message_id", "arrived_at", "payload", "reason"))
-    trips = decode_enriched(messages).withColumns(
-        {"window_start": floor_time(F.col("arrived_at"), clock.length), "rejected": rejected}
-    )
-    window_end = F.col("window_start") + interval(clock.length)
-    return (
-        clock.with_ticks(trips, window_end)
-        .groupBy("closes_at", "window_start", "entity_type", or_unknown("entity_id"), "rejected")
+    entity_type = F.when(is_accepted(), F.col("entity_type")).alias("entity_type")
+    entity_id = F.when(is_accepted(), or_unknown("entity_id")).alias("entity_id")
+    window_start = floor_time(F.col("arrived_at"), length).alias("window_start")
+    sums = (
+        with_watermark(trips, due, disorder)
+        .groupBy(event_window(length), window_start, entity_type, entity_id)
         .agg(*sum_trips(), F.min("start_time").alias("start_time"))
-        .withColumns({"window_end": window_end, "avg_duration": F.try_divide("total_duration", "trip_count")})
     )
-
-
-def result_messages(closed: DataFrame) -> DataFrame:
-    """The rows of ``aggregate_windows`` as ``aggregated.*`` messages and dead letters. Ticks get no topic."""
-    topic = F.concat(F.when(F.col("rejected").isNull(), "aggregated.").otherwise("rejected.enriched."), "entity_type")
-    result = F.struct(
-        F.xxhash64("closes_at", "window_start", *ENTITY).alias("message_id"),
+    results = _finished(sums, length).select(
+        F.xxhash64("window", "window_start", *ENTITY).alias("message_id"),
+        F.concat(F.lit("aggregated."), "entity_type").alias("topic"),
         F.col("window_end").alias("arrived_at"),
         aggregated_payload().alias("payload"),
-        F.lit(None).cast("string").alias("reason"),
     )
-    return closed.select(topic.alias("topic"), F.coalesce("rejected", result).alias("sent")).select("topic", "sent.*")
-
+    rejected = dead_letters(trips).withColumn("topic", F.concat(F.lit("rejected."), "topic"))
+    return results.unionByName(rejected, allowMissingColumns=True)
 
-def start_windows(job: StreamJob, windowing: Windowing, close_until: datetime | None = None) -> StreamingQuery:
-    """Start turning the job's enriched log into its aggregated log.
 
-    A job that stops at the end of its input closes all windows, or those that end by ``close_until``.
-    The rest stay open in its saved state.
-    """
-    live = job.settings.follow
-    clock = WindowClock(job, windowing.length, grace=timedelta() if windowing.real_clock else GRACE)
-    messages = job.messages("enriched", topics_of("enriched", windowing.entity_types))
-    if windowing.real_clock:
-        messages = messages.withColumn("arrived_at", as_utc(F.current_timestamp()))
-    results, target = result_messages(aggregate_windows(messages, clock)), job.output_log("aggregated")
+def publisher(job: StreamJob) -> BatchHandler:
+    """What sends batches of ``result_messages`` to the job's aggregated log."""
+    target = job.output_log("aggregated")
 
     def publish(batch: DataFrame, step: Step) -> None:
-        # On the stream, Spark would push this filter down and drop the ticks before they move the watermark.
+        # On the stream, Spark would push this filter down and drop those rows before they move the watermark.
         target.publish(batch.where(F.col("topic").isNotNull()), step)
 
-    if not live:
-        # The closing tick may share a batch with the input only if that is the one and only batch.
-        if job.settings.batch_limit or windowing.real_clock:
-            job.run(results, publish)
-        if close_until is None:
-            last_arrival = utc_now() if windowing.real_clock else job.input_log("enriched").last_arrival()
-            close_until = clock.last_due(last_arrival or EPOCH)
-        clock.close_until(close_until)
-    query = job.start(results, publish)
-    if live:
-        clock.tick_while_active(query)
-    return query
-
-
-def read_windows(log: MessageLog, entity_types: tuple[str, ...] = ENTITY_TYPES) -> DataFrame:
-    """The window results that these jobs have published to a log, decoded."""
+    return publish
+
+
+def _published(messages: MessageLog, entity_types: tuple[str, ...]) -> DataFrame:
     fields = {
         **dict.fromkeys(["window_start", "window_end"], "timestamp_ntz"),
         "trip_count": "bigint",
         **dict.fromkeys(FLOAT_METRICS, "double"),
         "start_time": "timestamp_ntz",
     }
-    return decode_trusted(log.read(topics_of("aggregated", entity_types)), "aggregated", fields).drop("message_id")
+    return decode_trusted(messages.read(topics_of("aggregated", entity_types)), "aggregated", fields).drop("message_id")
+
+
+def _one_row_per_window(results: DataFrame) -> DataFrame:
+    merged = results.select("*", implied_duration()).groupBy(_WINDOW_KEY)
+    return merged.agg(*merge_results(), F.min("start_time").alias("start_time")).select(_RESULT_COLUMNS)
+
+
+def read_windows(messages: MessageLog, entity_types: tuple[str, ...] = ENTITY_TYPES) -> DataFrame:
+    """The windows that these jobs have published to a log, one row each, with what stragglers have added."""
+    return _one_row_per_window(_published(messages, entity_types))
+
+
+class WindowStage:
+    """Turns a job's enriched log into its aggregated log.
+
+    A straggler, whose window was published before it came, gives a further result for that window along with the
+    next one to close. The stores add that like any other.
+    """
+
+    def __init__(
+        self,
+        job: StreamJob,
+        entity_types: tuple[str, ...] = ENTITY_TYPES,
+        length: timedelta = WINDOW,
+        origin: datetime = EPOCH,
+    ):
+        self.job, self.entity_types, self.length = job, entity_types, length
+        self.disorder = job.settings.max_disorder or timedelta()
+        trips = decode_enriched(job.messages("enriched", topics_of("enriched", entity_types)))
+        self.feed = Feed(job, without_accepted_payloads(trips).drop("start_text"), "arrived_at", origin)
+
+    @contextmanager
+    def started(self) -> Iterator["WindowStage"]:
+        """Keep the stage's query running for the length of the block."""
+        due = F.greatest("arrived_at", F.col("fed_before") - interval(self.disorder))
+        with self.feed.read_by(result_messages(self.feed.rows, due, self.length, self.disorder), publisher(self.job)):
+            yield self
+
+    def take_in(self) -> None:
+        """File the new input, and behind it a marker if the end of the input or the clock closes further windows."""
+        complete_until = utc_now() - GRACE
+        self.feed.take_in()
+        if not (self.job.is_last_run or self.job.settings.follow) or (latest := self.feed.latest()) is None:
+            return
+        if self.job.is_last_run:
+            self.feed.mark(period_end(latest, self.length) + self.disorder)
+        elif complete_until - self.disorder >= period_end(latest - self.disorder, self.length):
+            self.feed.mark(complete_until)
+
+    def advance(self) -> bool:
+        """Work through the new input. Returns whether the stage is still running."""
+        self.take_in()
+        return self.feed.deliver()
+
+    def windows(self) -> DataFrame:
+        """Every window so far: those published, and those still open in the saved state."""
+        results = _published(self.job.output_log("aggregated"), self.entity_types)
+        if (state := self.job.saved_state()) is not None:
+            sums = state.select("key.*", "value.*").toDF("window", "window_start", *ENTITY, *SUMS, "start_time")
+            still_open = _finished(sums.where("entity_type IS NOT NULL"), self.length).select(_RESULT_COLUMNS)
+            results = results.unionByName(still_open)
+        return _one_row_per_window(results)
 
 
 def _window_job(
     entity_type: str, spark: SparkSession, data_dir: str, output_dir: str | None, settings: StreamSettings
 ) -> DataFrame:
     job = StreamJob(spark, f"{entity_type}_windows", data_dir, output_dir, settings)
-    wait_for(start_windows(job, Windowing((entity_type,))))
-    results = read_windows(job.output_log("aggregated"), (entity_type,))
+    with WindowStage(job, (entity_type,)).started() as stage:
+        job.repeat(stage.advance)
+    results = read_windows(job.output_log("aggregated"), (entity_type,)) if job.is_last_run else stage.windows()
     return results.drop("entity_type").withColumnRenamed("entity_id", ID_FIELDS[entity_type])
 
 
@@ -145,42 +200,27 @@ def region_window_job(
     return _window_job("h3", spark, data_dir, output_dir, settings)
 
 
-def clock_fired_windows(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    settings: StreamSettings = TO_THE_END,
-    window_length: timedelta = WINDOW,
-) -> DataFrame:
-    """Window all four topics by the real clock, whatever arrival times their messages state.
-
-    While the job follows its input, each window is published when it ends, even if nothing more arrives.
-    A job that stops at the end of its input publishes the window then in progress as it shuts down.
-    """
-    job = StreamJob(spark, "clock_windows", data_dir, output_dir, settings)
-    wait_for(start_windows(job, Windowing(length=window_length, real_clock=True)))
-    return read_windows(job.output_log("aggregated"))
-
-
 def window_jobs_restart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_at: datetime | None = None
 ) -> DataFrame:
     """A recovery drill: window all four topics in one stream that is stopped mid-window and resumed.
 
-    The first run gets the messages up to ``stop_at``, by default the last arrival in the first half of
-    the log, and leaves that window open. The second resumes from the saved state and gets the rest.
-    Together they publish what an unbroken run would.
+    The whole log is waiting from the start. The first run is stopped when it has read up to ``stop_at``, by default
+    the last arrival in the first half, with that window open and all later files unread. The second resumes from the
+    saved state. Together they publish what an unbroken run would.
     """
-    drill = StreamJob(spark, "windows", data_dir, output_dir, TO_THE_END)
-    job = StreamJob(spark, "windows", (drill.progress / "delivered").path, drill.output.path, TO_THE_END)
-    messages = drill.input_log("enriched").read(topics_of("enriched"))
-    arrival = F.col("arrived_at")
+    job = StreamJob(spark, "windows", data_dir, output_dir, StreamSettings(input_complete=True))
     if stop_at is None:
+        messages, arrival = job.input_log("enriched").read(topics_of("enriched")), F.col("arrived_at")
         first, last = datasets.time_bounds(messages, "arrived_at") or (EPOCH, EPOCH)
         stop_at = messages.where(arrival <= at(first + (last - first) / 2)).agg(F.max(arrival)).first()[0] or EPOCH
 
-    runs = [(arrival <= at(stop_at), stop_at), (arrival > at(stop_at), None)]
-    for number, (is_delivered, close_until) in enumerate(runs):
-        job.input_log("enriched").publish(messages.where(is_delivered), Step("drill", number))
-        wait_for(start_windows(job, Windowing(), close_until))
+    resume_at = stop_at + MICROSECOND
+    with WindowStage(job, origin=resume_at).started() as first_run:
+        first_run.feed.take_in()
+        for batch in first_run.feed.batches(None, before=resume_at):
+            log.info("read up to %s", batch.latest)
+    log.info("stopped with %d messages unread", first_run.feed.waiting().count())
+    with WindowStage(job, origin=resume_at).started() as second_run:
+        second_run.advance()
     return read_windows(job.output_log("aggregated")).select(*ENTITY, "window_start", *METRICS)
