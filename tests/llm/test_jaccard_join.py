@@ -20,7 +20,7 @@ def groups_and_chains() -> list[dict]:
     base, long = prose(1, 120), words_of(prose(2, 400))
     texts = [edited(base, seed, 1 + seed % 3) for seed in range(70)] + [base] * 40
     texts += [" ".join(long[start : start + 100]) for start in range(0, 300, 8)]
-    texts += [numbered_words("at", 104), numbered_words("at", 84), numbered_words("off", 104), numbered_words("off", 83)]
+    texts += [numbered_words(name, count) for name, count in [("at", 104), ("at", 84), ("off", 104), ("off", 83)]]
     return documents(texts[::-1])
 
 

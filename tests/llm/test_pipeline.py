@@ -20,13 +20,14 @@ def test_planted_documents_go_at_their_stage_and_the_rest_is_packed(spark, tmp_p
     pieces = corpus_pipeline.run(spark, data, out).collect()
 
     *filtered, shortened = (spark.read.parquet(f"{out}/{name}") for name, _ in corpus_pipeline.STAGES[:-1])
-    assert all(stage.dtypes == frame(spark, []).select(*SCHEMAS["documents"]).dtypes for stage in [*filtered, shortened])
+    columns = frame(spark, []).select(*SCHEMAS["documents"]).dtypes
+    assert all(stage.dtypes == columns for stage in [*filtered, shortened])
     left = [sorted(row.doc_id - first for row in stage.collect() if row.doc_id >= first) for stage in filtered]
     assert left == [[1, 2, 3, 4, 5, 6], [2, 3, 4, 5, 6], [2, 3, 5, 6]]
 
     texts = {row.doc_id: row.text for row in shortened.where("n_chars = length(text)").collect()}
     expected = kept_words([row.asDict() for row in filtered[-1].collect()])
-    assert {doc_id: words_of(text) for doc_id, text in texts.items()} == {n: kept for n, kept in expected.items() if kept}
+    assert {n: words_of(text) for n, text in texts.items()} == {n: kept for n, kept in expected.items() if kept}
     assert (texts[first + 5], texts[first + 6]) == (planted[5], f"{prose(7, 100)}\n")
     assert {piece.doc_id for piece in pieces} == texts.keys()
     assert sum(piece.length for piece in pieces) == sum(len(token_ids(text)) + 1 for text in texts.values())

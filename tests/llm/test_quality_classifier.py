@@ -67,7 +67,8 @@ def test_held_out_labels_are_predicted_and_never_read(spark, tmp_path):
     labels = read_dataset(folder, "labels")
     held_out = [row for row in labels if found[row["doc_id"]].held_out]
     for quality in (0, 1):
-        assert np.mean([found[row["doc_id"]].predicted == quality for row in held_out if row["quality"] == quality]) > 0.9
+        predicted = [found[row["doc_id"]].predicted for row in held_out if row["quality"] == quality]
+        assert predicted.count(quality) > 0.9 * len(predicted)
 
     for row in held_out:
         row["quality"] = 1 - row["quality"]

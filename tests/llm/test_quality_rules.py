@@ -50,7 +50,8 @@ def test_overlapping_repeats_count_each_word_once(spark):
 
 
 def test_chi_square_quantiles_match_the_tables():
-    assert [mcd.chi_square_quantile(0.975, degrees) for degrees in (1, 2, 5)] == pytest.approx([5.024, 7.378, 12.833], 1e-4)
+    quantiles = [mcd.chi_square_quantile(0.975, degrees) for degrees in (1, 2, 5)]
+    assert quantiles == pytest.approx([5.024, 7.378, 12.833], 1e-4)
 
 
 def test_estimates_find_each_groups_distribution_despite_outliers(spark):

@@ -121,7 +121,8 @@ class QualityModel:
             scores = [np.empty(0)]
             for batch in slices([pa.record_batch({"text": column})], "text", _SLICE_BYTES):
                 lines, good = self._judge(batch["text"])
-                scores.append(segment_sums(good * lines.length, lines.counts) / segment_sums(lines.length, lines.counts))
+                good_length = segment_sums(good * lines.length, lines.counts)
+                scores.append(good_length / segment_sums(lines.length, lines.counts))
             return pa.array(np.concatenate(scores))
 
         return quality(whole_text())
