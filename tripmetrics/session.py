@@ -1,5 +1,7 @@
 """Session set-up and the shared scratch space that jobs keep intermediate results in."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -31,6 +33,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def _own_scratch_folder() -> str:
+    """A stand-in for the shared folder on a single machine, which goes when the process ends."""
+    folder = tempfile.mkdtemp(prefix="tripmetrics-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
@@ -38,7 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         shared = spark.conf.get("spark.checkpoint.dir", None)
         if not shared and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tripmetrics-"))
+        context.setCheckpointDir(shared or _own_scratch_folder())
     return context.getCheckpointDir()
 
 
