@@ -7,6 +7,7 @@ import pytest
 
 from tests.helpers import add_file, assert_same_rows, crash_writing, message, minutes, query
 from tripmetrics.jobs import JOBS
+from tripmetrics.sources import datasets
 from tripmetrics.streaming import feed
 from tripmetrics.streaming.forward import time_ordered_log_feed
 
@@ -38,7 +39,8 @@ def test_every_message_is_received_once_in_a_batch_of_whole_chunks(spark, any_da
 
 
 @pytest.mark.parametrize("folder", ["waiting", "assembly", "feed", "trip_messages.parquet"])
-def test_a_crash_at_any_step_of_the_feed_loses_and_repeats_nothing(spark, inbox, out, folder):
+def test_a_crash_at_any_step_of_the_feed_loses_and_repeats_nothing(spark, inbox, out, folder, monkeypatch):
+    monkeypatch.setattr(datasets, "_BATCH_BYTES_PER_CORE", 1)
     for times in ([23, 2], [11, 12, 6], [7, 42]):
         add_raw_messages(inbox, *times)
     with crash_writing(folder, just_after=True):

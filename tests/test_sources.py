@@ -114,7 +114,7 @@ def test_batches_that_are_sent_to_kafka_twice_count_once(spark, inbox, out, tmp_
         stamps = ["now() AS timestamp", "explode(array(0, 1)) AS partition", "xxhash64(headers) >> 20 AS offset"]
         to_records(messages).selectExpr("*", *stamps).write.parquet(folder(log), "append")
 
-    def stream(log: KafkaLog, topics, batch_limit):
+    def stream(log: KafkaLog, topics, batch_limit=None):
         schema = """topic string, value string, headers array<struct<key: string, value: binary>>,
             timestamp timestamp, partition int, offset bigint"""
         records = spark.readStream.schema(schema).parquet(folder(log))

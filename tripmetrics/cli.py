@@ -28,7 +28,7 @@ OPTIONS = {
     "output_dir": (str, "the folder for tables, logs and saved progress; a stream job resumes from it"),
     "follow": (bool, "keep running instead of stopping at the end of the input"),
     "save_every": (str, "how often a following job takes in new input and saves its progress"),
-    "batch_limit": (int, "the most files, or Kafka messages, per batch; and the most stretches once they are in order"),
+    "batch_limit": (int, "the most stretches per batch of a job that needs time order; else files or Kafka messages"),
     "stretch": (minutes, "how many minutes of input a job that needs it in time order always takes whole"),
     "max_disorder": (minutes, "how many minutes windows stay open for input that is added after later input"),
     "input_complete": (bool, "no more input will come, so publish the windows that are open at its end too"),

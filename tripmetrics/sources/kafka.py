@@ -8,6 +8,8 @@ from tripmetrics.sources.tables import Step
 
 # A message id holds the record's offset in this many bits, and its partition above them.
 _OFFSET_BITS = 48
+# What a stream's batch takes of a backlog for each core, unless it is given a limit.
+_BATCH_MESSAGES_PER_CORE = 1_000_000
 # How long a reader remembers a message, and so how long its publisher may be down before it sends it again.
 RESEND_MEMORY = "24 hours"
 
@@ -43,15 +45,14 @@ class KafkaLog:
         to_records(messages).write.format("kafka").option("kafka.bootstrap.servers", self.brokers).save()
 
     def source_options(self, topics: list[str] | None, batch_limit: int | None = None) -> dict[str, str]:
-        options = {
+        limit = batch_limit or _BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": ",".join(topics or self.topics),
             "startingOffsets": "earliest",
             "includeHeaders": "true",
+            "maxOffsetsPerTrigger": str(limit),
         }
-        if batch_limit:
-            options["maxOffsetsPerTrigger"] = str(batch_limit)
-        return options
 
 
 def from_records(records: DataFrame) -> DataFrame:

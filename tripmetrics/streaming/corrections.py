@@ -73,7 +73,7 @@ def stream_trip_corrections(
     quarantined and replace nothing. An entity whose last trip is corrected away leaves the table.
     """
     job = StreamJob(spark, "corrections", data_dir, output_dir, settings)
-    messages = without_accepted_payloads(decode_raw(job.messages("raw"))).select(
+    messages = without_accepted_payloads(decode_raw(job.messages_to_order("raw"))).select(
         *MESSAGE_COLUMNS,
         "reason",
         F.when(is_accepted(), F.col("trip_id")).alias("trip_id"),

@@ -39,7 +39,7 @@ def stream_dedupe_trips(
     """
     job = StreamJob(spark, "trip_dedupe", data_dir, output_dir, settings)
     reason = first_reason({"not_object": ~is_object(), "no_trip_id": F.isnull("fields.trip_id")})
-    parsed = parse_fields(job.messages("raw"), {"trip_id": INTEGER})
+    parsed = parse_fields(job.messages_to_order("raw"), {"trip_id": INTEGER})
     feed = Feed(job, parsed.select(*MESSAGE_COLUMNS, "fields.trip_id", reason), "arrived_at")
     target = job.output / "unique_trip_messages"
 

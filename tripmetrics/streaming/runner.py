@@ -37,8 +37,8 @@ class StreamSettings:
 
     follow: keep running instead of stopping at the end of the input.
     save_every: how often a following job takes in new input and saves its progress.
-    batch_limit: the most files, or Kafka messages, per batch; and the most stretches once they are in time order.
-    stretch: the length of time that a job which needs its input in order always takes whole.
+    batch_limit: the most stretches per batch of a job that needs its input in order; else files or Kafka messages.
+    stretch: the length of time that such a job always takes whole.
     max_disorder: how long windows stay open for input that comes after later input has been worked through.
     input_complete: no more input will come, so the windows that are open at its end are published too.
     brokers: Kafka bootstrap servers, if the topics are there instead of in folders.
@@ -82,6 +82,11 @@ class StreamJob:
         log = self.input_log(layer)
         return log.without_resends(log.stream(topics, self.settings.batch_limit))
 
+    def messages_to_order(self, layer: str, topics: list[str] | None = None) -> DataFrame:
+        """Like ``messages``, as the source of a ``Feed``, which applies the batch limit once they are in order."""
+        log = self.input_log(layer)
+        return log.without_resends(log.stream(topics))
+
     def table(self, name: str) -> Table:
         return open_table(self.output, name)
 

@@ -34,7 +34,7 @@ def stream_driver_sessions(
     ten minutes, or ``max_disorder``, past it could change a finished session, and is quarantined.
     """
     job = StreamJob(spark, "driver_sessions", data_dir, output_dir, settings)
-    messages = decode_entity(job.messages("enriched", topics_of("enriched", ("driver",))), "enriched")
+    messages = decode_entity(job.messages_to_order("enriched", topics_of("enriched", ("driver",))), "enriched")
     feed = Feed(job, messages.select(*MESSAGE_COLUMNS, "entity_id").dropna(subset="entity_id"), "arrived_at")
     arrival, disorder = F.col("arrived_at"), allowed_disorder(settings)
 

@@ -26,7 +26,7 @@ def started_sink(
     A batch is summed per key and added to the stores without reading them. Each table records the last batch it
     took, so one that is repeated after a crash reaches exactly the tables that it had missed.
     """
-    results = decode_aggregated(job.messages("aggregated"))
+    results = decode_aggregated(job.messages_to_order("aggregated"))
     if tables is None:
         results = results.withColumn("reason", F.coalesce("reason", F.when(~F.col("complete"), "incomplete")))
 

@@ -89,10 +89,10 @@ def stream_stale_lookups(
 ) -> DataFrame:
     """Keep a table of the lookups whose entity was updated within five minutes, how often and when first."""
     job = StreamJob(spark, "stale_lookups", data_dir, output_dir, settings)
-    lookups = datasets.stream(spark, data_dir, "api_requests", settings.batch_limit).select(
+    lookups = datasets.stream(spark, data_dir, "api_requests").select(
         F.col("entity").alias("entity_type"), "entity_id", F.col("requested_at").alias("time"), "request_id"
     )
-    updates = decode_entity(job.messages("aggregated", topics_of("aggregated")), "aggregated").select(
+    updates = decode_entity(job.messages_to_order("aggregated", topics_of("aggregated")), "aggregated").select(
         *ENTITY, F.col("arrived_at").alias("time"), F.lit(1).alias("updates")
     )
     events = lookups.unionByName(updates, allowMissingColumns=True).dropna(subset="entity_id")

@@ -29,8 +29,8 @@ from tripmetrics.streaming.runner import TO_THE_END, StreamJob, StreamSettings
 DEMAND_WINDOW = timedelta(minutes=15)
 
 
-def _timed_trips(job: StreamJob) -> DataFrame:
-    trips = datasets.stream(job.spark, job.data_dir, "trips", job.settings.batch_limit)
+def _timed_trips(job: StreamJob, files_per_batch: int | None = None) -> DataFrame:
+    trips = datasets.stream(job.spark, job.data_dir, "trips", files_per_batch)
     return trips.where(F.col("start_time").isNotNull())
 
 
@@ -65,7 +65,8 @@ def stream_sliding_region_demand(
 ) -> DataFrame:
     """Demand per region over fifteen minutes, every five. A late trip corrects its windows at any time."""
     job = StreamJob(spark, "region_demand", data_dir, output_dir, settings)
-    trips, table = _timed_trips(job).select("start_location_id", "start_time", "price"), job.table("region_demand")
+    trips = _timed_trips(job, settings.batch_limit).select("start_location_id", "start_time", "price")
+    table = job.table("region_demand")
 
     def demand(batch: DataFrame) -> DataFrame:
         window = F.window("start_time", duration_text(DEMAND_WINDOW), duration_text(WINDOW))

@@ -126,7 +126,7 @@ class WindowStage:
     ):
         self.job, self.entity_types, self.length = job, entity_types, length
         self.disorder = job.settings.max_disorder or timedelta()
-        trips = decode_enriched(job.messages("enriched", topics_of("enriched", entity_types)))
+        trips = decode_enriched(job.messages_to_order("enriched", topics_of("enriched", entity_types)))
         self.feed = Feed(job, without_accepted_payloads(trips).drop("start_text"), "arrived_at", origin)
 
     @contextmanager
