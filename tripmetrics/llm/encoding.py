@@ -1,10 +1,12 @@
 """Token ids of whole texts by a file of the ``tokenizers`` library, without encoding any word twice in a task."""
 
+import codecs
 import itertools
 import json
 import os
+import re
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +24,11 @@ _REMEMBERED_BYTES = 16 << 20
 _CHUNKS_PER_CALL = 2048
 
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# Latin, Greek or Cyrillic letters after at most one space, which the byte-level pattern leaves in one piece.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ]+$"
+# A byte-level vocabulary writes each visible Latin-1 byte as itself, and the others as the characters from 256 on.
+_INVISIBLE = [*range(33), *range(127, 161), 173]
+_BYTE_ALPHABET = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 def tokenizer_file(name: str) -> str:
@@ -49,6 +56,7 @@ class Encoder:
             == ("ByteLevel", True, False)
         )
         self.added_tokens = [token["content"] for token in settings["added_tokens"]]
+        self.merges_plain_words = self.byte_level and not any(re.fullmatch(r" ?\w*", t) for t in self.added_tokens)
         self.known = pa.array([], pa.binary())
         self.known_ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -75,16 +83,33 @@ class Encoder:
             # The frequent words came first.
             self.known, self.known_ids = self.known[: len(self.known) // 2], self.known_ids[: len(self.known) // 2]
         places = pc.index_in(chunks, self.known).fill_null(-1).to_numpy().copy()
-        new = chunks.filter(places < 0)
-        places[places < 0] = len(self.known) + np.arange(len(new))
-        strings = new.cast(pa.string()).to_numpy(zero_copy_only=False)
-        new_ids = [self._encode_each(part) for part in itertools.batched(strings, _CHUNKS_PER_CALL)]
-        self.known, self.known_ids = pa.concat_arrays([self.known, new]), pa.concat_arrays([self.known_ids, *new_ids])
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(chunks.take(new).cast(pa.string()), _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & self.merges_plain_words
+        plain, others = chunks.take(new[is_plain]), chunks.take(new[~is_plain])
+        places[np.append(new[is_plain], new[~is_plain])] = len(self.known) + np.arange(len(new))
+        self.known = pa.concat_arrays([self.known, plain, others])
+        self.known_ids = pa.concat_arrays([self.known_ids, self._merge_each(plain), self._encode_each(others)])
         return self.known_ids.take(places)
 
-    def _encode_each(self, strings: tuple[str, ...]) -> pa.ListArray:
-        ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        return as_lists(np.fromiter(itertools.chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), int))
+    def _merge_each(self, words: pa.Array) -> pa.ListArray:
+        """Hand words that need no splitting straight to the tokenizer's model, which spares most of a call's cost."""
+        spelled = pc.binary_join(as_lists(words, [len(words)]), b"|")[0].as_py()
+        spelled = codecs.charmap_decode(spelled, "strict", _BYTE_ALPHABET)[0].split("|")[: len(words)]
+        return _id_lists([token.id for token in tokens] for tokens in map(self.tokenizer.model.tokenize, spelled))
+
+    def _encode_each(self, chunks: pa.Array) -> pa.ListArray:
+        parts = itertools.batched(chunks.cast(pa.string()).to_numpy(zero_copy_only=False), _CHUNKS_PER_CALL)
+        encoded = (self.tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
+        return _id_lists(encoding.ids for encodings in encoded for encoding in encodings)
+
+
+def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
+    ids, offsets = [], [0]
+    for more in lists:
+        ids += more
+        offsets.append(len(ids))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.uint32()))
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
@@ -96,6 +121,7 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     is_letter = _IS_LETTER[data]
     ends = np.zeros(len(data), bool)
     ends[1:] = (ends_visible[:-1] & is_space[1:]) | (is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80))
+    ends[1:] |= ends[:-1] & (data[:-1] == ord("\n")) & is_letter[1:]
     return ends
 
 
