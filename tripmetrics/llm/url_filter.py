@@ -85,9 +85,8 @@ def judge_urls(
 
     Rules beyond ``max_trie_bytes`` are dealt into several tries, which are applied in one pass each.
     """
-    rules = rules.where("host IS NOT NULL").select(
-        lower_ascii(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
-    )
+    tidied = [lower_ascii(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"]
+    rules = rules.where("host IS NOT NULL").select(tidied).distinct()
     spelled = F.concat("host", "path")
     rule_bytes = 2 * F.octet_length(spelled) + _NODE_BYTES * (F.regexp_count(spelled, F.lit("[./]")) + 3)
     is_valid = F.coalesce(F.col("verdict").isin(*VERDICTS), F.lit(False))
