@@ -7,7 +7,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,22 +80,23 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         command.add_argument(flag, type=kind, default=default, help=text + (" (%(default)s)" if default else ""))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="tripmetrics", description="Ride-hailing trip metrics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         for option, default in _defaults(job).items():
             _add_option(command, option, default)
+        command.set_defaults(function=job)
         command.add_argument("--show", type=int, metavar="ROWS", help="print this many rows of the result")
     return parser
 
 
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the chosen job. A report is saved as a table of its own name if an output folder is given."""
-    job, given = JOBS[arguments.job], vars(arguments)
+    job, given = arguments.function, vars(arguments)
     options = {}
     for name, default in _parameters(job).items():
         if dataclasses.is_dataclass(default):
@@ -108,9 +109,9 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return result
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, and print the start of its result if asked to or if it is not written anywhere."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tripmetrics").setLevel(logging.INFO)
     result = run_job(create_session(f"tripmetrics {arguments.job}"), arguments)
