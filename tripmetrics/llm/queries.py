@@ -128,3 +128,20 @@ def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_HOLDOUT)
     scored = fit_language_model(docs.where(~held_out)).score(docs)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        token_histogram,
+        jaccard_join,
+        substring_dedup,
+        best_fit_packing,
+        quality_rules,
+        quality_classifier,
+        sampled_segmentations,
+        url_filter,
+        exact_dedup,
+        lm_scoring,
+    )
+}
