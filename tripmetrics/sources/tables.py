@@ -77,6 +77,10 @@ class Table:
             self.replace(no_rows(self.spark, schema) if self.initial is None else self.initial)
         return self
 
+    def files(self) -> Location:
+        """The folder of the current version."""
+        return self.folder / self._state()[0]
+
     def has(self, step: Step) -> bool:
         """Whether the step has already been applied."""
         return self.exists() and self._steps(*self._state()).get(step.writer, -1) >= step.number
@@ -160,9 +164,9 @@ def _number(name: str) -> int:
 def save(rows: DataFrame, output_dir: str | None, name: str, **layout) -> DataFrame:
     """Replace the table ``<output_dir>/<name>`` with ``rows`` and return it as written."""
     spark, schema = rows.sparkSession, rows.schema.toNullable()
-    folder = Location(spark, output_folder(spark, output_dir)) / name
-    Table(folder).replace(rows, **layout)
-    return spark.read.load(folder.path, layout.get("file_format", "parquet"), schema).to(schema)
+    table = Table(Location(spark, output_folder(spark, output_dir)) / name)
+    table.replace(rows, **layout)
+    return spark.read.load(table.files().path, layout.get("file_format", "parquet"), schema).to(schema)
 
 
 def replace_partitions(rows: DataFrame, folder: Location, column: str, values: list[str]) -> DataFrame:

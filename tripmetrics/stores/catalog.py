@@ -34,12 +34,11 @@ def open_table(folder: Location, name: str) -> Table:
 
 def load(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """The current contents of a table that a job has written, with the batches that are not compacted yet."""
-    folder = Location(spark, output_dir)
-    if name in FOLDS:
-        return open_table(folder, name).read()
-    if not (folder / name).names():
-        raise FileNotFoundError(f"no table has been written to {(folder / name).path}")
-    return spark.read.parquet((folder / name).path).drop("version")
+    folder = Location(spark, output_dir) / name
+    if all(entry.startswith("version=") for entry in folder.names()):
+        return Table(folder, FOLDS.get(name)).read()
+    # Each partition has versions of its own.
+    return spark.read.parquet(folder.path).drop("version")
 
 
 def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def backlog_catch_up(
     """Window a backlog of all four enriched topics stretch by stretch, and return the progress saved after each.
 
     Finished windows are published on the way and open ones are saved, so a crash costs one stretch at most. The
-    window stage of ``all_jobs_end_to_end`` can take over from the same output folder.
+    counts are running totals per entity type, and ``window_count`` includes the windows that are still open.
     """
     settings = StreamSettings(stretch=stretch, input_complete=input_complete)
     job = StreamJob(spark, "windows", data_dir, output_dir, settings)

@@ -118,9 +118,15 @@ class Feed:
         """Where the stretches start that have not been fed yet."""
         return {stretch for _, stretch in self._waiting_parts()}
 
+    def fed_until(self) -> datetime | None:
+        """The latest time that the reader has been handed, the batch that it is working on included."""
+        return (last := self._last_batch()) and last.latest
+
     def latest(self) -> datetime | None:
         """The latest time that has been fed or is waiting."""
-        times = [self.waiting().agg(F.max(self.time)).first()[0], (last := self._last_batch()) and last.latest]
+        times = [self.fed_until()]
+        if stretches := self.waiting_stretches():
+            times += self.waiting().where(F.col("stretch") == max(stretches)).agg(F.max(self.time)).first()
         return max(filter(None, times), default=None)
 
     def rows_of(self, batch: Batch) -> DataFrame:
@@ -131,25 +137,35 @@ class Feed:
         """Feed all that is waiting. Returns whether the reader is still running."""
         for _ in self.batches(self.job.settings.batch_limit):
             continue
-        return self._reader.isActive
+        return self._has_read_all()
 
     def batches(self, max_stretches: int | None, before: datetime = datetime.max) -> Iterator[Batch]:
         """Feed the stretches that start before a time, yielding each batch when the reader has saved its progress.
 
         The last batch of earlier calls or runs comes first, since a crash may have left it unread.
         """
-        stretches = self.waiting().where(F.col("stretch") < epoch_micros(at(before))).groupBy("stretch")
-        sizes = sorted(stretches.agg(F.count("*"), F.max(epoch_micros(F.col(self.time)))).collect())
-        batch = self._last_batch()
-        for last_stretch, latest in [(None, None), *_batch_ends(sizes, max_stretches)]:
-            batch = batch if latest is None else self._release(batch, last_stretch, latest)
-            if batch:
-                self._reader.processAllAvailable()
-                if not self._reader.isActive:
-                    return
+        if (batch := self._last_batch()) and self._has_read_all():
+            yield batch
+        for last_stretch, latest in _batch_ends(self._measure(before), max_stretches):
+            if not self._reader.isActive:
+                return
+            batch = self._release(batch, last_stretch, latest)
+            if self._has_read_all():
                 yield batch
         self._tidy()
 
+    def _measure(self, before: datetime) -> list[tuple[int, int, int]]:
+        """The start, rows and latest time of each waiting stretch, in order."""
+        if not self.waiting_stretches():
+            return []
+        stretches = self.waiting().where(F.col("stretch") < epoch_micros(at(before))).groupBy("stretch")
+        return sorted(stretches.agg(F.count("*"), F.max(epoch_micros(F.col(self.time)))).collect())
+
+    def _has_read_all(self) -> bool:
+        """Wait for the reader, and say whether it got to the end rather than being stopped. Raises if it fails."""
+        self._reader.processAllAvailable()
+        return self._reader.isActive
+
     def _load(self, reader, folder_name: str = "") -> DataFrame:
         rows = reader.schema(f"{self._schema}, batch string, part string").parquet((self._released / folder_name).path)
         fed_before = at(EPOCH) + interval(MICROSECOND) * F.split("batch", "_")[1].try_cast("bigint")

@@ -56,6 +56,8 @@ def time_ordered_log_feed(
     """
     if layer not in (None, *LOG_NAMES):
         raise ValueError(f"the layer must be one of {', '.join(LOG_NAMES)}")
+    if output_dir == data_dir:
+        raise ValueError("the feed would be written into the log that it reads; choose another output folder")
     layers, output_dir = [layer] if layer else list(LOG_NAMES), output_folder(spark, output_dir)
     settings = StreamSettings(batch_limit=1, stretch=chunks_per_batch * WINDOW)
     jobs = {name: StreamJob(spark, f"{name}_feed", data_dir, output_dir, settings) for name in layers}

@@ -29,16 +29,15 @@ def started_sink(
     results = decode_aggregated(job.messages_to_order("aggregated"))
     if tables is None:
         results = results.withColumn("reason", F.coalesce("reason", F.when(~F.col("complete"), "incomplete")))
+    feed = Feed(job, without_accepted_payloads(results), "arrived_at")
 
     def apply(batch: DataFrame, step: Step) -> None:
-        now = batch.agg(F.max(F.greatest("arrived_at", "fed_before"))).first()[0]
-        writes = [lambda: cache.add(batch, now, step), lambda: job.quarantine(dead_letters(batch), step)]
+        writes = [lambda: cache.add(batch, feed.fed_until(), step), lambda: job.quarantine(dead_letters(batch), step)]
         if tables is not None:
             writes.append(lambda: tables.add(batch.where(is_accepted()), step))
         concurrently(job.spark, *writes)
         mirrors.update(cache, tables, step)
 
-    feed = Feed(job, without_accepted_payloads(results), "arrived_at")
     return feed.read_by(feed.rows, apply)
 
 
