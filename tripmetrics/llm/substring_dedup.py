@@ -66,6 +66,8 @@ class _Windows:
     def __init__(self, stretches: pa.RecordBatch, width: int):
         self.stretches, self.width = stretches, width
         self.words = Words.of(stretches["text"])
+        # Arrow would hold on to the memory that the splitting took, while NumPy asks for its own.
+        pa.default_memory_pool().release_unused()
         counts = np.maximum(self.words.counts - width + 1, 0)
         self.owner = owners(counts)
         self.first_word = ranges(offsets_of(self.words.counts)[:-1], counts)
@@ -157,26 +159,29 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _send(batches: Iterator[pa.RecordBatch], routing: _Routing) -> Iterator[pa.RecordBatch]:
+def _packets(batch: pa.RecordBatch, routing: _Routing) -> pa.RecordBatch:
     """Cut stretches into super-k-mers and pack those by bucket. Repeats found on the way travel without text."""
+    windows = _Windows(batch, routing.width)
+    minimisers = windows.minimisers(routing.minimiser_words, routing.crowded)
+    earliest, later = windows.judge()
+    still_open, repeated = windows.merged(earliest, minimisers), windows.merged(later)
+    stretches = pa.concat_batches([windows.cut(*still_open, True), windows.cut(*repeated, False)])
+    bucket = mix(minimisers[np.concatenate([still_open[0], repeated[0]])] + routing.seed) % routing.buckets
+
+    order = np.argsort(bucket, kind="stable")
+    stretches, (starts, counts) = stretches.take(order), runs(bucket[order])
+    lines = pc.binary_join(as_lists(stretches["text"].fill_null(""), counts), "\n")
     compress = zstandard.ZstdCompressor(level=1).compress
-    for batch in slices(batches, "text", _SLICE_BYTES):
-        windows = _Windows(batch, routing.width)
-        minimisers = windows.minimisers(routing.minimiser_words, routing.crowded)
-        earliest, later = windows.judge()
-        still_open, repeated = windows.merged(earliest, minimisers), windows.merged(later)
-        stretches = pa.concat_batches([windows.cut(*still_open, True), windows.cut(*repeated, False)])
-        bucket = mix(minimisers[np.concatenate([still_open[0], repeated[0]])] + routing.seed) % routing.buckets
-
-        order = np.argsort(bucket, kind="stable")
-        stretches, (starts, counts) = stretches.take(order), runs(bucket[order])
-        lines = pc.binary_join(as_lists(stretches["text"].fill_null(""), counts), "\n")
-        packets = {
-            "bucket": bucket[order[starts]].astype(np.int32),
-            "n_bytes": pc.binary_length(lines),
-            "lines": pa.array([compress(packet.as_buffer()) for packet in lines], pa.binary()),
-        }
-        yield pa.record_batch(packets | {name: as_lists(stretches[name], counts) for name in _PLACE})
+    packets = {
+        "bucket": bucket[order[starts]].astype(np.int32),
+        "n_bytes": pc.binary_length(lines),
+        "lines": pa.array([compress(packet.as_buffer()) for packet in lines], pa.binary()),
+    }
+    return pa.record_batch(packets | {name: as_lists(stretches[name], counts) for name in _PLACE})
+
+
+def _send(batches: Iterator[pa.RecordBatch], routing: _Routing) -> Iterator[pa.RecordBatch]:
+    return (_packets(batch, routing) for batch in slices(batches, "text", _SLICE_BYTES))
 
 
 def _portions(batches: Iterator[pa.RecordBatch], max_bytes: float) -> Iterator[tuple[pa.RecordBatch, bool]]:
@@ -197,21 +202,24 @@ def _portions(batches: Iterator[pa.RecordBatch], max_bytes: float) -> Iterator[t
         yield pa.concat_batches(held), not overflowed
 
 
-def _receive(batches: Iterator[pa.RecordBatch], width: int, max_bytes: float) -> Iterator[pa.RecordBatch]:
-    """The repeated stretches of each bucket, and with their text those that a portion of it cannot settle."""
+def _judged(packets: pa.RecordBatch, is_whole: bool, width: int) -> Iterator[pa.RecordBatch]:
+    """The repeated stretches of a bucket, and with their text those that a mere portion of it cannot settle."""
     decompress = zstandard.ZstdDecompressor().decompress
+    lines = (decompress(packet.as_buffer()) for packet in packets["lines"])
+    text = pc.split_pattern(pa.array(lines, pa.binary()).view(pa.string()), "\n").flatten()
+    places = [packets[name].flatten() for name in _PLACE]
+    yield pa.record_batch([*places, pa.nulls(len(text), pa.string())], [*_PLACE, "text"]).filter(pc.equal(text, ""))
+
+    windows = _Windows(pa.record_batch([*places, text], [*_PLACE, "text"]), width)
+    earliest, later = windows.judge()
+    yield windows.cut(*windows.merged(later), False)
+    if not is_whole:
+        yield windows.cut(*windows.merged(earliest), True)
+
+
+def _receive(batches: Iterator[pa.RecordBatch], width: int, max_bytes: float) -> Iterator[pa.RecordBatch]:
     for packets, is_whole in _portions(batches, max_bytes):
-        lines = pa.array([decompress(packet.as_buffer()) for packet in packets["lines"]], pa.binary())
-        text = pc.split_pattern(lines.view(pa.string()), "\n").flatten()
-        places = [packets[name].flatten() for name in _PLACE]
-        settled = pa.record_batch([*places, pa.nulls(len(text), pa.string())], [*_PLACE, "text"])
-        yield settled.filter(pc.equal(text, ""))
-
-        windows = _Windows(pa.record_batch([*places, text], [*_PLACE, "text"]), width)
-        earliest, later = windows.judge()
-        yield windows.cut(*windows.merged(later), False)
-        if not is_whole:
-            yield windows.cut(*windows.merged(earliest), True)
+        yield from _judged(packets, is_whole, width)
 
 
 def _merge_overlaps(stretches: DataFrame) -> DataFrame:
