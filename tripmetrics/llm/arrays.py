@@ -3,6 +3,7 @@
 A ragged array is one flat array together with the lengths of its consecutive segments.
 """
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -12,15 +13,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``max_bytes`` of a string column, or else a single row."""
+def slices(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches evenly, between rows, into slices that hold about ``n_bytes`` of a string column."""
     for batch in batches:
-        ends = offsets_of(pc.binary_length(batch[column]).to_numpy())
-        first = 0
-        while first < batch.num_rows:
-            stop = max(first + 1, np.searchsorted(ends, ends[first] + max_bytes, "right") - 1)
+        offsets = offsets_of(pc.binary_length(batch[column]).to_numpy())
+        cuts = np.searchsorted(offsets, np.linspace(0, offsets[-1], max(1, round(offsets[-1] / n_bytes)), False))
+        for first, stop in itertools.pairwise(np.unique([*cuts, batch.num_rows])):
             yield batch.slice(first, stop - first)
-            first = stop
+    # The worker lives on, and what Arrow keeps for reuse would add to the needs of its next task.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

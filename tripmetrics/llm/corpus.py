@@ -21,6 +21,9 @@ SPACE = r"\x20\x09-\x0D"
 
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
+# By default Spark hands Python up to 64 MB at a time, and holds several copies of that outside its heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def whole_text() -> Column:
     """A row's text, never null."""
@@ -32,7 +35,12 @@ def _document_key() -> list[Column]:
 
 
 def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``text`` and the columns asked for. No other column is left to clash with."""
+    """``doc_id``, ``text_hash``, ``text`` and the columns asked for. No other column is left to clash with.
+
+    Unless the session has chosen a size for the batches that go to Python, it is given one that suits texts.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return docs.select(*_document_key(), whole_text().alias("text"), *more)
 
 
