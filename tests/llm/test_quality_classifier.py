@@ -93,6 +93,14 @@ def test_the_sample_is_bounded_and_takes_a_repeated_row_once(examples, model):
     assert fit_quality_model(*examples, max_lines=10).n_examples < 10
 
 
+def test_giant_examples_do_not_crowd_out_the_others(spark, examples):
+    docs, labels = examples
+    giants = documents([f"giant {number}\n" * 5000 for number in range(10)], 100)
+    more_labels = frame(spark, [{"doc_id": row["doc_id"], "quality": 0} for row in giants], "labels")
+    model = fit_quality_model(docs.union(frame(spark, giants)), labels.union(more_labels), max_lines=2000)
+    assert model.n_examples == 91
+
+
 def test_filtering_keeps_good_rows_as_they_are_whatever_their_ids(spark, model):
     rows = [row for row in broken_keys() if row["text"]]
     docs = frame(spark, rows + documents([shouted(prose(7, 80))]))

@@ -49,6 +49,8 @@ _KIND_OF_BYTE = np.select([np.isin(np.arange(256), list(kind)) for kind in _BYTE
 _BAD_SHARE = 0.8
 # Examples are chained so many at a time. Otherwise the field would never see good and bad lines meet.
 _EXAMPLES_PER_CHAIN = 2
+# Training steps through all chains together, so it takes as long as the longest.
+_MAX_TRAINING_CHAIN = 256
 
 
 def _seen_before(owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -171,15 +173,19 @@ def fit_quality_model(
     known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg((F.min("quality") > 0).alias("is_good"))
     present = known.join(texts(docs).select("doc_id").distinct(), "doc_id")
     sample = present.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    # A document that would take much of the room for lines is numbered last, and gets what the others leave.
+    is_bulky = F.regexp_count("text", F.lit("\n")) > max_lines / 20
+    example = F.shiftrightunsigned(F.xxhash64(*DOCUMENT_KEY), 1) * F.when(is_bulky, 1).otherwise(-1)
     examples = texts(docs).join(F.broadcast(sample), "doc_id")
-    examples = examples.select(F.xxhash64(*DOCUMENT_KEY).alias("example"), "text", "is_good").distinct()
+    examples = examples.select(example.alias("example"), "text", "is_good").distinct()
     lines = examples.mapInArrow(_labelled_lines, "example bigint, line bigint, label bigint, features array<float>")
     lines = lines.orderBy("example", "line").limit(max_lines).toArrow()
 
     n_features = _Lines(pa.array([""])).features().shape[1]
     features = pc.list_flatten(lines["features"]).to_numpy().astype(np.float64).reshape(-1, n_features)
     starts, _ = runs(lines["example"].to_numpy())
-    chains = Chains(np.diff(starts[::_EXAMPLES_PER_CHAIN], append=len(lines)))
+    chain_starts = np.union1d(starts[::_EXAMPLES_PER_CHAIN], np.arange(0, len(lines), _MAX_TRAINING_CHAIN))
+    chains = Chains(np.diff(chain_starts, append=len(lines)))
     return QualityModel(fit_field(features, chains, lines["label"].to_numpy(), penalty), len(starts))
 
 
