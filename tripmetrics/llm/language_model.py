@@ -6,6 +6,7 @@ The most frequent tokens are symbols of their own. The others share one per spel
 more token that stands for its unseen words. That bounds the tables which tasks hold, yet leaves no word out.
 """
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +28,7 @@ SMOOTHING = 0.1
 # No word is empty, so the empty string is free to stand for the end of a text.
 END = ""
 
-_TEXT_SLICE_BYTES = 8 << 20
+_TEXT_SLICE_BYTES = 4 << 20
 _SPELLING_CLASSES = 1024
 _MAX_COMMON_TOKEN_BYTES = 64
 
@@ -70,6 +71,19 @@ class _CommonTokens:
         return rank, np.where((rank >= 0) & (rank < self.own_symbols), rank, shared_symbol)
 
 
+def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` short tokens, the most frequent first.
+
+    The cut is read from a histogram of the counts. A top-k would send ``limit`` rows of every partition to one task.
+    """
+    short = vocabulary.where(F.octet_length("token") <= _MAX_COMMON_TOKEN_BYTES)
+    level = F.floor(16 * F.log2("count")).alias("level")
+    sizes = sorted(short.groupBy(level).count().collect(), reverse=True)
+    so_far = itertools.accumulate(size for _, size in sizes)
+    too_low = next((row.level for row, total in zip(sizes, so_far) if total > limit), -1)
+    return short.where(level > too_low).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+
+
 def _symbol_weights(vocabulary: DataFrame, common: Broadcast) -> np.ndarray:
     """The smoothed count of all the tokens of each symbol."""
 
@@ -172,15 +186,14 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count all tokens of ``docs`` and run Baum-Welch over all their whole texts, repeated rows included.
 
-    The counts of ``common_tokens`` tokens are broadcast, and those of the others are joined. An empty corpus gives
-    a model to which every token is unseen.
+    The counts of up to ``common_tokens`` tokens are broadcast, and those of the others are joined. An empty corpus
+    gives a model to which every token is unseen.
     """
     if own_symbols + _SPELLING_CLASSES > np.iinfo(SYMBOL_TYPE).max:
         raise ValueError(f"{own_symbols} own symbols don't fit in 16 bits")
     vocabulary = materialize(count_tokens(docs))
     train_tokens, distinct_tokens = vocabulary.agg(F.sum("count"), F.count("*")).first()
-    short = vocabulary.where(F.octet_length("token") <= _MAX_COMMON_TOKEN_BYTES)
-    top = short.orderBy(F.desc("count"), "token").limit(max(common_tokens, own_symbols)).toArrow()
+    top = _most_frequent(vocabulary, max(common_tokens, own_symbols))
     common = _CommonTokens(top["token"].combine_chunks(), top["count"].to_numpy(), min(own_symbols, len(top)))
     common = broadcast_model(docs, common)
 
