@@ -96,10 +96,14 @@ def as_utc(instant: Column) -> Column:
     return at(EPOCH) + interval(MICROSECOND) * F.unix_micros(instant)
 
 
+def to_event_time(time: Column) -> Column:
+    """A stand-in for ``time`` that a watermark can be set on."""
+    return as_instant(time + interval(_EVENT_TIME_SHIFT))
+
+
 def with_watermark(stream: DataFrame, time: Column, disorder: timedelta) -> DataFrame:
     """Add ``event_time``, a stand-in for a zone-less time, with a watermark that trails it by ``disorder``."""
-    timed = stream.withColumn("event_time", as_instant(time + interval(_EVENT_TIME_SHIFT)))
-    return timed.withWatermark("event_time", duration_text(disorder))
+    return stream.withColumn("event_time", to_event_time(time)).withWatermark("event_time", duration_text(disorder))
 
 
 def from_event_time(event_time: Column) -> Column:
