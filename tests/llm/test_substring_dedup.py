@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, read_dataset
 from tests.llm.brute_force import kept_words
-from tests.llm.corpora import broken_keys, documents, frame, prose, words_of
+from tests.llm.corpora import assert_matches_statement, broken_keys, documents, frame, prose, words_of
 from tripmetrics.llm import queries, substring_dedup
 from tripmetrics.llm.substring_dedup import remove_repeats, repeated_spans
 
@@ -22,7 +22,7 @@ def assert_spans_are_exact(spark, rows: list[dict], width: int, bucket_bytes: in
     assert all(later.doc_id != span.doc_id or span.stop < later.start for later, span in zip(spans, spans[1:]))
 
 
-def test_the_job_matches_brute_force(spark, any_corpus):
+def test_the_job_matches_brute_force_and_its_statement(spark, any_corpus):
     rows = read_dataset(any_corpus, "documents")
     counts = {row["doc_id"]: len(words_of(row["text"])) for row in rows}
     expected = [
@@ -32,6 +32,7 @@ def test_the_job_matches_brute_force(spark, any_corpus):
     result = queries.substring_dedup(spark, any_corpus)
     assert [kind for _, kind in result.dtypes] == ["bigint", "bigint", "bigint", "string"]
     assert_same_rows(result.collect(), expected)
+    assert_matches_statement(result, "substring_dedup", any_corpus)
 
 
 def test_windows_are_judged_on_the_input_and_lines_survive(spark, no_broadcasts):
