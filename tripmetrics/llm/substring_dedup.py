@@ -42,7 +42,8 @@ from tripmetrics.session import materialize
 
 _MINIMISER_WORDS = 3
 _SLICE_BYTES = 4 << 20
-_BUCKETS_PER_TASK = 8
+# A task takes its buckets one at a time, so their number bounds its duration and not its memory.
+_BUCKETS_PER_TASK = 64
 # A bucket overflows at this multiple of the size that it is meant to have.
 _OVERFLOW = 2.5
 # A task reports a minimiser from this share of its load. Only the most crowded ones are listed.
