@@ -3,6 +3,7 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -22,12 +23,28 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_settings_lock = threading.Lock()
+
 
 def create_session(app_name: str) -> SparkSession:
     """A session for one job. Master, memory and partition counts are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Fill in unset settings for a moment, for a query that keeps those that it was made with."""
+    with _settings_lock:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on one machine."""
     return spark.sparkContext.master.startswith("local")
@@ -57,9 +74,15 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, in a way that survives the loss of executors."""
+    """Compute ``rows`` once and cut their lineage, in a way that survives the loss of executors.
+
+    The shuffle files behind the checkpoint are given up at once. Left to the garbage collector, those of all the
+    steps of a job would lie on the executors' disks together.
+    """
     checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    with session_defaults(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        run_once = rows.select("*")
+    return run_once.checkpoint()
 
 
 @contextmanager

@@ -1,6 +1,5 @@
 """What all stream jobs share: their settings, where they save progress, and how they start and end."""
 
-import threading
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future
@@ -13,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripmetrics.functions.times import DAY
-from tripmetrics.session import is_local, materialize, output_folder, persisted
+from tripmetrics.session import is_local, materialize, output_folder, persisted, session_defaults
 from tripmetrics.sources.files import Location
 from tripmetrics.sources.logs import MessageLog, open_log, quarantine
 from tripmetrics.sources.tables import Step, Table, append
 from tripmetrics.stores.catalog import open_table
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-_start_lock = threading.Lock()
 
 # The paces of a query besides the one that the settings give.
 WHAT_IS_THERE = {"availableNow": True}
@@ -104,7 +102,7 @@ class StreamJob:
     ) -> StreamingQuery:
         """Start a query, by default with this job's checkpoint and pace."""
         pace = pace or ({"processingTime": self.settings.save_every} if self.settings.follow else WHAT_IS_THERE)
-        with _start_lock, _session_defaults(self.spark, self._defaults()):
+        with session_defaults(self.spark, self._defaults()):
             return writer.option("checkpointLocation", (checkpoint or self.checkpoint).path).trigger(**pace).start()
 
     def start(
@@ -168,19 +166,6 @@ class StreamJob:
         return defaults
 
 
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A query keeps a copy of those that it was started with."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 @contextmanager
 def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
     """Stop a query when the block ends, however it ends."""
