@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, read_dataset
 from tests.llm.brute_force import near_duplicates
 from tests.llm.corpora import broken_keys, documents, edited, frame, prose, words_of
-from tripmetrics.llm import queries
+from tripmetrics.llm import jaccard_join, queries
 from tripmetrics.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tripmetrics.llm.lsh_forest import Forest
 
@@ -42,6 +42,24 @@ def test_dropping_keeps_the_first_of_each_class_of_a_group_that_spans_many_tiles
     assert sorted(kept) == sorted((doc_id,) for doc_id, *_, stays in near_duplicates(rows) if stays)
 
 
+def test_a_crowd_that_shares_only_a_passage_is_not_compared_and_keeps_its_few_links(spark, monkeypatch):
+    compared, compare = set(), jaccard_join._compare
+
+    def recording(docs, visits, forest):
+        compared.update(row.doc_id for row in visits.select("doc_id").collect())
+        return compare(docs, visits, forest)
+
+    monkeypatch.setattr(jaccard_join, "_compare", recording)
+    # With 20 words of its own a text is just similar enough to the bare passage, and with 21 it is not.
+    passage = numbered_words("shared", 84)
+    texts = [f"{passage} {numbered_words(name, 20 if name < 3 else 21)}" for name in range(200)]
+    rows = documents([*texts, passage, f"{texts[50]} more"])
+    found = similarity_classes(frame(spark, rows), block_texts=8).drop("text_hash").collect()
+    assert_same_rows(found, near_duplicates(rows))
+    assert {row.doc_id for row in found if row.n_links} == {0, 1, 2, 50, 200, 201}
+    assert len(compared) < len(rows) / 4
+
+
 @pytest.mark.parametrize("recall, depth", [(0.9, 7), (0.9995, 5)])
 def test_prefixes_are_shortened_until_pairs_at_the_threshold_are_found(spark, recall, depth):
     forest, pairs = Forest(recall=recall), 1000

@@ -4,16 +4,19 @@ Identical texts count once, with their number of copies. An LSH forest says whic
 words say whether they are. Pairs never become rows. Texts are dealt into blocks of bounded size, with likely partners
 together. Two blocks that share a node of the forest form a tile, in which one matrix product counts all common
 shingles. A tile returns one row per linked text: its number of links, and a root that stands for its partners.
+
+A passage that many texts share puts them below one node, though they are not similar. In such a crowd the shingles
+are counted first, which takes linear time, and only the texts that can still have a partner go on to the tiles.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmetrics.llm.arrays import number_rows, offsets_of, owners, runs
+from tripmetrics.llm.arrays import offsets_of, owners, slices
 from tripmetrics.llm.corpus import DOCUMENT_KEY, kept_rows, texts, with_findings
 from tripmetrics.llm.lsh_forest import Forest, Shingles
 from tripmetrics.operators.graphs import connected_components
@@ -54,13 +57,52 @@ def _visits(placed: DataFrame) -> DataFrame:
     return lookup(below, hosts, ["node"], "inner")
 
 
+def _with_text(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with their document's ``text`` in place of its key. A repeated document brings it more than once."""
+    text = F.coalesce("row.text", F.lit("")).alias("text")
+    return with_findings(docs, materialize(rows.distinct()), "inner").select("*", text).drop("key", "row")
+
+
+def _loners(rows: DataFrame, forest: Forest) -> DataFrame:
+    """The ``text_id`` of the rows that hold too many shingles alone to be similar to any of the others.
+
+    Colliding hashes can only make a shingle look shared, so no text with a partner is named.
+    """
+
+    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", _BLOCK_BYTES):
+            shingles = Shingles(batch["text"], forest.shingle_words)
+            text, holders = shingles.holdings()
+            hashes = np.empty(len(holders), np.int64)
+            hashes[shingles.numbers] = shingles.hashes().view(np.int64)
+            first = text[offsets_of(holders)[:-1]]
+            first_holder = {"text_id": batch["text_id"].take(first), "size": np.bincount(text)[first]}
+            yield pa.record_batch({"shingle": hashes, "holders": holders} | first_holder)
+
+    counted = rows.mapInArrow(count_holders, "shingle bigint, holders bigint, text_id bigint, size bigint")
+    by_shingle = counted.groupBy("shingle").agg(
+        F.sum("holders").alias("holders"), F.min("text_id").alias("text_id"), F.min("size").alias("size")
+    )
+    held_alone = by_shingle.where("holders = 1").groupBy("text_id", "size").count()
+    return held_alone.where((F.col("size") - F.col("count")) / F.col("size") < forest.threshold).select("text_id")
+
+
+def _thinned(docs: DataFrame, homed: DataFrame, forest: Forest) -> DataFrame:
+    """Leave out the ``_loners`` of crowded homes. All that such a text could be compared with visit its home."""
+    if homed.groupBy("home").agg(F.sum("share").alias("blocks")).where(F.col("blocks") > _CROWDED_BLOCKS).isEmpty():
+        return homed
+    placed = _in_blocks(homed)
+    visitors = _visits(placed).where(F.col("host_blocks") > _CROWDED_BLOCKS).select(*DOCUMENT_KEY, "text_id")
+    in_crowds = placed.where(F.col("blocks") > _CROWDED_BLOCKS).select("text_id")
+    loners = _loners(_with_text(docs, visitors), forest).join(in_crowds, "text_id", "left_semi")
+    return materialize(homed.join(loners, "text_id", "left_anti"))
+
+
 def _compare(docs: DataFrame, visits: DataFrame, forest: Forest) -> DataFrame:
     """Send each visitor's text to the tiles of its own block and the host's: ``text_id``, ``links`` and ``root``."""
     block = F.xxhash64("home", "block").alias("block")
-    visits = materialize(visits.select(*DOCUMENT_KEY, "text_id", "copies", block, "host", "host_blocks").distinct())
-    text = F.coalesce("row.text", F.lit("")).alias("text")
-    # A repeated row would bring its text more than once.
-    visits = with_findings(docs, visits, "inner").select("*", text).drop("key", "row").distinct()
+    visits = _with_text(docs, visits.select(*DOCUMENT_KEY, "text_id", "copies", block, "host", "host_blocks"))
+    visits = visits.distinct()
     other = F.xxhash64("host", "host_block")
     tiles = visits.withColumn("host_block", F.explode(F.sequence(F.lit(0), F.col("host_blocks") - 1))).select(
         F.least("block", other).alias("low"),
@@ -99,10 +141,8 @@ def _connecting_links(docs: DataFrame, homed: DataFrame, forest: Forest) -> Data
 def _similarities(shingles: Shingles, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact Jaccard similarity of each of the ``left`` texts with each of the ``right`` ones."""
     n_texts = len(shingles.words.counts)
-    cells = np.sort(number_rows(shingles.word_codes()).astype(np.int64) * n_texts + shingles.owner)
-    shingle, text = np.divmod(cells[runs(cells)[0]], n_texts)
+    text, holders = shingles.holdings()
     sizes = np.bincount(text)
-    _, holders = runs(shingle)
     text, holders = text[np.repeat(holders > 1, holders)], holders[holders > 1]
 
     common, bounds = np.zeros((len(left), len(right))), offsets_of(holders)
@@ -157,7 +197,7 @@ def _join(docs: DataFrame, forest: Forest, block_texts: int, find_links: Callabl
     distinct = materialize(distinct.withColumn("text_id", F.monotonically_increasing_id()))
 
     homed = _homes(materialize(forest.shared_nodes(distinct)), distinct, block_texts)
-    linked = _classes(find_links(docs, homed, forest))
+    linked = _classes(find_links(docs, _thinned(docs, homed, forest), forest))
 
     place = F.struct(F.col("doc_id").isNull().alias("is_last"), *DOCUMENT_KEY)
     grouped = distinct.join(linked, "text_id", "left").where("copies > 1 OR links > 0")

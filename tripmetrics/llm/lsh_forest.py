@@ -8,6 +8,7 @@ shortened only until the recall is reached.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,18 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmetrics.llm.arrays import Words, as_lists, mix, offsets_of, owners, ranges, runs, slices, window_hashes
+from tripmetrics.llm.arrays import (
+    Words,
+    as_lists,
+    mix,
+    number_rows,
+    offsets_of,
+    owners,
+    ranges,
+    runs,
+    slices,
+    window_hashes,
+)
 
 _DIGITS, _DIGIT_BITS = 7, 9
 # A slice's shingles stay in the processor's cache while all the hash functions pass over them.
@@ -38,9 +50,17 @@ class Shingles:
         word_hashes = np.append(self.words.distinct_hashes(), np.uint64(0))
         return window_hashes(word_hashes[self.codes], self.width)[self.first_word]
 
-    def word_codes(self) -> np.ndarray:
-        """Each shingle as a row of its words' codes."""
-        return sliding_window_view(self.codes, self.width)[self.first_word]
+    @cached_property
+    def numbers(self) -> np.ndarray:
+        """The same number, counted from 0, for the shingles that have the same words, and for no others."""
+        return number_rows(sliding_window_view(self.codes, self.width)[self.first_word])
+
+    def holdings(self) -> tuple[np.ndarray, np.ndarray]:
+        """The texts that hold each distinct shingle, as a ragged array in the order of the shingles' numbers."""
+        n_texts = len(self.words.counts)
+        cells = np.sort(self.numbers.astype(np.int64) * n_texts + self.owner)
+        shingle, text = np.divmod(cells[runs(cells)[0]], n_texts)
+        return text, runs(shingle)[1]
 
 
 @dataclass(frozen=True)
