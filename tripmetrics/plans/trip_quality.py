overlapping_driver_trips: keep lone trips off the timeline

Symptom: overlapping_driver_trips wrote 192 MB of shuffle and read 228 MB for 40 MB of trips.
Evidence: After the distinct (36 MB, read twice), every trip became two events and crossed three more shuffles of 60, 60 and 35 MB, though only 11% overlap another.
Fix: One shuffle by driver now drops copies and trips that overlap nothing before the running counts. Hot drivers skip that filter, so they are still spread over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 455 -> 210 s, shuffle 2.01 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.71 GB, longest task 12 -> 3 s, peak JVM execution memory of a task 570 -> 168 MB; at 6 GB of input CPU 1429 -> 599 s, shuffle 11.45 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 4.24 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 772 -> 369 MB; with hot keys, at 1 GB of input CPU 379 -> 320 s, shuffle 1.97 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.70 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 570 -> 168 MB.

@@ -1,6 +1,6 @@
 """Checks on the trip file: its column profile, repeated trips, overlaps, overcharges and faulty meters."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmetrics.entities import ENTITY
@@ -17,7 +17,7 @@ from tripmetrics.functions.metrics import (
     sum_trips,
 )
 from tripmetrics.operators.enrichment import entities_of_trip
-from tripmetrics.operators.lookup import lookup
+from tripmetrics.operators.lookup import hot_keys, lookup
 from tripmetrics.operators.running import running, value_at
 from tripmetrics.plans.vehicles import read_trips_with_vehicle_type
 from tripmetrics.session import concurrently, materialize, output_folder
@@ -122,6 +122,29 @@ def dedupe_trip_file(spark: SparkSession, data_dir: str, output_dir: str | None
     return load(spark, output_dir, "cleaned_trips")
 
 
+def _overlap_candidates(trips: DataFrame) -> DataFrame:
+    """The distinct trips that may overlap another of their driver's. The rest add nothing to any count.
+
+    One shuffle by driver serves to drop both copies and lone trips. A driver with too many trips for one task keeps
+    all distinct ones.
+    """
+    is_hot = F.xxhash64("driver_id").isin(*hot_keys(trips, ["driver_id"]))
+    by_start = Window.partitionBy("driver_id").orderBy("start_time", "end_time", "trip_id")
+    is_copy = F.least(*[F.col(name).eqNullSafe(F.lag(name).over(by_start)) for name in trips.columns])
+    busy_until = F.max("end_time").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    next_start = F.lead("start_time").over(by_start)
+    overlapping = (
+        trips.where(~is_hot)
+        .withColumn("is_copy", is_copy)
+        .where("NOT is_copy")
+        .withColumn("has_overlap", (F.col("start_time") < busy_until) | (next_start < F.col("end_time")))
+        .where("has_overlap")
+        .select(trips.columns)
+    )
+    # Cutting ranges reads its input twice, once for a sample.
+    return materialize(overlapping.unionByName(trips.where(is_hot).distinct()))
+
+
 def overlapping_driver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that overlap in time with others of the same driver, and with how many.
 
@@ -133,7 +156,7 @@ def overlapping_driver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         datasets.read(spark, data_dir, "trips")
         .where(F.col("driver_id").isNotNull() & (F.col("end_time") > F.col("start_time")))
         .select(record)
-        .distinct()
+        .transform(_overlap_candidates)
         .withColumn("starts", F.explode(F.lit([1, 0])))
         .withColumn("ends", 1 - F.col("starts"))
     )
