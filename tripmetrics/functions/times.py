@@ -66,6 +66,13 @@ def floor_time(time: Column, length: timedelta) -> Column:
     return time - interval(MICROSECOND) * F.pmod(epoch_micros(time), F.lit(length // MICROSECOND))
 
 
+def period_number(micros: Column, length: timedelta) -> Column:
+    """A number that counts up by one with each clock-aligned period, for a time in ``epoch_micros``."""
+    step = length // MICROSECOND
+    # The division rounds towards zero, so the count starts long before 1970.
+    return F.call_function("div", micros + 2**62 // step * step, F.lit(step))
+
+
 def period_end(moment: datetime, length: timedelta) -> datetime:
     """The end of the clock-aligned period that holds ``moment``."""
     return moment - (moment - EPOCH) % length + length

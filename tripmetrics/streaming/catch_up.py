@@ -61,7 +61,7 @@ def backlog_catch_up(
     for row in record.read().orderBy(F.desc("stretch_end")).take(len(totals)):
         totals[row.entity_type].update({name: row[name] for name in _COUNTS})
 
-    with WindowStage(job).started() as stage:
+    with WindowStage(job).started(for_backlog=True) as stage:
         stage.feed.take_in()
         backlog = stage.feed.waiting().groupBy("stretch", "entity_type").count().collect()
         for batch in stage.feed.batches(max_stretches=1):

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmetrics.functions.times import EPOCH, MICROSECOND, at, epoch_micros, interval
+from tripmetrics.functions.times import EPOCH, MICROSECOND, at, epoch_micros, interval, period_number
 from tripmetrics.session import persisted
 from tripmetrics.sources import datasets
 from tripmetrics.sources.files import Draft, Location
@@ -49,6 +49,18 @@ class Batch(NamedTuple):
         return EPOCH + MICROSECOND * self.fed_until
 
 
+def _fed_before() -> Column:
+    """``Batch.fed_before`` from the folder column ``batch``."""
+    # ``try_cast`` would raise and catch an exception for every row of the first batch.
+    micros = F.substring_index(F.substring_index("batch", "_", 2), "_", -1)
+    return F.when(~F.col("batch").contains("None"), micros).cast("bigint")
+
+
+def _fed_until() -> Column:
+    """``Batch.fed_until`` from the folder column ``batch``."""
+    return F.substring_index("batch", "_", -1).cast("bigint")
+
+
 class Feed:
     """A job's ``source`` in the order of its column ``time``, which is never null.
 
@@ -72,7 +84,8 @@ class Feed:
         self._released.make_folder()
         # Batches that have been read are cleared away while the reader lists the folder.
         reader = job.spark.readStream.options(maxFileAge=datasets.ANY_FILE_AGE, ignoreMissingFiles=True)
-        self.rows = self._load(reader)
+        self._stream = self._load(reader)
+        self.rows = self._stream.drop("batch")
         self._reader: StreamingQuery | None = None
         self._own_intakes: dict[str, Draft] = {}
         self._own_batches: list[Draft] = []
@@ -131,7 +144,14 @@ class Feed:
 
     def rows_of(self, batch: Batch) -> DataFrame:
         """The rows of the batch that has just been fed."""
-        return self._load(self.job.spark.read.option("basePath", self._released.path), batch.folder_name)
+        return self._load(self.job.spark.read.option("basePath", self._released.path), batch.folder_name).drop("batch")
+
+    def rows_in_windows(self, length: timedelta, disorder: timedelta) -> DataFrame:
+        """``rows`` with ``is_whole``: whether the row's batch both opens and closes its clock-aligned window."""
+        times = epoch_micros(F.col(self.time)), _fed_before(), _fed_until() - disorder // MICROSECOND
+        window, last_seen, first_open = (period_number(time, length) for time in times)
+        is_whole = F.coalesce(window > last_seen, F.lit(True)) & (window < first_open)
+        return self._stream.withColumn("is_whole", is_whole).drop("batch")
 
     def deliver(self) -> bool:
         """Feed all that is waiting. Returns whether the reader is still running."""
@@ -168,8 +188,8 @@ class Feed:
 
     def _load(self, reader, folder_name: str = "") -> DataFrame:
         rows = reader.schema(f"{self._schema}, batch string, part string").parquet((self._released / folder_name).path)
-        fed_before = at(EPOCH) + interval(MICROSECOND) * F.split("batch", "_")[1].try_cast("bigint")
-        return rows.select(*self._columns, fed_before.alias("fed_before"))
+        fed_before = at(EPOCH) + interval(MICROSECOND) * _fed_before()
+        return rows.select(*self._columns, fed_before.alias("fed_before"), "batch")
 
     def _file(self, rows: DataFrame, step: Step) -> None:
         time, length = epoch_micros(F.col(self.time)), self.job.settings.stretch // MICROSECOND

@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmetrics.entities import ENTITY, ENTITY_TYPES, ID_FIELDS, or_unknown, topics_of
-from tripmetrics.functions.metrics import FLOAT_METRICS, METRICS, SUMS, implied_duration, merge_results, sum_trips
+from tripmetrics.functions.metrics import (
+    FLOAT_METRICS,
+    MEASURES,
+    METRICS,
+    SUMS,
+    implied_duration,
+    merge_results,
+    sum_trips,
+)
 from tripmetrics.functions.times import (
     EPOCH,
     MICROSECOND,
@@ -24,6 +32,7 @@ from tripmetrics.functions.times import (
     floor_time,
     interval,
     period_end,
+    to_event_time,
     utc_now,
     with_watermark,
 )
@@ -36,7 +45,7 @@ from tripmetrics.operators.messages import (
     without_accepted_payloads,
 )
 from tripmetrics.sources import datasets
-from tripmetrics.sources.logs import MessageLog
+from tripmetrics.sources.logs import MESSAGE_COLUMNS, MessageLog
 from tripmetrics.sources.tables import Step
 from tripmetrics.streaming.feed import Feed
 from tripmetrics.streaming.runner import TO_THE_END, BatchHandler, StreamJob, StreamSettings
@@ -55,26 +64,33 @@ def _finished(sums: DataFrame, length: timedelta) -> DataFrame:
     return sums.withColumns({"window_end": window_end, "avg_duration": F.try_divide("total_duration", "trip_count")})
 
 
+def _window_of_trip(length: timedelta) -> list[Column]:
+    entity_type = F.when(is_accepted(), F.col("entity_type")).alias("entity_type")
+    entity_id = F.when(is_accepted(), or_unknown("entity_id")).alias("entity_id")
+    return [floor_time(F.col("arrived_at"), length).alias("window_start"), entity_type, entity_id]
+
+
+def _window_sums() -> list[Column]:
+    return [*sum_trips(), F.min("start_time").alias("start_time")]
+
+
+def _result_message() -> dict[str, Column]:
+    return {
+        "message_id": F.xxhash64("window", "window_start", *ENTITY),
+        "topic": F.concat(F.lit("aggregated."), "entity_type"),
+        "arrived_at": F.col("window_end"),
+        "payload": aggregated_payload(),
+    }
+
+
 def result_messages(trips: DataFrame, due: Column, length: timedelta, disorder: timedelta) -> DataFrame:
     """A stream of decoded enriched messages as ``aggregated.*`` messages and dead letters.
 
     A trip is summed under its window of arrival, and the sum is emitted once the watermark has passed the window that
     holds ``due``. Rejected messages are passed on at once. Like rows without an entity, they only move the watermark.
     """
-    entity_type = F.when(is_accepted(), F.col("entity_type")).alias("entity_type")
-    entity_id = F.when(is_accepted(), or_unknown("entity_id")).alias("entity_id")
-    window_start = floor_time(F.col("arrived_at"), length).alias("window_start")
-    sums = (
-        with_watermark(trips, due, disorder)
-        .groupBy(event_window(length), window_start, entity_type, entity_id)
-        .agg(*sum_trips(), F.min("start_time").alias("start_time"))
-    )
-    results = _finished(sums, length).select(
-        F.xxhash64("window", "window_start", *ENTITY).alias("message_id"),
-        F.concat(F.lit("aggregated."), "entity_type").alias("topic"),
-        F.col("window_end").alias("arrived_at"),
-        aggregated_payload().alias("payload"),
-    )
+    windows = with_watermark(trips, due, disorder).groupBy(event_window(length), *_window_of_trip(length))
+    results = _finished(windows.agg(*_window_sums()), length).withColumns(_result_message()).select(MESSAGE_COLUMNS)
     rejected = dead_letters(trips).withColumn("topic", F.concat(F.lit("rejected."), "topic"))
     return results.unionByName(rejected, allowMissingColumns=True)
 
@@ -90,6 +106,23 @@ def publisher(job: StreamJob) -> BatchHandler:
     return publish
 
 
+def _summing_publisher(job: StreamJob, length: timedelta) -> BatchHandler:
+    """A ``publisher`` for batches whose rows are each a finished ``message`` or a trip of a whole window.
+
+    Reading a batch twice would update the state twice, so the finished messages pass through as groups of their own.
+    """
+    publish, is_sum, sums = publisher(job), F.isnull("message"), _window_sums()
+    window = F.struct(*[to_event_time(F.col(bound)) for bound in ("window_start", "window_end")]).alias("window")
+    copy = F.explode(F.sequence(F.lit(1), F.when(is_sum, 1).otherwise(F.col("trip_count"))))
+    message = {name: F.when(is_sum, new).otherwise(F.col("message")[name]) for name, new in _result_message().items()}
+
+    def sum_and_publish(batch: DataFrame, step: Step) -> None:
+        groups = _finished(batch.groupBy("window_start", *ENTITY, "message").agg(*sums), length)
+        publish(groups.select("*", window, copy).withColumns(message).select(*MESSAGE_COLUMNS, "message.reason"), step)
+
+    return sum_and_publish
+
+
 def _published(messages: MessageLog, entity_types: tuple[str, ...]) -> DataFrame:
     fields = {
         **dict.fromkeys(["window_start", "window_end"], "timestamp_ntz"),
@@ -130,10 +163,22 @@ class WindowStage:
         self.feed = Feed(job, without_accepted_payloads(trips).drop("start_text"), "arrived_at", origin)
 
     @contextmanager
-    def started(self) -> Iterator["WindowStage"]:
-        """Keep the stage's query running for the length of the block."""
+    def started(self, for_backlog: bool = False) -> Iterator["WindowStage"]:
+        """Keep the stage's query running for the length of the block.
+
+        A batch of a backlog both opens and closes nearly all its windows. With ``for_backlog`` those are summed and
+        published with the batch, instead of being saved to the state only to be taken out again.
+        """
         due = F.greatest("arrived_at", F.col("fed_before") - interval(self.disorder))
-        with self.feed.read_by(result_messages(self.feed.rows, due, self.length, self.disorder), publisher(self.job)):
+        if for_backlog:
+            trips, is_whole = self.feed.rows_in_windows(self.length, self.disorder), is_accepted() & F.col("is_whole")
+            messages = result_messages(trips.where(~is_whole), due, self.length, self.disorder)
+            whole = trips.where(is_whole).select(*_window_of_trip(self.length), *MEASURES, "start_time")
+            stream = messages.select(F.struct("*").alias("message")).unionByName(whole, allowMissingColumns=True)
+            publish = _summing_publisher(self.job, self.length)
+        else:
+            stream, publish = result_messages(self.feed.rows, due, self.length, self.disorder), publisher(self.job)
+        with self.feed.read_by(stream, publish):
             yield self
 
     def take_in(self) -> None:
