@@ -1,13 +1,16 @@
 """Catching up publishes what the window jobs would, without work that a backlog doesn't need."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import T0, add_file, assert_same_rows, crash_writing, message, minutes
 from tripmetrics.functions.times import HOUR, MICROSECOND, MINUTE
 from tripmetrics.sources.logs import open_log
-from tripmetrics.streaming.catch_up import backlog_catch_up
+from tripmetrics.streaming.catch_up import _counts_of, backlog_catch_up
+from tripmetrics.streaming.feed import Feed
 from tripmetrics.streaming.runner import StreamJob, StreamSettings
 from tripmetrics.streaming.windows import WindowStage
 
@@ -63,3 +66,15 @@ def test_whole_windows_published_just_before_a_crash_are_not_published_again(spa
     record = backlog_catch_up(spark, inbox, out, input_complete=True)
     assert record.where("messages_read > 0").collect() == [(minutes(360), "driver", 4, 0, 4, 0, 3)]
     assert sorted(row.arrived_at for row in logged(spark, out)) == [minutes(5), minutes(10), minutes(25)]
+
+
+def test_a_stretch_without_stragglers_is_counted_in_one_pass(spark, inbox, out, monkeypatch):
+    rows_read, rows_of = spark.sparkContext.accumulator(0), Feed.rows_of
+    is_counted = F.udf(lambda _: rows_read.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(Feed, "rows_of", lambda feed, batch: rows_of(feed, batch).where(is_counted("entity_type")))
+    add_trips(inbox, 1, 61, 62, 70)
+    with WindowStage(StreamJob(spark, "windows", inbox, out, StreamSettings(stretch=HOUR))).started() as stage:
+        stage.feed.take_in()
+        *_, last = stage.feed.batches(max_stretches=1)
+        assert _counts_of(last, stage) == {"driver": Counter(messages_read=3, trip_count=3, window_count=2)}
+    assert rows_read.value == 3

@@ -5,13 +5,14 @@ from collections import Counter
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripmetrics.entities import ENTITY, ENTITY_TYPES, or_unknown
-from tripmetrics.functions.times import HOUR, floor_time, period_end
+from tripmetrics.functions.times import HOUR, epoch_micros, floor_time, period_end
 from tripmetrics.operators.messages import is_accepted
 from tripmetrics.sources.tables import Step
+from tripmetrics.streaming.feed import Batch
 from tripmetrics.streaming.runner import StreamJob, StreamSettings
 from tripmetrics.streaming.windows import WindowStage
 
@@ -21,25 +22,31 @@ _COUNTS = ("messages_read", "messages_waiting", "trip_count", "rejected_count",
 _SCHEMA = "stretch_end timestamp_ntz, entity_type string, " + ", ".join(f"{name} bigint" for name in _COUNTS)
 
 
-def _counts_of(stretch: DataFrame, stage: WindowStage) -> dict[str, Counter]:
+def _per_entity_type(sizes: DataFrame, is_new: Column) -> list[Row]:
+    counts = sizes.groupBy("entity_type").agg(
+        F.sum("count").alias("messages_read"),
+        F.expr("sum(if(entity_id IS NULL, 0, count)) AS trip_count"),
+        F.expr("sum(if(entity_id IS NULL, count, 0)) AS rejected_count"),
+        F.count_if(F.isnotnull("entity_id") & is_new).alias("window_count"),
+        epoch_micros(F.min("window_start")).alias("first_window"),
+    )
+    return counts.collect()
+
+
+def _counts_of(batch: Batch, stage: WindowStage) -> dict[str, Counter]:
     """What a stretch that has just been fed adds to each entity type's counts."""
     window = [
         "entity_type",
         F.when(is_accepted(), or_unknown("entity_id")).alias("entity_id"),
         floor_time(F.col("arrived_at"), stage.length).alias("window_start"),
     ]
-    windows = stretch.where("entity_type IS NOT NULL").select(*window, "fed_before")
-    sizes, is_new = windows.groupBy(*ENTITY, "window_start").count(), F.lit(True)
-    if not windows.where("window_start <= fed_before").isEmpty():
+    sizes = stage.feed.rows_of(batch).where("entity_type IS NOT NULL").groupBy(window).count()
+    counts = _per_entity_type(sizes, is_new=F.lit(True))
+    if batch.fed_before is not None and any(row.first_window <= batch.fed_before for row in counts):
         # Input that came after an earlier run may belong to windows which that run has counted.
-        sizes, is_new = sizes.join(stage.windows(), [*ENTITY, "window_start"], "left"), F.expr("trip_count = count")
-    counts = sizes.groupBy("entity_type").agg(
-        F.sum("count").alias("messages_read"),
-        F.expr("sum(if(entity_id IS NULL, 0, count)) AS trip_count"),
-        F.expr("sum(if(entity_id IS NULL, count, 0)) AS rejected_count"),
-        F.count_if(F.isnotnull("entity_id") & is_new).alias("window_count"),
-    )
-    return {row[0]: Counter(dict(zip(counts.columns[1:], row[1:]))) for row in counts.collect()}
+        sizes = sizes.join(stage.windows(), [*ENTITY, "window_start"], "left")
+        counts = _per_entity_type(sizes, is_new=F.expr("trip_count = count"))
+    return {row.entity_type: Counter({name: row[name] for name in _COUNTS if name in row}) for row in counts}
 
 
 def backlog_catch_up(
@@ -66,7 +73,7 @@ def backlog_catch_up(
         backlog = stage.feed.waiting().groupBy("stretch", "entity_type").count().collect()
         for batch in stage.feed.batches(max_stretches=1):
             step = Step("catch-up", batch.number)
-            if record.has(step) or not (added := _counts_of(stage.feed.rows_of(batch), stage)):
+            if record.has(step) or not (added := _counts_of(batch, stage)):
                 continue
             unread, stretch_end, rows = stage.feed.waiting_stretches(), period_end(batch.latest, stretch), []
             for entity_type, counts in totals.items():
