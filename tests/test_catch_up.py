@@ -78,3 +78,10 @@ def test_a_stretch_without_stragglers_is_counted_in_one_pass(spark, inbox, out,
         *_, last = stage.feed.batches(max_stretches=1)
         assert _counts_of(last, stage) == {"driver": Counter(messages_read=3, trip_count=3, window_count=2)}
     assert rows_read.value == 3
+
+
+def test_only_rejected_messages_are_filed_with_their_id_and_topic(spark, inbox, out):
+    add_file(inbox, "enriched_messages", [message(1, "enriched.h3", T0, {}), message(2, "enriched.h3", T0, None)])
+    feed = WindowStage(StreamJob(spark, "windows", inbox, out, StreamSettings())).feed
+    feed.take_in()
+    assert_same_rows(feed.waiting().select("message_id", "topic").collect(), [(None, None), (2, "enriched.h3")])

@@ -160,6 +160,8 @@ class WindowStage:
         self.job, self.entity_types, self.length = job, entity_types, length
         self.disorder = job.settings.max_disorder or timedelta()
         trips = decode_enriched(job.messages_to_order("enriched", topics_of("enriched", entity_types)))
+        # Only dead letters need their id and topic again.
+        trips = trips.withColumns({name: F.when(~is_accepted(), F.col(name)) for name in ("message_id", "topic")})
         self.feed = Feed(job, without_accepted_payloads(trips).drop("start_text"), "arrived_at", origin)
 
     @contextmanager
