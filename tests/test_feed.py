@@ -1,15 +1,19 @@
 """Logs reach their readers oldest first and in whole chunks, however they are stored and wherever a run stops."""
 
 from collections import defaultdict
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from tests.helpers import add_file, assert_same_rows, crash_writing, message, minutes, query
+from tripmetrics.functions.times import DAY, EPOCH, MICROSECOND
 from tripmetrics.jobs import JOBS
 from tripmetrics.sources import datasets
+from tripmetrics.sources.logs import read_quarantine
 from tripmetrics.streaming import feed
 from tripmetrics.streaming.forward import time_ordered_log_feed
+from tripmetrics.streaming.runner import TO_THE_END, StreamJob
 
 CHUNKED_MESSAGES = """
     SELECT layer, message_id, topic, arrived_at, payload,
@@ -77,3 +81,29 @@ def test_a_backlog_is_bounded_by_rows_and_its_copy_is_cleared_away(spark, inbox,
 def test_overlapping_stretches_share_a_batch():
     stretches = [(0, 1, 15), (10, 1, 12), (20, 1, 25)]
     assert list(feed._batch_ends(stretches, max_stretches=1)) == [(10, 15), (20, 25)]
+
+
+@pytest.mark.parametrize("first_column", ["message_id", "struct(message_id, message_id AS again) AS nested"])
+def test_waiting_stretches_are_measured_from_footers_unless_columns_are_nested(spark, inbox, out, first_column):
+    add_file(inbox, "trip_messages", [])
+    job = StreamJob(spark, "measuring", inbox, out, TO_THE_END)
+    ordered = feed.Feed(job, job.messages_to_order("raw").selectExpr(first_column, "arrived_at"), "arrived_at")
+    for times in ([-9, 7, 7], [3, -2]):
+        add_file(inbox, "trip_messages", [message(99, "trips_stream", EPOCH + n * MICROSECOND, None) for n in times])
+        ordered.take_in()
+    if first_column == "message_id":
+        # All but the footers is corrupted on purpose, so reading a row would fail.
+        for file in Path(out).glob("_progress/*/waiting/*/*/part-*"):
+            data = file.read_bytes()
+            footer = data[-8 - int.from_bytes(data[-8:-4], "little") :]
+            file.write_bytes(footer.rjust(len(data), b"\xff"))
+            file.with_name(f".{file.name}.crc").unlink()
+    assert ordered._measure(datetime.max) == [(-(DAY // MICROSECOND), 2, -2), (0, 3, 7)]
+
+
+def test_repeated_and_null_messages_are_let_through_once_or_all_quarantined(spark, inbox, out):
+    payloads = [{"trip_id": 1}, {"trip_id": 1, "price": 2}, {"trip_id": None}, None]
+    rows = [message(n, "trips_stream", minutes(-n), payload) for n, payload in enumerate(payloads)]
+    add_file(inbox, "trip_messages", rows * 2)
+    assert [row.message_id for row in JOBS["stream_dedupe_trips"](spark, inbox, out).collect()] == [1]
+    assert sorted(row.message_id for row in read_quarantine(spark, out, "trip_dedupe").collect()) == [2, 2, 3, 3]

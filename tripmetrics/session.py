@@ -45,6 +45,14 @@ def session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[
                 spark.conf.unset(name)
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A copy of a session with some settings changed, which the original's other queries must not get."""
+    copy = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on one machine."""
     return spark.sparkContext.master.startswith("local")

@@ -10,14 +10,15 @@ import logging
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from datetime import datetime, timedelta
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmetrics.functions.times import EPOCH, MICROSECOND, at, epoch_micros, interval, period_number
-from tripmetrics.session import persisted
+from tripmetrics.session import persisted, session_with
 from tripmetrics.sources import datasets
 from tripmetrics.sources.files import Draft, Location
 from tripmetrics.sources.tables import Step, append, no_rows, read_appended
@@ -28,6 +29,13 @@ log = logging.getLogger(__name__)
 # A batch takes no further stretch once it has this many rows.
 BATCH_ROWS = 50_000_000
 
+_FOOTER_SETTINGS = {
+    # Only the newer Parquet reader takes counts and maxima from the files' footers.
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 class Batch(NamedTuple):
     """A released batch: the latest time fed before it, if any, and the latest one with it, in microseconds."""
@@ -81,6 +89,7 @@ class Feed:
         self._waiting, self._assembly, self._released = (job.progress / n for n in ("waiting", "assembly", "feed"))
         with prepare(no_rows(job.spark, source.schema)) as prepared:
             self._columns, self._schema = prepared.columns, prepared.schema.toNullable().toDDL()
+            self._types = {f"`{name}`": kind for name, kind in prepared.dtypes}
         self._released.make_folder()
         # Batches that have been read are cleared away while the reader lists the folder.
         reader = job.spark.readStream.options(maxFileAge=datasets.ANY_FILE_AGE, ignoreMissingFiles=True)
@@ -123,9 +132,18 @@ class Feed:
         marker = no_rows(self.job.spark, self._schema).unionByName(marker, allowMissingColumns=True)
         self._file(marker, Step("marker", (moment - datetime.min) // MICROSECOND))
 
-    def waiting(self) -> DataFrame:
-        """The rows that are filed but not fed yet, with the start of their ``stretch`` in microseconds."""
-        return read_appended(self._waiting, f"{self._schema}, stretch bigint")
+    def waiting(self, to_measure: bool = False) -> DataFrame:
+        """The rows that are filed but not fed yet, with the start of their ``stretch`` in microseconds.
+
+        With ``to_measure`` the time is in microseconds too, as it is stored, and ``batch`` names the intake. The count
+        and latest time per intake and stretch then come from the files' footers, without a row being read.
+        """
+        if not to_measure:
+            return read_appended(self._waiting, f"{self._schema}, stretch bigint")
+        # Spark finds a column's statistics by its position, so all columns must be named and none may be nested.
+        schema = datasets.ddl(self._types | {f"`{self.time}`": "bigint", "batch": "string", "stretch": "bigint"})
+        spark = self.job.spark if "<" in schema else self._footer_session
+        return read_appended(Location(spark, self._waiting.path), schema)
 
     def waiting_stretches(self) -> set[int]:
         """Where the stretches start that have not been fed yet."""
@@ -174,12 +192,17 @@ class Feed:
                 yield batch
         self._tidy()
 
+    @cached_property
+    def _footer_session(self) -> SparkSession:
+        return session_with(self.job.spark, _FOOTER_SETTINGS)
+
     def _measure(self, before: datetime) -> list[tuple[int, int, int]]:
         """The start, rows and latest time of each waiting stretch, in order."""
         if not self.waiting_stretches():
             return []
-        stretches = self.waiting().where(F.col("stretch") < epoch_micros(at(before))).groupBy("stretch")
-        return sorted(stretches.agg(F.count("*"), F.max(epoch_micros(F.col(self.time)))).collect())
+        rows = self.waiting(to_measure=True).where(F.col("stretch") < epoch_micros(at(before)))
+        parts = rows.groupBy("batch", "stretch").agg(F.count("*").alias("size"), F.max(self.time).alias("latest"))
+        return sorted(parts.groupBy("stretch").agg(F.sum("size"), F.max("latest")).collect())
 
     def _has_read_all(self) -> bool:
         """Wait for the reader, and say whether it got to the end rather than being stopped. Raises if it fails."""
